@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dawncast.jobs.prepare import read_training_rows
-from dawncast.market import RANGE_TARGETS
+from dawncast.market import RANGE_TARGETS, SERIES_DAY
 from dawncast.models.forest import MODEL_NAMES, Forest, with_predictions
 from dawncast.operators import diagnostics, metrics, statistics
 from dawncast.operators.relational import named
@@ -16,7 +16,7 @@ from dawncast.sources import tables
 from dawncast.sources.store import Store, columns_of
 
 # Models that were fitted on the very rows they are tested on look far better than they are, so reports say which.
-IN_SAMPLE, UNKNOWN_SAMPLE = "in-sample", "unknown"
+IN_SAMPLE, OUT_OF_SAMPLE, UNKNOWN_SAMPLE = "in-sample", "out-of-sample", "unknown"
 
 
 def score_rows(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
@@ -47,6 +47,14 @@ def run_backtest(store: Store, forests: Mapping[str, Forest], sample: str = UNKN
     return results
 
 
+def compare_samples(store: Store, forests: Mapping[str, Forest]) -> DataFrame:
+    """Each series' quality on the walk-forward test days: by the final models, which saw them, and by the folds'."""
+    unseen = store.read(tables.WALK_FORWARD_ROWS).withColumn("sample", F.lit(OUT_OF_SAMPLE))
+    test_days = read_training_rows(store).join(unseen, list(SERIES_DAY), "left_semi")
+    seen = score_rows(test_days, forests).withColumn("sample", F.lit(IN_SAMPLE))
+    return metrics.backtest_metrics(seen.unionByName(unseen, allowMissingColumns=True), ["series_id", "sample"])
+
+
 def diagnostics_report(store: Store) -> DataFrame:
     """Overwrite the eight chart tables and return the size of each as read back."""
     scored, rows = store.read(tables.SCORED_MEMBER_ROWS), read_training_rows(store)
@@ -65,4 +73,4 @@ def diagnostics_report(store: Store) -> DataFrame:
         n_series = F.count_distinct("series_id") if "series_id" in written.columns else F.lit(None).cast("bigint")
         return written.agg(F.lit(name).alias("report_table"), F.count("*").alias("n_rows"), n_series.alias("n_series"))
 
-    return reduce(DataFrame.union, (size(name, store.report(name, report)) for name, report in reports.items()))
+    return reduce(DataFrame.union, (size(name, written) for name, written in store.report_all(reports).items()))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from dawncast.operators import alignment, features, statistics
 from dawncast.operators.bars import current_bars, training_history
 from dawncast.operators.flows import net_flow_summary
 from dawncast.operators.splits import FIT, with_holdout_split
-from dawncast.session import cached
+from dawncast.session import cached, run_together
 from dawncast.sources import tables
 from dawncast.sources.store import Store
 from dawncast.sources.tables import Table
@@ -38,8 +39,7 @@ def align_market_history(
 def write_training_rows(output: Store, rows: DataFrame, parts: Sequence[Table] = TRAINING_TABLES) -> None:
     """Split training rows into tables with the same keys, computing the rows once."""
     with cached(rows):
-        for table in parts:
-            output.write(table, rows)
+        run_together(output.spark, [partial(output.write, table, rows) for table in parts])
 
 
 def read_training_rows(store: Store, parts: Sequence[Table] = TRAINING_TABLES) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from dawncast.functions.direction import UP
 from dawncast.jobs.prepare import read_training_rows
 from dawncast.market import FEATURES, SERIES_DAY
 from dawncast.models import ensemble, per_series, sequence, validation
-from dawncast.models.boosting import fit_models, target_specs
+from dawncast.models.boosting import TrainingSet, fit_set, fit_sets, target_specs
 from dawncast.models.forest import HYBRID_MODEL, MODEL_NAMES, Forest, load_forests, load_production_models, tree_table
 from dawncast.models.growth import FittedModel, Learner
 from dawncast.models.sequence_training import SequenceSettings, fit_sequence_model
@@ -26,6 +27,9 @@ from dawncast.sources.tables import Table
 # Each column of the importance table with the target whose model it describes.
 IMPORTANCE_COLUMNS = {"importance_high": "high", "importance_low": "low", "importance_dir": "direction"}
 
+# Folds count from 1. The final models ride along in the folds' passes under this number.
+_FINAL = 0
+
 
 def _write_records(store: Store, table: Table, records: Sequence[Mapping]) -> None:
     store.write(table, small_table(store.spark, records, table.schema).coalesce(1))
@@ -54,6 +58,14 @@ def production_models(store: Store) -> dict[str, Forest]:
     return forests
 
 
+def stored_ensembles(store: Store) -> tuple[dict[str, Forest], dict[str, Sequence[float]]]:
+    """The nine stored members and each target's weights. A target that had no days to choose on gets the default."""
+    default = [units / blending.WEIGHT_UNITS for units in blending.DEFAULT_WEIGHTS]
+    chosen = {target: weights for target, *weights in store.read(tables.ENSEMBLE_WEIGHTS).collect()}
+    forests = load_forests(store.read(tables.ENSEMBLE_TREES), ensemble.MEMBER_NAMES)
+    return forests, dict.fromkeys(MODEL_NAMES, default) | chosen
+
+
 def _write_models(store: Store, table: Table, models: Mapping[str, FittedModel]) -> DataFrame:
     return store.write(table, tree_table(store.spark, {name: model.trees for name, model in models.items()}))
 
@@ -78,6 +90,12 @@ def _write_run_record(store: Store, name: str, n_rows: int, n_folds: int, **summ
     store.report(name, line.select(F.localtimestamp().alias("trained_at"), "*"), format="json")
 
 
+def _store_final_models(store: Store, models: Mapping[str, FittedModel], learner: Learner) -> None:
+    _write_models(store, tables.STORED_TREES, models)
+    _write_importance(store, models)
+    _write_records(store, tables.MODEL_SETTINGS, [asdict(learner) | {"features": FEATURES}])
+
+
 def fit_final_models(store: Store, default: Learner = Learner()) -> None:
     """Fit the three production models on all rows, with the tuned parameters if they are stored.
 
@@ -85,62 +103,72 @@ def fit_final_models(store: Store, default: Learner = Learner()) -> None:
     """
     learner = tuned_learner(store, default)
     with cached(read_training_rows(store)) as rows:
-        models = fit_models(rows, target_specs(learner))
-    _write_models(store, tables.STORED_TREES, models)
-    _write_importance(store, models)
-    _write_records(store, tables.MODEL_SETTINGS, [asdict(learner) | {"features": FEATURES}])
+        _store_final_models(store, fit_set(rows, TrainingSet(target_specs(learner))).models, learner)
 
 
 def train_walk_forward(store: Store, learner: Learner = Learner()) -> DataFrame:
-    """Validate month by month, then :func:`fit_final_models`. Returns the metrics per fold and target.
+    """Validate ``learner`` month by month and store what :func:`fit_final_models` would. Returns the fold metrics.
 
     Also writes the out-of-sample ``walk_forward_rows``, the ``walk_forward_summary`` and the ``training_run`` record.
+    Tuned parameters have seen all dates, so they go to the final models only.
     """
+    final_learner = tuned_learner(store, learner)
     with cached(read_training_rows(store)) as rows:
         folds = validation.pooled_folds(rows)
-        predictions = store.report("walk_forward_rows", validation.walk_forward_predictions(rows, folds, learner))
-        metrics = store.report("walk_forward_metrics", validation.fold_metrics(rows, folds, predictions))
-        summary = summarize_periods(metrics, ["target"], validation.FOLD_METRICS, "n_folds")
-        summary = store.report("walk_forward_summary", summary)
-        fit_final_models(store, learner)
-        _write_run_record(store, "training_run", rows.count(), len(folds), summary=summary)
+        sets = {fold.fold: TrainingSet(target_specs(learner), fold.train_end) for fold in folds}
+        fitted = fit_sets(rows, sets | {_FINAL: TrainingSet(target_specs(final_learner))})
+        predictions = store.write(tables.WALK_FORWARD_ROWS, validation.walk_forward_predictions(rows, folds, fitted))
+    metrics = store.report("walk_forward_metrics", validation.fold_metrics(predictions, folds, fitted))
+    summary = summarize_periods(metrics, ["target"], validation.FOLD_METRICS, "n_folds")
+    summary = store.report("walk_forward_summary", summary)
+    _store_final_models(store, fitted[_FINAL].models, final_learner)
+    _write_run_record(store, "training_run", fitted[_FINAL].n_rows, len(folds), summary=summary)
     return metrics
 
 
+def _store_final_ensembles(
+    store: Store, rows: DataFrame, models: Mapping[str, FittedModel], validate_first: date
+) -> DataFrame:
+    forests = load_forests(_write_models(store, tables.ENSEMBLE_TREES, models), ensemble.MEMBER_NAMES)
+    held_back = rows.where(F.col("trade_date") >= validate_first)
+    members = store.report("ensemble_validation_rows", ensemble.member_predictions(held_back, forests))
+    return ensemble.with_blend(members, store.write(tables.ENSEMBLE_WEIGHTS, blending.best_weights(members, keys=())))
+
+
 def fit_final_ensembles(store: Store, learner: Learner = Learner()) -> DataFrame:
     """Fit nine models on the first 80% of dates, choose weights on the rest, and store both.
 
     Returns what the reloaded members and their blend predict for those last dates.
     """
     with cached(read_training_rows(store)) as rows:
-        validate_first = validation.pooled_holdout_start(rows)
-        models = fit_models(rows, ensemble.member_specs(learner), before=validate_first)
-        forests = load_forests(_write_models(store, tables.ENSEMBLE_TREES, models), ensemble.MEMBER_NAMES)
-        held_back = rows.where(F.col("trade_date") >= validate_first)
-        members = store.report("ensemble_validation_rows", ensemble.member_predictions(held_back, forests))
-    return ensemble.with_blend(members, store.write(tables.ENSEMBLE_WEIGHTS, blending.best_weights(members, keys=())))
+        final = TrainingSet(ensemble.member_specs(learner), validation.pooled_holdout_start(rows))
+        return _store_final_ensembles(store, rows, fit_set(rows, final).models, final.before)
 
 
 def train_ensemble_walk_forward(store: Store, learner: Learner = Learner()) -> DataFrame:
-    """Validate members and blends month by month, then :func:`fit_final_ensembles`. Returns the scores per fold.
+    """Validate members and blends month by month and store what :func:`fit_final_ensembles` would.
 
-    Also writes the ``ensemble_summary``, the ``ensemble_lift`` over the first member and the ``ensemble_run`` record.
+    Returns the scores per fold. Also writes the ``ensemble_summary``, the ``ensemble_lift`` over the first member
+    and the ``ensemble_run`` record.
     """
+    specs = ensemble.member_specs(learner)
     with cached(read_training_rows(store)) as rows:
-        folds = validation.pooled_folds(rows)
-        blends = store.report("ensemble_folds", ensemble.walk_forward_blends(rows, folds, learner))
-        scores = ensemble.scores_by_member(blends)
-        summary = summarize_periods(scores, ["target", "member"], ["score"], "n_folds").drop("metric")
-        fit_final_ensembles(store, learner)
-        _write_run_record(
-            store,
-            "ensemble_run",
-            rows.count(),
-            len(folds),
-            summary=store.report("ensemble_summary", summary),
-            lift=store.report("ensemble_lift", blending.lift_over_first_member(blends, keys=())),
-            final_weights=store.read(tables.ENSEMBLE_WEIGHTS),
-        )
+        folds, final = validation.pooled_folds(rows), TrainingSet(specs, validation.pooled_holdout_start(rows))
+        sets = {fold.fold: TrainingSet(specs, fold.validate_first) for fold in folds}
+        fitted = fit_sets(rows, sets | {_FINAL: final})
+        blends = store.report("ensemble_folds", ensemble.walk_forward_blends(rows, folds, fitted))
+        _store_final_ensembles(store, rows, fitted[_FINAL].models, final.before)
+    scores = ensemble.scores_by_member(blends)
+    summary = summarize_periods(scores, ["target", "member"], ["score"], "n_folds").drop("metric")
+    _write_run_record(
+        store,
+        "ensemble_run",
+        store.read(tables.FEATURE_TABLE).count(),
+        len(folds),
+        summary=store.report("ensemble_summary", summary),
+        lift=store.report("ensemble_lift", blending.lift_over_first_member(blends, keys=())),
+        final_weights=store.read(tables.ENSEMBLE_WEIGHTS),
+    )
     return scores
 
 

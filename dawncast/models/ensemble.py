@@ -3,17 +3,18 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dawncast.functions.numeric import sigmoid, total
 from dawncast.market import SERIES_DAY, TARGET_COLUMNS
-from dawncast.models.boosting import fit_folds, rows_before, target_specs
+from dawncast.models.boosting import FittedSet, target_specs
 from dawncast.models.forest import MODEL_NAMES, Forest, model_scores
 from dawncast.models.growth import Learner, ModelSpec
-from dawncast.models.validation import forests_of, scored_periods
+from dawncast.models.validation import scored_periods
 from dawncast.operators.blending import MEMBERS, WEIGHT_COLUMNS, held_out_blends
 from dawncast.operators.relational import stacked
+from dawncast.operators.scoring import PREDICTIONS
 from dawncast.operators.splits import TEST, VALIDATE, Period
 from dawncast.sources.store import small_table
 
@@ -34,14 +35,29 @@ def member_specs(learner: Learner = Learner()) -> list[ModelSpec]:
     return [replace(spec, name=name) for spec, name in zip(specs, MEMBER_NAMES)]
 
 
+def _prediction(target: str, member: int) -> Column:
+    score = F.col("scores")[member_name(target, member)]
+    return sigmoid(score) if target == "direction" else score
+
+
+def with_blended_predictions(
+    rows: DataFrame, forests: Mapping[str, Forest], weights: Mapping[str, Sequence[float]]
+) -> DataFrame:
+    """Add the three predictions, each blended from its target's members with that target's ``weights``."""
+    blends = {
+        prediction: total(weight * _prediction(target, member) for member, weight in zip(MEMBERS, weights[target]))
+        for prediction, target in zip(PREDICTIONS, TARGET_COLUMNS)
+    }
+    return rows.withColumn("scores", model_scores(forests)).withColumns(blends).drop("scores")
+
+
 def _member_rows(scored: DataFrame, *keep: str) -> DataFrame:
     """Three member rows per training row that has the nine raw ``scores``."""
     cases = {}
     for target, label in TARGET_COLUMNS.items():
         cases[target] = {"actual": F.col(label).cast("double")}
         for member in MEMBERS:
-            score = F.col("scores")[member_name(target, member)]
-            cases[target][f"pred_{member}"] = sigmoid(score) if target == "direction" else score
+            cases[target][f"pred_{member}"] = _prediction(target, member)
     return scored.select(*keep, stacked("target", cases))
 
 
@@ -56,14 +72,13 @@ def with_blend(member_rows: DataFrame, weights: DataFrame) -> DataFrame:
     return member_rows.join(weights, "target").select(*member_rows.columns, *WEIGHT_COLUMNS, blend.alias("blend"))
 
 
-def walk_forward_blends(rows: DataFrame, folds: Sequence[Row], learner: Learner = Learner()) -> DataFrame:
+def walk_forward_blends(rows: DataFrame, folds: Sequence[Row], fitted: Mapping[int, FittedSet]) -> DataFrame:
     """Per fold and target: row counts, the weights chosen on its validation days, and all scores on its test days."""
-    cutoffs = {fold.fold: fold.validate_first for fold in folds}
-    forests = {fold: forests_of(fitted) for fold, fitted in fit_folds(rows, cutoffs, member_specs(learner)).items()}
+    forests = {fold.fold: fitted[fold.fold].forests() for fold in folds}
     periods = [Period(fold.fold, VALIDATE, fold.validate_first, fold.train_end) for fold in folds]
     periods += [Period(fold.fold, TEST, fold.train_end, fold.test_end) for fold in folds]
     member_rows = _member_rows(scored_periods(rows, periods, forests, MEMBER_NAMES), "fold", "split")
-    n_fit = [{"fold": fold, "n_fit": size} for fold, size in rows_before(rows, cutoffs).items()]
+    n_fit = [{"fold": fold, "n_fit": fitted[fold].n_rows} for fold in forests]
     sizes = small_table(rows.sparkSession, n_fit, "fold int, n_fit bigint")
     return held_out_blends(member_rows, ["fold"]).join(sizes, "fold")
 

@@ -6,12 +6,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dawncast.functions.direction import direction_name, predicts_rise
 from dawncast.functions.numeric import sigmoid
-from dawncast.functions.windows import recency, timeline, trailing
+from dawncast.functions.windows import timeline, trailing
 from dawncast.market import FEATURES, SERIES_DAY
 from dawncast.models import InvalidModelError
 
@@ -136,39 +136,50 @@ def current_model(models: DataFrame) -> SequenceModel | None:
     return None if newest is None else SequenceModel.from_row(newest)
 
 
+def _scaled_step(model: SequenceModel | None) -> Column:
+    inputs = model.inputs if model else []
+    scaled = ((F.col(feature) - center) / (spread or 1.0) for feature, center, spread in inputs)
+    return F.array(*scaled).cast("array<float>")
+
+
 def sequence_windows(rows: DataFrame, model: SequenceModel | None, *keep: str) -> DataFrame:
     """For each row with nine before it in its series, the ten scaled steps that end with it. No model, no rows."""
-    inputs = model.inputs if model else []
-    step = F.array(*((F.col(feature) - center) / (spread or 1.0) for feature, center, spread in inputs))
     days = timeline("series_id")
     windows = rows.select(
         *SERIES_DAY,
         F.lag("trade_date", WINDOW_ROWS - 1).over(days).alias("first_date"),
-        F.collect_list(step.cast("array<float>")).over(trailing(days, WINDOW_ROWS)).alias("window_values"),
+        F.collect_list(_scaled_step(model)).over(trailing(days, WINDOW_ROWS)).alias("window_values"),
         *keep,
     )
     return windows.where(F.isnotnull("first_date") & F.lit(model is not None))
 
 
+def with_last_steps(rows: DataFrame, model: SequenceModel | None) -> DataFrame:
+    """Add the scaled ``step`` to each series' last ten rows, for :func:`last_window` to gather."""
+    is_recent = F.lead("trade_date", WINDOW_ROWS).over(timeline("series_id")).isNull()
+    step = F.struct("trade_date", _scaled_step(model).alias("values"))
+    return rows.withColumn("step", F.when(is_recent & F.lit(model is not None), step))
+
+
+def last_window() -> Column:
+    """Aggregate: a series' last ``window_values``; null if it has fewer than ten steps."""
+    return F.when(F.count("step") == WINDOW_ROWS, F.sort_array(F.collect_list("step"))["values"]).alias("window_values")
+
+
 def score_windows(windows: DataFrame, model: SequenceModel | None) -> DataFrame:
-    """Replace each window by the model's ``gru_prob`` and ``gru_direction``."""
+    """Replace each window by the model's ``gru_prob`` and ``gru_direction``. A null window gives nulls."""
 
     @F.arrow_udf("double")
     def sequence_log_odds(values: pa.Array) -> pa.Array:
-        scores = np.empty(len(values))
-        for start in range(0, len(values), _WINDOWS_PER_CHUNK):
+        absent = values.is_null().to_numpy(zero_copy_only=False)
+        present, positions, scores = values.drop_null(), np.flatnonzero(~absent), np.zeros(len(values))
+        for start in range(0, len(present), _WINDOWS_PER_CHUNK):
             chunk = slice(start, start + _WINDOWS_PER_CHUNK)
-            scores[chunk] = model.log_odds(model.steps_of(values[chunk]))
-        return pa.array(scores)
+            scores[positions[chunk]] = model.log_odds(model.steps_of(present[chunk]))
+        return pa.array(scores, mask=absent)
 
     return (
         windows.withColumn("gru_prob", sigmoid(sequence_log_odds("window_values")))
         .withColumn("gru_direction", direction_name(predicts_rise(F.col("gru_prob"))))
         .drop("first_date", "window_values")
     )
-
-
-def latest_calls(rows: DataFrame, model: SequenceModel | None) -> DataFrame:
-    """The score of each series' last window. No other window is built."""
-    last_rows = rows.withColumn("recency", recency("series_id")).where(F.col("recency") <= WINDOW_ROWS)
-    return score_windows(sequence_windows(last_rows, model), model)

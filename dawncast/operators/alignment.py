@@ -69,6 +69,26 @@ def bars_by_role(bars: DataFrame, setup: DataFrame) -> DataFrame:
     return bars.join(series_roles(setup).select("instrument_id", "role").distinct(), "instrument_id")
 
 
+def _histories_by_series(bars: DataFrame, setup: DataFrame, readers: RoleFields) -> DataFrame:
+    """One row per series and named role, in the series' partition, with the instrument's bars as parallel arrays.
+
+    ``readers`` maps each field to the roles that use it. Other roles get an empty array, so they do not shuffle it.
+    """
+    bar = F.struct("trade_date", *(F.col(BAR_COLUMNS.get(field, field)).alias(field) for field in readers))
+    histories = (
+        bars.groupBy("instrument_id")
+        .agg(F.collect_list(bar).alias("bars"))
+        .select("instrument_id", *(f"bars.{column}" for column in ("trade_date", *readers)))
+    )
+    flagged = setup.withColumns({f"has_{role}": F.isnotnull(f"{role}_id") for role in STAND_IN_CLOSES})
+    requests = series_roles(flagged, *ROLE_FLAGS).where(F.isnotnull("instrument_id"))
+    only_used = {
+        field: F.when(F.col("role").isin(*roles), F.col(field)).otherwise(F.array()) for field, roles in readers.items()
+    }
+    answered = salted_lookup(requests, histories, "instrument_id", salt_from="series_id")
+    return answered.withColumns(only_used).repartition("series_id")
+
+
 def union_calendar(bars: DataFrame, setup: DataFrame, fields: RoleFields, reject_empty: bool = True) -> DataFrame:
     """One row per series and date on which any of its instruments has a bar, nothing filled yet.
 
@@ -77,14 +97,11 @@ def union_calendar(bars: DataFrame, setup: DataFrame, fields: RoleFields, reject
     instruments it names has no bar at all.
     """
     wanted = sorted({field for used in fields.values() for field in used})
-    carried = [F.col(BAR_COLUMNS.get(field, field)).alias(field) for field in wanted]
-    histories = bars.groupBy("instrument_id").agg(F.collect_list(F.struct("trade_date", *carried)).alias("bars"))
-    flagged = setup.withColumns({f"has_{role}": F.isnotnull(f"{role}_id") for role in STAND_IN_CLOSES})
-    named = series_roles(flagged, *ROLE_FLAGS).where(F.isnotnull("instrument_id"))
-    by_series = salted_lookup(named, histories, "instrument_id", salt_from="series_id").repartition("series_id")
+    readers = {field: [role for role, used in fields.items() if field in used] for field in wanted}
+    histories = _histories_by_series(bars, setup, readers)
     if reject_empty:
-        complete = F.every(F.isnotnull("bars")).over(Window.partitionBy("series_id"))
-        by_series = by_series.withColumn("complete", complete).where("complete")
+        complete = F.every(F.isnotnull("trade_date")).over(Window.partitionBy("series_id"))
+        histories = histories.withColumn("complete", complete).where("complete")
 
     is_role = {role: F.col(f"is_{role}") for role in ROLES}
     pivoted = [
@@ -93,8 +110,8 @@ def union_calendar(bars: DataFrame, setup: DataFrame, fields: RoleFields, reject
         for field in used
     ]
     return (
-        by_series.withColumns({f"is_{role}": F.col("role") == role for role in ROLES})
-        .select("series_id", *ROLE_FLAGS, *is_role.values(), F.inline("bars"))
+        histories.withColumns({f"is_{role}": F.col("role") == role for role in ROLES})
+        .select("series_id", *ROLE_FLAGS, *is_role.values(), F.inline(F.arrays_zip("trade_date", *wanted)))
         .groupBy(*SERIES_DAY, *ROLE_FLAGS)
         .agg(F.max(is_role["idx"]).alias("idx_traded"), *pivoted)
     )

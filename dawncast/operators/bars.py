@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dawncast.functions.dates import in_days_before
@@ -15,6 +15,9 @@ from dawncast.operators.relational import latest_version
 # Days of history beyond whole years, which the averages use up before the first complete row.
 WARM_UP_DAYS = 30
 
+# A close that grows or shrinks by this factor overnight is more likely a data error than a move.
+JUMP_FACTOR = 2
+
 
 def current_bars(downloads: DataFrame) -> DataFrame:
     """The latest download of each instrument and date, its non-finite values made null.
@@ -45,6 +48,32 @@ def closes(bars: DataFrame) -> DataFrame:
     return bars.where(F.isnotnull("close_price")).select(*BAR_KEY, "close_price")
 
 
+def audit_bars(downloads: DataFrame) -> DataFrame:
+    """Per instrument, the faults that pass unchanged into features and targets, and how often closes were restated."""
+    close = finite(F.col("close_price"))
+    per_day = downloads.groupBy(*BAR_KEY).agg(
+        F.count("*").alias("n_rows"),
+        (F.min(close) < F.max(close)).alias("restated"),
+        *(finite(F.max_by(price, "fetched_at")).alias(price) for price in PRICE_COLUMNS),
+    )
+    earlier_days = timeline("instrument_id").rowsBetween(Window.unboundedPreceding, -1)
+    level = F.when(close > 0, close)
+    growth = F.col("growth")
+    return (
+        per_day.withColumn("growth", level / F.last(level, ignorenulls=True).over(earlier_days))
+        .groupBy("instrument_id")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_bars"),
+            F.count_if("restated").alias("n_restated"),
+            F.count_if(~all_of(map(F.isnotnull, PRICE_COLUMNS))).alias("n_incomplete"),
+            F.count_if(F.least(*PRICE_COLUMNS) <= 0).alias("n_non_positive"),
+            F.count_if(F.col("high_price") < F.col("low_price")).alias("n_inverted"),
+            F.count_if((growth >= JUMP_FACTOR) | (growth <= 1 / JUMP_FACTOR)).alias("n_jumps"),
+        )
+    )
+
+
 def latest_snapshot(bars: DataFrame, as_of: date) -> DataFrame:
     """Each instrument's last close before ``as_of`` and its change. A lone bar is its own predecessor."""
     history = timeline("instrument_id")

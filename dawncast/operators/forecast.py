@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dawncast.functions.direction import direction_name, predicts_rise
 from dawncast.functions.numeric import ratio_or_zero, round_half_even, whole_number
+from dawncast.market import RANGE_TARGETS
 from dawncast.operators.signals import with_diffusion, with_gap_adjustment
 
 # Decimal places of published percents, probabilities and confidence.
@@ -29,22 +30,24 @@ def with_direction_model(scored: DataFrame, legacy: Column) -> DataFrame:
     )
 
 
+def adjusted_range(multiplier: Column | float, gap_scale: float) -> list[Column]:
+    """The model's high and low percents, stretched around their middle and shifted by the scaled gap offsets."""
+    middle = (F.col("pred_high_pct") + F.col("pred_low_pct")) / 2
+    return [
+        middle + (F.col(f"pred_{bound}_pct") - middle) * multiplier + F.col(f"gap_{bound}_adj") * gap_scale
+        for bound in RANGE_TARGETS
+    ]
+
+
 def apply_forecast_rules(scored: DataFrame, gap_scale: float = 1.0) -> DataFrame:
     """Turn scores into price levels, a direction and a confidence, rounded for publication.
 
     ``scored`` has the features, ``volatility_multiplier``, ``pred_high_pct``, ``pred_low_pct`` and ``model_prob``,
-    from any model or blend. The range is stretched around its middle and shifted by the gap offsets; nothing
-    forces the high above the low. The offsets are fractions added to percents, which makes them very mild;
-    ``gap_scale=100`` puts both in one unit. Confidence rises above one half as far as the factors back the model,
-    and falls as far as they oppose it.
+    from any model or blend. Nothing forces the high above the low. The gap offsets are fractions added to percents,
+    which makes them very mild; ``gap_scale=100`` puts both in one unit. Confidence rises above one half as far as
+    the factors back the model, and falls as far as they oppose it.
     """
-    middle = (F.col("pred_high_pct") + F.col("pred_low_pct")) / 2
-    high_pct, low_pct = (
-        middle
-        + (F.col(f"pred_{bound}_pct") - middle) * F.col("volatility_multiplier")
-        + F.col(f"gap_{bound}_adj") * gap_scale
-        for bound in ("high", "low")
-    )
+    high_pct, low_pct = adjusted_range(F.col("volatility_multiplier"), gap_scale)
     close = F.col("idx_prev_close")
     high, low = close * (1 + high_pct / 100), close * (1 + low_pct / 100)
     rises = predicts_rise(F.col("model_prob"))
@@ -66,18 +69,14 @@ def apply_forecast_rules(scored: DataFrame, gap_scale: float = 1.0) -> DataFrame
     )
 
 
-def with_second_opinions(forecasts: DataFrame, sequence_calls: DataFrame, autoregressions: DataFrame) -> DataFrame:
-    """Add the two optional judges, each given as at most one row per series. A judge without one is unavailable."""
-    return (
-        forecasts.join(sequence_calls.select("series_id", "gru_prob", "gru_direction"), "series_id", "left")
-        .join(autoregressions.select("series_id", "arima_prob", "arima_direction"), "series_id", "left")
-        .withColumns(
-            {
-                "gru_prob": _published(F.col("gru_prob")),
-                "gru_available": F.isnotnull("gru_prob"),
-                "arima_prob": _published(F.col("arima_prob")),
-                "arima_direction": F.coalesce("arima_direction", F.lit(NOT_AVAILABLE)),
-                "arima_available": F.isnotnull("arima_prob"),
-            }
-        )
+def with_second_opinions(forecasts: DataFrame, opinions: DataFrame) -> DataFrame:
+    """Add the two optional judges, given as at most one row per series. One without a probability is unavailable."""
+    return forecasts.join(opinions, "series_id", "left").withColumns(
+        {
+            "gru_prob": _published(F.col("gru_prob")),
+            "gru_available": F.isnotnull("gru_prob"),
+            "arima_prob": _published(F.col("arima_prob")),
+            "arima_direction": F.coalesce("arima_direction", F.lit(NOT_AVAILABLE)),
+            "arima_available": F.isnotnull("arima_prob"),
+        }
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dawncast.jobs import bar_store, ingest, prepare
 from dawncast.market import DEFAULT_AS_OF, HISTORY_YEARS
 from dawncast.operators import alignment, indicators
-from dawncast.operators.bars import closes, latest_snapshot
+from dawncast.operators.bars import audit_bars, closes, latest_snapshot
 from dawncast.plans.inputs import Market
 from dawncast.sources import tables
 from dawncast.sources.store import Store
@@ -31,6 +31,11 @@ def bar_coverage(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
     return alignment.role_coverage(market.history(), market.setup())
 
 
+def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each instrument's restated, incomplete and implausible bars, to know which to download again."""
+    return audit_bars(Store(spark, data_dir).read(tables.DAILY_BARS))
+
+
 def align_market_history(
     spark: SparkSession,
     data_dir: str,

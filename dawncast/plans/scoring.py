@@ -47,6 +47,11 @@ def autoregressive_forecast(spark: SparkSession, data_dir: str, as_of: date = DE
     return autoregression.first_order_forecasts(market.training_rows(), market.setup())
 
 
+def autoregressive_backtest(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Test the first-order judge out of sample on every day of history, against forecasting no change."""
+    return autoregression.first_order_track_record(Market(spark, data_dir, as_of).training_rows())
+
+
 def arima_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Fit each series' returns with its own ARIMA order and forecast one step ahead."""
     market = Market(spark, data_dir, as_of)

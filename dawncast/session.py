@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # One forecast plan alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -45,6 +49,22 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/dawncast-{uuid.uuid4().hex}"
 
 
+def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
+def across_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan that has too few splits to keep the cores busy; leave any other as it is.
+
+    Text compresses so well that a single small file, as in a typical micro-batch, can hold minutes of parsing.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Their lineage stays, so a lost executor's share is simply recomputed."""

@@ -7,6 +7,7 @@ from dawncast.functions.dates import iso_date
 from dawncast.functions.numeric import finite, or_zero
 from dawncast.functions.strict_json import parse_document, typed
 from dawncast.operators.relational import named
+from dawncast.session import across_all_cores
 
 # The two southbound channels: column prefix and the vendor's code.
 CHANNEL_CODES = {"sh": "002", "sz": "004"}
@@ -23,7 +24,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """The southbound pages with their ``records`` and a ``status``: ``ok``, ``empty`` or ``broken``."""
     status = F.when(F.size("records") > 0, "ok").when(F.isnotnull("page"), "empty").otherwise("broken")
     return (
-        pages.where(F.col("channel_code").isin(*CHANNEL_CODES.values()))
+        across_all_cores(pages.where(F.col("channel_code").isin(*CHANNEL_CODES.values())))
         .withColumn("page", parse_document(F.col("body"), _PAGE_SCHEMA))
         .withColumn("records", F.try_variant_get("page.result", "$.data", _RECORDS_SCHEMA))
         .select(*PAGE_KEY, "fetched_at", status.alias("status"), "records")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dawncast.functions.dates import iso_date, iso_timestamp
 from dawncast.functions.strict_json import parse_document, typed
 from dawncast.operators.relational import last_per_key, named
+from dawncast.session import across_all_cores
 from dawncast.sources.store import Store
 from dawncast.sources.tables import Table
 
@@ -74,7 +75,8 @@ def parse_log_lines(log: DataFrame) -> DataFrame:
     layout = F.when(old_probability.isNotNull() & fields["model_prob"].isNull(), "old").otherwise("current")
     fields["model_prob"] = F.coalesce(fields["model_prob"], old_probability)
     return (
-        log.withColumn("entry", parse_document(F.col("log_line"), _LINE_SCHEMA))
+        across_all_cores(log)
+        .withColumn("entry", parse_document(F.col("log_line"), _LINE_SCHEMA))
         .withColumns(
             {
                 "forecast_date": iso_date(typed(entry["date"], "string")),

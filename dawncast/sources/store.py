@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dawncast.session import new_scratch_folder
+from dawncast.session import new_scratch_folder, run_together
 from dawncast.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -97,6 +98,10 @@ class Store:
         schema = ", ".join(f"{column} {sql_type}" for column, sql_type in rows.dtypes)
         return self.write(Table(name, schema, **layout), rows)
 
+    def report_all(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several :meth:`report` tables side by side."""
+        return dict(zip(reports, run_together(self.spark, [partial(self.report, *each) for each in reports.items()])))
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, keeping all earlier ones."""
         self._writer(table, rows).mode("append").save(self.path(table))

@@ -125,6 +125,11 @@ SCORED_ROWS = Table(
     f"{_SERIES_DAY}, {_SCORED}, hybrid_direction_prob double, high_error double, low_error double, confidence double",
     made_by="run_backtest",
 )
+WALK_FORWARD_ROWS = Table(
+    "walk_forward_rows",
+    f"{_SERIES_DAY}, fold int, {_SCORED}, high_error double, low_error double, confidence double",
+    made_by="train_walk_forward",
+)
 SCORED_MEMBER_ROWS = Table(
     "scored_member_rows",
     f"{_SERIES_DAY}, member_no int, {_SCORED}, high_error double, low_error double, correct boolean, confidence double",

@@ -1,5 +1,7 @@
 """Building small inputs, and comparing results with their SQL statements."""
 
+import json
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -11,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from dawncast.plans.sql import statement
 from dawncast.sources import tables
-from dawncast.sources.store import small_table
+from dawncast.sources.store import Store, small_table
 
 MONDAY = date(2025, 6, 2)
 FETCHED = datetime(2025, 7, 1)
@@ -52,12 +54,45 @@ def setup_of(spark, *rows: dict) -> DataFrame:
     return frame(spark, tables.SERIES_SETUP.schema, *rows)
 
 
+def exchange_item(*cells, market="SSE Southbound", labels=("Buy Turnover", "Sell Turnover"), offset: int = 0) -> dict:
+    """A made-up item of an exchange report, with one table row per cell. ``None`` leaves a row's cell out."""
+    rows = [{} if cell is None else {"td": [[cell]]} for cell in cells]
+    return {"date": str(day(offset)), "market": market, "content": [{"table": {"schema": [labels], "tr": rows}}]}
+
+
+def payload(*items: dict) -> str:
+    return f"tabData = {json.dumps(items)};"
+
+
+def log_line(**fields) -> str:
+    """A made-up line of the forecast log."""
+    return json.dumps({"date": str(MONDAY), "prediction_time": f"{MONDAY}T08:00:00"} | fields)
+
+
+def report(store: Store, name: str, *columns: str) -> list[tuple]:
+    """The sorted rows of a stored report table."""
+    return sorted(map(tuple, store.spark.read.parquet(f"{store.folder}/{name}.parquet").select(*columns).collect()))
+
+
 def values(rows: DataFrame, *columns: str, order: str | list[str] = "trade_date") -> list:
     """One column as a list, or several as a list of tuples."""
     collected = rows.orderBy(order).select(*columns).collect()
     return [row[0] if len(columns) == 1 else tuple(row) for row in collected]
 
 
+@contextmanager
+def settings(spark, changes: dict[str, str]):
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def run_sql(data_dir: str, name: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
