@@ -28,7 +28,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     reading = {bool: {"action": argparse.BooleanOptionalAction}, date: {"type": date.fromisoformat}}
     flag = "--" + parameter.name.replace("_", "-")
-    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading.get(kind, {"type": kind}))
+    how = reading.get(kind, {"type": kind})
+    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **how)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -33,6 +33,14 @@ def stacked(label: str, cases: Mapping[str | float, Mapping[str, Column | str]])
     return F.inline(F.array(*rows))
 
 
+def evaluated_once(*columns: Column) -> Column:
+    """Generator: the named ``columns`` as they are, but out of reach of later filters.
+
+    A filter on a plain projection is pushed into it, which repeats a costly expression for every mention.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def _shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

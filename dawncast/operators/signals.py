@@ -13,7 +13,7 @@ from dawncast.functions.direction import sign_name
 from dawncast.functions.numeric import ratio_or_zero, relative_gap, total
 from dawncast.functions.text import signed_percent, whole_text
 from dawncast.market import SERIES_DAY
-from dawncast.operators.relational import stacked
+from dawncast.operators.relational import named, stacked
 
 BULLISH, BEARISH, NEUTRAL = "bullish", "bearish", "neutral"
 
@@ -115,7 +115,8 @@ def with_diffusion(rows: DataFrame) -> DataFrame:
     pull = total(F.when(F.abs(signal) >= NEUTRAL_BAND, F.abs(signal)).otherwise(0) for _, signal in signals)
     return (
         rows.withColumns({column: factor.signal for column, factor in factors.items()})
-        .withColumns({"bullish_count": count(bullish), "bearish_count": count(bearish), "total_factors": count(present)})
+        .withColumns({"bullish_count": count(bullish), "bearish_count": count(bearish)})
+        .withColumn("total_factors", count(present))
         .withColumns(
             {
                 "neutral_count": F.col("total_factors") - n_bullish - n_bearish,
@@ -181,7 +182,7 @@ def average_skew(training_rows: DataFrame, frames: DataFrame) -> DataFrame:
     def view(rows: DataFrame, day: str, name: str) -> DataFrame:
         ema = F.col("idx_ema20")
         side = signal_side(trend_signal(F.col("idx_prev_close"), ema))
-        return rows.select("series_id", F.col(day).alias("trade_date"), ema.alias(f"{name}_ema"), side.alias(f"{name}_side"))
+        return rows.select("series_id", F.col(day).alias("trade_date"), *named({"ema": ema, "side": side}, f"{name}_"))
 
     served, trained = F.col("served_ema"), F.col("trained_ema")
     gap = F.abs(served / trained - 1)

@@ -7,6 +7,7 @@ from dawncast.functions.dates import iso_date
 from dawncast.functions.numeric import or_zero
 from dawncast.functions.strict_json import is_mistyped, parse_document, typed
 from dawncast.functions.text import parse_amount
+from dawncast.operators.relational import evaluated_once
 from dawncast.session import across_all_cores
 
 # The script text around the JSON, the words that classify a market, and the row label of each amount.
@@ -85,7 +86,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         across_all_cores(payloads)
         .withColumn("items", parse_document(F.when(answered, _unwrapped(F.col("body"))), _ITEMS_SCHEMA))
         .withColumn("quotes", F.transform(F.filter(F.transform(items, _turnover_table), _gives_amounts), _quote))
-        .select(*REQUEST_COLUMNS, F.inline(F.array(F.struct(status.alias("status"), day.alias("trade_date"), *amounts))))
+        .select(*REQUEST_COLUMNS, evaluated_once(status.alias("status"), day.alias("trade_date"), *amounts))
         .withColumns({column: F.when(is_ok, F.col(column)) for column in ("trade_date", *AMOUNT_COLUMNS)})
     )
 

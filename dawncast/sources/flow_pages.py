@@ -59,11 +59,11 @@ def audit_pages(parsed: DataFrame) -> DataFrame:
     Paging stops at the first page that is not ``ok``.
     """
     channel = ["link_id", "channel_code"]
-    is_ok = F.col("status") == "ok"
+    is_ok, is_empty = F.col("status") == "ok", F.col("status") == "empty"
     attempts = parsed.where(F.col("page_no") > 0).withColumn("records", F.size("records")).distinct()
     landed = attempts.groupBy(*PAGE_KEY).agg(
         F.count("*").alias("attempts"),
-        F.when(F.some(is_ok), "ok").when(F.some(F.col("status") == "empty"), "empty").otherwise("broken").alias("status"),
+        F.when(F.some(is_ok), "ok").when(F.some(is_empty), "empty").otherwise("broken").alias("status"),
         or_zero(F.max_by("records", F.when(is_ok, F.col("fetched_at")))).alias("n_records"),
     )
     # Each landed page also stands for the missing numbers just below it.

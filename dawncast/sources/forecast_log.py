@@ -102,7 +102,8 @@ def good_entries(lines: DataFrame) -> DataFrame:
 
 def bad_entries(lines: DataFrame) -> DataFrame:
     """The lines to set aside, with the reason."""
-    return lines.where(F.isnotnull("problem")).select("log_id", "series_id", F.col("problem").alias("reason"), "log_line")
+    reason = F.col("problem").alias("reason")
+    return lines.where(F.isnotnull("problem")).select("log_id", "series_id", reason, "log_line")
 
 
 def latest_runs(entries: DataFrame, *columns: str) -> DataFrame:

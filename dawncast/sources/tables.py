@@ -157,7 +157,9 @@ FLOW_MONTHS = Table(
     "inflow_days bigint, outflow_days bigint",
     partition_by="month_start",
 )
-_CALL = "series_id bigint, forecast_date date, log_id bigint, direction string, predicted_high bigint, predicted_low bigint"
+_CALL = (
+    "series_id bigint, forecast_date date, log_id bigint, direction string, predicted_high bigint, predicted_low bigint"
+)
 LATEST_CALLS = Table(
     "latest_calls", f"{_CALL}, prediction_time timestamp_ntz, month_start date", partition_by="month_start"
 )

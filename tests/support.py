@@ -118,6 +118,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         if pa.types.is_floating(leaves.type):
             assert leaves.is_null().equals(wanted_leaves.is_null()), name
             tolerance = 1e-9 if leaves.type == pa.float64() else 1e-6
-            np.testing.assert_allclose(leaves.drop_null(), wanted_leaves.drop_null(), tolerance, tolerance, err_msg=name)
+            present = leaves.drop_null(), wanted_leaves.drop_null()
+            np.testing.assert_allclose(*present, rtol=tolerance, atol=tolerance, err_msg=name)
         else:
             assert [(a, b) for a, b in zip(got.to_pylist(), wanted.to_pylist()) if a != b][:5] == [], name

@@ -19,10 +19,11 @@ def test_history_includes_its_first_day_but_not_the_forecast_day(spark):
 
 
 def test_a_target_holiday_repeats_the_previous_bar_unless_left_out(spark):
-    bars = downloads(spark, bar(1, 0, 10.0), bar(1, 2, 12.0), *(bar(2, offset, 5.0 + offset) for offset in range(-1, 3)))
+    bars = downloads(spark, bar(1, 0, 10.0), bar(1, 2, 12.0), *(bar(2, at, 5.0 + at) for at in range(-1, 3)))
     setup = setup_of(spark, series())
     aligned = alignment.align_series(bars, setup)
-    assert values(aligned, "trade_date", "idx_close", "spx_close") == [(day(0), 10, 5), (day(1), 10, 6), (day(2), 12, 7)]
+    expected = [(day(0), 10, 5), (day(1), 10, 6), (day(2), 12, 7)]
+    assert values(aligned, "trade_date", "idx_close", "spx_close") == expected
     assert values(alignment.align_series(bars, setup, traded_only=True), "trade_date") == [day(0), day(2)]
 
 

@@ -58,9 +58,10 @@ def test_merging_the_same_files_again_changes_no_bar(spark, small_dir, store):
 
 def test_the_backtest_writes_metrics_by_model_and_by_confidence(spark, small_dir, store):
     results = {row.series_id: row for row in scoring.run_backtest(spark, small_dir, store.folder).collect()}
-    written = {line["series_id"]: (line["range_low"]["mae"], line["direction"]["tp"]) for line in json_lines(store, "backtest_metrics")}
+    lines = json_lines(store, "backtest_metrics")
+    written = {line["series_id"]: (line["range_low"]["mae"], line["direction"]["tp"]) for line in lines}
     assert written == {series_id: (row.low_mae, row.tp) for series_id, row in results.items()}
-    n_confident = sum(n for threshold, n in report(store, "backtest_confidence", "threshold", "n_rows") if threshold == 0.3)
+    n_confident = sum(n for level, n in report(store, "backtest_confidence", "threshold", "n_rows") if level == 0.3)
     assert n_confident == store.read(tables.SCORED_ROWS).where("confidence >= 0.3D").count() > 0
 
 
@@ -70,7 +71,8 @@ def test_the_diagnostics_report_holds_the_tables_of_the_single_entry_points(spar
     for name, n_rows, n_series in sizes:
         expected = run_sql(small_dir, name)
         assert_same_rows(spark.read.parquet(f"{store.folder}/{name}.parquet").toArrow(), expected)
-        assert (n_rows, n_series) == (len(expected), None if "histogram" in name else len(expected["series_id"].unique()))
+        assert n_rows == len(expected)
+        assert n_series == (None if "histogram" in name else len(expected["series_id"].unique()))
 
 
 def test_every_saved_run_adds_lines_that_the_log_reader_understands(spark, small_dir, store):
@@ -89,8 +91,10 @@ def test_every_saved_run_adds_lines_that_the_log_reader_understands(spark, small
 def test_optional_models_may_be_missing_but_required_ones_may_not(spark, small_dir, store):
     trees = Store(spark, small_dir).read(tables.STORED_TREES)
     store.write(tables.STORED_TREES, trees.where("model_name <> 'direction_hybrid'"))
-    issued = forecasts.daily_forecast(spark, small_dir, store.folder, model_dir=store.folder, save=False, stored_orders=True)
-    assert set(values(issued, "model_type", "gru_direction", "gru_available", order="series_id")) == {("legacy", None, False)}
+    options = {"model_dir": store.folder, "save": False, "stored_orders": True}
+    issued = forecasts.daily_forecast(spark, small_dir, store.folder, **options)
+    judges = values(issued, "model_type", "gru_direction", "gru_available", order="series_id")
+    assert set(judges) == {("legacy", None, False)}
     own_orders = values(scoring.arima_forecast(spark, small_dir), "direction", order="series_id")
     assert values(issued, "arima_direction", order="series_id") == own_orders
     assert not store.has(forecast_log.ISSUED_FORECASTS)

@@ -50,7 +50,7 @@ def test_every_auc_method_agrees_with_counting_pairs(spark):
 def test_monthly_auc_estimates_are_close_on_real_scores(spark, medium_dir):
     rows = run_sql(medium_dir, "scored_history").to_pandas()
     months = rows.groupby([rows.member_no, rows.trade_date.map(lambda each: each.replace(day=1))])
-    estimates = {(row.member_no, row.month_start): row for row in members.approx_direction_auc(spark, medium_dir).collect()}
+    estimates = {row[:2]: row for row in members.approx_direction_auc(spark, medium_dir).collect()}
     assert len(estimates) == months.ngroups
     for key, month in months:
         exact = auc_of_all_pairs(month[["actual_direction", "pred_direction_prob"]])

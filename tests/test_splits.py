@@ -26,7 +26,10 @@ def test_a_day_lost_at_a_short_month_stays_lost(spark):
 def test_an_empty_fold_uses_up_its_number_and_the_last_date_is_never_tested(spark):
     rows = dated(spark, [date(2020, 1, 1), date(2021, 7, 5)], [date(2021, 7, 5), date(2021, 9, 9), date(2021, 10, 1)])
     folds = splits.walk_forward_folds(rows, keys=())
-    assert values(folds, "fold", "n_train", "test_last", order="fold") == [(1, 1, date(2021, 7, 5)), (3, 2, date(2021, 9, 9))]
+    assert values(folds, "fold", "n_train", "test_last", order="fold") == [
+        (1, 1, date(2021, 7, 5)),
+        (3, 2, date(2021, 9, 9)),
+    ]
 
 
 def test_fitting_precedes_validation_which_precedes_testing(spark):

@@ -78,7 +78,8 @@ def test_tuning_beats_the_mean_and_feeds_the_next_training_run(spark, medium_dir
     dates = sorted(set(table.trade_date))
     blocks = np.reshape(dates[-5 * (len(dates) // 6) :], (5, -1))
     errors = [
-        table[table.trade_date.isin(block)].high_pct - table[table.trade_date < block[0]].high_pct.mean() for block in blocks
+        table.high_pct[table.trade_date.isin(block)] - table.high_pct[table.trade_date < block[0]].mean()
+        for block in blocks
     ]
     (best,) = grid[grid.is_best].itertuples()
     assert len(grid) == grid.mean_mae.nunique() == 27 and set(grid.n_test) == {sum(map(len, errors))}
@@ -91,7 +92,8 @@ def test_tuning_beats_the_mean_and_feeds_the_next_training_run(spark, medium_dir
 def test_ensembles_are_weighted_on_validation_days_and_scored_on_test_days(spark, medium_dir, store, table):
     scores = training.train_ensemble_walk_forward(spark, medium_dir, store.folder).toPandas()
     blends = scores[scores.member == "blend"].set_index(["target", "fold"]).sort_index()
-    parts = scores[scores.member != "blend"].assign(share=lambda own: own.weight * own.score).groupby(["target", "fold"])
+    weighted = scores.assign(share=scores.weight * scores.score)
+    parts = weighted[scores.member != "blend"].groupby(["target", "fold"])
     np.testing.assert_allclose(parts.weight.sum(), blends.weight)
     assert (blends.score <= parts.share.sum() + 1e-12)[["high", "low"]].all()
     assert blends.score["direction"].mean() > 0.53
@@ -107,7 +109,8 @@ def test_final_ensembles_store_the_best_weights_and_can_forecast(spark, medium_d
     rows = training.fit_final_ensembles(spark, medium_dir, store.folder).toPandas()
     assert len(rows) == 3 * (table.trade_date >= first_held_back(table.trade_date)).sum()
     high, direction = rows[rows.target == "high"], rows[rows.target == "direction"]
-    errors = np.abs(high[["pred_1", "pred_2", "pred_3"]].to_numpy() @ np.transpose(WEIGHT_GRID) / 20 - high[["actual"]].values)
+    candidates = high[["pred_1", "pred_2", "pred_3"]].to_numpy() @ np.transpose(WEIGHT_GRID) / 20
+    errors = np.abs(candidates - high[["actual"]].to_numpy())
     assert (high.blend - high.actual).abs().mean() == pytest.approx(errors.mean(axis=0).min(), abs=1e-12)
     assert (high.pred_1 != high.pred_2).any() and (high.pred_2 != high.pred_3).any()
     assert auc(direction.actual, direction.blend) > 0.55
@@ -130,7 +133,8 @@ def test_per_series_models_learn_on_each_series_own_past(spark, medium_dir, stor
 def test_a_constant_target_predicts_that_constant(spark, store):
     def row(series_id, offset, **targets):
         key = {"series_id": series_id, "trade_date": day(offset), "idx_open": 1.0}
-        return key | dict.fromkeys(FEATURES, offset) | {"high_pct": 0.1, "low_pct": -0.3, "direction": series_id} | targets
+        usual = {"high_pct": 0.1, "low_pct": -0.3, "direction": series_id}
+        return key | dict.fromkeys(FEATURES, offset) | usual | targets
 
     rows = [row(no, offset) for no in (0, 1) for offset in range(4)] + [row(no, 4, high_pct=9.0) for no in (0, 1, 2)]
     prepare.write_training_rows(store, frame(spark, TRAINING_SCHEMA, *rows))
