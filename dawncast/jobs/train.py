@@ -175,11 +175,12 @@ def train_ensemble_walk_forward(store: Store, learner: Learner = Learner()) -> D
 def tune_range_model(store: Store, **grid: Sequence[float]) -> DataFrame:
     """Search the high model's parameters. Writes ``tuning_results``, ``tuning_surface`` and ``best_parameters``.
 
-    ``grid`` may replace ``tree_counts``, ``depths`` or ``learning_rates``.
+    Features are taken in the order of the stored models, if there are any. ``grid`` may replace ``tree_counts``,
+    ``depths`` or ``learning_rates``.
     """
-    stored_order = [column for column in store.read(tables.FEATURE_TABLE).columns if column not in SERIES_DAY]
+    stored = store.read_or_empty(tables.MODEL_SETTINGS, warn=False).first()
     with cached(read_training_rows(store)) as rows:
-        searched = validation.search_parameters(rows, stored_order, **grid)
+        searched = validation.search_parameters(rows, stored.features if stored else FEATURES, **grid)
     candidates = store.report("tuning_results", searched.coalesce(1))
     store.report("tuning_surface", validation.error_surface(candidates, grid.get("depths", validation.DEPTHS)))
     if not candidates.isEmpty():

@@ -67,9 +67,10 @@ def member_predictions(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFr
 
 
 def with_blend(member_rows: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add the weights of each row's target and the ``blend`` that they give."""
+    """Add the weights of each row's target and the ``blend`` that they give. ``weights`` has at most three rows."""
     blend = total(F.col(f"w{member}") * F.col(f"pred_{member}") for member in MEMBERS)
-    return member_rows.join(weights, "target").select(*member_rows.columns, *WEIGHT_COLUMNS, blend.alias("blend"))
+    weighted = member_rows.join(F.broadcast(weights), "target")
+    return weighted.select(*member_rows.columns, *WEIGHT_COLUMNS, blend.alias("blend"))
 
 
 def walk_forward_blends(rows: DataFrame, folds: Sequence[Row], fitted: Mapping[int, FittedSet]) -> DataFrame:

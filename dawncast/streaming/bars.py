@@ -19,10 +19,17 @@ from dawncast.sources.tables import BAR_STORE, CLOSE_DIGESTS, CURRENT_INDICATORS
 
 
 def update_indicators(store: Store, downloads: DataFrame) -> None:
-    """Store the bars, digest the months that they touch anew, and fold all digests into ``current_indicators``."""
+    """Store the bars, digest the months that they touch anew, and refold their instruments' ``current_indicators``."""
     months = upsert_bars(store, downloads)
     store.replace_partitions(CLOSE_DIGESTS, monthly_digests(store.read_partitions(BAR_STORE, months)))
-    store.write(CURRENT_INDICATORS, latest_indicators(store.read(CLOSE_DIGESTS)))
+    touched = downloads.select("instrument_id").distinct()
+
+    def refolded() -> DataFrame:
+        others = store.read_or_empty(CURRENT_INDICATORS, warn=False).join(touched, "instrument_id", "left_anti")
+        digests = store.read(CLOSE_DIGESTS).join(touched, "instrument_id", "left_semi")
+        return others.unionByName(latest_indicators(digests))
+
+    store.update(CURRENT_INDICATORS, refolded)
 
 
 def _still_recent(bars: DataFrame) -> DataFrame:
