@@ -41,9 +41,9 @@ def run_backtest(store: Store, forests: Mapping[str, Forest], sample: str = UNKN
     ``backtest_confidence``. ``sample`` labels how the models relate to the rows.
     """
     scored = store.write(tables.SCORED_ROWS, score_rows(read_training_rows(store), forests))
-    results = store.report("backtest_results", metrics.backtest_metrics(scored))
+    overall, confident = metrics.backtest_metrics(scored), metrics.accuracy_by_threshold(scored, ["series_id"])
+    results = store.report_all({"backtest_results": overall, "backtest_confidence": confident})["backtest_results"]
     store.report("backtest_metrics", _grouped_by_model(results, sample), format="json")
-    store.report("backtest_confidence", metrics.accuracy_by_threshold(scored, ["series_id"]))
     return results
 
 

@@ -32,8 +32,11 @@ def align_market_history(
     with cached(history) as bars:
         rejected = output.report("rejected_series", alignment.rejected_series(bars, setup))
         accepted = setup.join(rejected, "series_id", "left_anti")
-        output.report("bars_used", alignment.bars_by_role(bars, accepted), partition_by="role")
-        return output.write(tables.ALIGNED, alignment.align_series(bars, setup, traded_only=traded_only))
+        writes = [
+            partial(output.write, tables.ALIGNED, alignment.align_series(bars, setup, traded_only=traded_only)),
+            partial(output.report, "bars_used", alignment.bars_by_role(bars, accepted), partition_by="role"),
+        ]
+        return run_together(output.spark, writes)[0]
 
 
 def write_training_rows(output: Store, rows: DataFrame, parts: Sequence[Table] = TRAINING_TABLES) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dawncast.functions.numeric import all_of, or_zero, percent_from, ratio_or_zero, simple_return
 from dawncast.functions.windows import forward_fill, moving_average, moving_deviation, timeline
 from dawncast.market import (
+    CONTEXT_ROLES,
     FEATURES,
     FLOW_FEATURES,
     LEVEL_FEATURES,
@@ -24,6 +25,10 @@ from dawncast.market import (
 from dawncast.operators.alignment import ROLE_FLAGS
 from dawncast.operators.indicators import with_ema
 
+# Where these exist, so does every other price feature and target. Testing only them lets a query that needs few
+# columns skip the windows behind the rest.
+_LAST_TO_EXIST = ["idx_volatility", *(f"{role}_change_pct" for role in CONTEXT_ROLES), "high_pct", "low_pct"]
+
 
 def closing_level(role: str) -> Column:
     """A role's aligned close, or its constant stand-in if the series leaves the role out."""
@@ -70,7 +75,7 @@ def training_rows(aligned: DataFrame) -> DataFrame:
         _with_price_features(aligned, outcome | _targets(next_day, next_day("idx_open")))
         .withColumns({"trade_date": F.col("next_date"), "day_of_week": F.weekday("next_date")})
         .select(*SERIES_DAY, *FEATURES, "idx_open", *TARGET_COLUMNS.values())
-        .dropna()
+        .dropna(subset=_LAST_TO_EXIST)
     )
 
 
@@ -114,7 +119,7 @@ def flow_training_rows(aligned: DataFrame, flows: DataFrame, setup: DataFrame) -
         _with_price_features(with_flow_features(complete, flows, setup), targets)
         .withColumn("day_of_week", F.weekday("trade_date"))
         .select(*SERIES_DAY, *FEATURES, *FLOW_FEATURES, *TARGET_COLUMNS.values())
-        .dropna()
+        .dropna(subset=_LAST_TO_EXIST)
     )
 
 

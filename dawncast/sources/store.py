@@ -79,12 +79,10 @@ class Store:
         """The given partitions of a table that need not exist yet. Other partitions are not scanned."""
         return self.read_or_empty(table, warn=False).where(F.col(table.partition_by).isin(list(values)))
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: Table) -> DataFrame:
         """The table's files, present and future, as a stream."""
         self._require(table)
         reader = self.spark.readStream.schema(table.schema).options(**_FORMAT_OPTIONS.get(table.format, {}))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes only folders and patterns. This pattern matches the table in either form.
         return reader.load(f"{self.folder}/{{{table.name}.{table.format}}}", table.format)
 

@@ -109,8 +109,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ by 1e-9 and floats by their last digits."""
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or field.type.num_fields)]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
+    scalars = [field for field in actual.schema if not pa.types.is_nested(field.type)]
+    order = [(field.name, "ascending") for field in sorted(scalars, key=lambda own: pa.types.is_floating(own.type))]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         got, wanted = actual[name].combine_chunks(), expected[name].combine_chunks()
         leaves, wanted_leaves = _innermost(got), _innermost(wanted)

@@ -96,6 +96,13 @@ def test_the_range_is_stretched_then_shifted_and_rounded_last(spark):
     ]
 
 
+def test_price_levels_come_from_the_last_close(spark):
+    scores = {"idx_prev_close": 27387.109375, "pred_high_pct": 0.88, "pred_low_pct": -0.943}
+    published = forecast.apply_forecast_rules(days(spark, scores))
+    columns = ("predicted_high", "predicted_low", "predicted_range", "predicted_range_pct")
+    assert values(published, *columns, order="no") == [(27628, 27129, 499, 1.823)]
+
+
 def test_unavailable_and_undecided_judges_abstain(spark):
     judges_up = {"gru_available": True, "gru_direction": "UP", "arima_available": True, "arima_direction": "UP"}
     rows = logged(

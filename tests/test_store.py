@@ -54,6 +54,16 @@ def test_a_stop_in_the_middle_of_publishing_loses_no_bar(spark, store, monkeypat
     assert values(store.read(BAR_STORE), "close_price") == [10, 20]
 
 
+def test_checkpointed_state_outlives_its_cache_and_its_source(spark, store):
+    source = store.report("source", spark.range(3))
+    with session.RollingCheckpoint() as checkpoint:
+        state = checkpoint.save(checkpoint.save(source).selectExpr("id + 10 AS id"))
+        assert state.count() == 3
+        store.report("source", spark.range(0))
+        spark.catalog.clearCache()
+        assert values(state, "id", order="id") == [10, 11, 12]
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     assert Store(spark).folder.startswith(spark.conf.get(session.CHECKPOINT_SETTING))
 
