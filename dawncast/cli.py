@@ -35,6 +35,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one entry point and show or write its result."""
     parser = argparse.ArgumentParser(prog="dawncast", description=__doc__)
+    parser.add_argument("--master", help="the Spark master, such as local[*]; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="ENTRY_POINT")
     for name, function in entry_points().items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
@@ -48,7 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     function, result_path = options.pop("function"), options.pop("result")
-    result = function(build_session(), **options)
+    spark = build_session(options.pop("master"))
+    result = function(spark, **options)
     if result_path:
         result.write.parquet(result_path)
     else:

@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dawncast.functions.rows import named
 from dawncast.jobs.prepare import read_training_rows
 from dawncast.market import RANGE_TARGETS, SERIES_DAY
 from dawncast.models.forest import MODEL_NAMES, Forest, with_predictions
 from dawncast.operators import diagnostics, metrics, statistics
-from dawncast.operators.relational import named
 from dawncast.operators.scoring import SERIES_MEMBER, scored_training_rows
 from dawncast.sources import tables
 from dawncast.sources.store import Store, columns_of

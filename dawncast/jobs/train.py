@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dawncast.functions.direction import UP
 from dawncast.jobs.prepare import read_training_rows
 from dawncast.market import FEATURES, SERIES_DAY
 from dawncast.models import ensemble, per_series, sequence, validation
@@ -16,7 +15,8 @@ from dawncast.models.forest import HYBRID_MODEL, MODEL_NAMES, Forest, load_fores
 from dawncast.models.growth import FittedModel, Learner
 from dawncast.models.sequence_training import SequenceSettings, fit_sequence_model
 from dawncast.operators import blending
-from dawncast.operators.metrics import pooled_direction_metrics, summarize_periods
+from dawncast.operators.metrics import summarize_periods
+from dawncast.operators.ranking import pooled_direction_metrics
 from dawncast.operators.scoring import ACTUALS, PREDICTIONS, scored_training_rows
 from dawncast.operators.splits import FIT, VALIDATE, with_holdout_split
 from dawncast.session import cached
@@ -210,11 +210,9 @@ def train_sequence_model(store: Store, settings: SequenceSettings = SequenceSett
 
         model = sequence.current_model(store.read(tables.SEQUENCE_MODELS))
         scored = sequence.score_windows(sequence.sequence_windows(rows, model, "direction"), model).select(
-            *SERIES_DAY,
+            F.lit(model_id).cast("bigint").alias("model_id"),
             F.when(is_fit, FIT).otherwise(VALIDATE).alias("split"),
             F.col("direction").alias("actual_direction"),
             F.col("gru_prob").alias("pred_direction_prob"),
-            (F.col("gru_direction") == UP).cast("int").alias("pred_direction"),
         )
-        quality = pooled_direction_metrics(store.report("sequence_model_rows", scored), ["split"])
-    return store.report("sequence_model_quality", quality.select(F.lit(model_id).cast("bigint").alias("model_id"), "*"))
+        return store.report("sequence_model_quality", pooled_direction_metrics(scored, ["model_id", "split"]))

@@ -32,6 +32,12 @@ PRICE_COLUMNS = tuple(BAR_COLUMNS[field] for field in PRICE_FIELDS)
 BAR_KEY = ("instrument_id", "trade_date")
 SERIES_DAY = ("series_id", "trade_date")
 LINK_DAY = ("link_id", "trade_date")
+REQUEST_KEY = ("link_id", "request_date", "fetched_at")
+
+# Southbound flows: the vendor's two channel codes and the two exchanges' names, each under its column prefix.
+CHANNEL_CODES = {"sh": "002", "sz": "004"}
+EXCHANGE_NAMES = {"sse": "SSE", "szse": "SZSE"}
+FLOW_AMOUNTS = ("buy", "sell", "net")
 
 # Model inputs, in the order in which models take them.
 FEATURES = (

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dawncast.functions.numeric import sigmoid, total
+from dawncast.functions.rows import stacked
 from dawncast.market import SERIES_DAY, TARGET_COLUMNS
 from dawncast.models.boosting import FittedSet, target_specs
 from dawncast.models.forest import MODEL_NAMES, Forest, model_scores
 from dawncast.models.growth import Learner, ModelSpec
 from dawncast.models.validation import scored_periods
 from dawncast.operators.blending import MEMBERS, WEIGHT_COLUMNS, held_out_blends
-from dawncast.operators.relational import stacked
 from dawncast.operators.scoring import PREDICTIONS
 from dawncast.operators.splits import TEST, VALIDATE, Period
 from dawncast.sources.store import small_table

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dawncast.functions.numeric import all_of, or_zero
+from dawncast.functions.rows import stacked
 from dawncast.functions.windows import forward_fill, last_seen, timeline
 from dawncast.market import BAR_COLUMNS, CONTEXT_ROLES, PRICE_COLUMNS, PRICE_FIELDS, ROLES, SERIES_DAY, STAND_IN_CLOSES
 from dawncast.operators.bars import closes
-from dawncast.operators.relational import salted_lookup, stacked
+from dawncast.operators.relational import salted_lookup
 
 RoleFields = Mapping[str, Sequence[str]]
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from dawncast.functions.dates import month_start
 from dawncast.functions.direction import predicts_rise
 from dawncast.functions.numeric import percent_from, total
+from dawncast.functions.rows import named, stacked
 from dawncast.functions.windows import timeline
 from dawncast.market import SERIES_DAY, TARGET_COLUMNS
-from dawncast.operators.relational import named, stacked
 from dawncast.operators.scoring import ACTUALS, PREDICTIONS
 from dawncast.operators.splits import TEST, VALIDATE, fit_size
 

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from dawncast.functions.dates import is_weekday, month_start
 from dawncast.functions.numeric import or_zero, total
 from dawncast.functions.windows import recency, timeline
-from dawncast.market import LINK_DAY
-from dawncast.operators.relational import last_per_key
-from dawncast.sources.exchange_payloads import EXCHANGE_NAMES, REQUEST_COLUMNS
-from dawncast.sources.flow_pages import AMOUNT_FIELDS, CHANNEL_CODES
+from dawncast.market import CHANNEL_CODES, EXCHANGE_NAMES, FLOW_AMOUNTS, LINK_DAY, REQUEST_KEY
+from dawncast.operators.relational import last_per_key, spread_by
 
 BACKFILL_DAYS = 1095
 
@@ -27,15 +25,15 @@ def reported_flows(records: DataFrame) -> DataFrame:
     """
     order = F.struct("fetched_at", "page_no", "record_no")
     winners = [
-        F.max_by(F.struct(*AMOUNT_FIELDS), F.when(F.col("channel_code") == code, order)).alias(channel)
+        F.max_by(F.struct(*FLOW_AMOUNTS), F.when(F.col("channel_code") == code, order)).alias(channel)
         for channel, code in CHANNEL_CODES.items()
     ]
     by_channel = [
-        F.col(channel)[amount].alias(f"{channel}_{amount}") for channel in CHANNEL_CODES for amount in AMOUNT_FIELDS
+        F.col(channel)[amount].alias(f"{channel}_{amount}") for channel in CHANNEL_CODES for amount in FLOW_AMOUNTS
     ]
     totals = [
         total(or_zero(F.col(channel)[amount]) for channel in CHANNEL_CODES).alias(f"southbound_{amount}")
-        for amount in AMOUNT_FIELDS
+        for amount in FLOW_AMOUNTS
     ]
     dated = records.where(F.isnotnull("trade_date"))
     return dated.groupBy(*LINK_DAY).agg(*winners).select(*LINK_DAY, *by_channel, *totals)
@@ -74,7 +72,7 @@ def backfill_gaps(parsed: DataFrame, links: DataFrame, start: date, end: date) -
     """The weekdays from ``start`` through ``end`` on which each of ``links`` still lacks a usable report."""
     request = ["link_id", "request_date"]
     attempts = (
-        parsed.select(*REQUEST_COLUMNS, "status")
+        parsed.select(*REQUEST_KEY, "status")
         .distinct()
         .groupBy(request)
         .agg(
@@ -84,7 +82,8 @@ def backfill_gaps(parsed: DataFrame, links: DataFrame, start: date, end: date) -
         )
     )
     days = F.explode(F.sequence(F.lit(start), F.lit(max(start, end))))
-    wanted = weekday_requests(links.select("link_id").dropna().distinct().withColumn("request_date", days), start, end)
+    each_link = spread_by(links.select("link_id").dropna().distinct(), "link_id")
+    wanted = weekday_requests(each_link.withColumn("request_date", days), start, end)
     return (
         wanted.join(attempts, request, "left")
         .where(~F.col("answered").eqNullSafe(True))
@@ -137,7 +136,7 @@ def latest_days(flows: DataFrame, n_days: int) -> DataFrame:
     return (
         flows.withColumn("recency", recency("link_id"))
         .where(F.col("recency") <= n_days)
-        .select(*LINK_DAY, day_no, *(f"southbound_{amount}" for amount in AMOUNT_FIELDS))
+        .select(*LINK_DAY, day_no, *(f"southbound_{amount}" for amount in FLOW_AMOUNTS))
     )
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from dawncast.functions.direction import predicts_rise, probability_confidence
 from dawncast.functions.numeric import all_of, finite, percent_from
+from dawncast.functions.rows import stacked
 from dawncast.market import RANGE_TARGETS, SERIES_DAY, TARGET_COLUMNS
 from dawncast.operators.bars import with_target_bar
-from dawncast.operators.relational import latest_version, stacked
+from dawncast.operators.relational import latest_version
 
 ACTUALS = ("actual_high_pct", "actual_low_pct", "actual_direction")
 PREDICTIONS = ("pred_high_pct", "pred_low_pct", "pred_direction_prob")

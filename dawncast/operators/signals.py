@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from dawncast.functions.direction import sign_name
 from dawncast.functions.numeric import ratio_or_zero, relative_gap, total
+from dawncast.functions.rows import named, stacked
 from dawncast.functions.text import signed_percent, whole_text
 from dawncast.market import SERIES_DAY
-from dawncast.operators.relational import named, stacked
 
 BULLISH, BEARISH, NEUTRAL = "bullish", "bearish", "neutral"
 

@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dawncast.functions.rows import named
 from dawncast.functions.windows import timeline, whole
-from dawncast.operators.relational import named
 
 FIT, VALIDATE, TEST = "fit", "validate", "test"
 

@@ -1,5 +1,7 @@
 """Session settings that suit these jobs, and intermediate results that survive the loss of an executor."""
 
+import os
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -23,10 +25,20 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For one machine: small memory pages and a throughput collector, since many short tasks share one heap.
+LOCAL_DEFAULTS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m"
+    + (" -XX:+UseTransparentHugePages" if sys.platform == "linux" else ""),
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("dawncast").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    defaults = SESSION_DEFAULTS | (LOCAL_DEFAULTS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("dawncast").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from dawncast.functions.dates import iso_date
 from dawncast.functions.numeric import or_zero
+from dawncast.functions.rows import evaluated_once
 from dawncast.functions.strict_json import is_mistyped, parse_document, typed
 from dawncast.functions.text import parse_amount
-from dawncast.operators.relational import evaluated_once
+from dawncast.market import EXCHANGE_NAMES, REQUEST_KEY
 from dawncast.session import across_all_cores
 
-# The script text around the JSON, the words that classify a market, and the row label of each amount.
+# The script text around the JSON, the word that marks a southbound market, and the row label of each amount.
 SCRIPT_PREFIX = "tabData = "
 SOUTHBOUND = "Southbound"
-EXCHANGE_NAMES = {"sse": "SSE", "szse": "SZSE"}
 AMOUNT_LABELS = {"buy": "Buy Turnover", "sell": "Sell Turnover"}
 
 AMOUNT_COLUMNS = tuple(f"{exchange}_southbound_{side}" for exchange in EXCHANGE_NAMES for side in AMOUNT_LABELS)
-REQUEST_COLUMNS = ("link_id", "request_date", "fetched_at")
 
 _HTTP_OK = 200
 _TABLE_SCHEMA = "struct<schema array<array<string>>, tr array<struct<td array<array<variant>>>>>"
@@ -86,11 +85,11 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         across_all_cores(payloads)
         .withColumn("items", parse_document(F.when(answered, _unwrapped(F.col("body"))), _ITEMS_SCHEMA))
         .withColumn("quotes", F.transform(F.filter(F.transform(items, _turnover_table), _gives_amounts), _quote))
-        .select(*REQUEST_COLUMNS, evaluated_once(status.alias("status"), day.alias("trade_date"), *amounts))
+        .select(*REQUEST_KEY, evaluated_once(status.alias("status"), day.alias("trade_date"), *amounts))
         .withColumns({column: F.when(is_ok, F.col(column)) for column in ("trade_date", *AMOUNT_COLUMNS)})
     )
 
 
 def unusable_payloads(parsed: DataFrame) -> DataFrame:
     """The requests that gave no amounts, with the reason."""
-    return parsed.where(F.col("status") != "ok").select(*REQUEST_COLUMNS, "status").distinct()
+    return parsed.where(F.col("status") != "ok").select(*REQUEST_KEY, "status").distinct()

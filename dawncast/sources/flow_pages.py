@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from dawncast.functions.dates import iso_date
 from dawncast.functions.numeric import finite, or_zero
+from dawncast.functions.rows import named
 from dawncast.functions.strict_json import parse_document, typed
-from dawncast.operators.relational import named
+from dawncast.market import CHANNEL_CODES
 from dawncast.session import across_all_cores
 
-# The two southbound channels: column prefix and the vendor's code.
-CHANNEL_CODES = {"sh": "002", "sz": "004"}
-
 # Each amount with the field that holds it in a vendor record.
 AMOUNT_FIELDS = {"buy": "BUY_AMT", "sell": "SELL_AMT", "net": "NET_DEAL_AMT"}
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dawncast.functions.dates import iso_date, iso_timestamp
+from dawncast.functions.rows import named
 from dawncast.functions.strict_json import parse_document, typed
-from dawncast.operators.relational import last_per_key, named
+from dawncast.operators.relational import last_per_key
 from dawncast.session import across_all_cores
 from dawncast.sources.store import Store
 from dawncast.sources.tables import Table

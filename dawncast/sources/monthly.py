@@ -1,0 +1,31 @@
+"""Merging into tables that are partitioned by month."""
+
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from dawncast.functions.dates import month_start
+from dawncast.session import cached
+from dawncast.sources.store import Store
+from dawncast.sources.tables import Table
+
+
+def months_of(rows: DataFrame, day: str = "trade_date") -> list[date]:
+    """The months that ``rows`` touch. The calendar bounds their number."""
+    return [month for (month,) in rows.select(month_start(day)).distinct().collect()]
+
+
+def upsert_by_month(
+    store: Store,
+    table: Table,
+    arriving: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    day: str = "trade_date",
+) -> list[date]:
+    """Replace the months that ``arriving`` touches by ``merge(stored, arriving)``, and return those months."""
+    with cached(arriving):
+        months, dated = months_of(arriving, day), arriving.withColumn("month_start", month_start(day))
+        if months:
+            store.update(table, lambda: merge(store.read_partitions(table, months), dated))
+    return months

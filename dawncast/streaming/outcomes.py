@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dawncast.jobs.bar_store import months_of, upsert_bars, with_month
+from dawncast.jobs.bar_store import upsert_bars
 from dawncast.operators.outcomes import grade_forecasts
-from dawncast.session import cached
 from dawncast.sources.forecast_log import good_entries, latest_runs, parse_log_lines
+from dawncast.sources.monthly import upsert_by_month
 from dawncast.sources.store import Store
 from dawncast.sources.tables import BAR_STORE, GRADED_FORECASTS, LATEST_CALLS
 
-_CALL_COLUMNS = ("direction", "predicted_high", "predicted_low", "month_start")
+_CALL_COLUMNS = ("direction", "predicted_high", "predicted_low")
 
 
 def arrivals(log_lines: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -19,16 +19,16 @@ def arrivals(log_lines: DataFrame, downloads: DataFrame) -> DataFrame:
     return lines.unionByName(bars, allowMissingColumns=True)
 
 
+def _merge_calls(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    return latest_runs(stored.unionByName(arriving), *_CALL_COLUMNS, "month_start")
+
+
 def update_grades(store: Store, setup: DataFrame, batch: DataFrame) -> None:
     """Store a batch of :func:`arrivals`, then grade again the months in which a forecast or a bar has changed."""
     bar_months = upsert_bars(store, batch.where(F.isnotnull("bar")).select("bar.*"))
     entries = good_entries(parse_log_lines(batch.where(F.isnotnull("line")).select("line.*")))
-    with cached(latest_runs(with_month(entries, "forecast_date"), *_CALL_COLUMNS)) as arriving:
-        call_months = months_of(arriving)
-        store.update(
-            LATEST_CALLS,
-            lambda: latest_runs(store.read_partitions(LATEST_CALLS, call_months).unionByName(arriving), *_CALL_COLUMNS),
-        )
+    arriving = latest_runs(entries, *_CALL_COLUMNS)
+    call_months = upsert_by_month(store, LATEST_CALLS, arriving, _merge_calls, day="forecast_date")
     months = sorted({*bar_months, *call_months})
     calls, bars = store.read_partitions(LATEST_CALLS, months), store.read_partitions(BAR_STORE, months)
     store.replace_partitions(GRADED_FORECASTS, grade_forecasts(calls, bars, setup, how="left"))

@@ -106,8 +106,9 @@ def test_optional_models_may_be_missing_but_required_ones_may_not(spark, small_d
 
 def test_the_days_bulletin_presents_the_days_forecast(spark, small_dir):
     expected = run_sql(small_dir, "daily_forecast").sort_by("series_id")["predicted_high"].to_pylist()
-    shown = values(forecasts.daily_bulletin(spark, small_dir), "high_text", order="series_id")
-    assert shown == [f"{level:,}" for level in expected]
+    bulletins = forecasts.daily_bulletin(spark, small_dir)
+    shown = values(bulletins, "session_text", "reference_day", "high_text", order="series_id")
+    assert shown == [("Monday 30 Jun 2025", "Fri", f"{level:,}") for level in expected]
 
 
 def test_a_refresh_that_stops_resumes_to_the_same_rows_and_logs_once(spark, small_dir, store, monkeypatch):

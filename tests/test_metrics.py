@@ -45,6 +45,8 @@ def test_every_auc_method_agrees_with_counting_pairs(spark):
     assert values(ranking.approximate_auc(rows, keys), "auc", order=keys) == pytest.approx(expected, abs=0.0022)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert values(ranking.pooled_auc(rows, keys), "auc", order=keys) == pytest.approx(expected, abs=1e-12)
+        accuracies = [np.mean([rose == (p > 0.5) for rose, p in pairs]) for pairs in groups.values()]
+        assert values(ranking.pooled_direction_metrics(rows, keys), "accuracy", order=keys) == accuracies
 
 
 def test_monthly_auc_estimates_are_close_on_real_scores(spark, medium_dir):
