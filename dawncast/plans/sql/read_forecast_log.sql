@@ -3,14 +3,16 @@ WITH objects AS (
 ), fields AS (
     SELECT log_id, series_id, line, unnest(json_keys(line)) AS name FROM objects WHERE json_type(line) = 'OBJECT'
 ), typed AS (
-    SELECT *, json_extract_string(line, '/' || name) AS content, json_type(line, '/' || name) AS kind FROM fields
+    SELECT *, json_extract_string(line, '/' || name) AS content, json_type(line, '/' || name) AS kind,
+           kind = 'ARRAY' AND list_has_all(['VARCHAR', 'NULL'], json_type(json_extract(line, '/' || name), '$[*]')) AS is_texts
+    FROM fields
 ), by_type AS (
     SELECT log_id, series_id,
            map(list(name), list(if(kind = 'VARCHAR', content, NULL))) AS texts,
            map(list(name), list(if(kind IN ('DOUBLE', 'BIGINT', 'UBIGINT'), content, NULL)::DOUBLE)) AS numbers,
            map(list(name), list(try_cast(if(kind IN ('BIGINT', 'UBIGINT'), content, NULL) AS BIGINT))) AS integers,
            map(list(name), list(if(kind = 'BOOLEAN', content, NULL)::BOOLEAN)) AS flags,
-           map(list(name), list(from_json(if(kind = 'ARRAY', content, NULL), '["VARCHAR"]'))) AS lists
+           map(list(name), list(from_json(if(is_texts, content, NULL), '["VARCHAR"]'))) AS lists
     FROM typed GROUP BY log_id, series_id
 ), dated AS (
     SELECT *, try_cast(texts['date'] AS DATE) AS forecast_date,

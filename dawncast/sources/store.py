@@ -77,7 +77,8 @@ class Store:
 
     def read_partitions(self, table: Table, values: Sequence[Any]) -> DataFrame:
         """The given partitions of a table that need not exist yet. Other partitions are not scanned."""
-        return self.read_or_empty(table, warn=False).where(F.col(table.partition_by).isin(list(values)))
+        # Given as text, since a date with a mistyped year below 1000 cannot be passed as a literal.
+        return self.read_or_empty(table, warn=False).where(F.col(table.partition_by).isin(list(map(str, values))))
 
     def stream(self, table: Table) -> DataFrame:
         """The table's files, present and future, as a stream."""

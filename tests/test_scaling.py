@@ -1,12 +1,15 @@
 """The properties of the physical plans that large inputs depend on."""
 
 import re
+from datetime import date
 
 from pyspark.sql import functions as F
 
+from dawncast.jobs.bar_store import upsert_bars
 from dawncast.operators.relational import salted_lookup
 from dawncast.plans import datasets, forecasts, members, prices, scoring, signals
-from tests.support import settings
+from dawncast.sources.tables import BAR_STORE
+from tests.support import bar, downloads, settings
 
 
 def plan_of(rows, capsys) -> str:
@@ -48,6 +51,12 @@ def test_the_weight_search_reads_its_inputs_once(spark, small_dir, capsys):
     assert plan_of(members.walk_forward_blend_lift(spark, small_dir), capsys).count("member_scores.parquet") == 1
 
 
+def test_reading_months_of_a_merged_table_prunes_the_others(spark, store, capsys):
+    upsert_bars(store, downloads(spark, bar(1, 0, 10.0), bar(1, 40, 10.0)))
+    plan = plan_of(store.read_partitions(BAR_STORE, [date(2025, 6, 1)]), capsys)
+    assert re.search(r"PartitionFilters: \[[^]]*month_start#\d+ = 2025-06-01", plan)
+
+
 def test_a_key_that_most_rows_ask_for_is_answered_in_every_partition(spark):
     requests = spark.range(8000).withColumn("key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")))
     lookup = spark.range(4000).select(F.col("id").alias("key"), (F.col("id") + 1).alias("answer"))

@@ -1,5 +1,6 @@
 """Stored tables that are merged into, and the shared folder."""
 
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -38,6 +39,12 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(spark, store):
     assert "month_start=2025-06-01" in untouched
 
 
+def test_a_mistyped_year_does_not_stall_a_merge(spark, store):
+    for fetched, close in enumerate([10.0, 11.0]):
+        upsert_bars(store, downloads(spark, bar(fetched, 0, close, fetched, trade_date=date(225, 6, 2))))
+    assert values(store.read(BAR_STORE), "close_price", order="instrument_id") == [10, 11]
+
+
 def test_a_stop_in_the_middle_of_publishing_loses_no_bar(spark, store, monkeypatch):
     upsert_bars(store, downloads(spark, bar(1, 0, 10.0)))
     publish = Store.replace_partitions
