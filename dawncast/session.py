@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -90,9 +90,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 class RollingCheckpoint:
-    """The latest state of an iteration, cached and backed by a checkpoint in the shared folder.
+    """The latest state of an iteration, backed by a checkpoint in the shared folder.
 
-    Saving a new state, or leaving the ``with`` block, removes the checkpoint that this object wrote before.
+    Executors keep a copy on their own disks, which spares both the network and the heap. Saving a new state, or
+    leaving the ``with`` block, removes the checkpoint that this object wrote before.
     """
 
     def __init__(self) -> None:
@@ -109,7 +110,7 @@ class RollingCheckpoint:
         shared_folder(state.sparkSession)
         saved = state.checkpoint()
         self._discard()
-        self._saved = saved.persist()
+        self._saved = saved.persist(StorageLevel.DISK_ONLY)
         return saved
 
     def _discard(self) -> None:
