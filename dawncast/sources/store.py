@@ -50,19 +50,27 @@ class Store:
         """Where the table lies. It may be a single file or a folder of files."""
         return f"{self.folder}/{table.name}.{table.format}"
 
-    def has(self, table: Table, marker: str = "") -> bool:
-        """Whether the table is stored or, given ``marker``, carries that mark."""
-        file_system, path = self._locate(table, marker)
+    def has(self, table: Table) -> bool:
+        """Whether the table is stored. The bare folder that a failed write leaves behind does not count."""
+        file_system, path = self._locate(table)
+        if file_system.isFile(path) or self.is_marked(table, "SUCCESS"):
+            return True
+        return bool(file_system.globStatus(self._locate(table, "[^_.]*")[1]))
+
+    def is_marked(self, table: Table, marker: str) -> bool:
+        """Whether the table's folder holds that :meth:`mark`."""
+        file_system, path = self._locate(table, f"_{marker}")
         return file_system.exists(path)
 
     def mark(self, table: Table, marker: str) -> None:
         """Leave an empty marker file in the table's folder. Readers ignore it, and overwriting drops it."""
-        file_system, path = self._locate(table, marker)
+        file_system, path = self._locate(table, f"_{marker}")
         file_system.create(path).close()
 
     def read(self, table: Table) -> DataFrame:
         """The stored table under its declared schema."""
-        self._require(table)
+        if not self.has(table):
+            raise self._missing(table)
         reader = self.spark.read.schema(table.schema).options(**_FORMAT_OPTIONS.get(table.format, {}))
         rows = reader.load(self.path(table), table.format)
         return rows.select(columns_of(table)) if table.partition_by else rows
@@ -81,8 +89,10 @@ class Store:
         return self.read_or_empty(table, warn=False).where(F.col(table.partition_by).isin(list(map(str, values))))
 
     def stream(self, table: Table) -> DataFrame:
-        """The table's files, present and future, as a stream."""
-        self._require(table)
+        """The table's files, present and future, as a stream. Its folder must exist but may still be empty."""
+        file_system, path = self._locate(table)
+        if not file_system.exists(path):
+            raise self._missing(table)
         reader = self.spark.readStream.schema(table.schema).options(**_FORMAT_OPTIONS.get(table.format, {}))
         # The file source takes only folders and patterns. This pattern matches the table in either form.
         return reader.load(f"{self.folder}/{{{table.name}.{table.format}}}", table.format)
@@ -127,10 +137,10 @@ class Store:
     def finish_update(self, table: Table) -> None:
         """Copy in an update that was staged but not published, if there is one."""
         staged = self._staging(table)
-        if self.has(staged, "PENDING"):
+        if self.is_marked(staged, "PENDING"):
             self.replace_partitions(table, self.read(staged))
-            file_system, pending = self._locate(staged, "PENDING")
-            file_system.rename(pending, self._locate(staged, "PUBLISHED")[1])
+            file_system, pending = self._locate(staged, "_PENDING")
+            file_system.rename(pending, self._locate(staged, "_PUBLISHED")[1])
 
     @staticmethod
     def _staging(table: Table) -> Table:
@@ -146,12 +156,11 @@ class Store:
         writer = rows.write.format(table.format).options(**_FORMAT_OPTIONS.get(table.format, {}))
         return writer.partitionBy(table.partition_by) if table.partition_by else writer
 
-    def _require(self, table: Table) -> None:
-        if not self.has(table):
-            remedy = f" Run {table.made_by} first." if table.made_by else ""
-            raise MissingTableError(f"The table '{table.name}' is missing at {self.path(table)}.{remedy}")
+    def _missing(self, table: Table) -> MissingTableError:
+        remedy = f" Run {table.made_by} first." if table.made_by else ""
+        return MissingTableError(f"The table '{table.name}' is missing at {self.path(table)}.{remedy}")
 
-    def _locate(self, table: Table, marker: str) -> tuple[Any, Any]:
-        """The Hadoop file system and path of a table or of one of its markers."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table) + (f"/_{marker}" if marker else ""))
+    def _locate(self, table: Table, entry: str = "") -> tuple[Any, Any]:
+        """The Hadoop file system and path of a table, or of an entry in its folder."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/{entry}")
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -26,7 +26,7 @@ def update_indicators(store: Store, downloads: DataFrame) -> None:
 
     def refolded() -> DataFrame:
         others = store.read_or_empty(CURRENT_INDICATORS, warn=False).join(touched, "instrument_id", "left_anti")
-        digests = store.read(CLOSE_DIGESTS).join(touched, "instrument_id", "left_semi")
+        digests = store.read_or_empty(CLOSE_DIGESTS).join(touched, "instrument_id", "left_semi")
         return others.unionByName(latest_indicators(digests))
 
     store.update(CURRENT_INDICATORS, refolded)

@@ -1,17 +1,30 @@
 """Stored tables that are merged into, and the shared folder."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from dawncast import session
 from dawncast.jobs.bar_store import merge_file_bars, upsert_bars
-from dawncast.sources.store import Store
-from dawncast.sources.tables import BAR_STORE
+from dawncast.sources.store import MissingTableError, Store
+from dawncast.sources.tables import BAR_STORE, DAILY_BARS
 from tests.support import bar, downloads, values
 
 
+def test_a_failed_write_leaves_a_missing_table_rather_than_an_empty_one(spark, store):
+    bars = downloads(spark, bar(1, 0, 10.0))
+    assert store.write(DAILY_BARS, bars.limit(0)).isEmpty()
+    with pytest.raises(PySparkException, match="disk full"):
+        store.write(DAILY_BARS, bars.repartition(1).withColumn("volume", F.raise_error("disk full").cast("double")))
+    assert Path(store.path(DAILY_BARS)).is_dir()
+    with pytest.raises(MissingTableError):
+        store.read(DAILY_BARS)
+
+
 def test_only_a_strictly_later_bar_replaces_a_stored_one(spark, store):
     upsert_bars(store, downloads(spark, *(bar(1, offset, 10.0, fetched=1, volume=None) for offset in range(5))))
     arriving = [
