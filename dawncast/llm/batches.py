@@ -113,10 +113,9 @@ class Memo:
             self._recent, self._older = {}, self._recent
         values = list(map(self._recent.get, keys))
         places = [place for place, value in enumerate(values) if value is None]
-        found = {keys[place]: self._older.get(keys[place]) for place in places}
-        unknown = [key for key, value in found.items() if value is None]
-        found.update(zip(unknown, self._compute(unknown)))
-        self._recent.update(found)
-        for place in places:
-            values[place] = found[keys[place]]
+        missed = [keys[place] for place in places]
+        older = list(map(self._older.get, missed))
+        computed = iter(self._compute([key for key, value in zip(missed, older) if value is None]))
+        for place, key, value in zip(places, missed, older):
+            values[place] = self._recent[key] = next(computed) if value is None else value
         return values

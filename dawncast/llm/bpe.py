@@ -108,12 +108,11 @@ class PrefixCoder:
         matches = self._pattern.finditer(content.decode(errors="surrogateescape"))
         return (match[0].encode(errors="surrogateescape") for match in matches if match[0])
 
-    def _encode_chunks(self, chunks: Sequence[bytes]) -> Iterator[list[int]]:
+    def _encode_chunks(self, chunks: Sequence[bytes]) -> Iterable[list[int]]:
         """Sorted chunks begin alike, so each match is appended to what it shares with the one before."""
         table: list[int] = []
-        previous = b""
-        for chunk in chunks:
-            ids = []
+        previous, encoded = b"", {chunk: [] for chunk in sorted(chunks)}
+        for chunk, ids in encoded.items():
             for piece in self._pieces(chunk):
                 if piece in self._ranks:
                     ids.append(self._ranks[piece])
@@ -122,7 +121,7 @@ class PrefixCoder:
                 self.extend(table, piece)
                 ids += self.ids_of(table)
                 previous = piece
-            yield ids
+        return map(encoded.get, chunks)
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the bytes of two tokens, lowest rank first, ends in these two."""

@@ -4,11 +4,12 @@ Byte-level BPE never merges across the matches of its split pattern. Texts are t
 is sure to end, each distinct chunk is encoded once, and a worker remembers the chunks that it met lately.
 """
 
+import codecs
 import json
 import os
 from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -20,7 +21,10 @@ from dawncast.llm.batches import Memo, pack, to_numpy, unpack
 from dawncast.llm.words import is_letter_or_digit, is_space
 
 _LONGEST_REMEMBERED = 48
-_CHUNKS_PER_CALL = 512
+
+# How byte-level models spell bytes: a visible Latin-1 character as itself, and the others in turn from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 class TokenIds(NamedTuple):
@@ -61,7 +65,7 @@ def safe_cuts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 
 
 class ChunkEncoder:
-    """Encodes columns of texts with ``encode_chunks``, which gives the ids of each of a sorted list of chunks.
+    """Encodes columns of texts with ``encode_chunks``, which gives the ids of each of a list of chunks.
 
     With ``cut=False``, for tokenizers that split by another rule, each text is one chunk.
     """
@@ -83,9 +87,7 @@ class ChunkEncoder:
         return TokenIds(ids, offsets[np.searchsorted(cuts, text_offsets)])
 
     def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        ordered = sorted(chunks)
-        packed = {chunk: array("I", ids).tobytes() for chunk, ids in zip(ordered, self._encode_chunks(ordered))}
-        return [packed[chunk] for chunk in chunks]
+        return [array("I", ids).tobytes() for ids in self._encode_chunks(chunks)]
 
 
 def library_encoder(definition: str) -> ChunkEncoder:
@@ -99,13 +101,16 @@ def library_encoder(definition: str) -> ChunkEncoder:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    standard, merge = _splits_by_standard_pattern(tokenizer), tokenizer.model.tokenize
 
-    def encode_chunks(chunks: Sequence[bytes]) -> Iterator[list[int]]:
-        for some in batched(chunks, _CHUNKS_PER_CALL):
-            texts = [chunk.decode(errors="replace") for chunk in some]
-            yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    def ids_of(chunk: bytes) -> list[int]:
+        text = chunk.decode(errors="replace")
+        if standard and text.removeprefix(" ").isalpha():
+            # A word is a single match, so it can go straight to the model, at a third of the cost.
+            return [token.id for token in merge(codecs.charmap_decode(chunk, "strict", _BYTE_ALPHABET)[0])]
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    return ChunkEncoder(encode_chunks, cut=_splits_by_standard_pattern(tokenizer))
+    return ChunkEncoder(partial(map, ids_of), cut=standard)
 
 
 def _splits_by_standard_pattern(tokenizer: Tokenizer) -> bool:
