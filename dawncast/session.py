@@ -7,16 +7,20 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from typing import Any
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import RDD, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -42,6 +46,18 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds ``path``, and the path as its object."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="dawncast-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach and which outlives any of them.
 
@@ -52,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         if not named and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder on storage that all executors share.")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="dawncast-"))
+        context.setCheckpointDir(named or _temporary_folder().name)
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
@@ -61,6 +77,21 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/dawncast-{uuid.uuid4().hex}"
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Nothing can need the shuffle files behind them afterwards, so Spark is told to release those at once.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return rows.select("*").checkpoint()
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
@@ -96,8 +127,10 @@ class RollingCheckpoint:
     leaving the ``with`` block, removes the checkpoint that this object wrote before.
     """
 
-    def __init__(self) -> None:
-        self._saved: DataFrame | None = None
+    def __init__(self, spark: SparkSession) -> None:
+        shared_folder(spark)
+        self._spark = spark
+        self._saved: RDD | None = None
 
     def __enter__(self) -> "RollingCheckpoint":
         return self
@@ -105,18 +138,18 @@ class RollingCheckpoint:
     def __exit__(self, *exception: object) -> None:
         self._discard()
 
-    def save(self, state: DataFrame) -> DataFrame:
+    def save(self, state: RDD) -> RDD:
         """Compute ``state`` and return it without its lineage."""
-        shared_folder(state.sparkSession)
-        saved = state.checkpoint()
+        state.persist(StorageLevel.DISK_ONLY).checkpoint()
+        # Counted in the JVM, since only the computing matters and the records need not pass through Python again.
+        state._jrdd.count()
         self._discard()
-        self._saved = saved.persist(StorageLevel.DISK_ONLY)
-        return saved
+        self._saved = state
+        return state
 
     def _discard(self) -> None:
         if self._saved is None:
             return
         saved, self._saved = self._saved.unpersist(), None
-        spark = saved.sparkSession
-        path = spark._jvm.org.apache.hadoop.fs.Path(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        file_system, path = locate(self._spark, saved.getCheckpointFile())
+        file_system.delete(path, True)
