@@ -46,12 +46,14 @@ def _gives_amounts(entry: Column) -> Column:
 
 
 def _quote(entry: Column) -> Column:
-    """An entry's exchange and amounts. An absent cell is 0 and an unreadable one null."""
+    """An entry's exchange and amounts. A row without cells, or a cell of null or 0, is 0; an unreadable one is null."""
     table, market = entry["table"], entry["market"]
 
     def amount(side: str) -> Column:
-        cell = F.element_at(table["tr"], _label_row(table, side))["td"]
-        return F.when(cell.isNull(), 0.0).otherwise(parse_amount(typed(F.get(F.get(cell, 0), 0), "string")))
+        cells = F.element_at(table["tr"], _label_row(table, side))["td"]
+        cell = F.get(F.get(cells, 0), 0)
+        is_blank = cells.isNull() | F.is_variant_null(cell) | (typed(cell, "double") == 0)
+        return F.coalesce(parse_amount(typed(cell, "string")), F.when(is_blank, 0.0))
 
     exchange = F.coalesce(*(F.when(market.contains(name), exchange) for exchange, name in EXCHANGE_NAMES.items()))
     return F.struct(exchange.alias("exchange"), *(amount(side).alias(side) for side in AMOUNT_LABELS))
@@ -65,7 +67,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """
     items, quotes = F.col("items"), F.col("quotes")
     answered = F.col("http_status").eqNullSafe(_HTTP_OK)
-    mistyped = F.exists(items, lambda item: is_mistyped(item["date"], "string") | is_mistyped(item["market"], "string"))
+    mistyped = F.exists(items, lambda item: is_mistyped(item["market"], "string"))
     unreadable = F.exists(quotes, lambda quote: quote["buy"].isNull() | quote["sell"].isNull())
     day = iso_date(typed(F.try_element_at(items, F.lit(-1))["date"], "string"))
     status = (

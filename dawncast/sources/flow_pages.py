@@ -8,24 +8,29 @@ from dawncast.functions.numeric import finite, or_zero
 from dawncast.functions.rows import named
 from dawncast.functions.strict_json import parse_document, typed
 from dawncast.market import CHANNEL_CODES
+from dawncast.operators.relational import spread_by
 from dawncast.session import across_all_cores
 
 # Each amount with the field that holds it in a vendor record.
 AMOUNT_FIELDS = {"buy": "BUY_AMT", "sell": "SELL_AMT", "net": "NET_DEAL_AMT"}
 
 PAGE_KEY = ("link_id", "channel_code", "page_no")
-_PAGE_SCHEMA = "struct<result variant>"
-_RECORDS_SCHEMA = "array<struct<TRADE_DATE variant, BUY_AMT variant, SELL_AMT variant, NET_DEAL_AMT variant>>"
+# Records stay text until they are decoded one by one, so that no odd record can spoil its page.
+_PAGE_SCHEMA = "struct<result struct<data array<string>>>"
+_ANY_OBJECT = "struct<result string>"
+_RECORD_SCHEMA = "struct<TRADE_DATE variant, BUY_AMT variant, SELL_AMT variant, NET_DEAL_AMT variant>"
+_NUMBERS_PER_PIECE = 1 << 15
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """The southbound pages with their ``records`` and a ``status``: ``ok``, ``empty`` or ``broken``."""
-    status = F.when(F.size("records") > 0, "ok").when(F.isnotnull("page"), "empty").otherwise("broken")
+    is_object = F.isnotnull("page") | F.isnotnull("other_object")
+    status = F.when(F.size("page.result.data") > 0, "ok").when(is_object, "empty").otherwise("broken")
     return (
         across_all_cores(pages.where(F.col("channel_code").isin(*CHANNEL_CODES.values())))
         .withColumn("page", parse_document(F.col("body"), _PAGE_SCHEMA))
-        .withColumn("records", F.try_variant_get("page.result", "$.data", _RECORDS_SCHEMA))
-        .select(*PAGE_KEY, "fetched_at", status.alias("status"), "records")
+        .withColumn("other_object", parse_document(F.when(F.isnull("page"), F.col("body")), _ANY_OBJECT))
+        .select(*PAGE_KEY, "fetched_at", status.alias("status"), F.col("page.result.data").alias("records"))
     )
 
 
@@ -37,8 +42,11 @@ def page_records(parsed: DataFrame) -> DataFrame:
     record = F.col("record")
     amounts = {amount: finite(typed(record[field], "double")) for amount, field in AMOUNT_FIELDS.items()}
     day = iso_date(F.substring(typed(record["TRADE_DATE"], "string"), 1, 10))
-    listed = parsed.select("*", F.posexplode_outer("records").alias("record_no", "record"))
-    return listed.select(*PAGE_KEY, "fetched_at", "status", "record_no", day.alias("trade_date"), *named(amounts))
+    return (
+        parsed.select(*PAGE_KEY, "fetched_at", "status", F.posexplode_outer("records").alias("record_no", "text"))
+        .withColumn("record", parse_document(F.col("text"), _RECORD_SCHEMA))
+        .select(*PAGE_KEY, "fetched_at", "status", "record_no", day.alias("trade_date"), *named(amounts))
+    )
 
 
 def broken_pages(records: DataFrame) -> DataFrame:
@@ -64,14 +72,18 @@ def audit_pages(parsed: DataFrame) -> DataFrame:
         F.when(F.some(is_ok), "ok").when(F.some(is_empty), "empty").otherwise("broken").alias("status"),
         or_zero(F.max_by("records", F.when(is_ok, F.col("fetched_at")))).alias("n_records"),
     )
-    # Each landed page also stands for the missing numbers just below it.
+    # Each landed page also stands for the missing numbers just below it. A stray page number can make those very
+    # many, so they are listed in pieces that are spread over the tasks.
     in_order = Window.partitionBy(*channel).orderBy("page_no")
-    numbers = F.sequence(or_zero(F.lag("page_no").over(in_order)) + 1, "page_no")
+    pieces = F.sequence(or_zero(F.lag("page_no").over(in_order)) + 1, "page_no", F.lit(_NUMBERS_PER_PIECE))
+    last = F.col("first") + F.least(F.col("page_no") - F.col("first"), F.lit(_NUMBERS_PER_PIECE - 1))
     n_ok_below = F.count_if(is_ok).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     has_landed = F.col("number") == F.col("page_no")
     return (
-        landed.withColumns({"numbers": numbers, "n_ok_below": n_ok_below})
-        .withColumn("number", F.explode("numbers"))
+        landed.withColumns({"pieces": pieces, "n_ok_below": n_ok_below})
+        .withColumn("first", F.explode("pieces"))
+        .transform(spread_by, *channel, "first")
+        .withColumn("number", F.explode(F.sequence("first", last)))
         .select(
             *channel,
             F.col("number").alias("page_no"),
