@@ -7,39 +7,44 @@ from pyspark.sql import functions as F
 
 from dawncast.functions.numeric import or_zero
 from dawncast.functions.windows import recency
+from dawncast.operators.relational import salted_lookup
 from dawncast.operators.scoring import per_range_target
+from dawncast.session import materialize
 
 N_PROBABILITY_BINS = 30
 N_RESIDUAL_BINS = 50
 N_RECENT_DAYS = 100
+MAX_BROADCAST_KEYS = 100_000
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], column: str, n_bins: int) -> DataFrame:
     """Equal-width bins over each key's own range, empty ones included, with the key's ``mean_value`` on every row.
 
-    The highest value falls in the last bin. A key with a single value gets a range of one around it. Both passes
-    aggregate before they shuffle, so a key may hold any share of the rows.
+    The highest value falls in the last bin. A key with a single value gets a range of one around it. ``rows`` is
+    computed once. Both passes over its values aggregate before they shuffle, so a key may hold any share of them.
     """
     value, low, high = F.col(column), F.col("low"), F.col("high")
     margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    values = rows.select(*keys, column)
-    ranges = values.groupBy(*keys).agg(
-        (F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high"), F.avg(value).alias("mean_value")
-    )
+    values = materialize(rows.select(F.struct(*keys).alias("key"), column))
+    spans = (F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high")
+    ranges = materialize(values.groupBy("key").agg(*spans, F.avg(value).alias("mean_value")))
+    if ranges.count() <= MAX_BROADCAST_KEYS:
+        ranged = values.join(F.broadcast(ranges), "key")
+    else:
+        ranged = salted_lookup(values, ranges, "key", salt_from=column)
     bin_no = F.least(F.floor(F.try_divide(value - low, high - low) * n_bins), F.lit(n_bins - 1)).cast("int")
 
     def edge(number: Column) -> Column:
         return low + number * (high - low) / n_bins
 
     return (
-        values.join(ranges, list(keys))
-        .groupBy(*ranges.columns, bin_no.alias("bin_no"))
+        ranged.groupBy(*ranges.columns, bin_no.alias("bin_no"))
         .count()
         .groupBy(ranges.columns)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts"))
         .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))))
         .select(
-            *keys,
+            "key.*",
             "bin_no",
             edge(F.col("bin_no")).alias("bin_low"),
             edge(F.col("bin_no") + 1).alias("bin_high"),
