@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, time
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -26,10 +26,13 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
-    reading = {bool: {"action": argparse.BooleanOptionalAction}, date: {"type": date.fromisoformat}}
-    flag = "--" + parameter.name.replace("_", "-")
-    how = reading.get(kind, {"type": kind})
-    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **how)
+    flag, read = "--" + parameter.name.replace("_", "-"), kind.fromisoformat if kind in (date, time) else kind
+    if parameter.name == "output_dir":
+        # A scheduled job that wrote to a scratch folder could never resume, and nobody would find its log.
+        command.add_argument(flag, required=True, help="the folder for the tables that this job stores")
+    else:
+        how = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": read}
+        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **how)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

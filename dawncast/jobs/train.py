@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dawncast.jobs.prepare import read_training_rows
 from dawncast.market import FEATURES, SERIES_DAY
-from dawncast.models import ensemble, per_series, sequence, validation
+from dawncast.models import autoregression, ensemble, per_series, sequence, validation
 from dawncast.models.boosting import TrainingSet, fit_set, fit_sets, target_specs
 from dawncast.models.forest import HYBRID_MODEL, MODEL_NAMES, Forest, load_forests, load_production_models, tree_table
 from dawncast.models.growth import FittedModel, Learner
@@ -17,6 +17,7 @@ from dawncast.models.sequence_training import SequenceSettings, fit_sequence_mod
 from dawncast.operators import blending
 from dawncast.operators.metrics import summarize_periods
 from dawncast.operators.ranking import pooled_direction_metrics
+from dawncast.operators.relational import spread_by
 from dawncast.operators.scoring import ACTUALS, PREDICTIONS, scored_training_rows
 from dawncast.operators.splits import FIT, VALIDATE, with_holdout_split
 from dawncast.session import cached
@@ -66,7 +67,8 @@ def stored_ensembles(store: Store) -> tuple[dict[str, Forest], dict[str, Sequenc
     return forests, dict.fromkeys(MODEL_NAMES, default) | chosen
 
 
-def _write_models(store: Store, table: Table, models: Mapping[str, FittedModel]) -> DataFrame:
+def write_models(store: Store, table: Table, models: Mapping[str, FittedModel]) -> DataFrame:
+    """Store tree models under their names."""
     return store.write(table, tree_table(store.spark, {name: model.trees for name, model in models.items()}))
 
 
@@ -91,7 +93,7 @@ def _write_run_record(store: Store, name: str, n_rows: int, n_folds: int, **summ
 
 
 def _store_final_models(store: Store, models: Mapping[str, FittedModel], learner: Learner) -> None:
-    _write_models(store, tables.STORED_TREES, models)
+    write_models(store, tables.STORED_TREES, models)
     _write_importance(store, models)
     _write_records(store, tables.MODEL_SETTINGS, [asdict(learner) | {"features": FEATURES}])
 
@@ -129,7 +131,7 @@ def train_walk_forward(store: Store, learner: Learner = Learner()) -> DataFrame:
 def _store_final_ensembles(
     store: Store, rows: DataFrame, models: Mapping[str, FittedModel], validate_first: date
 ) -> DataFrame:
-    forests = load_forests(_write_models(store, tables.ENSEMBLE_TREES, models), ensemble.MEMBER_NAMES)
+    forests = load_forests(write_models(store, tables.ENSEMBLE_TREES, models), ensemble.MEMBER_NAMES)
     held_back = rows.where(F.col("trade_date") >= validate_first)
     members = store.report("ensemble_validation_rows", ensemble.member_predictions(held_back, forests))
     return ensemble.with_blend(members, store.write(tables.ENSEMBLE_WEIGHTS, blending.best_weights(members, keys=())))
@@ -190,10 +192,19 @@ def tune_range_model(store: Store, **grid: Sequence[float]) -> DataFrame:
 
 def train_per_series_models(store: Store, learner: Learner = Learner()) -> DataFrame:
     """Write each series' own models to ``series_trees``; return what they predict, reloaded, for its latest days."""
-    rows = with_holdout_split(read_training_rows(store))
-    trees = store.write(tables.SERIES_TREES, per_series.fit_series_models(rows.where(F.col("split") == FIT), learner))
-    predicted = per_series.with_series_predictions(rows.where(F.col("split") == VALIDATE), trees)
-    return scored_training_rows(predicted).select(*SERIES_DAY, "n_fit", *ACTUALS, *PREDICTIONS, "pred_direction")
+    with cached(with_holdout_split(spread_by(read_training_rows(store), "series_id"))) as rows:
+        fitting, held_out = (rows.where(F.col("split") == split) for split in (FIT, VALIDATE))
+        trees = store.write(tables.SERIES_TREES, per_series.fit_series_models(fitting, learner))
+        scored = scored_training_rows(per_series.with_series_predictions(held_out, trees))
+        columns = (*SERIES_DAY, "n_fit", *ACTUALS, *PREDICTIONS, "pred_direction")
+        return store.report("series_predictions", scored.select(*columns))
+
+
+def select_arima_orders(store: Store) -> DataFrame:
+    """Write and return every series' ``arima_candidates``, and write its best order to ``arima_orders``."""
+    candidates = store.report("arima_candidates", autoregression.order_candidates(store.read(tables.FEATURE_TABLE)))
+    store.write(tables.ARIMA_ORDERS, candidates.where("is_best").withColumn("arima_order", F.struct("p", "d", "q")))
+    return candidates
 
 
 def train_sequence_model(store: Store, settings: SequenceSettings = SequenceSettings()) -> DataFrame:

@@ -120,27 +120,14 @@ def with_target_bar(
     return rows.join(targets, "series_id", how).join(outcomes, ["idx_id", day], how).drop("idx_id")
 
 
-def _side_by_side(stored: DataFrame, arriving: DataFrame, how: str) -> DataFrame:
-    """The ``stored`` and the ``arriving`` bar of each key as two structs, and whether the latter ``supersedes``."""
-    values = F.struct(*(column for column in stored.columns if column not in BAR_KEY))
-    is_later = F.col("arriving.fetched_at") > F.col("stored.fetched_at")
-    return (
-        stored.select(*BAR_KEY, values.alias("stored"))
-        .join(arriving.select(*BAR_KEY, values.alias("arriving")), list(BAR_KEY), how)
-        .withColumn("supersedes", F.isnull("stored") | is_later)
-    )
-
-
-def merge_bars(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Two tables of current bars as one. An arriving bar replaces a stored one only if it was fetched later."""
-    winner = F.when(F.col("supersedes"), F.col("arriving")).otherwise(F.col("stored"))
-    return _side_by_side(stored, arriving, "full").withColumn("winner", winner).select(*BAR_KEY, "winner.*")
-
-
 def merge_actions(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """For each bar that :func:`merge_bars` takes over, whether it is ``inserted``, ``updated`` or ``confirmed``."""
-    values = list(BAR_COLUMNS.values())
-    unchanged = all_of(F.col("arriving")[column].eqNullSafe(F.col("stored")[column]) for column in values)
+    """Whether each arriving bar that is new or fetched later is ``inserted``, ``updated`` or just ``confirmed``."""
+    bar = F.struct(*BAR_COLUMNS.values(), "fetched_at")
+    unchanged = all_of(F.col("arriving")[c].eqNullSafe(F.col("stored")[c]) for c in BAR_COLUMNS.values())
     action = F.when(F.isnull("stored"), "inserted").when(unchanged, "confirmed").otherwise("updated")
-    compared = _side_by_side(stored.select(*BAR_KEY, *values, "fetched_at"), arriving, "right")
-    return compared.where("supersedes").select(*BAR_KEY, action.alias("action"))
+    return (
+        arriving.select(*BAR_KEY, bar.alias("arriving"))
+        .join(stored.select(*BAR_KEY, bar.alias("stored")), list(BAR_KEY), "left")
+        .where(F.isnull("stored") | (F.col("arriving.fetched_at") > F.col("stored.fetched_at")))
+        .select(*BAR_KEY, action.alias("action"))
+    )

@@ -18,6 +18,23 @@ NOT_AVAILABLE = "N/A"
 def _published(value: Column) -> Column:
     return round_half_even(value, PUBLISHED_PLACES)
 
+# The columns that sum up a forecast.
+SHORT_FORECAST = (
+    "series_id",
+    "as_of",
+    "reference_price",
+    "predicted_high_pct",
+    "predicted_low_pct",
+    "predicted_high",
+    "predicted_low",
+    "model_prob",
+    "direction",
+    "confidence",
+    "diffusion",
+    "volatility_regime",
+    "gap_adjustment",
+)
+
 
 def with_direction_model(scored: DataFrame, legacy: Column) -> DataFrame:
     """Add ``model_prob`` and ``model_type``: the hybrid model's, or the base model's if ``legacy`` or it is absent."""

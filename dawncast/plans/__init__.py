@@ -1,6 +1,9 @@
 """Entry points. Each takes ``(spark, data_dir)`` and returns a DataFrame, starting from the raw tables in that folder.
 
-Those that only answer a question are lazy. Those that store something also take ``output_dir``, first store what
-they depend on, and return rows read back from what they wrote. Without ``output_dir`` they write to a new folder
-under ``spark.checkpoint.dir``.
+Those that store something also take ``output_dir``, first store what they depend on, and return rows read back from
+what they wrote. Without ``output_dir`` they write to a new folder under ``spark.checkpoint.dir``.
+
+To build on earlier runs instead, ``from_stored`` takes an entry point's input from ``output_dir`` as it stands, and
+``feature_dir``, ``model_dir`` and ``log_dir`` name folders with stored features, models or a forecast log. A table
+that is missing there is an error.
 """

@@ -3,8 +3,9 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dawncast.jobs.prepare import write_training_rows
+from dawncast.jobs.prepare import read_training_rows, write_training_rows
 from dawncast.market import DEFAULT_AS_OF
 from dawncast.operators import alignment, features, flows
 from dawncast.operators.bars import current_bars, training_history
@@ -38,16 +39,33 @@ class Market(Store):
         """The aligned history, with just the fields that features and targets need."""
         return alignment.align_series(self.history(), self.setup(), alignment.TRAINING_FIELDS)
 
-    def training_rows(self) -> DataFrame:
-        """Features and targets per series and day."""
+    def training_rows(self, feature_dir: str | None = None) -> DataFrame:
+        """Features and targets per series and day: those stored in ``feature_dir``, or else derived from the bars."""
+        if feature_dir:
+            return read_training_rows(Store(self.spark, feature_dir))
         return features.training_rows(self.aligned())
 
-    def training_store(self, output_dir: str | None) -> Store:
-        """An output folder with freshly written feature and target tables."""
+    def feature_rows(self, feature_dir: str | None = None) -> DataFrame:
+        """Like :meth:`training_rows`, for work that needs no targets."""
+        return Store(self.spark, feature_dir).read(tables.FEATURE_TABLE) if feature_dir else self.training_rows()
+
+    def training_store(self, output_dir: str | None, from_stored: bool = False) -> Store:
+        """An output folder with feature and target tables, which are written afresh unless ``from_stored``."""
         output = Store(self.spark, output_dir)
-        write_training_rows(output, self.training_rows())
+        if not from_stored:
+            write_training_rows(output, self.training_rows())
         return output
 
+    def models(self, model_dir: str | None) -> Store:
+        """The folder with the models to use: ``model_dir``, or else this one."""
+        return Store(self.spark, model_dir or self.folder)
+
+    def setup_with_orders(self, model_dir: str | None) -> DataFrame:
+        """The series, with the ARIMA orders chosen in ``model_dir`` in place of their own where it has any."""
+        chosen = self.models(model_dir).read_or_empty(tables.ARIMA_ORDERS, warn=False).toDF("series_id", "chosen")
+        preferred = F.coalesce("chosen", "arima_order")
+        return self.setup().join(chosen, "series_id", "left").withColumn("arima_order", preferred).drop("chosen")
+
     def scored_members(self) -> DataFrame:
         """The outside members' predictions beside what the market did."""
         return scored_member_rows(self.read(tables.MEMBER_SCORES), self.bars(), self.setup())
@@ -65,6 +83,7 @@ class Market(Store):
         """The exchange's flows per link and day."""
         return flows.exchange_flows(self.backfill_payloads())
 
-    def logged_forecasts(self) -> DataFrame:
-        """Every good line of the forecast log."""
-        return forecast_log.good_entries(forecast_log.parse_log_lines(self.read(tables.FORECAST_LOG)))
+    def logged_forecasts(self, log_dir: str | None = None) -> DataFrame:
+        """Every good line of the forecast log in ``log_dir``, or else of the one in this folder."""
+        lines = Store(self.spark, log_dir or self.folder).read(tables.FORECAST_LOG)
+        return forecast_log.good_entries(forecast_log.parse_log_lines(lines))

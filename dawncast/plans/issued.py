@@ -1,23 +1,30 @@
 """Forecasts that were really issued: reading their log, voting on them, presenting them and grading them."""
 
+from datetime import date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dawncast.jobs import ingest
-from dawncast.operators import outcomes, voting
+from dawncast.jobs import forecast, grade, ingest, train
+from dawncast.market import DEFAULT_AS_OF
+from dawncast.operators import voting
 from dawncast.plans.inputs import Market
+from dawncast.session import cached
 from dawncast.sources import tables
-from dawncast.sources.forecast_log import FORECAST_DAY, latest_runs
+from dawncast.sources.forecast_log import start_log
 from dawncast.sources.store import Store
 
 
-def read_forecast_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_forecast_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Store the log's lines of both layouts as one typed table that marks each day's latest run."""
-    return ingest.ingest_forecast_log(Store(spark, data_dir).read(tables.FORECAST_LOG), Store(spark, output_dir))
+    lines = Store(spark, log_dir or data_dir).read(tables.FORECAST_LOG)
+    return ingest.ingest_forecast_log(lines, Store(spark, output_dir))
 
 
-def consensus_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+def consensus_vote(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Let the tree model, sequence model, autoregression and factor diffusion vote on each logged forecast."""
-    return voting.with_votes(Market(spark, data_dir).logged_forecasts()).select(
+    return voting.with_votes(Market(spark, data_dir).logged_forecasts(log_dir)).select(
         "log_id",
         *FORECAST_DAY,
         *voting.VOTE_COLUMNS,
@@ -29,21 +36,49 @@ def consensus_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_bulletin(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Turn each logged forecast into a readable bulletin for the next session."""
-    voted = voting.with_votes(Market(spark, data_dir).logged_forecasts())
+    voted = voting.with_votes(Market(spark, data_dir).logged_forecasts(log_dir))
     return voting.with_bulletin(voted).select("log_id", "series_id", *voting.BULLETIN_COLUMNS)
 
 
-def live_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_forecast_accuracy(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Track month by month how each day's last issued forecast held up."""
     market = Market(spark, data_dir)
-    latest = latest_runs(market.logged_forecasts(), "direction", "predicted_high", "predicted_low")
-    return outcomes.results_by_month(outcomes.grade_forecasts(latest, market.bars(), market.setup()))
+    return grade.accuracy_by_month(market.logged_forecasts(log_dir), market.bars(), market.setup())
 
 
-def judge_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def judge_scorecard(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Compare the four direction judges and their consensus on issued forecasts, by strength of the vote."""
     market = Market(spark, data_dir)
-    latest = latest_runs(voting.with_votes(market.logged_forecasts()), *voting.VOTE_COLUMNS, "consensus", "strength")
-    return outcomes.results_by_judge(latest, market.bars(), market.setup())
+    return grade.scorecard(market.logged_forecasts(log_dir), market.bars(), market.setup())
+
+
+def issue_and_grade_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    run_time: time = time(9),
+    issue: bool = True,
+    model_dir: str | None = None,
+    feature_dir: str | None = None,
+) -> DataFrame:
+    """Append the day's forecasts to the log in ``output_dir`` and grade all of it; without ``issue``, only grade."""
+    market, store, run_id = Market(spark, data_dir, as_of), Store(spark, output_dir), forecast.new_run_id(as_of)
+    with cached(market.bars()) as bars:
+        if issue:
+            models = market.models(model_dir)
+            start_log(store, market.read_or_empty(tables.FORECAST_LOG))
+            forecast.daily_forecast(
+                bars,
+                market.setup(),
+                store,
+                as_of,
+                train.production_models(models),
+                market.feature_rows(feature_dir),
+                forecast.optional_sequence_model(models),
+                run_id=run_id,
+                run_time=datetime.combine(as_of, run_time),
+            )
+        return grade.grade_log(store, bars, market.setup(), run_id)

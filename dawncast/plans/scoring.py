@@ -12,47 +12,80 @@ from dawncast.plans.inputs import Market
 from dawncast.sources import tables
 
 
-def score_stored_models(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def score_stored_models(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    model_dir: str | None = None,
+    feature_dir: str | None = None,
+) -> DataFrame:
     """Apply the stored high, low and direction models to every row of history."""
     market = Market(spark, data_dir, as_of)
-    return evaluate.score_rows(market.training_rows(), production_models(market))
+    return evaluate.score_rows(market.training_rows(feature_dir), production_models(market.models(model_dir)))
 
 
 def run_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    model_dir: str | None = None,
+    from_stored: bool = False,
 ) -> DataFrame:
     """Score all history with the stored models and report each series' range and direction quality."""
     market = Market(spark, data_dir, as_of)
-    forests = production_models(market)
-    return evaluate.run_backtest(market.training_store(output_dir), forests)
+    forests = production_models(market.models(model_dir))
+    return evaluate.run_backtest(market.training_store(output_dir, from_stored), forests)
 
 
-def sequence_windows(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def sequence_windows(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    model_dir: str | None = None,
+    feature_dir: str | None = None,
+) -> DataFrame:
     """Cut each series' history into the scaled ten-day sequences that the stored sequence model reads."""
     market = Market(spark, data_dir, as_of)
-    model = sequence.current_model(market.read_or_empty(tables.SEQUENCE_MODELS))
-    return sequence.sequence_windows(market.training_rows(), model)
+    model = sequence.current_model(market.models(model_dir).read_or_empty(tables.SEQUENCE_MODELS))
+    return sequence.sequence_windows(market.feature_rows(feature_dir), model)
 
 
-def score_sequences(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def score_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    model_dir: str | None = None,
+    feature_dir: str | None = None,
+) -> DataFrame:
     """Run the stored sequence model over every ten-day sequence, for a second opinion on direction."""
     market = Market(spark, data_dir, as_of)
-    model = sequence.current_model(market.read_or_empty(tables.SEQUENCE_MODELS))
-    return sequence.score_windows(sequence.sequence_windows(market.training_rows(), model), model)
+    model = sequence.current_model(market.models(model_dir).read_or_empty(tables.SEQUENCE_MODELS))
+    return sequence.score_windows(sequence.sequence_windows(market.feature_rows(feature_dir), model), model)
 
 
-def autoregressive_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def autoregressive_forecast(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, feature_dir: str | None = None
+) -> DataFrame:
     """Forecast each series' next return from its last one."""
     market = Market(spark, data_dir, as_of)
-    return autoregression.first_order_forecasts(market.training_rows(), market.setup())
+    return autoregression.first_order_forecasts(market.feature_rows(feature_dir), market.setup())
 
 
-def autoregressive_backtest(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def autoregressive_backtest(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, feature_dir: str | None = None
+) -> DataFrame:
     """Test the first-order judge out of sample on every day of history, against forecasting no change."""
-    return autoregression.first_order_track_record(Market(spark, data_dir, as_of).training_rows())
+    return autoregression.first_order_track_record(Market(spark, data_dir, as_of).feature_rows(feature_dir))
 
 
-def arima_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Fit each series' returns with its own ARIMA order and forecast one step ahead."""
+def arima_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    model_dir: str | None = None,
+    feature_dir: str | None = None,
+) -> DataFrame:
+    """Fit each series' returns with its own ARIMA order, or the one chosen in ``model_dir``, and forecast one step ahead."""
     market = Market(spark, data_dir, as_of)
-    return autoregression.arima_forecasts(market.training_rows(), market.setup())
+    return autoregression.arima_forecasts(market.feature_rows(feature_dir), market.setup_with_orders(model_dir))

@@ -1,64 +1,105 @@
 """Streams. Each call works off the files that have landed since the last call with the same ``output_dir``.
 
-With ``every``, an interval such as ``"1 minute"``, it keeps watching for more. Give each stream an ``output_dir``
-of its own if they run at the same time: a table takes one writer.
+With ``every``, an interval such as ``"1 minute"``, it keeps watching for more. A micro-batch takes at most
+``batch_bytes`` of files. Give each stream an ``output_dir`` of its own if they run at the same time: a table takes one
+writer.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dawncast.jobs.bar_store import upsert_bars
+from dawncast.jobs.bar_store import stored_bars, upsert_bars
 from dawncast.jobs.train import production_models
-from dawncast.sources import tables
-from dawncast.sources.store import Store
+from dawncast.plans import prices
+from dawncast.sources import ledger, tables
+from dawncast.sources.store import BATCH_BYTES, Store, small_table
 from dawncast.streaming import bars, flows, outcomes
 from dawncast.streaming.runner import run_stream
 
 
 def stream_bar_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the price history current as downloads arrive, absorbing repeats, corrections and late bars."""
-    downloads, store = Store(spark, data_dir).stream(tables.DAILY_BARS), Store(spark, output_dir)
+    downloads, store = Store(spark, data_dir).stream(tables.DAILY_BARS, batch_bytes), Store(spark, output_dir)
     run_stream(downloads, lambda batch, _: upsert_bars(store, batch), store, "bar_store", every)
-    return store.read_or_empty(tables.BAR_STORE).drop("month_start")
+    return stored_bars(store)
 
 
 def stream_indicators(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep every instrument's latest return, averages and volatility current as bars arrive."""
-    downloads, store = Store(spark, data_dir).stream(tables.DAILY_BARS), Store(spark, output_dir)
+    downloads, store = Store(spark, data_dir).stream(tables.DAILY_BARS, batch_bytes), Store(spark, output_dir)
     run_stream(downloads, lambda batch, _: bars.update_indicators(store, batch), store, "indicators", every)
-    return store.read_or_empty(tables.CURRENT_INDICATORS)
+    return bars.standing_indicators(store)
 
 
 def stream_daily_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Log a fresh forecast for the next session whenever new or late bars touch a series."""
     inputs, store = Store(spark, data_dir), Store(spark, output_dir)
-    forecast = partial(bars.update_forecasts, store, inputs.read(tables.SERIES_SETUP), production_models(inputs))
-    run_stream(inputs.stream(tables.DAILY_BARS), forecast, store, "forecasts", every)
+    forests = production_models(Store(spark, model_dir or data_dir))
+    forecast = partial(bars.update_forecasts, store, inputs.read(tables.SERIES_SETUP), forests)
+    run_stream(inputs.stream(tables.DAILY_BARS, batch_bytes), forecast, store, "forecasts", every)
     return bars.standing_forecasts(store)
 
 
 def stream_exchange_flows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep monthly flow totals current as exchange reports land, corrections replacing earlier figures."""
-    payloads, store = Store(spark, data_dir).stream(tables.EXCHANGE_PAYLOADS), Store(spark, output_dir)
+    payloads, store = Store(spark, data_dir).stream(tables.EXCHANGE_PAYLOADS, batch_bytes), Store(spark, output_dir)
     run_stream(payloads, partial(flows.update_flows, store), store, "exchange_flows", every)
-    return store.read_or_empty(tables.FLOW_MONTHS)
+    return ledger.current_rows(store, tables.FLOW_MONTHS)
 
 
 def stream_forecast_outcomes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Grade issued forecasts as their day's bar arrives, and again when either is corrected."""
     inputs, store = Store(spark, data_dir), Store(spark, output_dir)
-    arriving = outcomes.arrivals(inputs.stream(tables.FORECAST_LOG), inputs.stream(tables.DAILY_BARS))
+    lines = Store(spark, log_dir or data_dir).stream(tables.FORECAST_LOG, batch_bytes)
+    arriving = outcomes.arrivals(lines, inputs.stream(tables.DAILY_BARS, batch_bytes))
     setup = inputs.read(tables.SERIES_SETUP)
     run_stream(arriving, lambda batch, _: outcomes.update_grades(store, setup, batch), store, "outcomes", every)
-    return store.read_or_empty(tables.GRADED_FORECASTS).drop("month_start")
+    return ledger.current_rows(store, tables.GRADED_FORECASTS)
+
+
+def compact_merged_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fold the revisions that merges and streams have appended, and report how many rows each table had and has."""
+    store = Store(spark, output_dir)
+    if not any(store.has(merged.table) for merged in tables.LEDGERS):
+        prices.upsert_bar_store(spark, data_dir, store.folder)
+    sizes = []
+    for merged in tables.LEDGERS:
+        store.finish_rewrite(merged.table)
+        if revisions := store.partitions(merged.table):
+            before = {"n_revisions": len(revisions), "n_rows_before": store.read(merged.table).count()}
+            ledger.compact(store, merged)
+            sizes.append({"table_name": merged.name, **before, "n_rows": store.read(merged.table).count()})
+    return small_table(spark, sizes, "table_name string, n_revisions int, n_rows_before bigint, n_rows bigint")

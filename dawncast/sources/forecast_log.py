@@ -1,6 +1,8 @@
 """The forecast log: one JSON line per series and run, in the current layout or the older, shorter one."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dawncast.functions.dates import iso_date, iso_timestamp
@@ -9,7 +11,7 @@ from dawncast.functions.strict_json import parse_document, typed
 from dawncast.operators.relational import last_per_key
 from dawncast.session import across_all_cores
 from dawncast.sources.store import Store
-from dawncast.sources.tables import Table
+from dawncast.sources.tables import FORECAST_LOG
 
 # The fields of both layouts that follow ``date`` and ``prediction_time``, with their types.
 LOG_FIELDS = {
@@ -52,15 +54,11 @@ FORECAST_DAY = ("series_id", "forecast_date")
 RUN_ORDER = ("prediction_time", "log_id")
 
 _LINE_SCHEMA = f"struct<{', '.join(f'{name} variant' for name in ('date', 'prediction_time', *LOG_FIELDS))}>"
+_LINE_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_IDS_PER_BAND = 1 << 16
 
-ISSUED_FORECASTS = Table(
-    "issued_forecasts",
-    "series_id bigint, date date, prediction_time timestamp_ntz, "
-    f"{', '.join(f'{name} {sql_type}' for name, sql_type in CURRENT_FIELDS.items())}, run_id string",
-    "json",
-    partition_by="run_id",
-    made_by="daily_forecast",
-)
+# The log that jobs append to. It can be read as a delivered one, and also tells which run wrote each line.
+STORED_LOG = replace(FORECAST_LOG, schema=f"{FORECAST_LOG.schema}, run_id string", made_by="daily_forecast")
 
 
 def parse_log_lines(log: DataFrame) -> DataFrame:
@@ -120,16 +118,38 @@ def with_latest_flag(entries: DataFrame) -> DataFrame:
     return entries.join(winners, "log_id", "left").select(*leading, F.isnotnull("won").alias("is_latest"), *rest)
 
 
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, each line's position in its series' log.
+
+    Lines are numbered within bands of ids, and only the bands' sizes are added up, so a long log is no hot spot.
+    """
+    banded = lines.withColumn("band", F.expr(f"log_id DIV {_IDS_PER_BAND}"))
+    before = F.sum("count").over(Window.partitionBy("series_id").orderBy("band")) - F.col("count")
+    bands = banded.groupBy("series_id", "band").count().select("series_id", "band", before.alias("before"))
+    in_band = F.row_number().over(Window.partitionBy("series_id", "band").orderBy("log_id"))
+    numbered = banded.join(bands, ["series_id", "band"]).withColumn("line_no", F.col("before") + in_band)
+    return numbered.drop("band", "before")
+
+
+def start_log(store: Store, lines: DataFrame) -> None:
+    """Begin the stored log with delivered ``lines``, unless it has begun already."""
+    if not store.has(STORED_LOG):
+        store.write(STORED_LOG, lines.withColumn("run_id", F.lit(None).cast("string")))
+
+
 def append_run(store: Store, forecasts: DataFrame, run_id: str) -> None:
-    """Log one line per forecast, null fields included. Other runs' lines stay; a retried run replaces its own."""
-    lines = forecasts.withColumns({"date": F.col("forecast_date"), "run_id": F.lit(run_id)})
-    store.replace_partitions(ISSUED_FORECASTS, lines)
+    """Log one line per forecast, null fields included, under ids above all earlier ones.
 
+    No line is ever changed. A retried run adds only the lines that it has not logged yet.
+    """
+    log = store.read_or_empty(STORED_LOG, warn=False)
+    first_id = 1 + (log.agg(F.max("log_id")).first()[0] or 0)
+    unlogged = forecasts.join(log.where(F.col("run_id") == run_id), "series_id", "left_anti")
+    entry = F.struct(F.col("forecast_date").alias("date"), "prediction_time", *CURRENT_FIELDS)
+    line = {"log_id": first_id + F.monotonically_increasing_id(), "log_line": F.to_json(entry, _LINE_FORMAT)}
+    store.append(STORED_LOG, unlogged.withColumns(line | {"run_id": F.lit(run_id)}))
 
-def read_issued_lines(store: Store) -> DataFrame:
-    """The lines that :func:`append_run` wrote, in the shape that :func:`parse_log_lines` takes."""
-    lines = store.spark.read.text(store.path(ISSUED_FORECASTS))
-    series_id = F.get_json_object("value", "$.series_id").try_cast("bigint")
-    return lines.select(
-        F.xxhash64("run_id", "value").alias("log_id"), series_id.alias("series_id"), F.col("value").alias("log_line")
-    )
+
+def entries_of_run(store: Store, run_id: str) -> DataFrame:
+    """The forecasts that one run has logged."""
+    return good_entries(parse_log_lines(store.read_or_empty(STORED_LOG, warn=False).where(F.col("run_id") == run_id)))

@@ -1,7 +1,7 @@
 """A folder of plain Parquet, CSV and JSON tables on any file system that Spark can reach."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import Any
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dawncast.session import new_scratch_folder, run_together
-from dawncast.sources.tables import Table
+from dawncast.session import locate, new_scratch_folder, run_together
+from dawncast.sources.tables import Ledger, Table
 
 log = logging.getLogger(__name__)
 
+BATCH_BYTES = 1 << 30
+
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 _FORMAT_OPTIONS = {
     "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", **_MICROSECONDS},
@@ -28,7 +30,7 @@ class MissingTableError(FileNotFoundError):
     """A job needs a table that has not been stored."""
 
 
-def columns_of(table: Table) -> list[str]:
+def columns_of(table: Table | Ledger) -> list[str]:
     """The table's column names in declared order."""
     return StructType.fromDDL(table.schema).names
 
@@ -45,6 +47,8 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_scratch_folder(spark)
+        if not folder:
+            log.info("No folder was given, so tables go to %s, where no later run will look for them.", self.folder)
 
     def path(self, table: Table) -> str:
         """Where the table lies. It may be a single file or a folder of files."""
@@ -67,10 +71,14 @@ class Store:
         file_system, path = self._locate(table, f"_{marker}")
         file_system.create(path).close()
 
-    def read(self, table: Table) -> DataFrame:
-        """The stored table under its declared schema."""
+    def require(self, table: Table) -> None:
+        """Raise :class:`MissingTableError`, which names the job to run, unless the table is stored."""
         if not self.has(table):
             raise self._missing(table)
+
+    def read(self, table: Table) -> DataFrame:
+        """The stored table under its declared schema."""
+        self.require(table)
         reader = self.spark.read.schema(table.schema).options(**_FORMAT_OPTIONS.get(table.format, {}))
         rows = reader.load(self.path(table), table.format)
         return rows.select(columns_of(table)) if table.partition_by else rows
@@ -83,17 +91,21 @@ class Store:
             log.warning("There is no table at %s; going on as if it were empty.", self.path(table))
         return small_table(self.spark, [], table.schema)
 
-    def read_partitions(self, table: Table, values: Sequence[Any]) -> DataFrame:
-        """The given partitions of a table that need not exist yet. Other partitions are not scanned."""
-        # Given as text, since a date with a mistyped year below 1000 cannot be passed as a literal.
-        return self.read_or_empty(table, warn=False).where(F.col(table.partition_by).isin(list(map(str, values))))
+    def partitions(self, table: Table) -> list[str]:
+        """The values of the partition column that are stored, as text."""
+        file_system, pattern = self._locate(table, f"{table.partition_by}=*")
+        return [entry.getPath().getName().partition("=")[2] for entry in file_system.globStatus(pattern) or ()]
+
+    def stream(self, table: Table, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The table's files, present and future, as a stream. Its folder must exist but may still be empty.
 
-    def stream(self, table: Table) -> DataFrame:
-        """The table's files, present and future, as a stream. Its folder must exist but may still be empty."""
+        A micro-batch takes files up to ``batch_bytes`` in all, but at least one, so a backlog is worked off in steps.
+        """
         file_system, path = self._locate(table)
         if not file_system.exists(path):
             raise self._missing(table)
-        reader = self.spark.readStream.schema(table.schema).options(**_FORMAT_OPTIONS.get(table.format, {}))
+        options = _FORMAT_OPTIONS.get(table.format, {}) | {"maxBytesPerTrigger": batch_bytes}
+        reader = self.spark.readStream.schema(table.schema).options(**options)
         # The file source takes only folders and patterns. This pattern matches the table in either form.
         return reader.load(f"{self.folder}/{{{table.name}.{table.format}}}", table.format)
 
@@ -119,42 +131,37 @@ class Store:
         """Overwrite just the partitions that occur in ``rows``. Doing so twice changes nothing."""
         self._writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path(table))
 
-    def update(self, table: Table, new_content: Callable[[], DataFrame]) -> None:
-        """Replace partitions by ``new_content()``, which may read the table itself, without risking their rows.
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Overwrite the table with ``rows`` that are derived from it, without risking them.
 
-        The content is written beside the table first and only then copied in. If a run stops while copying, the
-        next update finishes the copy before it looks at the table.
+        The rows are written beside the table first and only then copied in. If a run stops while copying,
+        :meth:`finish_rewrite` completes the copy.
         """
-        self.finish_update(table)
-        if not self.has(table):
-            self.replace_partitions(table, new_content())
-            return
         staged = self._staging(table)
-        self.write(staged, new_content())
-        self.mark(staged, "PENDING")
-        self.finish_update(table)
+        self.write(staged, rows)
+        self.mark(staged, "STAGED")
+        self.finish_rewrite(table)
 
-    def finish_update(self, table: Table) -> None:
-        """Copy in an update that was staged but not published, if there is one."""
+    def finish_rewrite(self, table: Table) -> None:
+        """Copy in a rewrite that was staged but not published, if there is one."""
         staged = self._staging(table)
-        if self.is_marked(staged, "PENDING"):
-            self.replace_partitions(table, self.read(staged))
-            file_system, pending = self._locate(staged, "_PENDING")
-            file_system.rename(pending, self._locate(staged, "_PUBLISHED")[1])
+        if self.is_marked(staged, "STAGED") and not self.is_marked(staged, "PUBLISHED"):
+            self.write(table, self.read(staged))
+            self.mark(staged, "PUBLISHED")
 
     @staticmethod
     def _staging(table: Table) -> Table:
-        return replace(table, name=f"{table.name}_staged", partition_by=None)
+        return replace(table, name=f"{table.name}_staged", order=(), partition_by=None)
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(columns_of(table))
-        if table.partition_by:
+        rows, partition_columns = rows.select(columns_of(table)), [table.partition_by] if table.partition_by else []
+        if table.order:
+            rows = rows.repartition(table.order[0]).sortWithinPartitions(*partition_columns, *table.order)
+        elif table.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", table.partition_by)
-        elif table.order:
-            rows = rows.repartition(table.order[0]).sortWithinPartitions(*table.order)
         writer = rows.write.format(table.format).options(**_FORMAT_OPTIONS.get(table.format, {}))
-        return writer.partitionBy(table.partition_by) if table.partition_by else writer
+        return writer.partitionBy(partition_columns)
 
     def _missing(self, table: Table) -> MissingTableError:
         remedy = f" Run {table.made_by} first." if table.made_by else ""
@@ -162,5 +169,4 @@ class Store:
 
     def _locate(self, table: Table, entry: str = "") -> tuple[Any, Any]:
         """The Hadoop file system and path of a table, or of an entry in its folder."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/{entry}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return locate(self.spark, f"{self.path(table)}/{entry}")

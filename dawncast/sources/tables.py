@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from dawncast.market import BAR_COLUMNS, FEATURES, FLOW_FEATURES, LINK_DAY, ROLES, SERIES_DAY
+from dawncast.market import BAR_COLUMNS, BAR_KEY, FEATURES, FLOW_FEATURES, LINK_DAY, ROLES, SERIES_DAY
 
 
 @dataclass(frozen=True)
@@ -22,6 +22,26 @@ class Table:
     made_by: str | None = None
 
 
+@dataclass(frozen=True)
+class Ledger:
+    """A table that is kept current by appending revisions; see :mod:`dawncast.sources.ledger`.
+
+    Of the rows with the same ``keys``, that with the highest ``version`` counts, or without one the last appended.
+    """
+
+    name: str
+    schema: str
+    keys: tuple[str, ...]
+    version: tuple[str, ...] = ()
+    made_by: str | None = None
+
+    @property
+    def table(self) -> Table:
+        """All revisions as they are stored."""
+        schema, order = f"{self.schema}, bucket int, revision bigint", ("bucket", *self.keys)
+        return Table(self.name, schema, order=order, partition_by="revision", made_by=self.made_by)
+
+
 def _numbers(columns: Iterable[str]) -> str:
     integers = {"day_of_week", "southbound_direction"}
     return ", ".join(f"{column} {'int' if column in integers else 'double'}" for column in columns)
@@ -79,6 +99,9 @@ SERIES_TREES = Table("series_trees", f"series_id bigint, {_TREE}", made_by="trai
 BEST_PARAMETERS = Table(
     "best_parameters", "n_trees int, max_depth int, learning_rate double", "json", made_by="tune_range_model"
 )
+ARIMA_ORDERS = Table(
+    "arima_orders", "series_id bigint, arima_order struct<p int, d int, q int>", made_by="select_arima_orders"
+)
 SEQUENCE_MODELS = Table(
     "sequence_models",
     "model_id bigint, inputs array<struct<feature string, center double, spread double>>, "
@@ -134,55 +157,74 @@ SCORED_MEMBER_ROWS = Table(
     "scored_member_rows",
     f"{_SERIES_DAY}, member_no int, {_SCORED}, high_error double, low_error double, correct boolean, confidence double",
 )
-REFRESH_PROGRESS = Table("refresh_progress", "entry_no int, as_of date, n_finished int", "json")
+SUPERSEDING_BARS = Table("superseding_bars", f"{_BAR}, action string")
+TRAINING_UPDATE = Table(
+    "training_update",
+    f"{_SERIES_DAY}, action string, changed_from date, {_numbers(FEATURES)}, idx_open double, {_TARGETS}",
+)
+REFRESH_PROGRESS = Table("refresh_progress", "entry_no int, as_of date, n_finished int, ended string", "json")
 
-# Tables that are kept current by merging. They are partitioned by month, so a merge rewrites only what it touches.
+# Tables that are kept current by merging.
 
-BAR_STORE = Table("bar_store", f"{_BAR}, month_start date", partition_by="month_start")
-CLOSE_DIGESTS = Table(
+BAR_STORE = Ledger("bar_store", f"{_BAR}, month_start date", BAR_KEY, ("fetched_at",), made_by="upsert_bar_store")
+RECENT_BARS = Ledger("recent_bars", f"instrument_id bigint, bars array<struct<{_BAR}>>", ("instrument_id",))
+CLOSE_DIGESTS = Ledger(
     "close_digests",
-    "instrument_id bigint, last_date date, n_closes int, first_close double, own_ema double, "
-    "last_closes array<double>, month_start date",
-    partition_by="month_start",
+    "instrument_id bigint, month_start date, last_date date, n_closes int, first_close double, own_ema double, "
+    "last_closes array<double>",
+    ("instrument_id", "month_start"),
+)
+CURRENT_INDICATORS = Ledger(
+    "current_indicators",
+    "instrument_id bigint, n_closes bigint, last_date date, close_price double, change_pct double, ma5 double, "
+    "volatility double, ema20 double",
+    ("instrument_id",),
 )
-FLOW_DAYS = Table(
+FLOW_DAYS = Ledger(
     "flow_days",
     f"link_id bigint, trade_date date, request_date date, fetched_at timestamp_ntz, {_EXCHANGE_AMOUNTS}, "
     "month_start date",
-    partition_by="month_start",
+    LINK_DAY,
+    ("fetched_at", "request_date"),
 )
-FLOW_MONTHS = Table(
+FLOW_MONTHS = Ledger(
     "flow_months",
     "link_id bigint, month_start date, n_days bigint, total_buy double, total_sell double, total_net double, "
     "inflow_days bigint, outflow_days bigint",
-    partition_by="month_start",
+    ("link_id", "month_start"),
 )
 _CALL = (
     "series_id bigint, forecast_date date, log_id bigint, direction string, predicted_high bigint, predicted_low bigint"
 )
-LATEST_CALLS = Table(
-    "latest_calls", f"{_CALL}, prediction_time timestamp_ntz, month_start date", partition_by="month_start"
+LATEST_CALLS = Ledger(
+    "latest_calls",
+    f"{_CALL}, prediction_time timestamp_ntz",
+    ("series_id", "forecast_date"),
+    ("prediction_time", "log_id"),
 )
-GRADED_FORECASTS = Table(
+GRADED_FORECASTS = Ledger(
     "graded_forecasts",
-    f"{_CALL}, graded boolean, actual_direction string, correct boolean, high_held boolean, low_held boolean, "
-    "month_start date",
-    partition_by="month_start",
+    f"{_CALL}, graded boolean, actual_direction string, correct boolean, high_held boolean, low_held boolean",
+    ("series_id", "forecast_date"),
+)
+LEDGERS = (
+    BAR_STORE,
+    RECENT_BARS,
+    CLOSE_DIGESTS,
+    CURRENT_INDICATORS,
+    FLOW_DAYS,
+    FLOW_MONTHS,
+    LATEST_CALLS,
+    GRADED_FORECASTS,
 )
 
-# Streaming results and state with a fixed number of rows per instrument, and logs by batch.
+# The logs of streams, by batch.
 
-CURRENT_INDICATORS = Table(
-    "current_indicators",
-    "instrument_id bigint, n_closes bigint, last_date date, close_price double, change_pct double, ma5 double, "
-    "volatility double, ema20 double",
-)
 REJECTED_PAYLOADS = Table(
     "rejected_payloads",
     "link_id bigint, request_date date, fetched_at timestamp_ntz, status string, batch_id bigint",
     partition_by="batch_id",
 )
-RECENT_BARS = Table("recent_bars", _BAR)
 STREAMED_FORECASTS = Table(
     "streamed_forecasts",
     "series_id bigint, as_of date, reference_price double, predicted_high_pct double, predicted_low_pct double, "

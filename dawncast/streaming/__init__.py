@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as files land.
 
 A correction may arrive at any age, so no watermark could bound Spark's own state: it would grow into a copy of the
-whole history. State therefore lives in plain tables that batch jobs can read too, and each micro-batch is merged
-into the partitions that it touches. Every merge is "latest wins" and every log is written by batch id. So batch
-boundaries, repeated rows and a batch replayed after a restart all leave the same tables.
+whole history. State therefore lives in plain tables that batch jobs can read too. A micro-batch appends its own rows
+and those derived rows whose keys it touches, and the latest row of a key wins; every log is written by batch id. So
+batch boundaries, repeated rows and a batch replayed after a restart all leave the same current rows.
 """

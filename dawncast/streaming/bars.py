@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dawncast.jobs.bar_store import upsert_bars
+from dawncast.functions.dates import month_start
+from dawncast.jobs.bar_store import stored_bars, upsert_bars
 from dawncast.market import SERVING_DAYS
 from dawncast.models.forecaster import forecast_frames
 from dawncast.models.forest import Forest
@@ -14,22 +15,31 @@ from dawncast.operators.bars import current_bars
 from dawncast.operators.indicators import latest_indicators, monthly_digests
 from dawncast.operators.relational import last_per_key
 from dawncast.operators.serving import frames_for_next_session
-from dawncast.sources.store import Store
-from dawncast.sources.tables import BAR_STORE, CLOSE_DIGESTS, CURRENT_INDICATORS, RECENT_BARS, STREAMED_FORECASTS
+from dawncast.sources.ledger import add_revision, current_rows
+from dawncast.sources.store import Store, columns_of
+from dawncast.sources.tables import CLOSE_DIGESTS, CURRENT_INDICATORS, DAILY_BARS, RECENT_BARS, STREAMED_FORECASTS
 
 
 def update_indicators(store: Store, downloads: DataFrame) -> None:
-    """Store the bars, digest the months that they touch anew, and refold their instruments' ``current_indicators``."""
-    months = upsert_bars(store, downloads)
-    store.replace_partitions(CLOSE_DIGESTS, monthly_digests(store.read_partitions(BAR_STORE, months)))
+    """Store the bars, digest anew just those months of those instruments, and refold the instruments' indicators.
+
+    An instrument whose closes were all withdrawn gets an empty row, which voids its earlier ones.
+    """
+    upsert_bars(store, downloads)
+    months = downloads.select("instrument_id", month_start("trade_date").alias("month_start"))
+    add_revision(store, CLOSE_DIGESTS, monthly_digests(stored_bars(store, months)))
     touched = downloads.select("instrument_id").distinct()
+    refolded = latest_indicators(current_rows(store, CLOSE_DIGESTS, touched))
+    add_revision(store, CURRENT_INDICATORS, touched.join(refolded, "instrument_id", "left"))
 
-    def refolded() -> DataFrame:
-        others = store.read_or_empty(CURRENT_INDICATORS, warn=False).join(touched, "instrument_id", "left_anti")
-        digests = store.read_or_empty(CLOSE_DIGESTS).join(touched, "instrument_id", "left_semi")
-        return others.unionByName(latest_indicators(digests))
 
-    store.update(CURRENT_INDICATORS, refolded)
+def standing_indicators(store: Store) -> DataFrame:
+    """The current indicators of every instrument that has a close."""
+    return current_rows(store, CURRENT_INDICATORS).where(F.isnotnull("n_closes"))
+
+
+def _recent_bars(store: Store, instruments: DataFrame) -> DataFrame:
+    return current_rows(store, RECENT_BARS, instruments).select(F.inline("bars"))
 
 
 def _still_recent(bars: DataFrame) -> DataFrame:
@@ -47,13 +57,14 @@ def update_forecasts(
     that cannot be forecast gets an empty entry, which voids its earlier ones.
     """
     upsert_bars(store, downloads)
-    store.update(
-        RECENT_BARS,
-        lambda: _still_recent(current_bars(store.read_or_empty(RECENT_BARS, warn=False).unionByName(downloads))),
-    )
     instruments = downloads.select("instrument_id").distinct()
+    recent = _still_recent(current_bars(_recent_bars(store, instruments).unionByName(downloads)))
+    packed = recent.groupBy("instrument_id").agg(F.collect_list(F.struct(*columns_of(DAILY_BARS))).alias("bars"))
+    add_revision(store, RECENT_BARS, packed)
+
     touched = setup.join(series_roles(setup).join(instruments, "instrument_id", "left_semi"), "series_id", "left_semi")
-    forecasts = forecast_frames(frames_for_next_session(store.read(RECENT_BARS), touched), setup, forests)
+    bars = _recent_bars(store, series_roles(touched).select("instrument_id").dropna())
+    forecasts = forecast_frames(frames_for_next_session(bars, touched), setup, forests)
     entries = touched.select("series_id").join(forecasts, "series_id", "left")
     store.replace_partitions(STREAMED_FORECASTS, entries.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 

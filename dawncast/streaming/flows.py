@@ -3,21 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dawncast.functions.dates import month_start
 from dawncast.operators.flows import latest_reports, monthly_totals, usable_reports, weekday_requests
 from dawncast.session import cached
 from dawncast.sources.exchange_payloads import parse_payloads, unusable_payloads
-from dawncast.sources.monthly import upsert_by_month
+from dawncast.sources.ledger import add_revision, current_rows
 from dawncast.sources.store import Store
 from dawncast.sources.tables import FLOW_DAYS, FLOW_MONTHS, REJECTED_PAYLOADS
 
 
-def _merge_reports(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    return latest_reports(stored.unionByName(arriving))
-
-
 def update_flows(store: Store, payloads: DataFrame, batch_id: int) -> None:
-    """Merge usable reports into ``flow_days``, total the months that they touch anew, and log the other payloads."""
+    """Merge usable reports into ``flow_days``, total their links' months anew, and log the other payloads."""
     with cached(parse_payloads(weekday_requests(payloads))) as parsed:
         store.replace_partitions(REJECTED_PAYLOADS, unusable_payloads(parsed).withColumn("batch_id", F.lit(batch_id)))
-        months = upsert_by_month(store, FLOW_DAYS, usable_reports(parsed), _merge_reports)
-    store.replace_partitions(FLOW_MONTHS, monthly_totals(store.read_partitions(FLOW_DAYS, months)))
+        arriving = latest_reports(usable_reports(parsed)).withColumn("month_start", month_start("trade_date"))
+        add_revision(store, FLOW_DAYS, arriving)
+        touched_days = current_rows(store, FLOW_DAYS, arriving.select("link_id", "month_start"))
+        add_revision(store, FLOW_MONTHS, monthly_totals(touched_days))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dawncast.jobs.bar_store import upsert_bars
+from dawncast.jobs.bar_store import stored_bars, upsert_bars
 from dawncast.operators.outcomes import grade_forecasts
-from dawncast.sources.forecast_log import good_entries, latest_runs, parse_log_lines
-from dawncast.sources.monthly import upsert_by_month
+from dawncast.session import cached
+from dawncast.sources.forecast_log import FORECAST_DAY, good_entries, latest_runs, parse_log_lines
+from dawncast.sources.ledger import add_revision, current_rows
 from dawncast.sources.store import Store
-from dawncast.sources.tables import BAR_STORE, GRADED_FORECASTS, LATEST_CALLS
+from dawncast.sources.tables import GRADED_FORECASTS, LATEST_CALLS
 
 _CALL_COLUMNS = ("direction", "predicted_high", "predicted_low")
 
@@ -19,16 +20,22 @@ def arrivals(log_lines: DataFrame, downloads: DataFrame) -> DataFrame:
     return lines.unionByName(bars, allowMissingColumns=True)
 
 
-def _merge_calls(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    return latest_runs(stored.unionByName(arriving), *_CALL_COLUMNS, "month_start")
-
-
 def update_grades(store: Store, setup: DataFrame, batch: DataFrame) -> None:
-    """Store a batch of :func:`arrivals`, then grade again the months in which a forecast or a bar has changed."""
-    bar_months = upsert_bars(store, batch.where(F.isnotnull("bar")).select("bar.*"))
-    entries = good_entries(parse_log_lines(batch.where(F.isnotnull("line")).select("line.*")))
-    arriving = latest_runs(entries, *_CALL_COLUMNS)
-    call_months = upsert_by_month(store, LATEST_CALLS, arriving, _merge_calls, day="forecast_date")
-    months = sorted({*bar_months, *call_months})
-    calls, bars = store.read_partitions(LATEST_CALLS, months), store.read_partitions(BAR_STORE, months)
-    store.replace_partitions(GRADED_FORECASTS, grade_forecasts(calls, bars, setup, how="left"))
+    """Store a batch of :func:`arrivals`, then grade again the days whose forecast or target bar it touches."""
+    downloads, lines = (batch.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("bar", "line"))
+    upsert_bars(store, downloads)
+    targets = setup.select("series_id", F.col("idx_id").alias("instrument_id"))
+    bar_days = downloads.select("instrument_id", F.col("trade_date").alias("forecast_date")).distinct()
+    with cached(latest_runs(good_entries(parse_log_lines(lines)), *_CALL_COLUMNS)) as arriving:
+        add_revision(store, LATEST_CALLS, arriving)
+        with_new_bars = targets.join(bar_days, "instrument_id", "left_semi").select("series_id")
+        touched = (
+            current_rows(store, LATEST_CALLS, with_new_bars.union(arriving.select("series_id")))
+            .join(targets, "series_id", "left")
+            .join(arriving.select(*FORECAST_DAY, F.lit(True).alias("new_call")), list(FORECAST_DAY), "left")
+            .join(bar_days.withColumn("new_bar", F.lit(True)), bar_days.columns, "left")
+            .where(F.col("new_call") | F.col("new_bar"))
+        )
+        with cached(touched) as calls:
+            bars = stored_bars(store, calls.select("instrument_id", F.col("forecast_date").alias("trade_date")))
+            add_revision(store, GRADED_FORECASTS, grade_forecasts(calls, bars, setup, how="left"))

@@ -74,6 +74,11 @@ def report(store: Store, name: str, *columns: str) -> list[tuple]:
     return sorted(map(tuple, store.spark.read.parquet(f"{store.folder}/{name}.parquet").select(*columns).collect()))
 
 
+def files_of(store: Store, ledger: tables.Ledger) -> set[tuple[Path, int]]:
+    """The data files of a merged table, each with the time of its last change."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(store.path(ledger.table)).rglob("part-*")}
+
+
 def values(rows: DataFrame, *columns: str, order: str | list[str] = "trade_date") -> list:
     """One column as a list, or several as a list of tuples."""
     collected = rows.orderBy(order).select(*columns).collect()

@@ -1,20 +1,28 @@
 """What the batch jobs store, and how they behave on a rerun or when an input is missing."""
 
 import json
+import shutil
+from datetime import date, time
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from dawncast import cli
-from dawncast.jobs import evaluate, forecast, prepare
+from dawncast.jobs import evaluate, forecast, prepare, train, update
+from dawncast.jobs.bar_store import stored_bars, upsert_bars
 from dawncast.jobs.refresh import Refresh
-from dawncast.market import DEFAULT_AS_OF, FLOW_FEATURES, ROLES
+from dawncast.market import DEFAULT_AS_OF, FEATURES, FLOW_FEATURES, ROLES, SERIES_DAY
 from dawncast.models import InvalidModelError
-from dawncast.plans import datasets, forecasts, members, prices, scoring
+from dawncast.models.growth import Learner
+from dawncast.plans import datasets, forecasts, members, prices, scoring, training
+from dawncast.plans.issued import issue_and_grade_forecasts, live_forecast_accuracy
 from dawncast.sources import forecast_log, tables
 from dawncast.sources.store import MissingTableError, Store
-from tests.support import assert_same_rows, report, run_sql, values
+from tests.support import assert_same_rows, bar, day, downloads, report, run_sql, series, setup_of, values
 
 
 def json_lines(store: Store, name: str) -> list[dict]:
@@ -22,6 +30,10 @@ def json_lines(store: Store, name: str) -> list[dict]:
     return [json.loads(line) for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
 
 
+def logged_lines(store: Store) -> list[dict]:
+    return list(map(json.loads, values(store.read(tables.FORECAST_LOG), "log_line", order="log_id")))
+
+
 def test_alignment_stores_ordered_series_and_a_rerun_changes_nothing(spark, medium_dir, store):
     first = prices.align_market_history(spark, medium_dir, store.folder, years=1).toArrow()
     assert_same_rows(prices.align_market_history(spark, medium_dir, store.folder, years=1).toArrow(), first)
@@ -78,11 +90,12 @@ def test_the_diagnostics_report_holds_the_tables_of_the_single_entry_points(spar
 def test_every_saved_run_adds_lines_that_the_log_reader_understands(spark, small_dir, store):
     forecasts.daily_forecast(spark, small_dir, store.folder, legacy=True)
     issued = forecasts.daily_forecast(spark, small_dir, store.folder).toArrow()
-    lines = json_lines(store, "issued_forecasts")
-    assert len(lines) == 2 * len(issued) and {len(line) for line in lines} == {issued.num_columns}
+    lines = logged_lines(store)
+    assert len(lines) == 2 * len(issued) and {len(line) for line in lines} == {29}
     assert any(line["gru_prob"] is None for line in lines)
+    assert {line["model_type"] for line in lines[: len(issued)]} == {"legacy"}
 
-    entries = forecast_log.good_entries(forecast_log.parse_log_lines(forecast_log.read_issued_lines(store)))
+    entries = forecast_log.good_entries(forecast_log.parse_log_lines(store.read(tables.FORECAST_LOG)))
     flagged = forecast_log.with_latest_flag(entries)
     assert_same_rows(flagged.where("is_latest").select(issued.column_names).toArrow(), issued)
     assert set(values(flagged.where("NOT is_latest"), "model_type", order="log_id")) == {"legacy"}
@@ -97,7 +110,7 @@ def test_optional_models_may_be_missing_but_required_ones_may_not(spark, small_d
     assert set(judges) == {("legacy", None, False)}
     own_orders = values(scoring.arima_forecast(spark, small_dir), "direction", order="series_id")
     assert values(issued, "arima_direction", order="series_id") == own_orders
-    assert not store.has(forecast_log.ISSUED_FORECASTS)
+    assert not store.has(forecast_log.STORED_LOG)
 
     store.write(tables.STORED_TREES, trees.where("model_name <> 'range_low'"))
     with pytest.raises(InvalidModelError, match="range_low"):
@@ -132,10 +145,135 @@ def test_a_refresh_that_stops_resumes_to_the_same_rows_and_logs_once(spark, smal
     model_free = ["series_id", "reference_price", "diffusion", "volatility_regime"]
     expected = run_sql(small_dir, "daily_forecast").select(model_free)
     assert_same_rows(unbroken.filter(unbroken["has_forecast"]).select(model_free), expected)
-    assert len(json_lines(store, "issued_forecasts")) == len(expected)
+    assert len(logged_lines(store)) == len(expected)
     assert unbroken["n_scored"] == unbroken["n_training"]
 
 
 def test_the_command_line_passes_typed_options_and_writes_the_result(spark, small_dir, tmp_path):
     cli.main(["latest_bar_snapshot", small_dir, "--as-of", "2024-01-10", "--result", str(tmp_path / "result")])
     assert str(max(pq.read_table(tmp_path / "result")["last_date"].to_pylist())) == "2024-01-09"
+
+
+def test_the_command_line_demands_a_folder_for_what_a_job_stores(small_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["daily_forecast", small_dir])
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
+@pytest.fixture
+def own_inputs(small_dir, tmp_path) -> str:
+    """A copy of the market tables that a test may change."""
+    (folder := tmp_path / "inputs").mkdir()
+    for name in ("daily_bars", "bar_files", "series_setup", "stored_trees", "sequence_models", "forecast_log"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_each_entry_point_can_build_on_what_the_one_before_stored(spark, small_dir, store, tmp_path):
+    folder, nothing = store.folder, str(tmp_path / "nothing")
+    with pytest.raises(MissingTableError, match="Run align_market_history first"):
+        datasets.build_training_table(spark, small_dir, folder, from_stored=True)
+    aligned = prices.align_market_history(spark, small_dir, folder, traded_only=True).toPandas()
+    n_rows = datasets.build_training_table(spark, nothing, folder, from_stored=True).count()
+    assert n_rows < len(run_sql(small_dir, "build_training_table")) and store.read(tables.ALIGNED).count() == len(aligned)
+
+    train.write_parameters(store, Learner(n_trees=3, max_depth=2))
+    fitted = training.fit_final_models(spark, nothing, folder, from_stored=True).toPandas()
+    backtest = scoring.run_backtest(spark, nothing, folder, model_dir=folder, from_stored=True).toPandas()
+    assert len(fitted) == backtest.n_rows.sum() == n_rows
+    fitted_error = (fitted.actual_high_pct - fitted.pred_high_pct).abs().mean()
+    assert np.average(backtest.high_mae, weights=backtest.n_rows) == pytest.approx(fitted_error)
+
+    issued = forecasts.daily_forecast(spark, small_dir, folder, model_dir=folder, feature_dir=folder).toPandas()
+    served = run_sql(small_dir, "serving_features").to_pandas().set_index("series_id").loc[issued.series_id]
+    log_odds = train.production_models(store)["direction"].score(served[list(FEATURES)].to_numpy(float))
+    np.testing.assert_allclose(issued.model_prob, 1 / (1 + np.exp(-log_odds)), atol=0.0005)
+    judged = scoring.autoregressive_forecast(spark, small_dir, feature_dir=folder).toPandas().set_index("series_id")
+    np.testing.assert_allclose(issued.arima_prob, judged.arima_prob[issued.series_id], atol=0.0005)
+
+
+def test_an_issued_forecast_is_graded_once_its_bar_arrives(spark, own_inputs, store):
+    as_of, path = date(2025, 6, 25), f"{own_inputs}/daily_bars.parquet"
+    bars = pq.read_table(path)
+    pq.write_table(bars.filter(pc.field("trade_date") < as_of), path)
+    n_issued = forecasts.daily_forecast(spark, own_inputs, store.folder, as_of).count()
+    assert live_forecast_accuracy(spark, own_inputs, log_dir=store.folder).isEmpty()
+
+    pq.write_table(bars, path)
+    accuracy = live_forecast_accuracy(spark, own_inputs, log_dir=store.folder)
+    assert set(values(accuracy, "month_start", "n_forecasts", order="series_id")) == {(date(2025, 6, 1), 1)}
+    graded = issue_and_grade_forecasts(spark, own_inputs, store.folder, issue=False)
+    assert graded.count() == n_issued and graded.where("issued").isEmpty()
+    assert values(graded.where("graded"), "correct", order="series_id") == values(accuracy, "accuracy", order="series_id")
+
+
+def test_issuing_extends_the_delivered_log_and_grades_all_of_it(spark, small_dir, own_inputs, store):
+    issue_and_grade_forecasts(spark, small_dir, store.folder, run_time=time(8))
+    graded = issue_and_grade_forecasts(spark, small_dir, store.folder)
+    delivered, todays = pd.read_parquet(f"{small_dir}/forecast_log.parquet"), run_sql(small_dir, "daily_forecast")
+    log = store.read(tables.FORECAST_LOG).orderBy("log_id").toPandas()
+    assert len(log) == log.log_id.nunique() == len(delivered) + 2 * len(todays)
+    assert log[: len(delivered)].equals(delivered.sort_values("log_id", ignore_index=True))
+    assert json.loads(log.log_line.iloc[-1])["prediction_time"].startswith("2025-06-30T09:00:00")
+
+    called = ["series_id", "forecast_date", "model_type", "model_prob", "direction", "predicted_high", "predicted_low"]
+    assert_same_rows(graded.where("issued").select(called).toArrow(), todays.select(called))
+    log.to_parquet(f"{own_inputs}/forecast_log.parquet")
+    expected = run_sql(own_inputs, "graded_forecasts").drop_columns("log_id")
+    assert_same_rows(graded.select(expected.column_names).toArrow(), expected)
+    for name in ("live_forecast_accuracy", "judge_scorecard"):
+        assert_same_rows(spark.read.parquet(f"{store.folder}/{name}.parquet").toArrow(), run_sql(own_inputs, name))
+
+    entries = run_sql(own_inputs, "read_forecast_log").to_pandas().set_index("log_id")
+    entries["line_no"] = log.set_index("log_id").groupby("series_id").cumcount() + 1
+    entries["n_runs"] = entries.groupby(["series_id", "forecast_date"]).line_no.transform("size")
+    entries["consensus"] = run_sql(own_inputs, "consensus_vote").to_pandas().set_index("log_id").consensus
+    described = ["series_id", "forecast_date", "n_runs", "line_no", "consensus"]
+    latest = entries[entries.is_latest][described]
+    assert values(graded, *described, order=described[:2]) == sorted(latest.itertuples(index=False))
+
+
+def test_an_update_equals_a_rebuild_even_after_a_stop(spark, small_dir, own_inputs, store, monkeypatch):
+    with pytest.raises(MissingTableError, match="Run upsert_bar_store first"):
+        datasets.update_training_table(spark, small_dir, store.folder, from_stored=True)
+    merged = run_sql(small_dir, "upsert_bar_store")
+    pq.write_table(merged.drop_columns("action"), f"{own_inputs}/daily_bars.parquet")
+    old, rebuilt = (run_sql(folder, "build_training_table") for folder in (small_dir, own_inputs))
+    result = datasets.update_training_table(spark, small_dir)
+    assert_same_rows(result.where("action <> 'deleted'").select(rebuilt.column_names).toArrow(), rebuilt)
+
+    changed = merged.to_pandas().query("action in ('inserted', 'updated')")
+    changed = changed[[0 < (DEFAULT_AS_OF - dated).days <= 1125 for dated in changed.trade_date]]
+    roles = run_sql(small_dir, "roles").to_pandas()
+    changed_from = roles.merge(changed, on="instrument_id").groupby("series_id").trade_date.min().to_dict()
+    old_keys, new_keys = (set(zip(*(rows[key].to_pylist() for key in SERIES_DAY))) for rows in (old, rebuilt))
+    actions = {key: "refreshed" if key[1] >= changed_from.get(key[0], date.max) else "kept" for key in old_keys}
+    actions |= dict.fromkeys(new_keys - old_keys, "inserted") | dict.fromkeys(old_keys - new_keys, "deleted")
+    expected = sorted((*key, action, changed_from.get(key[0])) for key, action in actions.items())
+    assert values(result, *SERIES_DAY, "action", "changed_from", order=list(SERIES_DAY)) == expected
+
+    def stop_after_the_features(output, rows):
+        prepare.write_training_rows(output, rows, [tables.FEATURE_TABLE])
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(update, "write_training_rows", stop_after_the_features)
+        datasets.update_training_table(spark, small_dir, store.folder)
+    again = datasets.update_training_table(spark, small_dir, store.folder, from_stored=True)
+    assert set(values(again, "action", "changed_from")) == {("kept", None)}
+    assert_same_rows(prepare.read_training_rows(store).toArrow(), rebuilt)
+    assert_same_rows(stored_bars(store).toArrow(), merged.drop_columns("action"))
+
+
+def test_an_update_can_remove_rows_and_admit_a_rejected_series(spark, store):
+    setup = setup_of(spark, series(1, 1, 1), series(2, 2, 9), series(3, 3, 3))
+    history = downloads(spark, *(bar(no, offset, 10.0 + offset) for no in (1, 2, 3) for offset in range(14)))
+    upsert_bars(store, history)
+    prepare.write_training_rows(store, update.rows_from(history, setup, DEFAULT_AS_OF))
+    arriving = downloads(spark, bar(1, 12, 22.0, 1, open_price=0.0), bar(9, 0, 5.0), bar(3, 1, 11.0, 1), bar(3, 40, 1.0))
+    result = update.update_training_table(store, setup, arriving, DEFAULT_AS_OF)
+    assert values(result, "series_id", "action", "changed_from", "idx_open", order=list(SERIES_DAY)) == [
+        *((1, action, day(12), price) for action, price in (("kept", 21), ("deleted", None), ("refreshed", 23))),
+        *((2, "inserted", day(0), price) for price in (21, 22, 23)),
+        *((3, "kept", None, price) for price in (21, 22, 23)),
+    ]

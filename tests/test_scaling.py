@@ -1,15 +1,16 @@
 """The properties of the physical plans that large inputs depend on."""
 
 import re
-from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
-from dawncast.jobs.bar_store import upsert_bars
+from dawncast.jobs.bar_store import stored_bars, upsert_bars
+from dawncast.operators import diagnostics
 from dawncast.operators.relational import salted_lookup
 from dawncast.plans import datasets, forecasts, members, prices, scoring, signals
-from dawncast.sources.tables import BAR_STORE
-from tests.support import bar, downloads, settings
+from dawncast.session import materialize
+from tests.support import assert_same_rows, bar, downloads, run_sql, settings
 
 
 def plan_of(rows, capsys) -> str:
@@ -51,10 +52,26 @@ def test_the_weight_search_reads_its_inputs_once(spark, small_dir, capsys):
     assert plan_of(members.walk_forward_blend_lift(spark, small_dir), capsys).count("member_scores.parquet") == 1
 
 
-def test_reading_months_of_a_merged_table_prunes_the_others(spark, store, capsys):
-    upsert_bars(store, downloads(spark, bar(1, 0, 10.0), bar(1, 40, 10.0)))
-    plan = plan_of(store.read_partitions(BAR_STORE, [date(2025, 6, 1)]), capsys)
-    assert re.search(r"PartitionFilters: \[[^]]*month_start#\d+ = 2025-06-01", plan)
+def test_reading_some_keys_of_a_merged_table_pushes_their_buckets_to_the_scan(spark, store, capsys):
+    upsert_bars(store, downloads(spark, bar(1, 0, 10.0), bar(2, 40, 10.0)))
+    plan = plan_of(stored_bars(store, spark.range(1, 2).toDF("instrument_id")), capsys)
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(bucket,\d+\)", plan)
+
+
+@pytest.mark.parametrize("entry_point", [members.probability_histogram, members.residual_histogram])
+def test_a_histogram_scores_history_once_and_shuffles_only_aggregates(spark, small_dir, capsys, monkeypatch, entry_point):
+    plans = []
+    monkeypatch.setattr(diagnostics, "materialize", lambda rows: plans.append(plan_of(rows, capsys)) or materialize(rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plans.append(plan_of(entry_point(spark, small_dir), capsys))
+    assert [plan.count("daily_bars.parquet") for plan in plans] == [1, 0, 0]
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", "".join(plans[1:]))
+    assert shuffled and all("partial_" in line for line in shuffled)
+
+
+def test_a_histogram_with_too_many_keys_to_broadcast_is_the_same(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(diagnostics, "MAX_BROADCAST_KEYS", 1)
+    assert_same_rows(members.residual_histogram(spark, small_dir).toArrow(), run_sql(small_dir, "residual_histogram"))
 
 
 def test_a_key_that_most_rows_ask_for_is_answered_in_every_partition(spark):

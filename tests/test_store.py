@@ -9,10 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dawncast import session
-from dawncast.jobs.bar_store import merge_file_bars, upsert_bars
+from dawncast.jobs.bar_store import merge_file_bars, stored_bars, upsert_bars
+from dawncast.plans import streams
+from dawncast.sources.ledger import compact
 from dawncast.sources.store import MissingTableError, Store
 from dawncast.sources.tables import BAR_STORE, DAILY_BARS
-from tests.support import bar, downloads, values
+from tests.support import bar, day, downloads, files_of, frame, values
 
 
 def test_a_failed_write_leaves_a_missing_table_rather_than_an_empty_one(spark, store):
@@ -44,44 +46,57 @@ def test_only_a_strictly_later_bar_replaces_a_stored_one(spark, store):
     ]
 
 
-def test_a_merge_rewrites_only_the_months_that_it_touches(spark, store):
-    upsert_bars(store, downloads(spark, bar(1, 0, 10.0), bar(1, 40, 10.0)))
-    before = set(store.read(BAR_STORE).inputFiles())
-    upsert_bars(store, downloads(spark, bar(2, 40, 5.0)))
-    (untouched,) = before & set(store.read(BAR_STORE).inputFiles())
-    assert "month_start=2025-06-01" in untouched
+def test_a_late_bar_is_stored_alone_and_touches_no_stored_file(spark, store):
+    upsert_bars(store, downloads(spark, *(bar(no, offset, 10.0) for no in range(20) for offset in range(60))))
+    before = files_of(store, BAR_STORE)
+    upsert_bars(store, downloads(spark, bar(2, 3, 5.0, fetched=1)))
+    assert before < files_of(store, BAR_STORE) and store.read(BAR_STORE.table).count() == 20 * 60 + 1
+    wanted = frame(spark, "instrument_id bigint, trade_date date", (2, day(3)), (2, day(4)), (99, day(3)))
+    assert values(stored_bars(store, wanted), "close_price") == [5, 10]
 
 
 def test_a_mistyped_year_does_not_stall_a_merge(spark, store):
     for fetched, close in enumerate([10.0, 11.0]):
         upsert_bars(store, downloads(spark, bar(fetched, 0, close, fetched, trade_date=date(225, 6, 2))))
-    assert values(store.read(BAR_STORE), "close_price", order="instrument_id") == [10, 11]
+    assert values(stored_bars(store), "close_price", order="instrument_id") == [10, 11]
+
+
+def test_compacting_keeps_just_the_current_bars(spark, store):
+    for fetched in (1, 2, 0):
+        upsert_bars(store, downloads(spark, bar(1, 0, 10.0 + fetched, fetched), bar(2, fetched, 20.0, fetched)))
+    before = values(stored_bars(store), "instrument_id", "close_price", order=["instrument_id", "trade_date"])
+    sizes = streams.compact_merged_tables(spark, store.folder, store.folder)
+    assert list(map(tuple, sizes.collect())) == [("bar_store", 3, 6, 4)] and store.partitions(BAR_STORE.table) == ["0"]
+    upsert_bars(store, downloads(spark, bar(1, 0, 99.0, fetched=2)))
+    assert values(stored_bars(store), "instrument_id", "close_price", order=["instrument_id", "trade_date"]) == before
 
 
 def test_a_stop_in_the_middle_of_publishing_loses_no_bar(spark, store, monkeypatch):
-    upsert_bars(store, downloads(spark, bar(1, 0, 10.0)))
-    publish = Store.replace_partitions
+    upsert_bars(store, downloads(spark, bar(1, 0, 10.0), bar(2, 1, 20.0)))
+    write = Store.write
 
     def stop_halfway(self, table, rows):
-        publish(self, table, rows.where("instrument_id = 2"))
+        if table != BAR_STORE.table:
+            return write(self, table, rows)
+        write(self, table, rows.where("instrument_id = 2"))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Store, "replace_partitions", stop_halfway)
-        upsert_bars(store, downloads(spark, bar(2, 1, 20.0)))
-    assert values(store.read(BAR_STORE), "close_price") == [20]
-    upsert_bars(store, downloads(spark, bar(2, 1, 20.0)))
-    assert values(store.read(BAR_STORE), "close_price") == [10, 20]
+        patch.setattr(Store, "write", stop_halfway)
+        compact(store, BAR_STORE)
+    assert values(store.read(BAR_STORE.table), "close_price") == [20]
+    upsert_bars(store, downloads(spark, bar(3, 2, 30.0)))
+    assert values(stored_bars(store), "close_price") == [10, 20, 30]
 
 
 def test_checkpointed_state_outlives_its_cache_and_its_source(spark, store):
     source = store.report("source", spark.range(3))
-    with session.RollingCheckpoint() as checkpoint:
-        state = checkpoint.save(checkpoint.save(source).selectExpr("id + 10 AS id"))
-        assert state.count() == 3
+    with session.RollingCheckpoint(spark) as checkpoint:
+        state = checkpoint.save(checkpoint.save(source.rdd.map(sum)).map(lambda number: number + 10))
+        rows = session.materialize(source)
         store.report("source", spark.range(0))
-        spark.catalog.clearCache()
-        assert values(state, "id", order="id") == [10, 11, 12]
+        assert sorted(state.unpersist(blocking=True).collect()) == [10, 11, 12]
+        assert values(rows, "id", order="id") == [0, 1, 2]
 
 
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):

@@ -12,7 +12,19 @@ from dawncast.plans import streams
 from dawncast.sources import tables
 from dawncast.sources.store import Store
 from dawncast.streaming.runner import run_stream
-from tests.support import assert_same_rows, bar, day, downloads, run_sql, series, setup_of, values
+from tests.support import (
+    assert_same_rows,
+    bar,
+    day,
+    downloads,
+    files_of,
+    frame,
+    log_line,
+    run_sql,
+    series,
+    setup_of,
+    values,
+)
 
 CASES = {
     "bars": (streams.stream_bar_store, ["daily_bars"]),
@@ -85,3 +97,31 @@ def test_new_bars_void_a_forecast_and_leave_other_series_alone(spark, landing, s
     assert values(streams.stream_daily_forecast(spark, landing.folder, store.folder), "series_id", order="as_of") == [2]
     log = values(store.read(tables.STREAMED_FORECASTS), "series_id", "as_of", order=["batch_id", "series_id"])
     assert log == [(1, day(1)), (2, day(7)), (1, None)]
+
+
+@pytest.mark.parametrize(
+    ("stream", "derived"),
+    [
+        (streams.stream_indicators, [tables.CLOSE_DIGESTS, tables.CURRENT_INDICATORS]),
+        (streams.stream_daily_forecast, [tables.RECENT_BARS]),
+        (streams.stream_forecast_outcomes, [tables.GRADED_FORECASTS]),
+    ],
+)
+def test_one_late_bar_adds_one_row_to_each_table_and_touches_no_file(spark, landing, store, stream, derived):
+    lines = [(10 * no + at, no, log_line(date=str(day(at)))) for no in range(5) for at in range(5)]
+    landing.write(tables.SERIES_SETUP, setup_of(spark, *(series(no, no, no) for no in range(5))))
+    landing.append(tables.FORECAST_LOG, frame(spark, tables.FORECAST_LOG.schema, *lines))
+    landing.append(tables.DAILY_BARS, downloads(spark, *(bar(no, at, 10.0) for no in range(5) for at in range(70))))
+    stream(spark, landing.folder, store.folder)
+    before = {each: (files_of(store, each), store.read(each.table).count()) for each in [tables.BAR_STORE, *derived]}
+    landing.append(tables.DAILY_BARS, downloads(spark, bar(3, 2, 11.0, fetched=1)))
+    stream(spark, landing.folder, store.folder)
+    for ledger, (files, n_rows) in before.items():
+        assert files < files_of(store, ledger) and store.read(ledger.table).count() == n_rows + 1
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, landing, store):
+    for offset in range(3):
+        landing.append(tables.DAILY_BARS, downloads(spark, bar(1, offset, 10.0)))
+    assert streams.stream_bar_store(spark, landing.folder, store.folder, batch_bytes=1).count() == 3
+    assert len(store.partitions(tables.BAR_STORE.table)) == 3

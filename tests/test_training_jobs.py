@@ -1,18 +1,22 @@
 """The training jobs at their full default settings: protocol, stored artefacts and held-out quality."""
 
 import json
+import subprocess
+import sys
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from dawncast.jobs import evaluate, prepare, train
+from dawncast.jobs import prepare, promote, train
 from dawncast.market import FEATURES
 from dawncast.models.growth import Learner
+from dawncast.models.sequence import current_model
 from dawncast.operators.blending import WEIGHT_GRID
-from dawncast.plans import forecasts, training
+from dawncast.plans import forecasts, scoring, training
 from dawncast.sources import tables
+from dawncast.sources.store import MissingTableError, Store
 from tests.support import day, frame, report, run_sql, values
 
 TRAINING_SCHEMA = f"{tables.FEATURE_TABLE.schema}, idx_open double, high_pct double, low_pct double, direction int"
@@ -38,7 +42,8 @@ def first_held_back(dates: pd.Series):
 
 
 def test_walk_forward_learns_out_of_sample_and_records_its_run(spark, medium_dir, store, table):
-    folds = training.train_walk_forward(spark, medium_dir, store.folder).toPandas()
+    compared = training.walk_forward_backtest(spark, medium_dir, store.folder).toPandas().groupby("sample")
+    folds = pd.read_parquet(f"{store.folder}/walk_forward_metrics.parquet")
     assert len(folds) == 3 * folds.fold.nunique() > 30
     baseline = []
     for fold in folds[folds.target == "high"].itertuples():
@@ -54,7 +59,6 @@ def test_walk_forward_learns_out_of_sample_and_records_its_run(spark, medium_dir
     summary = next(entry for entry in run["summary"] if entry["metric"] == "auc")
     assert (summary["mean_value"], summary["std_value"]) == pytest.approx((folds.auc.mean(), folds.auc.std(ddof=0)))
 
-    compared = evaluate.compare_samples(store, train.production_models(store)).toPandas().groupby("sample")
     assert set(compared.n_rows.sum()) == {folds.n_test.sum() // 3}
     assert compared.auc.mean()["in-sample"] > compared.auc.mean()["out-of-sample"]
 
@@ -143,27 +147,104 @@ def test_a_constant_target_predicts_that_constant(spark, store):
     assert values(predicted, *columns, order="series_id") == [(0.1, -0.3, 0), (0.1, -0.3, 1)]
 
 
-def test_one_absurd_row_does_not_stop_training(spark, store):
+@pytest.mark.parametrize("job", [train.fit_final_models, train.train_per_series_models, train.train_sequence_model])
+def test_an_absurd_row_is_named_and_no_model_is_stored(spark, store, job):
     def row(offset):
         size = 1e300 if offset == 30 else offset % 7
         numbers = dict.fromkeys([*FEATURES, "idx_open", "high_pct", "low_pct"], size)
         return numbers | {"series_id": 1, "trade_date": day(offset), "day_of_week": offset % 7, "direction": offset % 2}
 
     prepare.write_training_rows(store, frame(spark, TRAINING_SCHEMA, *map(row, range(100))))
-    train.fit_final_models(store)
-    assert len(train.production_models(store)) == 3
-    assert train.train_sequence_model(store).count() == 2
+    with pytest.raises(Exception, match=rf"Cannot train on series 1: its \w+ on {day(30)} is 1.0E300"):
+        job(store)
+    assert not any(map(store.has, (tables.STORED_TREES, tables.SERIES_TREES, tables.SEQUENCE_MODELS)))
 
 
 def test_the_sequence_judge_learns_and_is_stored_as_a_new_version(spark, medium_dir, store):
     delivered = spark.read.parquet(f"{medium_dir}/sequence_models.parquet")
     store.write(tables.SEQUENCE_MODELS, delivered)
     quality = training.train_sequence_model(spark, medium_dir, store.folder).toPandas().set_index("split")
-    assert quality.auc["validate"] > 0.55
+    assert quality.auc["validate"] > 0.6
     versions = values(store.read(tables.SEQUENCE_MODELS), "model_id", order="model_id")
     assert versions == values(delivered, "model_id", order="model_id") + [quality.model_id["fit"]]
 
 
+def test_the_sequence_judge_does_not_depend_on_the_width_of_the_cluster(spark, small_dir, store, tmp_path):
+    wide = {"spark.default.parallelism": "128", "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+    program = f"""
+from dawncast.jobs.train import train_sequence_model
+from dawncast.session import build_session
+from dawncast.sources.store import Store
+train_sequence_model(Store(build_session("local[2]", {wide}), {store.folder!r}))
+"""
+    training.train_sequence_model(spark, small_dir, store.folder)
+    subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[1], check=True, timeout=600)
+    narrow, widened = (current_model(store.read(tables.SEQUENCE_MODELS).where(f"model_id = {no}")) for no in (1, 2))
+    np.testing.assert_allclose(widened.weights(), narrow.weights(), atol=1e-6)
+
+
+def test_only_better_models_are_promoted_and_every_version_can_be_used(spark, medium_dir, store, tmp_path, table):
+    inputs, models = Store(spark, medium_dir), Store(spark, str(tmp_path / "models"))
+    with pytest.raises(MissingTableError, match="Run build_training_table first"):
+        promote.promote_retrained_models(inputs, store, models, Learner())
+    delivered = inputs.read(tables.STORED_TREES)
+    useless = frame(spark, tables.STORED_TREES.schema, (0, "range_high", [{"leaf": 50.0}]))
+    in_use = promote.version(models, 1).write(tables.STORED_TREES, delivered.where("model_name <> 'range_high'").union(useless))
+    verdicts = {row.model_name: row for row in training.promote_retrained_models(spark, medium_dir, store.folder, models.folder).collect()}
+
+    first_day = first_held_back(table.trade_date)
+    fitting, tested = table[table.trade_date < first_day], table[table.trade_date >= first_day]
+    high, direction = verdicts["range_high"], verdicts["direction"]
+    assert (high.n_fit, high.n_test, high.promoted, len(high.fresh_trees)) == (len(fitting), len(tested), True, 1 + 50)
+    assert high.stored_score == pytest.approx((tested.high_pct - 50).abs().mean())
+    assert high.fresh_score < 1.05 * (tested.high_pct - fitting.high_pct.mean()).abs().mean()
+    assert direction.fresh_score > 0.55 and direction.promoted == (direction.fresh_score > direction.stored_score)
+
+    resulting = promote.version(models, promote.latest_version_number(models))
+    for name in (*verdicts, "direction_hybrid"):
+        before, after = (
+            values(trees.where(trees.model_name == name), "nodes", order="tree_id")
+            for trees in (in_use, resulting.read(tables.STORED_TREES))
+        )
+        assert after == (verdicts[name].fresh_trees if name in verdicts and verdicts[name].promoted else before)
+    scored = scoring.score_stored_models(spark, medium_dir, model_dir=resulting.folder, feature_dir=store.folder).toPandas()
+    assert scored.high_error[scored.trade_date >= first_day].abs().mean() == pytest.approx(high.fresh_score)
+    replayed = forecasts.forecast_replay(spark, medium_dir, resulting.folder, legacy=True).toPandas()
+    bars = run_sql(medium_dir, "target_bars").to_pandas().query("open_price != 0")
+    bars = bars.dropna(subset=["open_price", "high_price", "low_price", "close_price"])
+    pairs = replayed[replayed.as_of >= first_day].merge(bars, left_on=["series_id", "as_of"], right_on=["series_id", "trade_date"])
+    assert (high.n_replayed, high.replay_score) == pytest.approx((len(pairs), (pairs.high_price <= pairs.predicted_high).mean()))
+
+
+def test_nothing_is_promoted_from_a_single_date(spark, small_dir, store):
+    row = dict.fromkeys([*FEATURES, "idx_open", "high_pct", "low_pct", "direction", "series_id"], 1)
+    prepare.write_training_rows(store, frame(spark, TRAINING_SCHEMA, row | {"trade_date": day(0)}))
+    assert training.promote_retrained_models(spark, small_dir, store.folder, store.folder).isEmpty()
+    assert promote.latest_version_number(store) == 0
+
+
+def test_arima_orders_are_chosen_on_held_out_returns_and_then_used(spark, small_dir, store):
+    candidates = training.select_arima_orders(spark, small_dir, store.folder).toPandas()
+    history = run_sql(small_dir, "build_training_table").to_pandas().sort_values("trade_date")
+    returns = {series_id: own.to_numpy() for series_id, own in history.groupby("series_id").idx_change_pct}
+    assert candidates.groupby("series_id").size().to_dict() == {no: 18 for no, own in returns.items() if len(own) >= 50}
+    for fit in candidates.itertuples():
+        x = returns[fit.series_id]
+        y, errors = np.diff(x, fit.d).tolist(), [0.0] * (2 + fit.p)
+        for t in range(fit.p, len(y)):
+            expected = fit.intercept + sum(a * y[t - i] for i, a in enumerate(fit.ar, 1))
+            errors.append(y[t] - expected - sum(m * errors[-j] for j, m in enumerate(fit.ma, 1)))
+        assert (fit.n_fit, fit.n_fit + fit.n_validate, len(fit.ar), len(fit.ma)) == (len(x) * 4 // 5, len(x), fit.p, fit.q)
+        squares = np.square(errors)
+        assert fit.css == pytest.approx(squares[: -fit.n_validate].sum())
+        assert fit.validate_rmse == pytest.approx(np.sqrt(squares[-fit.n_validate :].mean()))
+
+    best = candidates.sort_values(["validate_rmse", "d", "p", "q"]).groupby("series_id").head(1).sort_values("series_id")
+    assert best.is_best.all() and candidates.is_best.sum() == len(best)
+    used = scoring.arima_forecast(spark, small_dir, model_dir=store.folder, feature_dir=store.folder).where("available")
+    assert [(len(ar), len(ma)) for ar, ma in values(used, "ar", "ma", order="series_id")] == list(zip(best.p, best.q))
+
+
 def test_flow_features_are_tested_without_leaking_the_days_own_return(spark, medium_dir):
     lift = training.flow_feature_lift(spark, medium_dir).toPandas()
     rows = run_sql(medium_dir, "build_flow_training_table").to_pandas()
