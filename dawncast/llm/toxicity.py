@@ -37,12 +37,13 @@ _MASKING_SIGNS = b"*@$"
 
 _CUE_WINDOW = 4
 _QUOTE_WINDOW = 16
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(4, 9)
 _MAX_CANDIDATES = 20_000
 _LABEL_NOISE = 0.05
 _MIN_EVIDENCE = 7.5
 
 _TERM_PRIORS = (0.95, 0.8, 0.75)
+_RARE_BELOW = 8
 _CONTEXT_PRIORS = {
     0: 0.99,
     ADDRESSED: 0.995,
@@ -104,7 +105,8 @@ def fit_toxicity_model(
     examples = materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     learned = _learn_terms(examples, n_toxic / n_examples) if 0 < n_toxic < n_examples else []
-    terms = list(dict.fromkeys([*map(str.lower, known_terms), *learned]))
+    known = dict.fromkeys(map(str.lower, known_terms))
+    terms = list(known | dict.fromkeys(learned))
 
     def example_hits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(terms)
@@ -113,7 +115,7 @@ def fit_toxicity_model(
             yield pa.record_batch({"doc_id": batch["doc_id"].take(texts), "toxic": batch["toxic"].take(texts)} | hits)
 
     schema = "doc_id long, toxic boolean, word string, term long, edits long, context long"
-    return _fit_chances(terms, examples.mapInArrow(example_hits, schema).toArrow(), n_examples, n_toxic)
+    return _fit_chances(terms, len(known), examples.mapInArrow(example_hits, schema).toArrow(), n_examples, n_toxic)
 
 
 def assess(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
@@ -265,7 +267,7 @@ def _learn_terms(examples: DataFrame, toxic_share: float) -> list[str]:
     return list(accepted)
 
 
-def _fit_chances(terms: Sequence[str], hits: pa.Table, n_examples: int, n_toxic: int) -> ToxicityModel:
+def _fit_chances(terms: Sequence[str], n_known: int, hits: pa.Table, n_examples: int, n_toxic: int) -> ToxicityModel:
     """Fit by expectation maximisation.
 
     Near misses that clean examples repeat are other words, and are set aside first. Those seen only once stay in,
@@ -290,9 +292,13 @@ def _fit_chances(terms: Sequence[str], hits: pa.Table, n_examples: int, n_toxic:
         seen = np.bincount(keys, minlength=len(priors))
         return (np.bincount(keys, holds, len(priors)) + weight * priors) / (seen + weight)
 
-    by_term, by_context = prior.term_chances.ravel(), prior.context_chances
+    # The rarer a learned term is when spelled right, the likelier a word near it is some other word.
+    n_exact = np.bincount(cells, minlength=prior.term_chances.size)[:: MAX_EDITS + 1, None]
+    term_priors = prior.term_chances.copy()
+    term_priors[n_known:, 1:] = np.minimum(term_priors[:, 1:], (n_exact + 1) / (n_exact + _RARE_BELOW))[n_known:]
+    by_term, by_context = term_priors.ravel(), prior.context_chances
     for _ in range(_FITTING_STEPS):
         of_term, of_context = by_term[cells], by_context[contexts]
-        by_term = updated(prior.term_chances.ravel(), 1, cells, of_term, of_context)
+        by_term = updated(term_priors.ravel(), 1, cells, of_term, of_context)
         by_context = updated(prior.context_chances, _CONTEXT_PRIOR_WEIGHT, contexts, of_context, of_term)
     return ToxicityModel(terms, prior.innocent, by_term.reshape(-1, MAX_EDITS + 1), by_context, float(base_rate))
