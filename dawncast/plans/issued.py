@@ -10,7 +10,7 @@ from dawncast.operators import voting
 from dawncast.plans.inputs import Market
 from dawncast.session import cached
 from dawncast.sources import tables
-from dawncast.sources.forecast_log import start_log
+from dawncast.sources.forecast_log import FORECAST_DAY, start_log
 from dawncast.sources.store import Store
 
 

@@ -86,6 +86,6 @@ def arima_forecast(
     model_dir: str | None = None,
     feature_dir: str | None = None,
 ) -> DataFrame:
-    """Fit each series' returns with its own ARIMA order, or the one chosen in ``model_dir``, and forecast one step ahead."""
+    """Forecast each series' next return with its own ARIMA order, or with the one chosen in ``model_dir``."""
     market = Market(spark, data_dir, as_of)
     return autoregression.arima_forecasts(market.feature_rows(feature_dir), market.setup_with_orders(model_dir))

@@ -175,7 +175,8 @@ def test_each_entry_point_can_build_on_what_the_one_before_stored(spark, small_d
         datasets.build_training_table(spark, small_dir, folder, from_stored=True)
     aligned = prices.align_market_history(spark, small_dir, folder, traded_only=True).toPandas()
     n_rows = datasets.build_training_table(spark, nothing, folder, from_stored=True).count()
-    assert n_rows < len(run_sql(small_dir, "build_training_table")) and store.read(tables.ALIGNED).count() == len(aligned)
+    assert n_rows < len(run_sql(small_dir, "build_training_table"))
+    assert store.read(tables.ALIGNED).count() == len(aligned)
 
     train.write_parameters(store, Learner(n_trees=3, max_depth=2))
     fitted = training.fit_final_models(spark, nothing, folder, from_stored=True).toPandas()
@@ -204,7 +205,8 @@ def test_an_issued_forecast_is_graded_once_its_bar_arrives(spark, own_inputs, st
     assert set(values(accuracy, "month_start", "n_forecasts", order="series_id")) == {(date(2025, 6, 1), 1)}
     graded = issue_and_grade_forecasts(spark, own_inputs, store.folder, issue=False)
     assert graded.count() == n_issued and graded.where("issued").isEmpty()
-    assert values(graded.where("graded"), "correct", order="series_id") == values(accuracy, "accuracy", order="series_id")
+    correct = values(graded.where("graded"), "correct", order="series_id")
+    assert correct == values(accuracy, "accuracy", order="series_id")
 
 
 def test_issuing_extends_the_delivered_log_and_grades_all_of_it(spark, small_dir, own_inputs, store):
@@ -270,7 +272,8 @@ def test_an_update_can_remove_rows_and_admit_a_rejected_series(spark, store):
     history = downloads(spark, *(bar(no, offset, 10.0 + offset) for no in (1, 2, 3) for offset in range(14)))
     upsert_bars(store, history)
     prepare.write_training_rows(store, update.rows_from(history, setup, DEFAULT_AS_OF))
-    arriving = downloads(spark, bar(1, 12, 22.0, 1, open_price=0.0), bar(9, 0, 5.0), bar(3, 1, 11.0, 1), bar(3, 40, 1.0))
+    without_effect = bar(3, 1, 11.0, fetched=1), bar(3, 40, 1.0)
+    arriving = downloads(spark, bar(1, 12, 22.0, fetched=1, open_price=0.0), bar(9, 0, 5.0), *without_effect)
     result = update.update_training_table(store, setup, arriving, DEFAULT_AS_OF)
     assert values(result, "series_id", "action", "changed_from", "idx_open", order=list(SERIES_DAY)) == [
         *((1, action, day(12), price) for action, price in (("kept", 21), ("deleted", None), ("refreshed", 23))),

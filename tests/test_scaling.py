@@ -58,12 +58,17 @@ def test_reading_some_keys_of_a_merged_table_pushes_their_buckets_to_the_scan(sp
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(bucket,\d+\)", plan)
 
 
-@pytest.mark.parametrize("entry_point", [members.probability_histogram, members.residual_histogram])
-def test_a_histogram_scores_history_once_and_shuffles_only_aggregates(spark, small_dir, capsys, monkeypatch, entry_point):
+@pytest.mark.parametrize("histogram", [members.probability_histogram, members.residual_histogram])
+def test_a_histogram_scores_history_once_and_shuffles_only_aggregates(spark, small_dir, capsys, monkeypatch, histogram):
     plans = []
-    monkeypatch.setattr(diagnostics, "materialize", lambda rows: plans.append(plan_of(rows, capsys)) or materialize(rows))
+
+    def note_plan(rows):
+        plans.append(plan_of(rows, capsys))
+        return materialize(rows)
+
+    monkeypatch.setattr(diagnostics, "materialize", note_plan)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plans.append(plan_of(entry_point(spark, small_dir), capsys))
+        plans.append(plan_of(histogram(spark, small_dir), capsys))
     assert [plan.count("daily_bars.parquet") for plan in plans] == [1, 0, 0]
     shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", "".join(plans[1:]))
     assert shuffled and all("partial_" in line for line in shuffled)

@@ -189,8 +189,10 @@ def test_only_better_models_are_promoted_and_every_version_can_be_used(spark, me
         promote.promote_retrained_models(inputs, store, models, Learner())
     delivered = inputs.read(tables.STORED_TREES)
     useless = frame(spark, tables.STORED_TREES.schema, (0, "range_high", [{"leaf": 50.0}]))
-    in_use = promote.version(models, 1).write(tables.STORED_TREES, delivered.where("model_name <> 'range_high'").union(useless))
-    verdicts = {row.model_name: row for row in training.promote_retrained_models(spark, medium_dir, store.folder, models.folder).collect()}
+    in_use = delivered.where("model_name <> 'range_high'").union(useless)
+    in_use = promote.version(models, 1).write(tables.STORED_TREES, in_use)
+    verdicts = training.promote_retrained_models(spark, medium_dir, store.folder, models.folder)
+    verdicts = {row.model_name: row for row in verdicts.collect()}
 
     first_day = first_held_back(table.trade_date)
     fitting, tested = table[table.trade_date < first_day], table[table.trade_date >= first_day]
@@ -207,13 +209,15 @@ def test_only_better_models_are_promoted_and_every_version_can_be_used(spark, me
             for trees in (in_use, resulting.read(tables.STORED_TREES))
         )
         assert after == (verdicts[name].fresh_trees if name in verdicts and verdicts[name].promoted else before)
-    scored = scoring.score_stored_models(spark, medium_dir, model_dir=resulting.folder, feature_dir=store.folder).toPandas()
+    scored = scoring.score_stored_models(spark, medium_dir, model_dir=resulting.folder, feature_dir=store.folder)
+    scored = scored.toPandas()
     assert scored.high_error[scored.trade_date >= first_day].abs().mean() == pytest.approx(high.fresh_score)
     replayed = forecasts.forecast_replay(spark, medium_dir, resulting.folder, legacy=True).toPandas()
     bars = run_sql(medium_dir, "target_bars").to_pandas().query("open_price != 0")
     bars = bars.dropna(subset=["open_price", "high_price", "low_price", "close_price"])
-    pairs = replayed[replayed.as_of >= first_day].merge(bars, left_on=["series_id", "as_of"], right_on=["series_id", "trade_date"])
-    assert (high.n_replayed, high.replay_score) == pytest.approx((len(pairs), (pairs.high_price <= pairs.predicted_high).mean()))
+    pairs = replayed[replayed.as_of >= first_day].merge(bars.rename(columns={"trade_date": "as_of"}))
+    assert high.n_replayed == len(pairs)
+    assert high.replay_score == pytest.approx((pairs.high_price <= pairs.predicted_high).mean())
 
 
 def test_nothing_is_promoted_from_a_single_date(spark, small_dir, store):
@@ -234,12 +238,13 @@ def test_arima_orders_are_chosen_on_held_out_returns_and_then_used(spark, small_
         for t in range(fit.p, len(y)):
             expected = fit.intercept + sum(a * y[t - i] for i, a in enumerate(fit.ar, 1))
             errors.append(y[t] - expected - sum(m * errors[-j] for j, m in enumerate(fit.ma, 1)))
-        assert (fit.n_fit, fit.n_fit + fit.n_validate, len(fit.ar), len(fit.ma)) == (len(x) * 4 // 5, len(x), fit.p, fit.q)
+        assert (fit.n_fit, fit.n_fit + fit.n_validate) == (len(x) * 4 // 5, len(x))
+        assert (len(fit.ar), len(fit.ma)) == (fit.p, fit.q)
         squares = np.square(errors)
         assert fit.css == pytest.approx(squares[: -fit.n_validate].sum())
         assert fit.validate_rmse == pytest.approx(np.sqrt(squares[-fit.n_validate :].mean()))
 
-    best = candidates.sort_values(["validate_rmse", "d", "p", "q"]).groupby("series_id").head(1).sort_values("series_id")
+    best = candidates.sort_values(["series_id", "validate_rmse", "d", "p", "q"]).groupby("series_id").head(1)
     assert best.is_best.all() and candidates.is_best.sum() == len(best)
     used = scoring.arima_forecast(spark, small_dir, model_dir=store.folder, feature_dir=store.folder).where("available")
     assert [(len(ar), len(ma)) for ar, ma in values(used, "ar", "ma", order="series_id")] == list(zip(best.p, best.q))
