@@ -58,8 +58,8 @@ def unpack(values: pa.Array, dtype: np.dtype | str = "u1") -> tuple[np.ndarray,
 
 def pack(content: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The binary column whose rows are the stretches of ``content`` between ``offsets``. No content is copied."""
-    byte_offsets = pa.array(offsets * content.itemsize).cast(pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets.buffers()[1], pa.py_buffer(content)])
+    _, byte_offsets = pa.array(offsets * content.itemsize).cast(pa.int32()).buffers()
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, pa.py_buffer(content)])
 
 
 def cut_out(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:

@@ -44,7 +44,7 @@ def close_pairs(
 def _lanes_within(
     queries: np.ndarray, planes: np.ndarray, blocks: np.ndarray, lanes: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Compare ``queries[k]`` with the ``lanes[k]`` of ``blocks[k]``; return each ``k`` with matches, and their lanes."""
+    """Compare ``queries[k]`` with the ``lanes[k]`` of ``blocks[k]``; give each ``k`` with matches, and their lanes."""
     # Counters start so high that they overflow just when a distance exceeds the radius.
     n_digits = max(radius.bit_length(), 1)
     head_start = 2**n_digits - 1 - radius

@@ -166,7 +166,7 @@ def encode(
 
 
 def decode(encoded: DataFrame, ranks_path: str | Path, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
-    """Each row's ``doc_id`` and ``decoded`` bytes, which are null where the ids are, or where one is null or unknown."""
+    """Each row's ``doc_id`` and ``decoded`` bytes: null if the ids are null, or if one is null or unknown."""
     coder = _shared_coder(encoded.sparkSession, ranks_path, STANDARD_PATTERN)
 
     def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

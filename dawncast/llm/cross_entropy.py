@@ -142,8 +142,8 @@ class _Layout:
 
     def by_bucket(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each bucket, in order, with the positions of its ``keys``, in order."""
-        buckets = (scramble(keys.view(np.uint64)) % np.uint64(self.n_buckets)).astype(np.min_scalar_type(self.n_buckets))
-        positions = np.argsort(buckets, kind="stable")
+        buckets = scramble(keys.view(np.uint64)) % np.uint64(self.n_buckets)
+        positions = np.argsort(buckets.astype(np.min_scalar_type(self.n_buckets)), kind="stable")
         for start, end in pairwise(run_offsets(buckets[positions])):
             yield int(buckets[positions[start]]), positions[start:end]
 

@@ -123,7 +123,8 @@ def _index(entries: DataFrame) -> DataFrame:
         row = {"shard": shard["shard"][0].as_py(), "n_shards": n_shards, "level_words": function.level_words}
         return pa.Table.from_pylist([row | {"words": function.words.tobytes(), "slots": slots.tobytes()}])
 
-    return materialize(entries.withColumn("shard", _shard(n_shards)).groupBy("shard").applyInArrow(build_shard, HISTORY))
+    shards = entries.withColumn("shard", _shard(n_shards)).groupBy("shard")
+    return materialize(shards.applyInArrow(build_shard, HISTORY))
 
 
 def _look_up(probes: DataFrame, history: DataFrame) -> DataFrame:

@@ -164,7 +164,9 @@ def _fill_windows(
         placed += len(stream.ids)
 
 
-def _cut_into_pieces(doc_ids: pa.Array, stream: TokenIds, placed: int, window: int, first_sequence: int) -> pa.RecordBatch:
+def _cut_into_pieces(
+    doc_ids: pa.Array, stream: TokenIds, placed: int, window: int, first_sequence: int
+) -> pa.RecordBatch:
     """Cut documents that follow ``placed`` earlier ids wherever a window ends."""
     begins, ends = placed + stream.offsets[:-1], placed + stream.offsets[1:]
     n_pieces = (ends - 1) // window - begins // window + 1

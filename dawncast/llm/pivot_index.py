@@ -82,7 +82,8 @@ def near_duplicate_vectors(
     distinct = copies.groupBy(*_CONTENT, "label", "vector").agg(
         F.count("*").alias("count"), F.min("vec_id").alias("first_id")
     )
-    distinct = materialize(distinct.withColumn("node", F.struct(F.coalesce("first_id", F.lit(NO_ID)).alias("id"), *_CONTENT)))
+    node = F.struct(F.coalesce("first_id", F.lit(NO_ID)).alias("id"), *_CONTENT)
+    distinct = materialize(distinct.withColumn("node", node))
 
     links = materialize(_verified_links(distinct, threshold, settings))
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -155,7 +156,8 @@ def _verified_links(distinct: DataFrame, threshold: float, settings: IndexSettin
     entries = distinct.select("node", "label", "vector", F.col("count").alias("n_copies"))
     entries = entries.withColumn("n_components", F.size("vector"))
     describe = partial(_describe, pivots=distinct.sparkSession.sparkContext.broadcast(pivots), n_nearest=n_nearest)
-    described = materialize(entries.mapInArrow(describe, entries.withColumn("pivots", F.lit(None).cast("array<int>")).schema))
+    schema = entries.withColumn("pivots", F.lit(None).cast("array<int>")).schema
+    described = materialize(entries.mapInArrow(describe, schema))
     # Candidates share two listed pivots, so the last one in numerical order cannot be the first that they share.
     choices = combinations(range(n_listed - (pivots_per_list < min(n_listed, 2))), pivots_per_list)
     listed = F.col("listed")
@@ -225,4 +227,4 @@ def _link_tiles(batches: Iterable[pa.RecordBatch], rule: _CandidateRule, thresho
             np.add.at(n_links, start + others, copies[start + ones])
             roots[start:end] = start + merge_sets(np.arange(end - start), ones, others)
         nodes, linked = batch["node"], np.flatnonzero(n_links)
-        yield pa.record_batch({"node": nodes.take(linked), "other": nodes.take(roots[linked]), "n_links": n_links[linked]})
+        yield pa.record_batch({"node": nodes, "other": nodes.take(roots), "n_links": n_links}).take(linked)

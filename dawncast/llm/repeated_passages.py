@@ -12,7 +12,7 @@ further round, where windows are their own anchors. So groups stay bounded, and
 them into Aho-Corasick automata over words, and all its documents stream through these to find every occurrence.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import batched, pairwise
 
@@ -41,6 +41,7 @@ from dawncast.llm.batches import (
 from dawncast.llm.frames import materialize, skewed_join
 from dawncast.llm.words import Words, split_at_space
 
+_STRETCHES_AT_ONCE = 2048
 _SHARD_BYTES = 256 << 10
 _PASSAGES_PER_AUTOMATON = 8192
 _DIGIT_BITS = 7
@@ -123,7 +124,7 @@ def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return expand_ranges(words.offsets[:-1], n_windows), owners_of(offsets_of(n_windows))
 
 
-def _slide(values: np.ndarray, width: int, combine) -> np.ndarray:
+def _slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Fold every ``width`` consecutive values, in a logarithmic number of steps whose halves may overlap."""
     covered = 1
     while covered < width:
@@ -156,7 +157,7 @@ def _find_stretches(batches: Iterable[pa.RecordBatch], window: int, anchor_words
 
 def _confirm_groups(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch, groups in whole_groups(batches, ["anchor", "part"]):
-        for first, last in pairwise(groups[run_offsets(groups[:-1] // 2048)]):
+        for first, last in pairwise(groups[run_offsets(groups[:-1] // _STRETCHES_AT_ONCE)]):
             yield from _confirm(batch[first:last], window)
 
 
@@ -177,7 +178,8 @@ def _confirm(stretches: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]
         content = words.content.tobytes()
         latest = np.maximum.reduceat(seen_in[chosen], runs[:-1]) if confirmed else pa.nulls(len(opening), pa.int64())
         columns = {name: stretches[name].take(texts[opening]) for name in ("route", "doc_id")}
-        return pa.record_batch(columns | {"text": pa.array([content[a:b] for a, b in spans], pa.binary()), "seen_in": latest})
+        columns["text"] = pa.array([content[start:end] for start, end in spans], pa.binary())
+        return pa.record_batch(columns | {"seen_in": latest})
 
     yield passages(np.flatnonzero(doc_ids > seen_in), confirmed=True)
     undecided = np.flatnonzero((doc_ids == seen_in) & (to_numpy(stretches["part"]) > 0)[texts])

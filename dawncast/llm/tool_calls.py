@@ -114,7 +114,7 @@ def plan_calls(calls: Sequence[dict | None], tools: Mapping[str, Schema]) -> lis
         arguments, problems = _check_arguments(call["arguments"], tools.get(call["name"]))
         problems += ["cyclic_dependency"] if n_open[place] else []
         needs = [call_id for call_id in needed[place] if call_id not in places]
-        plan.append({"id": call["id"], "name": call["name"], "arguments": arguments, "needs": needs, "problems": problems})
+        plan.append(call | {"arguments": arguments, "needs": needs, "problems": problems})
     return plan
 
 
@@ -174,9 +174,8 @@ def _stray_results(results: DataFrame, links: DataFrame) -> DataFrame:
     answering = links.select("key", F.col("first_result.message").alias("answer"))
     problem = F.when(F.isnull("answer"), "orphan_result").otherwise("duplicate_result")
     stray = skewed_join(results, answering, ["key"]).where(~F.col("answer").eqNullSafe(F.col("message")))
-    return stray.select(
-        "key.*", "message", F.lit(-1).alias("step"), F.lit("tool").alias("role"), "text", F.array(problem).alias("problems")
-    )
+    as_messages = {"step": F.lit(-1), "role": F.lit("tool"), "problems": F.array(problem)}
+    return stray.select("key.*", "message", "text").withColumns(as_messages)
 
 
 def _with_positions(entries: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -169,7 +169,10 @@ def _spellings(words: Words) -> tuple[np.ndarray, pa.StringArray]:
     return to_numpy(trimmed.indices)[numbers], trimmed.dictionary
 
 
-def _contexts(words: Words, numbers: np.ndarray, distinct: pa.Array, places: np.ndarray, holders: np.ndarray) -> np.ndarray:
+def _contexts(
+    words: Words, numbers: np.ndarray, distinct: pa.Array, places: np.ndarray, holders: np.ndarray
+) -> np.ndarray:
+    """The context flags of the words at ``places``, which lie in the texts ``holders``."""
     first_words, end_words = words.offsets[holders], words.offsets[holders + 1]
 
     def near(cues: Sequence[str]) -> np.ndarray:
@@ -251,7 +254,9 @@ def _learn_terms(examples: DataFrame, toxic_share: float) -> list[str]:
     """
     counts = examples.mapInArrow(_count_terms, "term string, n_toxic long, n_clean long").groupBy("term")
     n_toxic, n_clean = F.sum("n_toxic"), F.sum("n_clean")
-    evidence = n_toxic * math.log((1 - _LABEL_NOISE) / toxic_share) + n_clean * math.log(_LABEL_NOISE / (1 - toxic_share))
+    # The log of how much likelier these counts are for a term that marks toxic texts than for any other word.
+    per_toxic, per_clean = math.log((1 - _LABEL_NOISE) / toxic_share), math.log(_LABEL_NOISE / (1 - toxic_share))
+    evidence = n_toxic * per_toxic + n_clean * per_clean
     ranked = counts.agg(evidence.alias("evidence"), (n_toxic >= 4 * n_clean).alias("confined"))
     ranked = ranked.where(F.col("confined") & (F.col("evidence") >= _MIN_EVIDENCE))
     ranked = ranked.orderBy(F.desc("evidence"), F.endswith("term", F.lit(STEM_MARK)), F.desc(F.length("term")), "term")

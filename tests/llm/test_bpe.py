@@ -66,7 +66,12 @@ def test_ranks_in_any_order_are_followed_even_with_unreachable_tokens(tokens, te
 def test_an_edit_computes_only_nearby_entries(monkeypatch):
     coder, computed = bpe.PrefixCoder(bpe.read_ranks(vocabulary_path(RANKS_FILE))), []
     table, extend = coder.table_of(b"unremarkable words, " * 500), coder.extend
-    monkeypatch.setattr(coder, "extend", lambda part, piece: (computed.append(len(piece) - len(part)), extend(part, piece)))
+
+    def count_and_extend(part, piece):
+        computed.append(len(piece) - len(part))
+        extend(part, piece)
+
+    monkeypatch.setattr(coder, "extend", count_and_extend)
     coder.edit(table, 5008, 5012, b"ed")
     assert 0 < sum(computed) <= 10
 
@@ -85,7 +90,8 @@ def test_odd_rows_are_encoded_and_decoded(spark):
 
 def test_unknown_and_null_ids_decode_to_null(spark):
     rows = frame(spark, "doc_id long, ids array<int>", (1, None), (2, [64, None]), (3, [-1]), (4, [99_999]), (5, [64]))
-    assert dict(bpe.decode(rows, vocabulary_path(RANKS_FILE)).collect()) == {1: None, 2: None, 3: None, 4: None, 5: b"a"}
+    decoded = bpe.decode(rows, vocabulary_path(RANKS_FILE))
+    assert dict(decoded.collect()) == {1: None, 2: None, 3: None, 4: None, 5: b"a"}
 
 
 def test_stored_tables_take_appends_and_edits(spark):

@@ -53,13 +53,15 @@ class PlainModels:
 def two_styles() -> list[tuple[int, str]]:
     """Even ids walk through the words in order, odd ones use the same words at random."""
     rng, vocabulary = random.Random(0), sorted(set(words(0, 60)))
-    walk = lambda: (vocabulary * 2)[(start := rng.randrange(len(vocabulary))) : start + 30]
-    return [(n, " ".join(rng.choices(vocabulary, k=30) if n % 2 else walk())) for n in range(200)]
+    walks = [(vocabulary * 2)[start : start + 30] for start in range(len(vocabulary))]
+    return [(n, " ".join(rng.choices(vocabulary, k=30) if n % 2 else rng.choice(walks))) for n in range(200)]
 
 
 def assert_same(result, expected):
-    rounded = lambda rows: sorted(rows, key=lambda row: np.round(row, 6).tolist())
-    np.testing.assert_allclose(rounded(result.select(*COLUMNS).collect()), rounded(expected), atol=1e-9)
+    def in_order(rows):
+        return sorted(rows, key=lambda row: np.round(row, 6).tolist())
+
+    np.testing.assert_allclose(in_order(result.select(*COLUMNS).collect()), in_order(expected), atol=1e-9)
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
@@ -80,7 +82,8 @@ def test_other_documents_are_scored_with_fitted_models(spark):
 
 
 def test_texts_in_the_target_style_score_lowest_though_not_in_the_target(spark):
-    scores = dict(cross_entropy_difference(documents(spark, two_styles()), F.col("doc_id") % 4 == 0, smoothing=5)["doc_id", "score"].collect())
+    result = cross_entropy_difference(documents(spark, two_styles()), F.col("doc_id") % 4 == 0, smoothing=5)
+    scores = dict(result.select("doc_id", "score").collect())
     assert max(scores[n] for n in range(2, 200, 4)) < 0 < min(scores[n] for n in range(1, 200, 2))
 
 

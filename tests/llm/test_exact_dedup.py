@@ -52,8 +52,8 @@ def test_a_stored_history_removes_repeats_and_can_be_extended(spark, tmp_path, m
     verdicts = bag(exact_duplicates(second, history), "doc_id", "keep_id", "group_size", "kept")
     assert verdicts == Counter(expected + [(n, n, 1, True) for n, _ in unseen])
 
-    third = exact_duplicates(documents(spark, [(20, "old"), (21, "new"), (22, "newer")]), build_history(second, history))
-    assert bag(third, "doc_id", "keep_id") == Counter([(20, 2), (21, 9), (22, 22)])
+    third, extended = documents(spark, [(20, "old"), (21, "new"), (22, "newer")]), build_history(second, history)
+    assert bag(exact_duplicates(third, extended), "doc_id", "keep_id") == Counter([(20, 2), (21, 9), (22, 22)])
 
 
 def test_empty_tables_and_tables_without_ids(spark):

@@ -58,10 +58,12 @@ def test_odd_vectors_labels_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2, 100)]
     alone += [(200, [3.0, 4.0], None), (201, [3.0, 4.0], None), (202, [3.0, 4.0], 2), (203, [3.0, 4.0, 0.0], 1)]
-    group = [(5, [3.0, 4.0], 1), (5, [3.0, 4.0], 1), (None, [3.0, 4.1], 1), (7, [3e300, 4e300], 1), (4, [3e-310, 4e-310], 1)]
+    group = [(5, [3.0, 4.0], 1), (5, [3.0, 4.0], 1), (None, [3.0, 4.1], 1)]
+    group += [(7, [3e300, 4e300], 1), (4, [3e-310, 4e-310], 1)]
     vectors = frame(spark, SCHEMA, *alone, *group, (None, [-4.0, 3.0], 1))
     vectors = vectors.withColumns(dict.fromkeys(["count", "node", "vector", "hash_a", "n_links"], F.lit("own")))
-    expected = [(n, 0, n, True) for n, _, _ in alone] + [(n, 4, 4, n == 4) for n, _, _ in group] + [(None, 0, None, True)]
+    expected = [(n, 0, n, True) for n, _, _ in alone] + [(None, 0, None, True)]
+    expected += [(n, 4, 4, n == 4) for n, _, _ in group]
     assert bag(near_duplicate_vectors(vectors), *COLUMNS) == Counter(expected)
 
 

@@ -93,7 +93,8 @@ def test_any_two_members_meet_in_exactly_one_small_tile(spark, monkeypatch, broa
 def test_components_of_long_paths_a_star_and_random_links(spark):
     rng = random.Random(1)
     shuffled = rng.sample(range(500, 1000), 500)
-    links = [(n, n + 1) for n in range(499)] + list(zip(shuffled, shuffled[1:])) + [(1999, n) for n in range(1000, 2000)]
+    links = [(n, n + 1) for n in range(499)] + list(zip(shuffled, shuffled[1:]))
+    links += [(1999, n) for n in range(1000, 2000)]
     links += [(rng.randrange(2000, 3000), rng.randrange(2000, 3000)) for _ in range(600)]
     rows = [({"id": one}, {"id": other}) for one, other in links]
     roots = connected_components(frame(spark, "node struct<id: long>, other struct<id: long>", *rows))

@@ -26,7 +26,13 @@ def write(spark, rows, folder, **options):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 2**32 - 1)), st.integers(1, 20), st.sampled_from([1, 8]), st.integers(0, 30), st.integers(0, 30))
+@given(
+    ids=st.lists(st.integers(0, 2**32 - 1)),
+    block_size=st.integers(1, 20),
+    plane_bits=st.sampled_from([1, 8]),
+    start=st.integers(0, 30),
+    length=st.integers(0, 30),
+)
 def test_any_range_of_any_ids_is_read_back(ids, block_size, plane_bits, start, length):
     reader = ShardReader(pa.BufferReader(shard_of(ids, block_size, plane_bits)))
     assert reader.read(start, start + length).tolist() == ids[start : start + length]

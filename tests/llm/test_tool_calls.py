@@ -11,7 +11,12 @@ from dawncast.llm.tool_calls import MESSAGES, link_tool_calls, plan_calls, trans
 from tests.support import frame, settings
 
 TOOLS = {
-    "add": {"type": "object", "properties": {"a": {"type": "number"}}, "required": ["a"], "additionalProperties": False},
+    "add": {
+        "type": "object",
+        "properties": {"a": {"type": "number"}},
+        "required": ["a"],
+        "additionalProperties": False,
+    },
     "ping": True,
 }
 

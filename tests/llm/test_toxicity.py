@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from dawncast.llm.lexicon import Lexicon, allowed_edits
 from dawncast.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.corpora import bag, documents, odd_rows, prose, words
-from tests.support import frame
+from tests.support import frame, values
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ("blockhead", "dimwit", "grubnik", "grubnek", "grubnotz")
@@ -29,7 +29,10 @@ def distance(one: str, other: str) -> int:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("abc", min_size=3, max_size=10), max_size=8), st.lists(st.text("abc*", min_size=1, max_size=11)))
+@given(
+    terms=st.lists(st.text("abc", min_size=3, max_size=10), max_size=8),
+    found=st.lists(st.text("abc*", min_size=1, max_size=11)),
+)
 def test_the_automaton_agrees_with_the_edit_distance(terms, found):
     lexicon = Lexicon(terms)
     for word in found + [term[:2] + term[3:1:-1] + term[5:] for term in terms] + ["*" + term[1:] for term in terms]:
@@ -44,7 +47,7 @@ def test_the_automaton_agrees_with_the_edit_distance(terms, found):
 
 def test_a_stem_takes_any_ending_but_only_if_spelled_right():
     lexicon = Lexicon(["dimwit-"])
-    assert [lexicon.match(word) for word in ("dimwit", "dimwitted", "dimwat", "dimwatted")] == [(0, 0), (0, 0), (1, 0), None]
+    assert list(map(lexicon.match, ["dimwit", "dimwitted", "dimwat", "dimwatted"])) == [(0, 0), (0, 0), (1, 0), None]
 
 
 @pytest.fixture(scope="module")
@@ -62,11 +65,12 @@ def corpus():
 def model(spark, corpus):
     labels = [(doc_id, int(doc_id % 8 == 0)) for doc_id, _ in corpus if doc_id < 600]
     odd_labels = [(None, 1), (3, None), (5, 7), (8, 0), (123_456, 1), (900, 0), (905, 0), (906, 0), (911, 0)]
-    return fit_toxicity_model(documents(spark, corpus + odd_rows()), frame(spark, LABELS, *labels, *labels, *odd_labels))
+    docs = documents(spark, corpus + odd_rows())
+    return fit_toxicity_model(docs, frame(spark, LABELS, *labels, *labels, *odd_labels))
 
 
 def scores_of(spark, model, texts) -> list[float]:
-    return [row.score for row in score_toxicity(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()]
+    return values(score_toxicity(documents(spark, list(enumerate(texts))), model), "score", order="doc_id")
 
 
 def test_unlabelled_documents_are_judged_right(spark, corpus, model):
@@ -83,7 +87,8 @@ def test_misspellings_are_caught_but_known_neighbours_are_not(spark, model):
 
 
 def test_quotation_scores_lower_than_abuse(spark, model):
-    abuse = ["You are a dimwit.", 'A "big" dimwit, a "real" one', 'One " alone dimwit', f'"{prose(2, 30)} dimwit {prose(3, 30)}"']
+    abuse = ["You are a dimwit.", 'A "big" dimwit, a "real" one', 'One " alone dimwit']
+    abuse.append(f'"{prose(2, 30)} dimwit {prose(3, 30)}"')
     mention = ["The sign read «dimwit» in red.", "The word “dimwit” is rude.", 'She said "you dimwit" and left.']
     scores = scores_of(spark, model, abuse + mention)
     assert min(scores[:4]) > 0.9 and max(scores[4:]) < 0.6
