@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences: filter, remove three kinds of repeat, and pack.
 
-Each stage takes ``(spark, docs, data_dir)``. All but the last return whole rows of ``docs``, further columns included,
-whatever their names. Null and empty texts are one harmless text, of which one row survives; long texts are handled in
-full; repeated rows end at the second stage; and an empty table stays empty. Each operator's own docstring says how it
-ranks null and tied ids.
+Each stage takes ``(spark, docs, sf_dir)``, the last being the folder of the input tables. All but the last stage return
+whole rows of ``docs``, further columns included, whatever their names. Null and empty texts are one harmless text, of
+which one row survives; long texts are handled in full; repeated rows end at the second stage; and an empty table stays
+empty. Each operator's own docstring says how it ranks null and tied ids.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +14,22 @@ from dawncast.llm.repeated_passages import remove_repeated_passages
 from dawncast.session import new_scratch_folder
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that a model fitted to the ``labels`` table in ``data_dir`` does not reject."""
-    return toxicity.drop_toxic(docs, queries.toxicity_model(docs, data_dir), queries.TOXIC_FROM)
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that a model fitted to the ``labels`` table in ``sf_dir`` does not reject."""
+    return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir), queries.TOXIC_FROM)
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ at most in the case of A-Z, keep one row with the largest id."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose fingerprints are linked, keep one row with the smallest id."""
     return simhash.drop_near_duplicates(docs, shingle_words=queries.SHINGLE_WORDS, radius=queries.MAX_BIT_DISTANCE)
 
 
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document has, correct ``n_chars``, and drop documents that lose every word."""
     cleaned = remove_repeated_passages(docs, queries.PASSAGE_WORDS)
     changed = F.col("n_removed") > 0
@@ -40,7 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return remaining.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and cut them into the pieces of sequences that hold related texts."""
     return queries.packed_pieces(docs)
 
@@ -54,14 +54,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as ``<stage>.parquet`` and read back for the next.
 
     ``output_dir`` must not hold results yet. By default it is a new folder on the session's shared storage.
     """
     folder = output_dir or new_scratch_folder(spark)
-    docs = queries.read_table(spark, data_dir, "documents")
+    docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}.parquet", compression="zstd")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet", compression="zstd")
         docs = queries.read_table(spark, folder, name)
     return docs
