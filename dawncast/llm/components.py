@@ -96,12 +96,14 @@ def _small_star(links: pa.Table) -> pa.Table:
 
 
 def _large_star(links: pa.Table) -> pa.Table:
-    """Move the larger neighbours of the group's nodes on to their smallest one. A null row asks for another round."""
+    """Link the group's nodes and their larger neighbours to the smallest node in sight.
+
+    A null row asks for another round, unless all links that touch the group are two-level stars already.
+    """
     graph = _Subgraph(links)
-    smallest = graph.numbers.copy()
-    np.minimum.at(smallest, graph.larger, graph.smaller)
     own = graph.groups[graph.smaller] == links["group"][0].as_py()
-    moved = graph.table(graph.stars(graph.larger[own], smallest[graph.smaller[own]]))
+    ends = np.append(graph.larger[own], graph.smaller[own])
+    moved = graph.table(graph.stars(ends, merge_sets(graph.numbers, graph.larger, graph.smaller)[ends]))
     if np.array_equal(graph.stars(graph.larger, graph.smaller)[graph.larger], graph.smaller):
         return moved
     nobody = graph.nodes.take(pa.nulls(1, pa.int64()))

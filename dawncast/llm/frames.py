@@ -87,7 +87,7 @@ def in_tiles(rows: DataFrame, keys: Sequence[str], member: str, part_size: int)
 
     A group above ``part_size`` is hashed into parts of about that size, and each pair of parts becomes a tile,
     named by ``low_part`` and ``high_part``. Any two members meet in exactly one tile. A smaller group is a single
-    tile. Each tile lies in one partition, in one run of rows that is ordered by ``part``.
+    tile. Each tile lies in one partition, in one run of rows that is ordered by ``part`` and ``member``.
     """
     keys = list(keys)
     large = materialize(rows.groupBy(keys).count().where(F.col("count") > part_size))
@@ -103,7 +103,7 @@ def in_tiles(rows: DataFrame, keys: Sequence[str], member: str, part_size: int)
         .drop("count", "partner")
     )
     width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiled.repartition(width, *keys, *TILE).sortWithinPartitions(*keys, *TILE, "part")
+    return tiled.repartition(width, *keys, *TILE).sortWithinPartitions(*keys, *TILE, "part", member)
 
 
 def document_key(doc_id: Column, text: Column) -> Column:
