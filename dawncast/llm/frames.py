@@ -7,6 +7,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dawncast.operators.relational import spread_by
 from dawncast.session import shared_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -82,28 +83,39 @@ def skewed_join(
     return asking.join(answering, [*keys, "salt"], how).drop("salt")
 
 
-def in_tiles(rows: DataFrame, keys: Sequence[str], member: str, part_size: int) -> DataFrame:
+def in_tiles(
+    rows: DataFrame, keys: Sequence[str], member: str, part_size: int, clique: Column | None = None
+) -> DataFrame:
     """Arrange groups for comparing their members with one another, so that no task needs a whole large group.
 
     A group above ``part_size`` is hashed into parts of about that size, and each pair of parts becomes a tile,
     named by ``low_part`` and ``high_part``. Any two members meet in exactly one tile. A smaller group is a single
     tile. Each tile lies in one partition, in one run of rows that is ordered by ``part`` and ``member``.
+
+    Members with the same ``clique``, if not null, need not meet. The largest clique of a large group gets parts of
+    its own, which are paired only with the others, so its cost is linear in its size.
     """
-    keys = list(keys)
-    large = materialize(rows.groupBy(keys).count().where(F.col("count") > part_size))
+    keys, clique = list(keys), F.lit(None).cast("int") if clique is None else clique
+    largest = F.max(F.when(F.isnotnull("name"), F.struct("count", "name")))
+    sizes = rows.groupBy(*keys, clique.alias("name")).count()
+    sizes = sizes.groupBy(keys).agg(F.sum("count").alias("count"), largest.alias("largest"))
+    large = materialize(sizes.where(F.col("count") > part_size))
     if large.count() <= _BROADCAST_KEYS:
         sized = rows.join(F.broadcast(large), keys, "left")
     else:
         sized = skewed_join(rows, large, keys, sizes=large)
-    n_parts = F.ceil(F.coalesce("count", F.lit(1)) / part_size)
+
+    n_inside, is_inside = F.coalesce("largest.count", F.lit(0)), clique == F.col("largest.name")
+    n_inner, n_outer = (F.ceil(n / part_size) for n in (n_inside, F.coalesce("count", F.lit(1)) - n_inside))
+    part = F.when(is_inside, n_outer + F.pmod(F.xxhash64(member), n_inner))
+    n_partners = F.when(is_inside, n_outer).otherwise(n_outer + n_inner)
     tiled = (
-        sized.withColumn("part", F.pmod(F.xxhash64(member), n_parts))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        sized.withColumn("part", part.otherwise(F.pmod(F.xxhash64(member), n_outer)))
+        .withColumn("partner", F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))))
         .withColumns({"low_part": F.least("part", "partner"), "high_part": F.greatest("part", "partner")})
-        .drop("count", "partner")
+        .drop("count", "largest", "partner")
     )
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiled.repartition(width, *keys, *TILE).sortWithinPartitions(*keys, *TILE, "part", member)
+    return spread_by(tiled, *keys, *TILE).sortWithinPartitions(*keys, *TILE, "part", member)
 
 
 def document_key(doc_id: Column, text: Column) -> Column:

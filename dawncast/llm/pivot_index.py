@@ -4,6 +4,10 @@ Close vectors see a set of reference points, the pivots, in nearly the same orde
 nearest pivots in order, and is entered in the inverted lists of the first few. Within a list, vectors that share
 enough pivots are candidates, and their cosine is verified in double precision. A pair is handled only in the first
 list that holds both, so tasks can pass on link counts and spanning forests instead of pairs.
+
+Vectors within half the linking angle of their nearest pivot form a *clique*: by the triangle inequality they all link
+with each other, so they are counted rather than compared. A large group of near copies is all but sure to supply a
+pivot, which keeps its cost linear as long as it is that tight.
 """
 
 import math
@@ -18,6 +22,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dawncast.llm.batches import as_lists, offsets_of, owners_of, to_numpy, whole_groups
 from dawncast.llm.components import NO_ID, connected_components, merge_sets, smallest_id
@@ -25,6 +30,7 @@ from dawncast.llm.frames import TILE, in_tiles, materialize, skewed_join
 
 _VECTORS_AT_ONCE = 1024
 _CONTENT = ("hash_a", "hash_b")
+_CLIQUE = ("label", "clique")
 _LIST = ("label", "n_components", "first_pivot", "last_pivot")
 
 
@@ -155,8 +161,9 @@ def _verified_links(distinct: DataFrame, threshold: float, settings: IndexSettin
 
     entries = distinct.select("node", "label", "vector", F.col("count").alias("n_copies"))
     entries = entries.withColumn("n_components", F.size("vector"))
-    describe = partial(_describe, pivots=distinct.sparkSession.sparkContext.broadcast(pivots), n_nearest=n_nearest)
-    schema = entries.withColumn("pivots", F.lit(None).cast("array<int>")).schema
+    shared_pivots = distinct.sparkSession.sparkContext.broadcast(pivots)
+    describe = partial(_describe, pivots=shared_pivots, n_nearest=n_nearest, threshold=threshold)
+    schema = StructType([*entries.schema, *StructType.fromDDL("pivots array<int>, clique int")])
     described = materialize(entries.mapInArrow(describe, schema))
     # Candidates share two listed pivots, so the last one in numerical order cannot be the first that they share.
     choices = combinations(range(n_listed - (pivots_per_list < min(n_listed, 2))), pivots_per_list)
@@ -167,17 +174,34 @@ def _verified_links(distinct: DataFrame, threshold: float, settings: IndexSettin
 
     rule = _CandidateRule(n_listed, min(settings.min_shared, n_nearest), pivots_per_list)
     node_type = distinct.schema["node"].dataType.simpleString()
-    return in_tiles(postings, _LIST, "node", settings.part_size).mapInArrow(
+    compared = in_tiles(postings, _LIST, "node", settings.part_size, F.col("clique")).mapInArrow(
         partial(_link_tiles, rule=rule, threshold=threshold), f"node {node_type}, other {node_type}, n_links long"
     )
+    return compared.union(_clique_links(described))
+
+
+def _clique_links(described: DataFrame) -> DataFrame:
+    members = described.where(F.isnotnull("clique")).select(*_CLIQUE, "node", "n_copies")
+    cliques = members.groupBy(*_CLIQUE).agg(F.min("node").alias("other"), F.sum("n_copies").alias("n_members"))
+    n_links = (F.col("n_members") - F.col("n_copies")).alias("n_links")
+    return skewed_join(members, cliques, _CLIQUE).select("node", "other", n_links)
 
 
-def _describe(batches: Iterable[pa.RecordBatch], pivots: Broadcast, n_nearest: int) -> Iterator[pa.RecordBatch]:
+def _describe(
+    batches: Iterable[pa.RecordBatch], pivots: Broadcast, n_nearest: int, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    # The cosine of half the linking angle, with a margin for rounding.
+    clique_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+    width = pivots.value.shape[1]
     for batch in batches:
         for start in range(0, len(batch), _VECTORS_AT_ONCE):
             some = batch.slice(start, _VECTORS_AT_ONCE)
-            nearest = nearest_pivots(unit_rows(some["vector"], pivots.value.shape[1]), pivots.value, n_nearest)
-            yield some.append_column("pivots", as_lists(nearest.ravel(), n_nearest * np.arange(len(some) + 1)))
+            units = unit_rows(some["vector"], width)
+            nearest = nearest_pivots(units, pivots.value, n_nearest)
+            inside = (units * pivots.value[nearest[:, 0]]).sum(axis=1) >= clique_cosine
+            cliques = pa.array(nearest[:, 0].copy(), mask=~inside | (to_numpy(some["n_components"]) != width))
+            some = some.append_column("pivots", as_lists(nearest.ravel(), n_nearest * np.arange(len(some) + 1)))
+            yield some.append_column("clique", cliques)
 
 
 @dataclass(frozen=True)
@@ -210,6 +234,8 @@ def _link_tiles(batches: Iterable[pa.RecordBatch], rule: _CandidateRule, thresho
         copies, parts, low, high, last_pivot, widths = (
             to_numpy(batch[name]) for name in ("n_copies", "part", *TILE, "last_pivot", "n_components")
         )
+        # Null becomes NaN here, which differs even from itself.
+        cliques = to_numpy(batch["clique"].cast(pa.float64()))
         n_links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
         for start, end in pairwise(tile_offsets.tolist()):
             if end - start < 2:
@@ -217,6 +243,7 @@ def _link_tiles(batches: Iterable[pa.RecordBatch], rule: _CandidateRule, thresho
             one_part, n_low = low[start] == high[start], np.count_nonzero(parts[start:end] == low[start])
             left, right = slice(0, n_low), slice(0 if one_part else n_low, end - start)
             candidates = rule.candidates(pivots[start:end], left, right, last_pivot[start])
+            candidates &= cliques[start:end][left, None] != cliques[start:end][right]
             candidates = np.triu(candidates, 1) if one_part else candidates
             if not candidates.any():
                 continue

@@ -54,6 +54,16 @@ def test_the_layout_of_lists_and_tiles_does_not_change_the_result(planted):
     assert bag(other, *COLUMNS) == bag(near_duplicate_vectors(vectors), *COLUMNS)
 
 
+def test_a_tight_crowd_is_counted_exactly_and_still_meets_its_surroundings(spark):
+    rng = np.random.default_rng(1)
+    centre = np.repeat(units(rng.normal(size=(1, 16))), 1200, axis=0)
+    crowd = at_cosine(centre, np.where(np.arange(1200) < 1150, 0.9999, 0.981)[:, None], rng)
+    vectors = np.vstack([crowd, crowd[:100], units(rng.normal(size=(700, 16)))])
+    rows = frame(spark, SCHEMA, *((n, vector, 1) for n, vector in enumerate(vectors.tolist())))
+    found = near_duplicate_vectors(rows, settings=IndexSettings(part_size=100))
+    assert bag(found, "vec_id", "n_links") == Counter(enumerate((vectors @ vectors.T >= 0.98).sum(axis=1) - 1))
+
+
 def test_odd_vectors_labels_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2, 100)]
