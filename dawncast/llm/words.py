@@ -71,7 +71,7 @@ def split_at_space(texts: pa.Array) -> Words:
 
 def split_at_punctuation(texts: pa.Array, also_letters: bytes = b"") -> Words:
     """Lower-cased runs of letters and digits in any script. Punctuation separates words, but for ``also_letters``."""
-    content, text_offsets = unpack(pc.utf8_lower(texts))
+    content, text_offsets = unpack(pc.utf8_lower(_as_valid_utf8(texts)))
     inside = is_letter_or_digit(content) | (content >= 0x80)
     for mark in also_letters:
         inside |= content == mark
@@ -83,6 +83,15 @@ def split_at_punctuation(texts: pa.Array, also_letters: bytes = b"") -> Words:
     return _runs(content, text_offsets, inside)
 
 
+def _as_valid_utf8(texts: pa.Array) -> pa.Array:
+    """Spark lets any bytes into a string column."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in to_numpy(texts.cast(pa.binary()).fill_null(b""))])
+    return texts
+
+
 def _runs(content: np.ndarray, text_offsets: np.ndarray, inside: np.ndarray) -> Words:
     continues = np.zeros(len(content) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]

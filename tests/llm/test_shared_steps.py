@@ -54,6 +54,12 @@ def test_punctuation_of_any_script_separates_words():
     assert [text.decode() for text in words.joined().to_pylist()] == ["été now id*ot", "", "日本 x"]
 
 
+def test_invalid_utf8_does_not_stop_splitting():
+    # The first text is corrupted on purpose.
+    texts = pa.array([b"A\xff b\xc2", "É".encode()]).view(pa.string())
+    assert [text.decode() for text in split_at_punctuation(texts).joined().to_pylist()] == ["a\ufffd b\ufffd", "é"]
+
+
 def test_batches_are_cut_by_size_and_between_groups():
     batch = pa.record_batch({"key": [1, 1, 2, 2, 2, 3], "text": ["aaaa", None, "b" * 50, "c", "d", "e"]})
     assert [len(piece) for piece in in_slices([batch], "text", 10)] == [3, 3]
@@ -90,6 +96,13 @@ def test_any_two_members_meet_in_exactly_one_small_tile(spark, monkeypatch, broa
     assert met == Counter(frozenset([a.id, b.id]) for a, b in combinations(rows.collect(), 2) if a.key == b.key)
 
 
+def test_a_clique_meets_only_the_others_and_is_not_multiplied(spark):
+    rows = spark.range(2005).withColumn("key", F.col("id") < 1005)
+    tiled = frames.in_tiles(rows, ["key"], "id", 25, clique=F.when(F.col("id") >= 5, 1)).collect()
+    assert sorted(row.id for row in tiled if row.id >= 5) == list(range(5, 1005))
+    assert all(set(range(5)) <= {row.id for row in tile} for _, tile in groupby(tiled, lambda row: row.high_part))
+
+
 def test_components_of_long_paths_a_star_and_random_links(spark):
     rng = random.Random(1)
     shuffled = rng.sample(range(500, 1000), 500)
