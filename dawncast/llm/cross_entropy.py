@@ -2,7 +2,7 @@
 
 The method is that of Moore and Lewis (2010). Both models are n-gram models of one order, with one vocabulary and one
 smoothing, so their losses are comparable. Their counts are exact and never leave the cluster: n-grams are hashed into
-buckets, whose number grows with the corpus. A block of documents asks each bucket once for the counts of its distinct
+buckets, whose number grows with the models. A block of documents asks each bucket once for the counts of its distinct
 n-grams, so the commonest n-gram costs a block no more than the rarest.
 """
 
@@ -152,9 +152,11 @@ def _count_ngrams(blocks: DataFrame, vocabulary: pa.Array, order: int) -> NgramM
     n_ids = _FIRST_WORD + len(vocabulary)
     if not 1 <= order <= 63 // n_ids.bit_length():
         raise ValueError(f"With {len(vocabulary)} words the order must lie between 1 and {63 // n_ids.bit_length()}.")
+    # Every block has a message for every bucket, so there are no more buckets than memory and the cores call for.
     # Compressed tokens take about a byte for each new n-gram, however repetitive the corpus is.
-    n_bytes = blocks.agg(F.sum(F.length("tokens"))).first()[0] or 0
-    layout = _Layout(n_ids, order, max(_MIN_BUCKETS, order * n_bytes // _NGRAMS_PER_BUCKET))
+    n_ngrams = min(order * (blocks.agg(F.sum(F.length("tokens"))).first()[0] or 0), n_ids**order)
+    n_cores = blocks.sparkSession.sparkContext.defaultParallelism
+    layout = _Layout(n_ids, order, max(_MIN_BUCKETS, n_cores, n_ngrams // _NGRAMS_PER_BUCKET))
     schema = "bucket long, keys binary, target binary, background binary"
     per_block = blocks.mapInArrow(partial(_count_blocks, layout=layout), schema)
     counts = per_block.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_add_up_buckets, schema)

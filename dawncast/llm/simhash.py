@@ -36,7 +36,7 @@ def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:
     firsts, texts_of_shingles = expand_ranges(words.offsets[:-1], n_shingles), owners_of(offsets_of(n_shingles))
     lasts = np.minimum(firsts + shingle_words, words.offsets[1:][texts_of_shingles]) - 1
     content, digest = words.content.tobytes(), xxhash.xxh64_intdigest
-    spans = zip(words.starts[firsts].tolist(), words.ends[lasts].tolist())
+    spans = zip(words.starts[firsts].data, words.ends[lasts].data)
     hashes = np.fromiter((digest(content[start:end], _SHINGLE_SEED) for start, end in spans), "<u8", len(firsts))
     votes = [
         np.bincount(256 * texts_of_shingles + values, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
@@ -50,7 +50,7 @@ def near_duplicate_groups(
     shingle_words: int = 3,
     radius: int = 3,
     key_bands: int = 2,
-    part_size: int = 1024,
+    part_size: int = 8192,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
