@@ -54,9 +54,10 @@ def cross_entropy_difference(
     model counts all rows, and the target model those where ``is_target`` holds. A document's own counts are left out
     when it is scored, so belonging to the target earns it nothing.
 
-    Tokens are lower-cased words and an end mark. The vocabulary is the words that occur at least twice in the target
-    and make up at least ``min_share`` of it; all others are one unknown word. Each order is drawn towards the one
-    below, and the lowest towards equal chances, with the weight of ``smoothing`` observations.
+    Tokens are lower-cased words, signs, line breaks and an end mark. The vocabulary is those that occur at least twice
+    in the target and make up at least ``min_share`` of it; all others are one unknown word. Each order is drawn towards
+    the one below, and the lowest towards equal chances, with the weight of ``smoothing`` observations of the target.
+    The background's weight is larger in proportion to its size, so that it gains nothing from size alone.
 
     There is one result per row, also for null ids; repeated rows count as often as they occur. A null text is empty
     and has just the end mark, and a long one is scored in full. A null ``is_target`` is false, and without any target
@@ -96,7 +97,7 @@ def shared_vocabulary(target: DataFrame, min_share: float) -> pa.Array:
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
-            numbers, distinct = split_at_punctuation(batch["text"]).numbered()
+            numbers, distinct = split_at_punctuation(batch["text"], keep_signs=True).numbered()
             yield pa.record_batch({"word": distinct, "n": np.bincount(numbers)})
 
     counts = target.select("text").mapInArrow(count_words, "word binary, n long")
@@ -112,7 +113,7 @@ def _token_blocks(rows: DataFrame, vocabulary: pa.Array) -> DataFrame:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
-            words = split_at_punctuation(batch["text"])
+            words = split_at_punctuation(batch["text"], keep_signs=True)
             places = to_numpy(pc.index_in(words.values(), known.value).fill_null(_UNKNOWN - _FIRST_WORD))
             edges = np.column_stack([words.offsets[:-1], words.offsets[1:]]).ravel()
             tokens = np.insert(places + _FIRST_WORD, edges, np.tile([_START, _END], len(batch)))
@@ -250,14 +251,17 @@ def _losses(block: dict, answers: pa.Table, layout: _Layout, smoothing: float, c
     predicted = np.flatnonzero(tokens != _START)
     n_tokens = np.bincount(documents[predicted])
     result = {"doc_id": pa.array(block["doc_id"], pa.int64()), "n_tokens": n_tokens}
-    answers = answers.sort_by("bucket")
+    answers, sizes = answers.sort_by("bucket"), {}
     for model, has_counted in (("target", np.array(block["in_target"])[documents]), ("background", counted)):
         totals = np.empty(len(asked), np.int64)
         totals[asked] = np.concatenate([_unsqueeze(answer) for answer in answers[model].to_pylist()])
+        # The empty context has the lowest key, and every token follows it.
+        sizes[model] = max(totals[0], 1)
+        weight = smoothing * sizes[model] / sizes["target"]
         counts = totals[numbers] - own_counts * has_counted
         chances = 1 / (layout.n_ids - _END)
         for contexts, ngrams in pairwise(counts):
-            chances = (ngrams[predicted] + smoothing * chances) / (contexts[predicted - 1] + smoothing)
+            chances = (ngrams[predicted] + weight * chances) / (contexts[predicted - 1] + weight)
         result[f"{model}_loss"] = np.bincount(documents[predicted], -np.log2(chances)) / n_tokens
     return pa.table(result)
 

@@ -69,8 +69,11 @@ def split_at_space(texts: pa.Array) -> Words:
     return _runs(content, text_offsets, ~is_space(content))
 
 
-def split_at_punctuation(texts: pa.Array, also_letters: bytes = b"") -> Words:
-    """Lower-cased runs of letters and digits in any script. Punctuation separates words, but for ``also_letters``."""
+def split_at_punctuation(texts: pa.Array, also_letters: bytes = b"", keep_signs: bool = False) -> Words:
+    """Lower-cased runs of letters and digits in any script. Punctuation separates words, but for ``also_letters``.
+
+    With ``keep_signs`` each ASCII sign and line break is a word of its own.
+    """
     content, text_offsets = unpack(pc.utf8_lower(_as_valid_utf8(texts)))
     inside = is_letter_or_digit(content) | (content >= 0x80)
     for mark in also_letters:
@@ -80,7 +83,7 @@ def split_at_punctuation(texts: pa.Array, also_letters: bytes = b"") -> Words:
     wide = np.flatnonzero(content[:-2] >> 1 == 0xE2 >> 1)
     wide = wide[content[wide + 1] == 0x80]
     inside[np.concatenate([latin, latin + 1, wide, wide + 1, wide + 2])] = False
-    return _runs(content, text_offsets, inside)
+    return _runs(content, text_offsets, inside, keep_signs and (content - np.uint8(0x21) < 94) | (content == 0x0A))
 
 
 def _as_valid_utf8(texts: pa.Array) -> pa.Array:
@@ -92,10 +95,12 @@ def _as_valid_utf8(texts: pa.Array) -> pa.Array:
     return texts
 
 
-def _runs(content: np.ndarray, text_offsets: np.ndarray, inside: np.ndarray) -> Words:
+def _runs(content: np.ndarray, text_offsets: np.ndarray, inside: np.ndarray, alone: np.ndarray | bool = False) -> Words:
+    """The runs of bytes that are ``inside`` a word, and the other bytes that stand ``alone``."""
     continues = np.zeros(len(content) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[text_offsets] = False
+    inside |= alone
     starts = np.flatnonzero(inside & ~continues[:-1])
     ends = np.flatnonzero(inside & ~continues[1:]) + 1
     return Words(content, text_offsets, starts, ends, np.searchsorted(starts, text_offsets))

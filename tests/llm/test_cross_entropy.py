@@ -25,7 +25,7 @@ class PlainModels:
 
     @staticmethod
     def split(text):
-        return re.findall(r"[\w😀]+", (text or "").lower())
+        return re.findall(r"[\w😀]+|[!-~\n]", (text or "").lower())
 
     def events(self, text):
         tokens = ["<s>"] * self.order + [w if w in self.vocabulary else "<?>" for w in self.split(text)] + ["</s>"]
@@ -39,12 +39,12 @@ class PlainModels:
     def row(self, text, in_target: bool, in_background: bool):
         own, losses = self.count([text]), []
         for model, counted in ((self.target, in_target), (self.background, in_background)):
-            bits = []
+            bits, weight = [], self.smoothing * model[(), None] / self.target[(), None]
             for event in self.events(text):
                 chance = 1 / (len(self.vocabulary) + 2)
                 for context, word in event:
                     seen, total = (model[key] - counted * own[key] for key in ((context, word), (context, None)))
-                    chance = (seen + self.smoothing * chance) / (total + self.smoothing)
+                    chance = (seen + weight * chance) / (total + weight)
                 bits.append(-math.log2(chance))
             losses.append(np.mean(bits))
         return len(bits), *losses, losses[0] - losses[1]

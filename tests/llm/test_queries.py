@@ -93,7 +93,7 @@ def test_good_documents_score_lower_than_poor_ones(spark, medium_dir, texts, lab
     scores = queries.quality_cross_entropy(spark, medium_dir).toPandas()
     assert sorted(scores.doc_id) == list(texts) and np.isfinite(scores.score).all()
     poor, good = (own.score.to_numpy() for _, own in scores.merge(labels).groupby("quality"))
-    assert (good[:, None] < poor).mean() > 0.6
+    assert (good[:, None] < poor).mean() > 0.8
 
 
 def test_toxicity_is_recognised_in_held_out_documents(spark, medium_dir, texts, labels):
