@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dawncast.llm.batches import as_lists, in_slices, owners_of, run_offsets, scramble, to_numpy
-from dawncast.llm.frames import materialize, texts_of
+from dawncast.llm.frames import texts_of
 from dawncast.llm.words import split_at_punctuation
+from dawncast.session import materialize
 
 _START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
 _NGRAMS_PER_BUCKET = 2_000_000

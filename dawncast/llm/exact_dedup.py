@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dawncast.llm.batches import in_slices, pack, to_numpy, unpack
-from dawncast.llm.frames import document_key, materialize, one_row_each, skewed_join, texts_of
+from dawncast.llm.frames import document_key, one_row_each, skewed_join, texts_of
 from dawncast.llm.perfect_hash import PerfectHash
+from dawncast.session import materialize
 
 HISTORY = "shard long, n_shards long, level_words array<long>, words binary, slots binary"
 

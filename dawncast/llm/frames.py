@@ -1,4 +1,4 @@
-"""DataFrame steps shared by the corpus operators: safe intermediate results, and joins and groups with hot keys."""
+"""DataFrame steps shared by the corpus operators: picking columns, and joins and groups with hot keys."""
 
 import pickle
 from collections.abc import Callable, Sequence
@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawncast.operators.relational import spread_by
-from dawncast.session import shared_folder
+from dawncast.session import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROWS_PER_SALT = 256
 _SALTED_KEYS = 50_000
 _BROADCAST_KEYS = 200_000
@@ -25,21 +24,6 @@ def texts_of(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> Data
     )
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared checkpoint folder, where they outlive any executor.
-
-    Nothing can need the shuffle files behind them afterwards, so Spark is told to release those at once.
-    """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return rows.select("*").checkpoint()
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks that returns ``build()``, called once in each Python worker rather than once per task.
 

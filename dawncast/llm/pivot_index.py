@@ -26,7 +26,8 @@ from pyspark.sql.types import StructType
 
 from dawncast.llm.batches import as_lists, offsets_of, owners_of, to_numpy, whole_groups
 from dawncast.llm.components import NO_ID, connected_components, merge_sets, smallest_id
-from dawncast.llm.frames import TILE, in_tiles, materialize, skewed_join
+from dawncast.llm.frames import TILE, in_tiles, skewed_join
+from dawncast.session import materialize
 
 _VECTORS_AT_ONCE = 1024
 _CONTENT = ("hash_a", "hash_b")

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from dawncast.llm import bpe, exact_dedup, packing, pivot_index, simhash, token_files, toxicity
 from dawncast.llm.cross_entropy import cross_entropy_difference
-from dawncast.llm.frames import materialize
 from dawncast.llm.repeated_passages import remove_repeated_passages
 from dawncast.llm.tokenizing import vocabulary_path
-from dawncast.session import new_scratch_folder
+from dawncast.session import materialize, new_scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"

@@ -38,8 +38,9 @@ from dawncast.llm.batches import (
     to_numpy,
     whole_groups,
 )
-from dawncast.llm.frames import materialize, skewed_join
+from dawncast.llm.frames import skewed_join
 from dawncast.llm.words import Words, split_at_space
+from dawncast.session import materialize
 
 _STRETCHES_AT_ONCE = 2048
 _SHARD_BYTES = 256 << 10

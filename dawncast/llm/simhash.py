@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from dawncast.llm.batches import expand_ranges, in_slices, offsets_of, owners_of, run_offsets, to_numpy, whole_groups
 from dawncast.llm.bit_slices import close_pairs
 from dawncast.llm.components import NO_ID, connected_components, merge_sets, smallest_id
-from dawncast.llm.frames import TILE, document_key, in_tiles, materialize, one_row_each, skewed_join, texts_of
+from dawncast.llm.frames import TILE, document_key, in_tiles, one_row_each, skewed_join, texts_of
 from dawncast.llm.words import split_at_space
+from dawncast.session import materialize
 
 _SHINGLE_SEED = 42
 _BUCKET = ("mask", "masked")

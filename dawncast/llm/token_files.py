@@ -29,9 +29,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dawncast.llm.batches import in_slices, offsets_of, pack, run_offsets, to_numpy
-from dawncast.llm.frames import materialize, per_worker, texts_of
+from dawncast.llm.frames import per_worker, texts_of
 from dawncast.llm.tokenizing import ChunkEncoder, TokenIds, library_encoder
 from dawncast.operators.relational import spread_by
+from dawncast.session import locate, materialize
 
 _MAGIC = b"PLANES01"
 _TRAILER = "<4Q8s"
@@ -155,7 +156,7 @@ def write_token_files(
     if plane_bits not in (1, 8) or block_size < 1:
         raise ValueError("plane_bits must be 1 or 8, and block_size must be positive.")
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
-    file_system, manifest_path = _locate(spark, f"{folder}/manifest.parquet")
+    file_system, manifest_path = locate(spark, f"{folder}/manifest.parquet")
     if file_system.exists(manifest_path):
         raise FileExistsError(f"{folder} already holds token files.")
     write_shards = partial(
@@ -185,14 +186,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return shards.mapInArrow(read_shards, "doc_id long, start long, ids binary")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
 def _shards_uri(spark: SparkSession, folder: str) -> str:
     """The shard folder as a full URI, so that PyArrow finds it on the same file system as Spark does."""
-    file_system, path = _locate(spark, f"{folder}/shards")
+    file_system, path = locate(spark, f"{folder}/shards")
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 

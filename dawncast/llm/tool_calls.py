@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from dawncast.llm.frames import materialize, skewed_join
+from dawncast.llm.frames import skewed_join
 from dawncast.llm.json_schema import Schema, canonical, parse, require_supported, violations
+from dawncast.session import materialize
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 MESSAGES = f"conv_id long, turn long, role string, text string, tool_calls {TOOL_CALLS}, tool_call_id string"
