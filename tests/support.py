@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from dawncast.market import FEATURES
 from dawncast.plans.sql import statement
 from dawncast.sources import tables
 from dawncast.sources.store import Store, small_table
@@ -18,6 +19,20 @@ from dawncast.sources.store import Store, small_table
 MONDAY = date(2025, 6, 2)
 FETCHED = datetime(2025, 7, 1)
 
+TRAINING_SCHEMA = f"{tables.FEATURE_TABLE.schema}, idx_open double, high_pct double, low_pct double, direction int"
+
+# A day on which no rule has anything to say.
+QUIET_DAY = dict.fromkeys(FEATURES, 0.0) | {
+    "idx_prev_close": 1000.0,
+    "idx_ema20": 1000.0,
+    "idx_ma5": 1000.0,
+    "vix": 20.0,
+    "pred_high_pct": 1.0,
+    "pred_low_pct": -1.0,
+    "model_prob": 0.6,
+    "volatility_multiplier": 1.0,
+}
+
 
 def day(offset: int) -> date:
     return MONDAY + timedelta(days=offset)

@@ -17,9 +17,7 @@ from dawncast.operators.blending import WEIGHT_GRID
 from dawncast.plans import forecasts, scoring, training
 from dawncast.sources import tables
 from dawncast.sources.store import MissingTableError, Store
-from tests.support import day, frame, report, run_sql, values
-
-TRAINING_SCHEMA = f"{tables.FEATURE_TABLE.schema}, idx_open double, high_pct double, low_pct double, direction int"
+from tests.support import TRAINING_SCHEMA, day, frame, report, run_sql, values
 
 
 @pytest.fixture(scope="module")
