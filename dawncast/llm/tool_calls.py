@@ -176,7 +176,7 @@ def _stray_results(results: DataFrame, links: DataFrame) -> DataFrame:
     problem = F.when(F.isnull("answer"), "orphan_result").otherwise("duplicate_result")
     stray = skewed_join(results, answering, ["key"]).where(~F.col("answer").eqNullSafe(F.col("message")))
     as_messages = {"step": F.lit(-1), "role": F.lit("tool"), "problems": F.array(problem)}
-    return stray.select("key.*", "message", "text").withColumns(as_messages)
+    return stray.withColumns(as_messages).select("key.*", "message", "text", *as_messages)
 
 
 def _with_positions(entries: DataFrame, order: Sequence[str]) -> DataFrame:
