@@ -30,8 +30,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
 
     ``messages`` has the columns of ``MESSAGES``; one with the role ``tool`` is the result of the call that its
     ``tool_call_id`` names. ``tools`` gives the JSON Schema of each tool's arguments. A message with calls is followed
-    by one tool message per call, dependencies first and otherwise as written. Nothing is dropped for being wrong;
-    the tool message lists its ``problems`` instead:
+    by one tool message per call, dependencies first and otherwise as written; ``call_no`` counts these from 1 and is
+    0 elsewhere. Nothing is dropped for being wrong; the tool message lists its ``problems`` instead:
 
     - ``unknown_tool``, ``malformed_arguments``, or ``invalid_arguments:<place>:<keyword>``;
     - ``cyclic_dependency``, or ``unknown_dependency`` on a call that is in neither this nor an earlier message;
@@ -67,18 +67,19 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     )
     serialised = F.arrow_udf(_serialise, "string")(F.struct("role", "text", "tool_calls", "call_id", "name"))
     problems = F.coalesce(F.array_compact("problems"), F.array())
+    call_no = (F.col("step") + 1).alias("call_no")
     return _with_positions(entries, ["message", "step"]).select(
-        "conv_id", "position", "role", problems.alias("problems"), serialised.alias("json")
+        "conv_id", "position", call_no, "role", problems.alias("problems"), serialised.alias("json")
     )
 
 
 def transcripts(linked: DataFrame, max_messages: int = 256) -> DataFrame:
     """The result of :func:`link_tool_calls` as one canonical JSON object per ``conv_id`` and ``part``.
 
-    A conversation of more than ``max_messages`` goes on in further parts. ``n_messages``, ``n_tool_messages`` and the
-    distinct ``problems`` describe each part.
+    A conversation of more than ``max_messages`` goes on in further parts, but results stay with their calls.
+    ``n_messages``, ``n_tool_messages`` and the distinct ``problems`` describe each part.
     """
-    parts = linked.groupBy("conv_id", F.floor(F.col("position") / max_messages).alias("part"))
+    parts = linked.groupBy("conv_id", F.floor((F.col("position") - F.col("call_no")) / max_messages).alias("part"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
     return parts.agg(
         F.count("*").alias("n_messages"),

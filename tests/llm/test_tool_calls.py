@@ -84,7 +84,7 @@ def test_a_conversation_becomes_canonical_json(spark):
         result(2, "y", "4"),
         result(3, "x", "pong"),
     ]
-    [row] = transcripts(linked(spark, *messages, *messages)).collect()
+    [row] = transcripts(linked(spark, *messages, *messages), max_messages=2).collect()
     assert (row.n_messages, row.n_tool_messages, row.problems) == (4, 2, [])
     assert row.json == (
         '{"messages":[{"content":"Sum, s\'il vous plaît","role":"user"},'
