@@ -2,7 +2,6 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,18 +9,14 @@ from pyspark.sql import functions as F
 from dawncast.llm import bpe
 from dawncast.llm.queries import RANKS_FILE
 from dawncast.llm.tokenizing import vocabulary_path
-from tests.llm.corpora import documents, odd_rows
-from tests.llm.test_shared_steps import AWKWARD
+from tests.llm.brute_force import merge_encoder
+from tests.llm.corpora import AWKWARD, documents, odd_rows
 from tests.support import frame
 
 WORDY = st.lists(st.sampled_from(["the", "re", "ing", "a", "aa", " ", "'", "l", "é", "\n", "1", "."])).map("".join)
 TEXTS = AWKWARD | WORDY | st.text(st.characters(max_codepoint=0x52F))
 
 
-def merge_encoder(ranks, pattern=bpe.STANDARD_PATTERN):
-    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-
 @pytest.fixture(
     scope="module",
     params=[

@@ -9,7 +9,8 @@ from dawncast.llm.bm25 import DOC_BITS, TERM_BITS, CorpusStatistics, ShardIndex,
 from dawncast.llm.packing import pack_by_retrieval, padded_sequences, retrieval_order
 from dawncast.llm.queries import TOKENIZER_FILE
 from dawncast.llm.tokenizing import vocabulary_path
-from tests.llm.corpora import documents, library_ids, odd_rows, prose, words
+from tests.llm.brute_force import library_ids
+from tests.llm.corpora import documents, odd_rows, prose, words
 
 
 def packed(spark, rows, window):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dawncast.llm.pivot_index import IndexSettings, near_duplicate_vectors
-from tests.llm.corpora import bag, components
+from tests.llm.brute_force import components
+from tests.llm.corpora import bag
 from tests.support import frame
 
 SCHEMA = "vec_id long, embedding array<double>, label int"

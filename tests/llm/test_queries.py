@@ -12,10 +12,8 @@ import pytest
 import corpus_pipeline
 from dawncast.llm import bpe, queries
 from dawncast.llm.tokenizing import vocabulary_path
-from tests.llm.corpora import bag, components, documents, library_ids, odd_rows, prose
-from tests.llm.test_bpe import merge_encoder
-from tests.llm.test_repeated_passages import by_listing_every_window
-from tests.llm.test_simhash import plain_fingerprint
+from tests.llm.brute_force import by_listing_every_window, components, library_ids, merge_encoder, plain_fingerprint
+from tests.llm.corpora import bag, documents, odd_rows, prose
 from tests.support import assert_same_rows, frame
 
 

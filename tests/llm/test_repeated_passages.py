@@ -5,24 +5,10 @@ import pytest
 
 from dawncast.llm import repeated_passages
 from dawncast.llm.repeated_passages import remove_repeated_passages
+from tests.llm.brute_force import by_listing_every_window
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
 
-def by_listing_every_window(rows, window: int) -> Counter:
-    split = [(doc_id, tuple((text or "").encode().split())) for doc_id, text in rows]
-    earliest = {}
-    for doc_id, words in sorted(row for row in split if row[0] is not None):
-        for start in range(len(words) - window + 1):
-            earliest.setdefault(words[start : start + window], doc_id)
-    results = Counter()
-    for doc_id, words in split:
-        starts = range(0 if doc_id is None else len(words) - window + 1)
-        removed = {s + n for s in starts if earliest[words[s : s + window]] < doc_id for n in range(window)}
-        kept = b" ".join(word for place, word in enumerate(words) if place not in removed)
-        results[doc_id, kept.decode(), len(words), len(removed)] += 1
-    return results
-
-
 def cleaned(spark, rows, window: int, **options) -> Counter:
     result = remove_repeated_passages(documents(spark, rows), window, keep_spacing=False, **options)
     return bag(result, "doc_id", "text", "n_words", "n_removed")

@@ -15,11 +15,10 @@ from dawncast.llm.components import connected_components
 from dawncast.llm.queries import TOKENIZER_FILE
 from dawncast.llm.tokenizing import library_encoder, vocabulary_path
 from dawncast.llm.words import split_at_punctuation, split_at_space
-from tests.llm.corpora import bag, components, library_ids
+from tests.llm.brute_force import components, library_ids
+from tests.llm.corpora import AWKWARD, bag
 from tests.support import frame
 
-AWKWARD = st.lists(st.sampled_from([*"aZ9 '.!\n\t\r\x1c\x85\xa0  　é日😀", "'s", "'ll", "  "])).map("".join)
-
 
 def ids_by_text(encoder, texts):
     ids, offsets = encoder(pa.array(texts, pa.string()))
