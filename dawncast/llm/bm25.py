@@ -37,11 +37,14 @@ class Terms(NamedTuple):
         return keys >> DOC_BITS, (keys & (MAX_SHARD_DOCS - 1)).astype(np.uint16), np.diff(runs)
 
     def minhashes(self) -> np.ndarray:
-        """Two minimum hashes of each document as one sort key. The more words two share, the likelier it is equal."""
-        keys = np.zeros(len(self.offsets) - 1, np.int64)
+        """Two minimum hashes of each document as one sort key. The more words two share, the likelier it is equal.
+
+        Long documents have small minima, so each is mixed again lest they all sort into the first partition.
+        """
+        keys, mix = np.zeros(len(self.offsets) - 1, np.int64), np.uint32(0x9E3779B1)
         worded = np.flatnonzero(np.diff(self.offsets))
-        for permuted in (self.hashes, self.hashes * np.uint32(0x9E3779B1)):
-            keys[worded] = keys[worded] << 32 | np.minimum.reduceat(permuted, self.offsets[worded])
+        for permuted in (self.hashes, self.hashes * mix):
+            keys[worded] = keys[worded] << 32 | np.minimum.reduceat(permuted, self.offsets[worded]) * mix
         return keys
 
 
@@ -64,7 +67,7 @@ class TermReader:
     def _code(spelling: str) -> int:
         """A hash of the token, whose bit 1 says that it is part of a word and bit 0 that it can continue one."""
         # A token that holds part of a character decodes to the replacement character.
-        letters = [character.isalnum() or character == "�" for character in spelling]
+        letters = [character.isalnum() or character == "\ufffd" for character in spelling]
         if not any(letters):
             return 0
         return zlib.crc32(spelling.strip().lower().encode()) & ~3 | 2 | letters[0]
@@ -89,12 +92,13 @@ class CorpusStatistics:
 
     idf: np.ndarray
     mean_length: float
+    n_documents: int
 
     @classmethod
     def from_counts(cls, frequencies: np.ndarray, n_documents: int, n_words: int) -> "CorpusStatistics":
         """From the number of documents that hold each term."""
         idf = np.log1p((n_documents - frequencies + 0.5) / (frequencies + 0.5))
-        return cls(idf.astype(np.float32), max(n_words, 1) / max(n_documents, 1))
+        return cls(idf.astype(np.float32), max(n_words, 1) / max(n_documents, 1), n_documents)
 
 
 class ShardIndex:

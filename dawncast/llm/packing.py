@@ -24,6 +24,7 @@ from dawncast.llm.tokenizing import ChunkEncoder, TokenIds, library_encoder
 from dawncast.session import materialize
 
 _SHARD_BYTES = 6 << 20
+_MIN_WINDOWS_PER_RANGE = 200
 _COUNTERS_PER_ROW = 1 << 12
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -60,7 +61,10 @@ def pack_by_retrieval(
     corpus = per_worker(spark, lambda: statistics)
     # The row number makes the order total, so that any number of copies is spread evenly.
     order = ("minhashes", "doc_id", "row")
-    shards = tokenized.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
+    # Every partition ends in a part-filled window, so none should be short.
+    n_ranges = 1 + int(statistics.n_documents * (1 + statistics.mean_length)) // (_MIN_WINDOWS_PER_RANGE * window)
+    n_ranges = min(n_ranges, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shards = tokenized.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order).select("doc_id", "ids")
     fill = partial(_fill_windows, corpus=corpus, window=window, end_id=end_id, query_terms=query_terms, **stored)
     return shards.mapInArrow(fill, _PIECES)
 
@@ -138,7 +142,9 @@ def _corpus_statistics(tokenized: DataFrame, read_terms: TermReader, id_type: st
 
     schema = "first long, counters binary"
     totals = np.zeros(n_terms + _COUNTERS_PER_ROW, np.int64)
-    partial_counts = tokenized.select("ids").mapInArrow(count, schema)
+    # Every task sends all counters, so there are only a few tasks per core.
+    n_tasks = 2 * tokenized.sparkSession.sparkContext.defaultParallelism
+    partial_counts = tokenized.select("ids").coalesce(n_tasks).mapInArrow(count, schema)
     for first, counters in partial_counts.repartition("first").mapInArrow(add_up, schema).collect():
         totals[first : first + _COUNTERS_PER_ROW] = np.frombuffer(counters, "<i8")
     return CorpusStatistics.from_counts(totals[:n_terms], *totals[n_terms : n_terms + 2].tolist())
