@@ -1,6 +1,7 @@
 """Session settings that suit these jobs, and intermediate results that survive the loss of an executor."""
 
 import os
+import pickle
 import sys
 import tempfile
 import uuid
@@ -10,7 +11,7 @@ from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
-from pyspark import RDD, StorageLevel, inheritable_thread_target
+from pyspark import RDD, StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -92,6 +93,22 @@ def materialize(rows: DataFrame) -> DataFrame:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that returns ``build()``, called once in each Python worker rather than once per task.
+
+    ``build`` is broadcast with all that it refers to. A worker lets go of the result when it turns to other work.
+    """
+    shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
+
+    def built() -> T:
+        slot = shared.value
+        if "result" not in slot:
+            slot["result"] = pickle.loads(slot["recipe"])()
+        return slot["result"]
+
+    return built
+
+
 def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
