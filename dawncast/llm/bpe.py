@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawncast.llm.batches import as_lists, in_slices, offsets_of, to_numpy
-from dawncast.llm.frames import per_worker, texts_of
+from dawncast.llm.frames import texts_of
 from dawncast.llm.tokenizing import ChunkEncoder, safe_cuts
+from dawncast.session import per_worker
 
 # The split pattern that goes with the public byte-level rank files: contractions, words, numbers, signs and spaces.
 STANDARD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -19,9 +19,9 @@ from tokenizers import Tokenizer
 
 from dawncast.llm.batches import expand_ranges, in_slices, offsets_of, pack, unpack
 from dawncast.llm.bm25 import MAX_SHARD_DOCS, TERM_BITS, CorpusStatistics, ShardIndex, TermReader
-from dawncast.llm.frames import per_worker, texts_of
+from dawncast.llm.frames import texts_of
 from dawncast.llm.tokenizing import ChunkEncoder, TokenIds, library_encoder
-from dawncast.session import materialize
+from dawncast.session import materialize, per_worker
 
 _SHARD_BYTES = 6 << 20
 _MIN_WINDOWS_PER_RANGE = 200

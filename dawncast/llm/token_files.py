@@ -29,10 +29,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dawncast.llm.batches import in_slices, offsets_of, pack, run_offsets, to_numpy
-from dawncast.llm.frames import per_worker, texts_of
+from dawncast.llm.frames import texts_of
 from dawncast.llm.tokenizing import ChunkEncoder, TokenIds, library_encoder
 from dawncast.operators.relational import spread_by
-from dawncast.session import locate, materialize
+from dawncast.session import locate, materialize, per_worker
 
 _MAGIC = b"PLANES01"
 _TRAILER = "<4Q8s"

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawncast.llm.batches import as_lists, in_slices, offsets_of, run_offsets, slice_bounds, to_numpy
-from dawncast.llm.frames import per_worker, texts_of
+from dawncast.llm.frames import texts_of
 from dawncast.llm.lexicon import MAX_EDITS, STEM_MARK, Lexicon
 from dawncast.llm.words import Words, split_at_punctuation
-from dawncast.session import materialize
+from dawncast.session import materialize, per_worker
 
 QUOTED, REPORTED, ADDRESSED = 1, 2, 4
 
