@@ -15,6 +15,7 @@ from dawncast.session import materialize
 
 _LINKS_PER_GROUP = 250_000
 _MIN_GROUPS = 48
+_TREE_DEGREE = 4
 
 # Stands in for a null id inside a node, so that it ranks after all others.
 NO_ID = 2**63 - 1
@@ -91,8 +92,20 @@ class _Subgraph:
 
 
 def _small_star(links: pa.Table) -> pa.Table:
+    """Link the group's nodes and their smaller neighbours to smaller nodes of their components.
+
+    The leaders of other groups form a tree of small degree. If every group linked them all straight to the root, the
+    root of a giant component would get as many links as there are pairs of groups.
+    """
     graph = _Subgraph(links)
-    return graph.table(graph.stars(graph.larger, graph.smaller))
+    parents = graph.stars(graph.larger, graph.smaller)
+    leaders = np.flatnonzero(graph.groups[parents] != graph.groups)
+    leaders = leaders[np.argsort(parents[leaders], kind="stable")]
+    runs = run_offsets(parents[leaders])
+    firsts = runs[:-1][owners_of(runs)]
+    above = (np.arange(len(leaders)) - firsts) // _TREE_DEGREE - 1
+    parents[leaders] = np.where(above < 0, parents[leaders], leaders[firsts + above])
+    return graph.table(parents)
 
 
 def _large_star(links: pa.Table) -> pa.Table:
