@@ -164,9 +164,9 @@ def find_hits(texts: pa.Array, lexicon: Lexicon, innocent: frozenset[str]) -> tu
 
 
 def _spellings(words: Words) -> tuple[np.ndarray, pa.StringArray]:
-    """Asterisks around a word are emphasis rather than disguise."""
+    """Signs after a word, and asterisks before it, are emphasis rather than disguise."""
     numbers, distinct = words.numbered()
-    trimmed = pc.ascii_trim(distinct.view(pa.string()), "*").dictionary_encode()
+    trimmed = pc.ascii_rtrim(pc.ascii_ltrim(distinct.view(pa.string()), "*"), _MASKING_SIGNS).dictionary_encode()
     return to_numpy(trimmed.indices)[numbers], trimmed.dictionary
 
 
