@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from dawncast.llm.batches import as_lists, in_slices, offsets_of, to_numpy
 from dawncast.llm.frames import texts_of
 from dawncast.llm.tokenizing import ChunkEncoder, safe_cuts
+from dawncast.llm.words import is_space
 from dawncast.session import per_worker
 
 # The split pattern that goes with the public byte-level rank files: contractions, words, numbers, signs and spaces.
@@ -89,9 +90,13 @@ class PrefixCoder:
         content = b"".join(self._spellings[token] for token in self.ids_of(table))
         left, right = 0, len(content)
         if self._standard:
-            # A cut depends on the bytes next to it, so those must lie outside the edit.
-            cuts = safe_cuts(np.frombuffer(content, np.uint8), np.array([left, right]))
-            left, right = cuts[cuts < start - 1].max(initial=left), cuts[cuts > end].min(initial=right)
+            # A cut depends on the bytes next to it, so those must lie outside the edit. How white space splits
+            # depends on what follows it, so the stretch must not end in any.
+            values = np.frombuffer(content, np.uint8)
+            cuts = safe_cuts(values, np.array([left, right]))
+            later = cuts[cuts > end]
+            left = cuts[cuts < start - 1].max(initial=left)
+            right = later[~is_space(values[later - 1])].min(initial=right)
         first_piece = next(self._pieces(content[left:right]), b"")
         known = table[left : max(left, min(start, left + len(first_piece) - 1))]
         middle = self.table_of(content[left:start] + replacement + content[end:right], known)

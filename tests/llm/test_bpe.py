@@ -2,7 +2,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -41,6 +41,7 @@ def test_prefix_tables_give_the_same_ids_as_merging(coders, text):
 
 @settings(max_examples=500, deadline=None)
 @given(TEXTS, TEXTS, TEXTS, TEXTS)
+@example("", "", "\n", "\na")
 def test_an_edit_or_append_gives_the_table_of_the_new_text(coders, before, old, new, after):
     coder, expected = coders
     start = len(before.encode())
