@@ -31,11 +31,12 @@ _BOUNDS = {
 }
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 _CHECKED = {"type", "enum", "const", "pattern", "required", "properties", "additionalProperties", "items", "anyOf"}
+_ENCODER = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
 def canonical(value: Any) -> str:
     """JSON with sorted keys, no white space and no escapes beyond the required ones."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return _ENCODER.encode(value)
 
 
 def parse(text: str) -> Any:

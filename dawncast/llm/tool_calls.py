@@ -3,6 +3,9 @@
 Logs hold calls in the order in which they were written and results in the order in which they arrived. Here the calls
 of a message are put in dependency order and checked against their tools' schemas, and results are hash-joined to
 them by identifier. No step gathers a whole conversation, so one of any length is spread over many tasks.
+
+Linking and ordering see only identifiers. Texts and arguments wait under their message's digest, and are fetched in
+a single join once every message has its position.
 """
 
 import heapq
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from dawncast.llm.batches import to_numpy
 from dawncast.llm.frames import skewed_join
 from dawncast.llm.json_schema import Schema, canonical, parse, require_supported, violations
 from dawncast.session import materialize
@@ -22,7 +26,9 @@ from dawncast.session import materialize
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 MESSAGES = f"conv_id long, turn long, role string, text string, tool_calls {TOOL_CALLS}, tool_call_id string"
 
-_PLANNED = "array<struct<id: string, name: string, arguments: string, needs: array<string>, problems: array<string>>>"
+_PLANNED_CALL = "struct<id: string, name: string, needs: array<string>, problems: array<string>>"
+_PLANNED = f"struct<calls: array<{_PLANNED_CALL}>, calls_json: string>"
+_DIGEST_BYTES = 16
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -48,28 +54,22 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
 
     @F.arrow_udf(_PLANNED)
     def planned(calls: pa.Array) -> pa.Array:
-        return pa.array([plan_calls(some or [], tools) for some in calls.to_pylist()], planned_type)
-
-    rows = messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id").distinct()
-    message = F.struct("turn", F.xxhash64(F.to_json(F.struct("*"))).alias("hash"))
-    rows = materialize(rows.withColumn("message", message).withColumn("tool_calls", planned("tool_calls")))
-    is_result = F.col("role").eqNullSafe("tool")
-    results = rows.where(is_result).select(_call_key(F.col("tool_call_id")), "message", "text")
-    spoken = rows.where(~is_result)
-    calls = spoken.select("conv_id", "message", F.posexplode("tool_calls").alias("step", "call"))
-    calls = calls.select(_call_key(F.col("call.id")), "message", "step", "call")
-
-    links = materialize(_first_calls_and_results(calls, results))
-    entries = (
-        spoken.select("conv_id", "message", F.lit(-1).alias("step"), "role", "text", "tool_calls")
-        .unionByName(_answers(calls, links), allowMissingColumns=True)
-        .unionByName(_stray_results(results, links), allowMissingColumns=True)
-    )
-    serialised = F.arrow_udf(_serialise, "string")(F.struct("role", "text", "tool_calls", "call_id", "name"))
-    problems = F.coalesce(F.array_compact("problems"), F.array())
-    call_no = (F.col("step") + 1).alias("call_no")
-    return _with_positions(entries, ["message", "step"]).select(
-        "conv_id", "position", call_no, "role", problems.alias("problems"), serialised.alias("json")
+        plans = (plan_calls(some, tools) if some else [] for some in calls.to_pylist())
+        return pa.array([(plan, _calls_as_json(plan)) for plan in plans], planned_type)
+
+    rows = messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
+    digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct("*")), 256)), 1, _DIGEST_BYTES).alias("digest")
+    rows = rows.withColumn("message", F.struct("turn", digest)).withColumn("plan", planned("tool_calls"))
+    rows = materialize(rows.select("conv_id", "message", "role", "tool_call_id", "text", "plan.*"))
+    contents = rows.select(_source(), "text", "calls_json").dropDuplicates(["source"])
+    entries = _with_positions(_entries(materialize(rows.drop("text", "calls_json").distinct())), ["message", "step"])
+    return entries.join(contents, "source", "left").select(
+        "conv_id",
+        "position",
+        (F.col("step") + 1).alias("call_no"),
+        "role",
+        F.coalesce(F.array_compact("problems"), F.array()).alias("problems"),
+        F.arrow_udf(_serialise, "string")(F.struct("role", "text", "calls_json", "call_id", "name")).alias("json"),
     )
 
 
@@ -130,33 +130,64 @@ def _check_arguments(text: str | None, schema: Schema | None) -> tuple[str, list
     return canonical(arguments), problems or [f"invalid_arguments:{found}" for found in violations(arguments, schema)]
 
 
-def _call_key(call_id: Column, conv_id: str = "conv_id") -> Column:
-    return F.struct(F.col(conv_id).alias("conv_id"), call_id.alias("call_id")).alias("key")
+def _calls_as_json(plan: Sequence[dict]) -> str | None:
+    """The calls as a canonical array, if there are any. Their arguments are canonical already."""
+    calls = (f'{{"arguments":{c["arguments"]},"id":{canonical(c["id"])},"name":{canonical(c["name"])}}}' for c in plan)
+    return f"[{','.join(calls)}]" if plan else None
+
+
+def _call_key(call_id: str) -> Column:
+    return F.struct("conv_id", F.col(call_id).alias("call_id")).alias("key")
+
+
+def _source() -> Column:
+    return F.col("message.digest").alias("source")
+
+
+def _entries(heads: DataFrame) -> DataFrame:
+    """The messages to write, each with its place (``message`` and ``step``) and the ``source`` of its content."""
+    is_result = F.col("role").eqNullSafe("tool")
+    results = heads.where(is_result).select(_call_key("tool_call_id"), "message")
+    spoken = heads.where(~is_result)
+    calls = spoken.select("conv_id", "message", F.posexplode("calls").alias("step", "call"))
+    calls = calls.select(_call_key("call.id"), "message", "step", "call")
+    links = materialize(_first_calls_and_results(calls, results))
+    return (
+        spoken.select("conv_id", "message", F.lit(-1).alias("step"), "role", _source())
+        .unionByName(_answers(calls, links), allowMissingColumns=True)
+        .unionByName(_stray_results(results, links), allowMissingColumns=True)
+    )
 
 
 def _first_calls_and_results(calls: DataFrame, results: DataFrame) -> DataFrame:
     """One row per identifier. Both sides are folded first, so a much reused one cannot multiply in the join."""
-    named = F.isnotnull("key.call_id")
-    first_calls = calls.where(named).groupBy("key").agg(F.min(F.struct("message", "step")).alias("first_call"))
-    first_results = results.where(named).groupBy("key").agg(F.min(F.struct("message", "text")).alias("first_result"))
-    return first_calls.hint("shuffle_hash").join(first_results, "key", "left")
+
+    def folded(rows: DataFrame, kind: str, place: Column) -> DataFrame:
+        first = F.min(F.when(F.isnotnull("key.call_id"), place))
+        return rows.groupBy("key").agg(first.alias(f"first_{kind}"), F.count("*").alias(f"n_{kind}s"))
+
+    first_calls = folded(calls, "call", F.struct("message", "step"))
+    return first_calls.hint("shuffle_hash").join(folded(results, "result", F.col("message")), "key", "full")
 
 
 def _answers(calls: DataFrame, links: DataFrame) -> DataFrame:
     """The tool message of every call."""
-    place = F.struct(F.col("key.conv_id").alias("conv_id"), "message", "step").alias("place")
-    needs = calls.select(place, F.explode("call.needs").alias("needed"))
-    needs = needs.select("place", _call_key(F.col("needed"), "place.conv_id"))
-    is_unknown = F.coalesce(F.col("first_call.message") >= F.col("place.message"), F.lit(True))
+    place = F.concat("message.digest", F.col("step").cast("string").cast("binary")).alias("place")
+    needs = calls.select(place, "key.conv_id", "message", F.explode("call.needs").alias("needed"))
+    needs = needs.select("place", "message", _call_key("needed"))
+    is_unknown = F.coalesce(F.col("first_call.message") >= F.col("message"), F.lit(True))
     unmet = skewed_join(needs, links.select("key", "first_call"), ["key"]).where(is_unknown).groupBy("place").count()
 
+    answering = links.select("key", "first_call", F.col("first_result.digest").alias("answer"))
     is_duplicate = F.coalesce(F.col("first_call") != F.struct("message", "step"), F.lit(False))
     found = F.array(
         F.when(F.isnotnull("count"), "unknown_dependency"),
-        F.when(is_duplicate, "duplicate_call_id").when(F.isnull("first_result"), "missing_result"),
+        F.when(is_duplicate, "duplicate_call_id").when(F.isnull("answer"), "missing_result"),
     )
+    # An unanswered call names its own place, which matches no content and, unlike null, is spread over all tasks.
+    source = F.coalesce(F.when(~is_duplicate, F.col("answer")), "place")
     return (
-        skewed_join(calls, links, ["key"])
+        skewed_join(calls, answering, ["key"], sizes=links.withColumnRenamed("n_calls", "count"))
         .select("*", place)
         .join(unmet, "place", "left")
         .select(
@@ -164,7 +195,7 @@ def _answers(calls: DataFrame, links: DataFrame) -> DataFrame:
             "message",
             "step",
             F.lit("tool").alias("role"),
-            F.when(~is_duplicate, F.col("first_result.text")).alias("text"),
+            source.alias("source"),
             "call.name",
             F.concat("call.problems", found).alias("problems"),
         )
@@ -173,11 +204,13 @@ def _answers(calls: DataFrame, links: DataFrame) -> DataFrame:
 
 def _stray_results(results: DataFrame, links: DataFrame) -> DataFrame:
     """The results that answer no call."""
-    answering = links.select("key", F.col("first_result.message").alias("answer"))
-    problem = F.when(F.isnull("answer"), "orphan_result").otherwise("duplicate_result")
-    stray = skewed_join(results, answering, ["key"]).where(~F.col("answer").eqNullSafe(F.col("message")))
+    is_orphan = F.isnull("first_call")
+    irregular = links.where(is_orphan | (F.col("n_results") > 1)).withColumnRenamed("n_results", "count")
+    stray = skewed_join(results, irregular, ["key"], sizes=irregular, how="inner")
+    stray = stray.where(is_orphan | (F.col("first_result") != F.col("message")))
+    problem = F.when(is_orphan, "orphan_result").otherwise("duplicate_result")
     as_messages = {"step": F.lit(-1), "role": F.lit("tool"), "problems": F.array(problem)}
-    return stray.withColumns(as_messages).select("key.*", "message", "text", *as_messages)
+    return stray.withColumns(as_messages).select("key.*", "message", _source(), *as_messages)
 
 
 def _with_positions(entries: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -192,11 +225,11 @@ def _with_positions(entries: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _serialise(entries: pa.Array) -> pa.Array:
-    def message(entry: dict) -> dict:
-        written = {"role": entry["role"], "content": entry["text"]}
-        if entry["role"] == "tool":
-            return written | {"tool_call_id": entry["call_id"], "name": entry["name"]}
-        calls = [{"id": c["id"], "name": c["name"], "arguments": parse(c["arguments"])} for c in entry["tool_calls"]]
-        return written | ({"tool_calls": calls} if calls else {})
-
-    return pa.array([canonical(message(entry)) for entry in entries.to_pylist()], pa.string())
+    def message(role: str | None, text: str | None, calls: str | None, call_id: str | None, name: str | None) -> str:
+        # The keys are written in sorted order.
+        content = f'"content":{canonical(text)}'
+        if role == "tool":
+            return f'{{{content},"name":{canonical(name)},"role":"tool","tool_call_id":{canonical(call_id)}}}'
+        return f'{{{content},"role":{canonical(role)}' + (f',"tool_calls":{calls}}}' if calls else "}")
+
+    return pa.array(map(message, *map(to_numpy, entries.flatten())), pa.string())

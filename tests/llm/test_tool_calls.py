@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,5 +135,21 @@ def test_nulls_ties_and_a_conversation_that_spans_partitions(spark):
     assert turns == [n // 2 for n in range(1000)]
 
 
+def test_every_message_is_canonical_whatever_its_characters(spark):
+    odd = 'é"\\\x1f\n😀'
+    messages = [asks(1, call(odd, name=odd, arguments=odd), call(None, name=None)), result(2, odd, odd)]
+    written = [row.json for row in linked(spark, *messages, {"role": odd, "text": odd}, asks(3, None)).collect()]
+    assert len(written) == 5 and written == [canonical(parse(message)) for message in written]
+
+
+def test_an_identifier_that_most_rows_share_is_answered_once(spark):
+    messages = [asks(2 * n, call("same"), call(None)) for n in range(600)]
+    messages += [result(2 * n + 1, call_id, f"r{n}") for n in range(600) for call_id in ("same", "lost")]
+    rows = linked(spark, *messages).where("role = 'tool'").collect()
+    assert [json.loads(row.json)["content"] for row in rows if not row.problems] == ["r0"]
+    expected = {"duplicate_call_id": 599, "duplicate_result": 599, "missing_result": 600, "orphan_result": 600}
+    assert Counter(problem for row in rows for problem in row.problems) == expected
+
+
 def test_an_empty_table_has_no_transcripts(spark):
     assert transcripts(linked(spark)).collect() == []
