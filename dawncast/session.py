@@ -1,5 +1,6 @@
 """Session settings that suit these jobs, and intermediate results that survive the loss of an executor."""
 
+import gc
 import os
 import pickle
 import sys
@@ -36,6 +37,8 @@ LOCAL_DEFAULTS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m"
     + (" -XX:+UseTransparentHugePages" if sys.platform == "linux" else ""),
     "spark.buffer.pageSize": "4m",
+    # Over loopback TCP, every short Python task stalls for tens of milliseconds.
+    "spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower(),
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
 }
 
@@ -103,12 +106,24 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
     def built() -> T:
         slot = shared.value
         if "result" not in slot:
-            slot["result"] = pickle.loads(slot["recipe"])()
+            recipe = pickle.loads(slot["recipe"])
+            _freeze_loaded_objects()
+            slot["result"] = recipe()
         return slot["result"]
 
     return built
 
 
+def _freeze_loaded_objects() -> None:
+    """Exempt the loaded libraries from the full garbage collection that a worker runs after every task.
+
+    Walking them takes longer than a short task does. What an earlier call froze is collected first, so none piles up.
+    """
+    gc.unfreeze()
+    gc.collect()
+    gc.freeze()
+
+
 def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

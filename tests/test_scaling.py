@@ -1,5 +1,6 @@
 """The properties of the physical plans that large inputs depend on."""
 
+import gc
 import re
 
 import pytest
@@ -9,7 +10,7 @@ from dawncast.jobs.bar_store import stored_bars, upsert_bars
 from dawncast.operators import diagnostics
 from dawncast.operators.relational import salted_lookup
 from dawncast.plans import datasets, forecasts, members, prices, scoring, signals
-from dawncast.session import materialize
+from dawncast.session import materialize, per_worker
 from tests.support import assert_same_rows, bar, downloads, run_sql, settings
 
 
@@ -86,3 +87,13 @@ def test_a_key_that_most_rows_ask_for_is_answered_in_every_partition(spark):
         answered = salted_lookup(requests, lookup, "key", "id").withColumn("task", F.spark_partition_id()).toPandas()
     assert len(answered) == 8000 and answered.task.value_counts().max() < 8000 / 2
     assert answered.answer.fillna(0).tolist() == [key + 1 if key < 4000 else 0 for key in answered.key]
+
+
+def test_a_worker_builds_once_and_keeps_only_its_libraries_from_the_collector(spark):
+    built = per_worker(spark, lambda: [[]])
+
+    def inspect(_):
+        result, watched = built(), gc.get_objects()
+        return result is built(), any(each is result for each in watched), gc.get_freeze_count() > len(watched)
+
+    assert set(spark.sparkContext.range(4, numSlices=2).map(inspect).collect()) == {(True, True, True)}
