@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawncast.operators.relational import spread_by
@@ -13,10 +13,22 @@ _SALTED_KEYS = 50_000
 _BROADCAST_KEYS = 200_000
 
 TILE = ("low_part", "high_part")
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 12 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session pass small batches to Python from now on, unless its owner has chosen a size.
+
+    A running task holds several copies of its batch outside the heap, and texts fill Spark's default of 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def texts_of(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
     """Just ``doc_id`` and ``text``, so that no other column can clash with a working one. Null text is empty."""
+    limit_batches(docs.sparkSession)
     return docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *more
     )

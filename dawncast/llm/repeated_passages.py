@@ -38,7 +38,7 @@ from dawncast.llm.batches import (
     to_numpy,
     whole_groups,
 )
-from dawncast.llm.frames import skewed_join
+from dawncast.llm.frames import limit_batches, skewed_join
 from dawncast.llm.words import Words, split_at_space
 from dawncast.session import materialize
 
@@ -71,6 +71,7 @@ def remove_repeated_passages(
     """
     if window < 1 or part_size < 2:
         raise ValueError("window must be positive, and part_size at least 2.")
+    limit_batches(docs.sparkSession)
     others = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != text_col))
     rows = docs.select(
         F.xxhash64(id_col, text_col).alias("route"),

@@ -112,3 +112,16 @@ def test_components_of_long_paths_a_star_and_random_links(spark):
     roots = connected_components(frame(spark, "node struct<id: long>, other struct<id: long>", *rows))
     expected = Counter((node, root) for node, root in enumerate(components(3000, links)) if node != root)
     assert bag(roots, "node.id", "root.id") == expected
+
+
+@pytest.mark.parametrize("chosen", [None, 3 << 20])
+def test_texts_reach_python_in_small_batches_or_in_those_chosen(spark, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(frames.BATCH_SETTING, chosen)
+    docs = session.range(0, 30, numPartitions=1).withColumn("text", F.rpad(F.col("id").cast("string"), 1 << 20, "x"))
+    sizes = frames.texts_of(docs, "id", "text").mapInArrow(
+        lambda batches: (pa.record_batch({"megabytes": [len(batch)]}) for batch in batches), "megabytes long"
+    )
+    total, largest = sizes.agg(F.sum("megabytes"), F.max("megabytes")).first()
+    assert (total, largest) == (30, (chosen or frames.BATCH_BYTES) >> 20)
