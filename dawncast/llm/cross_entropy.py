@@ -3,19 +3,19 @@
 The method is that of Moore and Lewis (2010). Both models are n-gram models of one order, with one vocabulary and one
 smoothing, so their losses are comparable. Their counts are exact and never leave the cluster: n-grams are hashed into
 buckets, whose number grows with the models. A block of documents asks each bucket once for the counts of its distinct
-n-grams, so the commonest n-gram costs a block no more than the rarest.
+n-grams, so the commonest n-gram costs a block no more than the rarest. The vocabulary grows with the target, and is
+kept and asked in the same way.
 """
 
-import math
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import count, groupby, pairwise, repeat
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +27,29 @@ from dawncast.session import materialize
 
 _START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
 _NGRAMS_PER_BUCKET = 2_000_000
+_WORDS_PER_BUCKET = 500_000
 _MIN_BUCKETS = 64
+_BLOCKS = "doc_id array<long>, in_target array<boolean>, tokens binary"
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """``words`` has one row per bucket. A word's id follows from its bucket and its place there, below ``n_ids``."""
+
+    n_words: int
+    n_ids: int
+    n_buckets: int
+    words: DataFrame
+
+    def __len__(self) -> int:
+        return self.n_words
 
 
 @dataclass(frozen=True)
 class NgramModels:
     """The target and the background model. ``counts`` has one row per bucket, with its n-grams and both counts."""
 
-    vocabulary: pa.Array
+    vocabulary: Vocabulary
     order: int
     n_buckets: int
     counts: DataFrame
@@ -44,7 +59,7 @@ def cross_entropy_difference(
     docs: DataFrame,
     is_target: Column,
     order: int = 2,
-    min_share: float = 1e-5,
+    min_count: int = 2,
     smoothing: float = 1000.0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -55,8 +70,8 @@ def cross_entropy_difference(
     model counts all rows, and the target model those where ``is_target`` holds. A document's own counts are left out
     when it is scored, so belonging to the target earns it nothing.
 
-    Tokens are lower-cased words, signs, line breaks and an end mark. The vocabulary is those that occur at least twice
-    in the target and make up at least ``min_share`` of it; all others are one unknown word. Each order is drawn towards
+    Tokens are lower-cased words, signs, line breaks and an end mark. The vocabulary is all those that occur at least
+    ``min_count`` times in the target, however many; the others are one unknown word. Each order is drawn towards
     the one below, and the lowest towards equal chances, with the weight of ``smoothing`` observations of the target.
     The background's weight is larger in proportion to its size, so that it gains nothing from size alone.
 
@@ -65,13 +80,14 @@ def cross_entropy_difference(
     every word is unknown. Other columns are ignored, and an empty table gives an empty result.
     """
     rows = texts_of(docs, id_col, text_col, F.coalesce(is_target, F.lit(False)).alias("in_target"))
-    vocabulary = shared_vocabulary(rows.where("in_target"), min_share)
-    blocks = _token_blocks(rows, vocabulary)
+    spelled = _spelled_blocks(rows)
+    vocabulary = _shared_vocabulary(spelled, min_count)
+    blocks = _token_blocks(spelled, vocabulary)
     return _score_blocks(blocks, _count_ngrams(blocks, vocabulary, order), smoothing, counted=True)
 
 
 def fit_models(
-    docs: DataFrame, is_target: Column, order: int = 2, min_share: float = 1e-5, text_col: str = "text"
+    docs: DataFrame, is_target: Column, order: int = 2, min_count: int = 2, text_col: str = "text"
 ) -> NgramModels:
     """The two models of :func:`cross_entropy_difference`, for scoring other documents with :func:`score_unseen`."""
     rows = docs.select(
@@ -79,86 +95,146 @@ def fit_models(
         F.col(text_col).alias("text"),
         F.coalesce(is_target, F.lit(False)).alias("in_target"),
     )
-    vocabulary = shared_vocabulary(rows.where("in_target"), min_share)
-    return _count_ngrams(_token_blocks(rows, vocabulary), vocabulary, order)
+    spelled = _spelled_blocks(rows)
+    vocabulary = _shared_vocabulary(spelled, min_count)
+    return _count_ngrams(_token_blocks(spelled, vocabulary), vocabulary, order)
 
 
 def score_unseen(
     docs: DataFrame, models: NgramModels, smoothing: float = 1000.0, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The result of :func:`cross_entropy_difference` for documents that the models have not counted."""
-    blocks = _token_blocks(texts_of(docs, id_col, text_col, F.lit(False).alias("in_target")), models.vocabulary)
-    return _score_blocks(blocks, models, smoothing, counted=False)
+    spelled = _spelled_blocks(texts_of(docs, id_col, text_col, F.lit(False).alias("in_target")))
+    return _score_blocks(_token_blocks(spelled, models.vocabulary), models, smoothing, counted=False)
 
 
-def shared_vocabulary(target: DataFrame, min_share: float) -> pa.Array:
-    """The target's frequent words. There cannot be more than ``1 / min_share``, so they can be broadcast."""
-    if min_share < 1e-6:
-        raise ValueError("min_share must be at least 1e-6.")
-
-    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text"):
-            numbers, distinct = split_at_punctuation(batch["text"], keep_signs=True).numbered()
-            yield pa.record_batch({"word": distinct, "n": np.bincount(numbers)})
-
-    counts = target.select("text").mapInArrow(count_words, "word binary, n long")
-    counts = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    n_words = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") >= max(2, math.ceil(n_words * min_share)))
-    return frequent.select("word").toArrow()["word"].combine_chunks().sort()
-
-
-def _token_blocks(rows: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """Documents in blocks of a bounded size, each as a start mark, its word numbers and an end mark."""
-    known = rows.sparkSession.sparkContext.broadcast(vocabulary)
+def _spelled_blocks(rows: DataFrame) -> DataFrame:
+    """Documents in blocks of a bounded size, each as a start mark, numbers of its block's ``words`` and an end mark."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
             words = split_at_punctuation(batch["text"], keep_signs=True)
-            places = to_numpy(pc.index_in(words.values(), known.value).fill_null(_UNKNOWN - _FIRST_WORD))
+            numbers, distinct = words.numbered()
             edges = np.column_stack([words.offsets[:-1], words.offsets[1:]]).ravel()
-            tokens = np.insert(places + _FIRST_WORD, edges, np.tile([_START, _END], len(batch)))
+            tokens = np.insert(numbers + _FIRST_WORD, edges, np.tile([_START, _END], len(batch)))
             lists = {name: as_lists(batch[name], np.array([0, len(batch)])) for name in ("doc_id", "in_target")}
-            yield pa.record_batch(lists | {"tokens": [_squeeze(tokens)]})
+            yield pa.record_batch(lists | {"tokens": [_squeeze(tokens)], "words": [_squeeze_words(to_numpy(distinct))]})
 
-    blocks = rows.mapInArrow(encode, "doc_id array<long>, in_target array<boolean>, tokens binary")
+    blocks = rows.mapInArrow(encode, f"{_BLOCKS}, words binary")
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
+def _shared_vocabulary(spelled: DataFrame, min_count: int) -> Vocabulary:
+    """The words that the target has at least ``min_count`` times. Common ones get small ids, which compress well."""
+
+    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _rows(batches, "tokens"):
+            tokens, words = _unsqueeze(block["tokens"]), _unsqueeze_words(block["words"])
+            in_target = np.array(block["in_target"])[np.cumsum(tokens == _START) - 1]
+            counts = np.bincount(tokens[in_target], minlength=_FIRST_WORD + len(words))[_FIRST_WORD:]
+            yield pa.record_batch({"word": pa.array(words, pa.binary()), "n": counts}).filter(counts > 0)
+
+    def list_words(bucket: pa.Table) -> pa.Table:
+        words = _squeeze_words(to_numpy(bucket.sort_by([("n", "descending"), ("word", "ascending")])["word"]))
+        return pa.table({"bucket": bucket["bucket"][:1], "size": [len(bucket)], "words": [words]})
+
+    counts = spelled.mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    frequent = materialize(counts.where(F.col("n") >= min_count))
+    n_words = frequent.count()
+    n_buckets = max(_MIN_BUCKETS, spelled.sparkSession.sparkContext.defaultParallelism, n_words // _WORDS_PER_BUCKET)
+    buckets = frequent.withColumn("bucket", F.crc32("word") % n_buckets).groupBy("bucket")
+    buckets = materialize(buckets.applyInArrow(list_words, "bucket long, size long, words binary"))
+    n_ids = _FIRST_WORD + n_buckets * (buckets.agg(F.max("size")).first()[0] or 0)
+    return Vocabulary(n_words, n_ids, n_buckets, buckets.drop("size"))
+
+
+def _token_blocks(spelled: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The same blocks with the vocabulary's ids in place of their own word numbers."""
+    n_buckets = vocabulary.n_buckets
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _rows(batches, "words"):
+            words = np.array(_unsqueeze_words(block["words"]), object)
+            asked = [
+                {"bucket": bucket, "places": _squeeze(np.diff(at, prepend=0)), "words": _squeeze_words(words[at])}
+                for bucket, at in _by_bucket(np.fromiter(map(zlib.crc32, words), np.uint64, len(words)), n_buckets)
+            ]
+            if asked:
+                yield pa.RecordBatch.from_pylist([{"block": block["block"]} | question for question in asked])
+
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, rows in groupby(_rows(batches, "words"), itemgetter("bucket")):
+            known = {}
+            for row in rows:
+                words = _unsqueeze_words(row["words"])
+                if row["block"] is None:
+                    known = dict(zip(words, count(_FIRST_WORD + bucket, n_buckets)))
+                    continue
+                ids = np.fromiter(map(known.get, words, repeat(_UNKNOWN)), np.int64, len(words))
+                yield pa.record_batch({"block": [row["block"]], "places": [row["places"]], "ids": [_squeeze(ids)]})
+
+    def renumber(block: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens = _unsqueeze(block["tokens"][0].as_py())
+        ids = np.arange(tokens.max() + 1)
+        for row in answers.to_pylist():
+            ids[_FIRST_WORD + np.cumsum(_unsqueeze(row["places"]))] = _unsqueeze(row["ids"])
+        return block.drop_columns("tokens").append_column("tokens", pa.array([_squeeze(ids[tokens])]))
+
+    questions = spelled.select("block", "words").mapInArrow(ask, "block long, bucket long, places binary, words binary")
+    # A bucket's own words have no block, so they arrive before the questions to them.
+    meeting = questions.unionByName(vocabulary.words, allowMissingColumns=True)
+    meeting = meeting.repartition("bucket").sortWithinPartitions("bucket", "block")
+    answers = meeting.mapInArrow(answer, "block long, places binary, ids binary")
+    paired = spelled.drop("words").groupBy("block").cogroup(answers.groupBy("block"))
+    return materialize(paired.applyInArrow(renumber, f"{_BLOCKS}, block long"))
+
+
+def _by_bucket(hashes: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    buckets = hashes % np.uint64(n_buckets)
+    positions = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+    for start, end in pairwise(run_offsets(buckets[positions])):
+        yield int(buckets[positions[start]]), positions[start:end]
+
+
 @dataclass(frozen=True)
 class _Layout:
     """How n-grams are named and where they are kept."""
 
+    n_words: int
     n_ids: int
     order: int
     n_buckets: int
 
     def keys(self, tokens: np.ndarray) -> np.ndarray:
-        """Row ``n`` names the ``n`` tokens that end at each position; row 0 is the empty context of the next one."""
+        """Row ``n`` names the ``n`` tokens that end at each position; row 0 is the empty context of the next one.
+
+        A name is the ids side by side, or a 63-bit hash of them where they do not fit, so no order limits the words.
+        """
         id_bits = self.n_ids.bit_length()
         keys = np.empty((self.order + 1, len(tokens)), np.int64)
         keys[0], keys[1] = (tokens == _END) << id_bits, tokens
         for n in range(2, self.order + 1):
-            keys[n] = np.where(tokens == _START, keys[n - 1], np.roll(keys[n - 1], 1)) << id_bits | tokens
+            contexts = np.where(tokens == _START, keys[n - 1], np.roll(keys[n - 1], 1))
+            if n * id_bits <= 63:
+                keys[n] = contexts << id_bits | tokens
+            else:
+                keys[n] = scramble(scramble(contexts.view(np.uint64)) + tokens.view(np.uint64)) >> 1
         return keys
 
     def by_bucket(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each bucket, in order, with the positions of its ``keys``, in order."""
-        buckets = scramble(keys.view(np.uint64)) % np.uint64(self.n_buckets)
-        positions = np.argsort(buckets.astype(np.min_scalar_type(self.n_buckets)), kind="stable")
-        for start, end in pairwise(run_offsets(buckets[positions])):
-            yield int(buckets[positions[start]]), positions[start:end]
+        return _by_bucket(scramble(keys.view(np.uint64)), self.n_buckets)
 
 
-def _count_ngrams(blocks: DataFrame, vocabulary: pa.Array, order: int) -> NgramModels:
-    n_ids = _FIRST_WORD + len(vocabulary)
-    if not 1 <= order <= 63 // n_ids.bit_length():
-        raise ValueError(f"With {len(vocabulary)} words the order must lie between 1 and {63 // n_ids.bit_length()}.")
+def _count_ngrams(blocks: DataFrame, vocabulary: Vocabulary, order: int) -> NgramModels:
+    if order < 1:
+        raise ValueError("order must be positive.")
+    n_ids = vocabulary.n_ids
     # Every block has a message for every bucket, so there are no more buckets than memory and the cores call for.
     # Compressed tokens take about a byte for each new n-gram, however repetitive the corpus is.
     n_ngrams = min(order * (blocks.agg(F.sum(F.length("tokens"))).first()[0] or 0), n_ids**order)
     n_cores = blocks.sparkSession.sparkContext.defaultParallelism
-    layout = _Layout(n_ids, order, max(_MIN_BUCKETS, n_cores, n_ngrams // _NGRAMS_PER_BUCKET))
+    layout = _Layout(len(vocabulary), n_ids, order, max(_MIN_BUCKETS, n_cores, n_ngrams // _NGRAMS_PER_BUCKET))
     schema = "bucket long, keys binary, target binary, background binary"
     per_block = blocks.mapInArrow(partial(_count_blocks, layout=layout), schema)
     counts = per_block.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_add_up_buckets, schema)
@@ -198,7 +274,7 @@ def _add_up_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _score_blocks(blocks: DataFrame, models: NgramModels, smoothing: float, counted: bool) -> DataFrame:
     if smoothing <= 0:
         raise ValueError("smoothing must be positive.")
-    layout = _Layout(_FIRST_WORD + len(models.vocabulary), models.order, models.n_buckets)
+    layout = _Layout(len(models.vocabulary), models.vocabulary.n_ids, models.order, models.n_buckets)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches, "tokens"):
@@ -241,7 +317,7 @@ def _losses(block: dict, answers: pa.Table, layout: _Layout, smoothing: float, c
     tokens = _unsqueeze(block["tokens"])
     documents = np.cumsum(tokens == _START) - 1
     all_keys = layout.keys(tokens)
-    order = np.argsort(all_keys, axis=None, kind="stable")
+    order = _stable_order(all_keys.ravel())
     sorted_keys = all_keys.ravel()[order]
     key_runs, own_runs = run_offsets(sorted_keys), run_offsets(sorted_keys, documents[order % len(tokens)])
     numbers, own_counts = np.empty_like(all_keys), np.empty_like(all_keys)
@@ -260,13 +336,21 @@ def _losses(block: dict, answers: pa.Table, layout: _Layout, smoothing: float, c
         sizes[model] = max(totals[0], 1)
         weight = smoothing * sizes[model] / sizes["target"]
         counts = totals[numbers] - own_counts * has_counted
-        chances = 1 / (layout.n_ids - _END)
+        chances = 1 / (_FIRST_WORD + layout.n_words - _END)
         for contexts, ngrams in pairwise(counts):
             chances = (ngrams[predicted] + weight * chances) / (contexts[predicted - 1] + weight)
         result[f"{model}_loss"] = np.bincount(documents[predicted], -np.log2(chances)) / n_tokens
     return pa.table(result)
 
 
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """Sorting values is much faster than sorting positions, so keys carry their position where they have room."""
+    place_bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + place_bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << place_bits | np.arange(len(keys))) & ((1 << place_bits) - 1)
+
+
 def _rows(batches: Iterable[pa.RecordBatch], bulky: str) -> Iterator[dict]:
     return (row for batch in in_slices(batches, bulky) for row in batch.to_pylist())
 
@@ -293,3 +377,13 @@ def _unsqueeze(squeezed: bytes) -> np.ndarray:
     for number, plane in enumerate(planes):
         values[:, number] = plane
     return values.view("<i8").ravel()
+
+
+def _squeeze_words(words: np.ndarray) -> bytes:
+    """Words, none of which is empty or holds a space, compressed."""
+    return zstandard.compress(b" ".join(words.tolist()), 1)
+
+
+def _unsqueeze_words(squeezed: bytes) -> list[bytes]:
+    joined = zstandard.decompress(squeezed)
+    return joined.split(b" ") if joined else []

@@ -11,7 +11,7 @@ from dawncast.llm import bpe, exact_dedup, packing, pivot_index, simhash, token_
 from dawncast.llm.cross_entropy import cross_entropy_difference
 from dawncast.llm.repeated_passages import remove_repeated_passages
 from dawncast.llm.tokenizing import vocabulary_path
-from dawncast.session import materialize, new_scratch_folder
+from dawncast.session import new_scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -84,8 +84,8 @@ def quality_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document resembles those labelled as good than the corpus as a whole; lower is better."""
     good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).groupBy("doc_id").count()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    # The labels grow with the corpus, so they are never broadcast, and the texts are joined to them only once.
-    labelled = materialize(docs.join(good.hint("shuffle_hash"), "doc_id", "left"))
+    # The labels grow with the corpus, so they are never broadcast.
+    labelled = docs.join(good.hint("shuffle_hash"), "doc_id", "left")
     return cross_entropy_difference(labelled, is_target=F.isnotnull("count"))
 
 

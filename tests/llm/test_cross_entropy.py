@@ -87,6 +87,19 @@ def test_texts_in_the_target_style_score_lowest_though_not_in_the_target(spark):
     assert max(scores[n] for n in range(2, 200, 4)) < 0 < min(scores[n] for n in range(1, 200, 2))
 
 
+def test_the_vocabulary_grows_with_the_target(spark):
+    for n_texts in (12, 120):
+        rows = [(n, f"once{n} " + " ".join(2 * [f"w{n}x{k}" for k in range(1000)])) for n in range(n_texts)]
+        assert len(fit_models(documents(spark, rows), F.lit(True)).vocabulary) == 1000 * n_texts
+
+
+def test_ngrams_too_long_for_one_integer_are_counted_all_the_same(spark):
+    rows = two_styles()
+    plain = PlainModels([text for n, text in rows if n % 4 == 0], [text for _, text in rows], 12, 5)
+    result = cross_entropy_difference(documents(spark, rows), F.col("doc_id") % 4 == 0, 12, smoothing=5)
+    assert_same(result, [plain.row(text, n % 4 == 0, True) for n, text in rows])
+
+
 def test_an_empty_table_and_an_empty_target(spark):
     assert cross_entropy_difference(documents(spark, []), F.lit(True)).collect() == []
     [row] = cross_entropy_difference(documents(spark, [(1, "a b")]), F.lit(None).cast("boolean")).collect()
