@@ -7,9 +7,9 @@ from priors that stand where the labels show no such case.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,6 @@ _MASKING_SIGNS = b"*@$"
 _CUE_WINDOW = 4
 _QUOTE_WINDOW = 16
 _STEM_LENGTHS = range(4, 9)
-_MAX_CANDIDATES = 20_000
 _LABEL_NOISE = 0.05
 _MIN_EVIDENCE = 7.5
 
@@ -92,7 +91,7 @@ def fit_toxicity_model(
 
     The examples are chosen by a hash of their id. Labels other than 0 and 1, and those without an id or a document,
     are ignored. An id with both labels counts as toxic, and one with several texts by the last in sort order. With
-    no examples, only the known terms match.
+    no examples, only the known terms match. Copies of a text with one label count once towards learning a term.
     """
     label = F.col(label_col).cast("int")
     chosen = (
@@ -105,7 +104,7 @@ def fit_toxicity_model(
     labelled = texts_of(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id")
     examples = materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    learned = _learn_terms(examples, n_toxic / n_examples) if 0 < n_toxic < n_examples else []
+    learned = _learn_terms(examples) if 0 < n_toxic < n_examples else []
     known = dict.fromkeys(map(str.lower, known_terms))
     terms = list(known | dict.fromkeys(learned))
 
@@ -241,18 +240,24 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": terms, "n_toxic": n_toxic, "n_clean": n_clean})
 
 
-def _find_terms(batches: Iterable[pa.RecordBatch], candidates: pa.Array) -> Iterator[pa.RecordBatch]:
+def _find_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text"):
         for holders, numbers, terms in _possible_terms(batch["text"]):
-            ranks = pc.index_in(terms, candidates).take(numbers)
-            yield pa.record_batch({"rank": ranks, "doc_id": batch["doc_id"].take(holders)}).drop_null()
+            order = np.argsort(numbers)
+            runs = run_offsets(numbers[order])
+            doc_ids = as_lists(batch["doc_id"].take(holders[order]), runs)
+            yield pa.record_batch({"term": terms.take(numbers[order[runs[:-1]]]), "doc_ids": doc_ids})
 
 
-def _learn_terms(examples: DataFrame, toxic_share: float) -> list[str]:
-    """Words and stems that are all but confined to toxic examples, and that no stronger term accounts for.
+def _learn_terms(examples: DataFrame) -> list[str]:
+    """All words and stems that are all but confined to toxic texts, and that no stronger term accounts for.
 
-    The second demand removes the innocent rare words of a toxic text that has many copies.
+    Exact copies count once, and the second demand removes the innocent rare words of a text with many near copies.
     """
+    copies = examples.groupBy(F.sha2("text", 256).alias("digest"), "toxic").agg(F.min("doc_id").alias("doc_id"))
+    distinct = materialize(copies.drop("digest"))
+    toxic_share = distinct.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    examples = examples.join(F.broadcast(distinct.select("doc_id")), "doc_id", "left_semi")
     counts = examples.mapInArrow(_count_terms, "term string, n_toxic long, n_clean long").groupBy("term")
     n_toxic, n_clean = F.sum("n_toxic"), F.sum("n_clean")
     # The log of how much likelier these counts are for a term that marks toxic texts than for any other word.
@@ -260,16 +265,24 @@ def _learn_terms(examples: DataFrame, toxic_share: float) -> list[str]:
     evidence = n_toxic * per_toxic + n_clean * per_clean
     ranked = counts.agg(evidence.alias("evidence"), (n_toxic >= 4 * n_clean).alias("confined"))
     ranked = ranked.where(F.col("confined") & (F.col("evidence") >= _MIN_EVIDENCE))
-    ranked = ranked.orderBy(F.desc("evidence"), F.endswith("term", F.lit(STEM_MARK)), F.desc(F.length("term")), "term")
-    candidates = ranked.limit(_MAX_CANDIDATES).toArrow()["term"].combine_chunks()
-
-    found = examples.where("toxic").mapInArrow(partial(_find_terms, candidates=candidates), "rank int, doc_id long")
-    found = found.groupBy("rank").agg(F.sort_array(F.collect_list("doc_id")).alias("doc_ids"))
+    is_stem, brevity = F.endswith("term", F.lit(STEM_MARK)).alias("is_stem"), (-F.length("term")).alias("brevity")
+    rank = F.struct((-F.col("evidence")).alias("doubt"), is_stem, brevity, "term")
+
+    found = examples.where("toxic").mapInArrow(_find_terms, "term string, doc_ids array<long>")
+    found = found.join(ranked.hint("shuffle_hash"), "term").groupBy("term", "evidence")
+    found = found.agg(F.sort_array(F.flatten(F.collect_list("doc_ids"))).alias("doc_ids"))
+    # Of terms with the same holders, only the strongest can be accepted.
+    candidates = found.groupBy("doc_ids").agg(F.min(rank).alias("rank")).orderBy("rank")
     accepted: dict[str, set[int]] = {}
-    for rank, doc_ids in sorted(found.groupBy("doc_ids").agg(F.min("rank").alias("rank"))["rank", "doc_ids"].collect()):
+    accepted_in: dict[int, list[str]] = defaultdict(list)
+    for term, doc_ids in candidates.select("rank.term", "doc_ids").toLocalIterator():
         holders = set(doc_ids)
-        if all(len(holders - stronger) >= 2 for stronger in accepted.values()):
-            accepted[candidates[rank].as_py()] = holders
+        # A term that accounts for all holders but one stands in at least one of any two.
+        rivals = accepted_in[doc_ids[0]] + accepted_in[doc_ids[1]] if len(doc_ids) > 1 else accepted
+        if all(len(holders - accepted[rival]) >= 2 for rival in rivals):
+            accepted[term] = holders
+            for doc_id in doc_ids:
+                accepted_in[doc_id].append(term)
     return list(accepted)
 
 

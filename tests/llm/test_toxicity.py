@@ -102,6 +102,16 @@ def test_odd_rows_get_the_base_rate_and_pass_the_filter(spark, model):
     assert kept.dtypes == docs.dtypes and bag(kept, "doc_id", "text") == Counter(odd_rows())
 
 
+@pytest.mark.parametrize("exact", [True, False], ids=["exact_copies", "near_copies"])
+def test_a_much_copied_long_text_crowds_out_no_insult(spark, exact):
+    long_text = " ".join(f"{n:05}" for n in range(21_000))
+    rows = [(n, long_text + ("" if exact else f" copy{n}")) for n in range(12)]
+    rows += [(n, f"{prose(n, 5)} {INSULTS[n % 2]}") for n in range(12, 24)]
+    rows += [(n, prose(n, 5)) for n in range(24, 300)]
+    fitted = fit_toxicity_model(documents(spark, rows), frame(spark, LABELS, *((n, int(n < 24)) for n, _ in rows)))
+    assert {"blockhead", "dimwit"} <= set(fitted.terms) and len(fitted.terms) <= (2 if exact else 3)
+
+
 def test_without_examples_only_known_terms_match(spark):
     fitted = fit_toxicity_model(documents(spark, []), frame(spark, LABELS), known_terms=["Dimwit"])
     assert [score >= 0.7 for score in scores_of(spark, fitted, ["dimwitt", "fine", None])] == [True, False, False]
