@@ -18,6 +18,9 @@ MAX_SHARD_DOCS = 1 << DOC_BITS
 _K1 = 1.2
 _B = 0.75
 
+# From this share of a shard's documents, adding a term's whole row of weights is faster than following its postings.
+_DENSE_SHARE = 1 / 24
+
 
 class Terms(NamedTuple):
     """A 32-bit hash for each word of several documents, and each document's offset among them."""
@@ -121,11 +124,21 @@ class ShardIndex:
         self._by_document = np.argsort(self._documents, kind="stable")
         self._document_offsets = offsets_of(np.bincount(self._documents, minlength=self.n_documents))
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's BM25 score for the query that consists of the seed's ``query_terms`` weightiest terms."""
+        is_dense = self._list_sizes >= _DENSE_SHARE * self.n_documents
+        self._row_of = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
+        self._rows = np.zeros((is_dense.sum(), self.n_documents), np.float32)
+        dense = np.repeat(is_dense, self._list_sizes)
+        row_starts = np.repeat(np.arange(len(self._rows)) * self.n_documents, self._list_sizes[is_dense])
+        self._rows.ravel()[row_starts + self._documents[dense]] = self._weights[dense]
+
+    def scores(self, seed: int, query_terms: int | None = None) -> np.ndarray:
+        """Every document's BM25 score for all of the seed's terms, or just for its ``query_terms`` weightiest."""
         own = self._by_document[self._document_offsets[seed] : self._document_offsets[seed + 1]]
-        if len(own) > query_terms:
+        if query_terms is not None and len(own) > query_terms:
             own = own[self._weights[own].argpartition(-query_terms)[-query_terms:]]
-        lists = self._list_of[own]
-        postings = expand_ranges(self._list_starts[lists], self._list_sizes[lists])
-        return np.bincount(self._documents[postings], self._weights[postings], self.n_documents)
+        lists = self._list_of.take(own)
+        rows = self._row_of.take(lists)
+        lists = lists[rows < 0]
+        postings = expand_ranges(self._list_starts.take(lists), self._list_sizes.take(lists))
+        of_rare = np.bincount(self._documents.take(postings), self._weights.take(postings), self.n_documents)
+        return of_rare + self._rows.take(rows[rows >= 0], axis=0).sum(axis=0)

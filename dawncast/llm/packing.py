@@ -34,7 +34,7 @@ def pack_by_retrieval(
     tokenizer_path: str | Path,
     window: int,
     end_id: int,
-    query_terms: int = 32,
+    query_terms: int | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -42,13 +42,14 @@ def pack_by_retrieval(
 
     A piece has ``doc_id``, ``start`` (its document's ids before it), ``length``, ``doc_tokens``, ``sequence_id``,
     ``offset`` in that sequence and ``ids`` as little-endian uint32. Each id lies in exactly one piece. Sequence ids
-    are unique but not consecutive. A seed's query consists of its ``query_terms`` terms of highest BM25 weight.
+    are unique but not consecutive. A seed's query is all its terms, unless ``query_terms`` asks for only so many of
+    the weightiest. It ranks the seed's own shard, which holds at most 4,096 documents and about 6 MB of ids.
 
     Every row is packed, also if it is repeated or its id is null. A null or empty text is just ``end_id``, and a long
     one spans consecutive sequences. Equal scores, as for a seed without neighbours, go to the first document in
     shard order. Other columns are ignored, and an empty table gives no pieces.
     """
-    if window < 1 or query_terms < 1:
+    if window < 1 or (query_terms is not None and query_terms < 1):
         raise ValueError("window and query_terms must be positive.")
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     read_terms = TermReader(Tokenizer.from_str(definition))
@@ -88,7 +89,9 @@ def padded_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
     )
 
 
-def retrieval_order(index: ShardIndex, lengths: list[int], filled: int, window: int, query_terms: int) -> list[int]:
+def retrieval_order(
+    index: ShardIndex, lengths: list[int], filled: int, window: int, query_terms: int | None = None
+) -> list[int]:
     """The order in which a shard's documents fill windows, the first of which already holds ``filled`` ids."""
     penalties = np.zeros(index.n_documents)
     scores = penalties.copy()
@@ -155,7 +158,7 @@ def _fill_windows(
     corpus: Callable[[], CorpusStatistics],
     window: int,
     end_id: int,
-    query_terms: int,
+    query_terms: int | None,
     read_terms: TermReader,
     id_type: str,
 ) -> Iterator[pa.RecordBatch]:

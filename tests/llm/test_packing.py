@@ -68,6 +68,15 @@ def test_scores_equal_the_bm25_formula():
         assert np.delete(index.scores(seed, 99), seed) == pytest.approx(np.delete(expected, seed), rel=1e-5)
 
 
+def test_every_term_of_a_long_seed_counts():
+    rare, common = list(range(1, 33)), list(range(100, 300))
+    texts = [rare + common, rare + list(range(400, 568)), *[common] * 9, *([n] * 200 for n in range(1000, 1100))]
+    index = index_of(texts)
+    assert index.scores(0) == pytest.approx(index.scores(0, len(texts[0])))
+    assert retrieval_order(index, [4] * len(texts), filled=0, window=8)[:2] == [0, 2]
+    assert retrieval_order(index, [4] * len(texts), filled=0, window=8, query_terms=32)[:2] == [0, 1]
+
+
 def test_the_cut_document_seeds_the_next_window():
     index = index_of([[1, 2], [9, 8], [5, 6], [2, 5], [1, 2], []])
     assert retrieval_order(index, [4] * 6, filled=0, window=10, query_terms=8) == [0, 4, 3, 2, 1, 5]
