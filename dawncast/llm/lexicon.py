@@ -53,11 +53,13 @@ class Lexicon:
 
     An edit inserts, deletes or replaces a character, or swaps two neighbours. Misspellings rarely touch the first
     letter, so the only edit allowed there is its replacement by a digit or sign.
+
+    ``forms`` are pairs of a stem's position and a whole word. Such words match it within their own allowed edits.
     """
 
-    def __init__(self, terms: Sequence[str]):
+    def __init__(self, terms: Sequence[str], forms: Iterable[tuple[int, str]] = ()):
         self._root = _Node()
-        for number, term in enumerate(terms):
+        for number, term in [*enumerate(terms), *forms]:
             spelling, node = term.removesuffix(STEM_MARK), self._root
             for letter in spelling:
                 node = node.children.setdefault(letter, _Node())

@@ -9,7 +9,7 @@ from priors that stand where the labels show no such case.
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +63,7 @@ class ToxicityModel:
     """``term_chances`` is indexed by term and edits, and ``context_chances`` by the sum of the three context flags.
 
     ``innocent`` words are near a term but known to be something else. ``base_rate`` is the score without a hit.
+    ``forms`` are the whole words seen for the stems, kept so that their misspellings match too.
     """
 
     terms: Sequence[str]
@@ -70,6 +71,7 @@ class ToxicityModel:
     term_chances: np.ndarray
     context_chances: np.ndarray
     base_rate: float
+    forms: Sequence[tuple[int, str]] = ()
 
     @classmethod
     def from_terms(cls, terms: Sequence[str], innocent: Iterable[str] = ()) -> "ToxicityModel":
@@ -107,20 +109,15 @@ def fit_toxicity_model(
     learned = _learn_terms(examples) if 0 < n_toxic < n_examples else []
     known = dict.fromkeys(map(str.lower, known_terms))
     terms = list(known | dict.fromkeys(learned))
-
-    def example_hits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(terms)
-        for batch in in_slices(batches, "text"):
-            texts, hits = find_hits(batch["text"], lexicon, frozenset())
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(texts), "toxic": batch["toxic"].take(texts)} | hits)
-
-    schema = "doc_id long, toxic boolean, word string, term long, edits long, context long"
-    return _fit_chances(terms, len(known), examples.mapInArrow(example_hits, schema).toArrow(), n_examples, n_toxic)
+    spelled_right = _example_hits(examples.where("toxic"), terms).where("edits = 0").select("term", "word").distinct()
+    forms = sorted((term, word) for term, word in spelled_right.collect() if terms[term].endswith(STEM_MARK))
+    hits = _example_hits(examples, terms, forms).toArrow()
+    return replace(_fit_chances(terms, len(known), hits, n_examples, n_toxic), forms=forms)
 
 
 def assess(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """A struct of the text's ``score`` and its distinct ``hits``: word, term, edits and context flags."""
-    matcher = per_worker(spark, lambda: (model, Lexicon(model.terms)))
+    matcher = per_worker(spark, lambda: (model, Lexicon(model.terms, model.forms)))
 
     @F.arrow_udf("struct<score: double, hits: array<struct<word: string, term: string, edits: long, context: long>>>")
     def assessed(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -286,6 +283,16 @@ def _learn_terms(examples: DataFrame) -> list[str]:
     return list(accepted)
 
 
+def _example_hits(examples: DataFrame, terms: Sequence[str], forms: Sequence[tuple[int, str]] = ()) -> DataFrame:
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(terms, forms)
+        for batch in in_slices(batches, "text"):
+            texts, hits = find_hits(batch["text"], lexicon, frozenset())
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(texts), "toxic": batch["toxic"].take(texts)} | hits)
+
+    return examples.mapInArrow(find, "doc_id long, toxic boolean, word string, term long, edits long, context long")
+
+
 def _fit_chances(terms: Sequence[str], n_known: int, hits: pa.Table, n_examples: int, n_toxic: int) -> ToxicityModel:
     """Fit by expectation maximisation.
 
@@ -294,6 +301,7 @@ def _fit_chances(terms: Sequence[str], n_known: int, hits: pa.Table, n_examples:
     """
     near_misses = hits.filter(pc.field("edits") > 0).group_by("word").aggregate([("toxic", "mean"), ("toxic", "count")])
     innocent = near_misses.filter(pc.field("toxic_mean") <= 0.5)
+    confusable = np.unique(to_numpy(hits.filter(pc.field("word").isin(innocent["word"].combine_chunks()))["term"]))
     repeated = innocent.filter(pc.field("toxic_count") > 1)["word"].combine_chunks()
     hits = hits.filter(~pc.field("word").isin(repeated)).sort_by([(name, "ascending") for name in hits.column_names])
     prior = ToxicityModel.from_terms(terms, innocent["word"].to_pylist())
@@ -311,10 +319,11 @@ def _fit_chances(terms: Sequence[str], n_known: int, hits: pa.Table, n_examples:
         seen = np.bincount(keys, minlength=len(priors))
         return (np.bincount(keys, holds, len(priors)) + weight * priors) / (seen + weight)
 
-    # The rarer a learned term is when spelled right, the likelier a word near it is some other word.
+    # If a learned term has innocent neighbours, then the rarer it is, the likelier a word near it is one more of them.
+    doubted = confusable[confusable >= n_known]
     n_exact = np.bincount(cells, minlength=prior.term_chances.size)[:: MAX_EDITS + 1, None]
     term_priors = prior.term_chances.copy()
-    term_priors[n_known:, 1:] = np.minimum(term_priors[:, 1:], (n_exact + 1) / (n_exact + _RARE_BELOW))[n_known:]
+    term_priors[doubted, 1:] = np.minimum(term_priors[:, 1:], (n_exact + 1) / (n_exact + _RARE_BELOW))[doubted]
     by_term, by_context = term_priors.ravel(), prior.context_chances
     for _ in range(_FITTING_STEPS):
         of_term, of_context = by_term[cells], by_context[contexts]

@@ -86,6 +86,19 @@ def test_misspellings_are_caught_but_known_neighbours_are_not(spark, model):
     assert [score >= 0.7 for score in scores_of(spark, model, caught + spared)] == [True] * 6 + [False] * 4
 
 
+def test_the_whole_words_of_a_learned_stem_may_be_misspelled(spark, model):
+    # Misspellings made up for the test.
+    scores = scores_of(spark, model, ["grabnik", "grbunotz", "grabbing"])
+    assert [score >= 0.7 for score in scores] == [True, True, False]
+
+
+def test_one_misspelling_of_a_rare_term_is_caught(spark):
+    rows = [(n, prose(n, 5) + " dimwit" * (n < 5)) for n in range(100)]
+    fitted = fit_toxicity_model(documents(spark, rows), frame(spark, LABELS, *((n, int(n < 5)) for n, _ in rows)))
+    # A misspelling made up for the test.
+    assert scores_of(spark, fitted, ["dimwat"])[0] >= 0.7
+
+
 def test_quotation_scores_lower_than_abuse(spark, model):
     abuse = ["You are a dimwit.", 'A "big" dimwit, a "real" one', 'One " alone dimwit']
     abuse.append(f'"{prose(2, 30)} dimwit {prose(3, 30)}"')
