@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dawncast.llm.batches import in_slices, pack, to_numpy, unpack
@@ -52,21 +52,24 @@ def exact_duplicates(
     empty table gives an empty result.
     """
     rows = materialize(_digests(docs, id_col, text_col))
-    tallies = materialize(_tallies(rows))
-    own_history = history is None
-    if own_history:
-        winners = _winners(tallies)
-        middle = winners.agg(F.percentile_approx("winner", 0.5)).first()[0]
-        history = _index(winners.where(F.col("winner") >= F.lit(middle)))
-
-    found = _look_up(tallies, history)
+    middle = rows.agg(F.percentile_approx("document.doc_id", 0.5)).first()[0] if history is None else None
+    rows = rows.withColumn("indexed", F.coalesce(F.col("document.doc_id") >= F.lit(middle), F.lit(False)))
+    tallies = materialize(_tallies(rows, "indexed"))
+    indexed, probes = tallies.where("indexed"), tallies.where(~F.col("indexed")).drop("indexed")
+    if history is None:
+        history = _index(_winners(indexed))
+
+    # Only the lookup ties a probe to the indexed rows with its text.
+    found = _look_up(probes, history).withColumn("indexed", F.lit(False))
+    found = found.unionByName(indexed.withColumns({"is_member": F.lit(True), "winner": F.col("best_id")}))
     verdicts = found.select(
         "digest",
+        "indexed",
         F.when(F.col("is_member"), F.col("winner")).otherwise(F.col("best_id")).alias("keep_id"),
-        F.col("count").alias("group_size"),
-        F.when(~F.col("is_member") | F.lit(own_history), F.col("best_row")).alias("kept_row"),
+        F.sum("count").over(Window.partitionBy("digest", "is_member")).alias("group_size"),
+        F.when(F.col("indexed") | ~F.col("is_member"), F.col("best_row")).alias("kept_row"),
     )
-    return skewed_join(rows, verdicts, ["digest"], sizes=tallies).select(
+    return skewed_join(rows, verdicts, ["digest", "indexed"], sizes=tallies).select(
         "document.doc_id",
         "keep_id",
         "group_size",
@@ -95,10 +98,10 @@ def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return digests.withColumn("row", F.monotonically_increasing_id())
 
 
-def _tallies(rows: DataFrame) -> DataFrame:
-    """One probe per digest. Each task folds its copies of a text before the shuffle."""
+def _tallies(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per digest and further ``keys``. Each task folds its copies of a text before the shuffle."""
     best = F.max(F.struct("document", "row"))
-    return rows.groupBy("digest").agg(
+    return rows.groupBy("digest", *keys).agg(
         F.count("*").alias("count"), best["document"]["doc_id"].alias("best_id"), best["row"].alias("best_row")
     )
 

@@ -41,6 +41,18 @@ def test_verdicts_equal_those_of_plain_grouping(spark):
     assert kept.dtypes == docs.dtypes and kept.exceptAll(docs).isEmpty()
 
 
+def test_only_the_lookup_finds_copies_among_the_larger_ids(spark, monkeypatch):
+    docs = documents(spark, [(1, "same"), (9, "SAME"), *((n, f"text {n}") for n in range(2, 9))])
+
+    def verdict():
+        return tuple(exact_duplicates(docs).where("doc_id = 1").select("keep_id", "group_size", "kept").first())
+
+    assert verdict() == (9, 2, False)
+    index = exact_dedup._index
+    monkeypatch.setattr(exact_dedup, "_index", lambda entries: index(entries.where("winner != 9")))
+    assert verdict() == (1, 1, True)
+
+
 def test_a_stored_history_removes_repeats_and_can_be_extended(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_DIGESTS_PER_SHARD", 1)
     first = documents(spark, [(1, "old"), (2, "OLD"), (None, "nameless")] + [(n, f"a{n}") for n in range(100, 160)])
