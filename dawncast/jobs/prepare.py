@@ -1,6 +1,6 @@
 """From raw bars to the stored tables that models learn from."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -15,12 +15,17 @@ from dawncast.operators.flows import net_flow_summary
 from dawncast.operators.splits import FIT, with_holdout_split
 from dawncast.session import cached, run_together
 from dawncast.sources import tables
+from dawncast.sources.buckets import bucket_count, holders
 from dawncast.sources.store import Store
 from dawncast.sources.tables import Table
 
 TRAINING_TABLES = (tables.FEATURE_TABLE, tables.TARGET_TABLE)
 FLOW_TRAINING_TABLES = (tables.FLOW_FEATURE_TABLE, tables.FLOW_TARGET_TABLE)
-TRAINING_CSV = tuple(replace(table, format="csv") for table in TRAINING_TABLES)
+TRAINING_CSV = tuple(replace(table, format="csv", order=(), bucket_by=None) for table in TRAINING_TABLES)
+
+# A bucket of series is what an update rewrites at the least. This many rows of features take about 25 MB.
+ROWS_PER_BUCKET = 250_000
+MIN_BUCKETS = 16
 
 
 def align_market_history(
@@ -42,12 +47,20 @@ def align_market_history(
 def write_training_rows(output: Store, rows: DataFrame, parts: Sequence[Table] = TRAINING_TABLES) -> None:
     """Split training rows into tables with the same keys, computing the rows once."""
     with cached(rows):
-        run_together(output.spark, [partial(output.write, table, rows) for table in parts])
+        n_buckets = bucket_count(max(rows.count() / ROWS_PER_BUCKET, MIN_BUCKETS))
+        run_together(output.spark, [partial(output.write, table, rows, n_buckets) for table in parts])
+
+
+def read_training_rows(
+    store: Store, parts: Sequence[Table] = TRAINING_TABLES, buckets: Collection[int] | None = None
+) -> DataFrame:
+    """A stored feature table joined to its target table: all of them, or the folders with series from ``buckets``."""
 
+    def read(table: Table) -> DataFrame:
+        folders = None if buckets is None else [f"bucket={each}" for each in holders(store.buckets(table), buckets)]
+        return store.read(table, folders)
 
-def read_training_rows(store: Store, parts: Sequence[Table] = TRAINING_TABLES) -> DataFrame:
-    """A stored feature table joined to its target table."""
-    feature_rows, target_rows = map(store.read, parts)
+    feature_rows, target_rows = map(read, parts)
     return feature_rows.join(target_rows, list(SERIES_DAY))
 
 

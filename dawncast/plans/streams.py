@@ -91,14 +91,13 @@ def stream_forecast_outcomes(
 
 
 def compact_merged_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fold the revisions that merges and streams have appended, and report how many rows each table had and has."""
+    """Free the space of superseded rows in merged tables, and report how many rows each table had and has."""
     store = Store(spark, output_dir)
     if not any(store.has(merged.table) for merged in tables.LEDGERS):
         prices.upsert_bar_store(spark, data_dir, store.folder)
     sizes = []
     for merged in tables.LEDGERS:
-        store.finish_rewrite(merged.table)
-        if revisions := store.partitions(merged.table):
+        if ledger.Snapshot(store, merged).live and (revisions := store.partitions(merged.table)):
             before = {"n_revisions": len(revisions), "n_rows_before": store.read(merged.table).count()}
             ledger.compact(store, merged)
             sizes.append({"table_name": merged.name, **before, "n_rows": store.read(merged.table).count()})

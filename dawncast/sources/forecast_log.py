@@ -1,5 +1,6 @@
 """The forecast log: one JSON line per series and run, in the current layout or the older, shorter one."""
 
+import hashlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -9,9 +10,9 @@ from dawncast.functions.dates import iso_date, iso_timestamp
 from dawncast.functions.rows import named
 from dawncast.functions.strict_json import parse_document, typed
 from dawncast.operators.relational import last_per_key
-from dawncast.session import across_all_cores
+from dawncast.session import across_all_cores, materialize
 from dawncast.sources.store import Store
-from dawncast.sources.tables import FORECAST_LOG
+from dawncast.sources.tables import FORECAST_LOG, Table
 
 # The fields of both layouts that follow ``date`` and ``prediction_time``, with their types.
 LOG_FIELDS = {
@@ -60,6 +61,9 @@ _IDS_PER_BAND = 1 << 16
 # The log that jobs append to. It can be read as a delivered one, and also tells which run wrote each line.
 STORED_LOG = replace(FORECAST_LOG, schema=f"{FORECAST_LOG.schema}, run_id string", made_by="daily_forecast")
 
+# The highest id that each append has reserved. It lies inside the log's folder, so a replaced log starts without it.
+RESERVED_IDS = Table(f"{STORED_LOG.name}.{STORED_LOG.format}/_reserved_ids", "run_id string, highest_id bigint", "json")
+
 
 def parse_log_lines(log: DataFrame) -> DataFrame:
     """One typed row per line. ``problem`` says why a line is bad; null if it is good."""
@@ -140,16 +144,32 @@ def start_log(store: Store, lines: DataFrame) -> None:
 def append_run(store: Store, forecasts: DataFrame, run_id: str) -> None:
     """Log one line per forecast, null fields included, under ids above all earlier ones.
 
-    No line is ever changed. A retried run adds only the lines that it has not logged yet.
+    No line is ever changed. Ids are reserved before the lines are written, so a stop can waste some but never reuse
+    one. The log itself is read only the first time, and for a retried run, which adds just the lines that it lacks.
     """
-    log = store.read_or_empty(STORED_LOG, warn=False)
-    first_id = 1 + (log.agg(F.max("log_id")).first()[0] or 0)
-    unlogged = forecasts.join(log.where(F.col("run_id") == run_id), "series_id", "left_anti")
+    begun = f"RUN_{hashlib.sha256(run_id.encode()).hexdigest()[:32]}"
+    if store.is_marked(RESERVED_IDS, begun):
+        forecasts = forecasts.join(_lines_of_run(store, run_id), "series_id", "left_anti")
+    highest_id = _highest_id(store)
     entry = F.struct(F.col("forecast_date").alias("date"), "prediction_time", *CURRENT_FIELDS)
-    line = {"log_id": first_id + F.monotonically_increasing_id(), "log_line": F.to_json(entry, _LINE_FORMAT)}
-    store.append(STORED_LOG, unlogged.withColumns(line | {"run_id": F.lit(run_id)}))
+    line = {"log_id": highest_id + 1 + F.monotonically_increasing_id(), "log_line": F.to_json(entry, _LINE_FORMAT)}
+    lines = materialize(forecasts.select("series_id", *named(line), F.lit(run_id).alias("run_id")))
+    reserved = lines.agg(F.coalesce(F.max("log_id"), F.lit(highest_id))).first()[0]
+    store.add_record(RESERVED_IDS, {"run_id": run_id, "highest_id": reserved})
+    store.mark(RESERVED_IDS, begun)
+    store.append(STORED_LOG, lines)
+
+
+def _highest_id(store: Store) -> int:
+    if reserved := store.last_record(RESERVED_IDS):
+        return reserved["highest_id"]
+    return (store.read(STORED_LOG).agg(F.max("log_id")).first()[0] or 0) if store.has(STORED_LOG) else 0
+
+
+def _lines_of_run(store: Store, run_id: str) -> DataFrame:
+    return store.read_or_empty(STORED_LOG, warn=False).where(F.col("run_id") == run_id)
 
 
 def entries_of_run(store: Store, run_id: str) -> DataFrame:
     """The forecasts that one run has logged."""
-    return good_entries(parse_log_lines(store.read_or_empty(STORED_LOG, warn=False).where(F.col("run_id") == run_id)))
+    return good_entries(parse_log_lines(_lines_of_run(store, run_id)))

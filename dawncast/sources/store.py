@@ -1,8 +1,12 @@
 """A folder of plain Parquet, CSV and JSON tables on any file system that Spark can reach."""
 
+import json
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+import re
+import uuid
+from bisect import bisect_left
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import closing
 from functools import partial
 from typing import Any
 
@@ -12,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dawncast.session import locate, new_scratch_folder, run_together
+from dawncast.sources.buckets import bucket_of, count_behind
 from dawncast.sources.tables import Ledger, Table
 
 log = logging.getLogger(__name__)
@@ -49,6 +54,10 @@ class Store:
         if not folder:
             log.info("No folder was given, so tables go to %s, where no later run will look for them.", self.folder)
 
+    def inner(self, name: str) -> "Store":
+        """The store in a subfolder."""
+        return Store(self.spark, f"{self.folder}/{name}")
+
     def path(self, table: Table) -> str:
         """Where the table lies. It may be a single file or a folder of files."""
         return f"{self.folder}/{table.name}.{table.format}"
@@ -62,8 +71,7 @@ class Store:
 
     def is_marked(self, table: Table, marker: str) -> bool:
         """Whether the table's folder holds that :meth:`mark`."""
-        file_system, path = self._locate(table, f"_{marker}")
-        return file_system.exists(path)
+        return self._exists(table, f"_{marker}")
 
     def mark(self, table: Table, marker: str) -> None:
         """Leave an empty marker file in the table's folder. Readers ignore it, and overwriting drops it."""
@@ -75,12 +83,16 @@ class Store:
         if not self.has(table):
             raise self._missing(table)
 
-    def read(self, table: Table) -> DataFrame:
-        """The stored table under its declared schema."""
+    def read(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
+        """The stored table under its declared schema. Given some of its ``folders``, no others are even listed."""
         self.require(table)
-        reader = self.spark.read.schema(table.schema).options(**_FORMAT_OPTIONS.get(table.format, {}))
-        rows = reader.load(self.path(table), table.format)
-        return rows.select(columns_of(table)) if table.partition_by else rows
+        if folders is not None and not folders:
+            return small_table(self.spark, [], table.schema)
+        root, reader = self.path(table), self.spark.read.schema(table.schema)
+        paths = root if folders is None else [f"{root}/{folder}" for folder in folders]
+        options = _FORMAT_OPTIONS.get(table.format, {}) | ({"basePath": root} if folders else {})
+        rows = reader.load(paths, table.format, **options)
+        return rows.select(columns_of(table)) if table.partition_by or table.bucket_by else rows
 
     def read_or_empty(self, table: Table, warn: bool = True) -> DataFrame:
         """The stored table, or an empty one if it is missing."""
@@ -92,25 +104,28 @@ class Store:
 
     def partitions(self, table: Table) -> list[str]:
         """The values of the partition column that are stored, as text."""
-        file_system, pattern = self._locate(table, f"{table.partition_by}=*")
-        return [entry.getPath().getName().partition("=")[2] for entry in file_system.globStatus(pattern) or ()]
+        return self._folder_values(table, f"{table.partition_by}=*")
+
+    def buckets(self, table: Table, partition: object = None) -> list[int]:
+        """The numbers of the stored buckets, within that ``partition`` if the table has partitions."""
+        within = f"{table.partition_by}={partition}/" if table.partition_by else ""
+        return list(map(int, self._folder_values(table, f"{within}bucket=*")))
 
     def stream(self, table: Table, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The table's files, present and future, as a stream. Its folder must exist but may still be empty.
 
         A micro-batch takes files up to ``batch_bytes`` in all, but at least one, so a backlog is worked off in steps.
         """
-        file_system, path = self._locate(table)
-        if not file_system.exists(path):
+        if not self._exists(table):
             raise self._missing(table)
         options = _FORMAT_OPTIONS.get(table.format, {}) | {"maxBytesPerTrigger": batch_bytes}
         reader = self.spark.readStream.schema(table.schema).options(**options)
         # The file source takes only folders and patterns. This pattern matches the table in either form.
         return reader.load(f"{self.folder}/{{{table.name}.{table.format}}}", table.format)
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
+    def write(self, table: Table, rows: DataFrame, n_buckets: int = 1) -> DataFrame:
         """Overwrite the table with the declared columns of ``rows``, and return it as read back."""
-        self._writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path(table))
+        self._writer(table, rows, n_buckets).save(self.path(table), mode="overwrite", partitionOverwriteMode="static")
         return self.read(table)
 
     def report(self, name: str, rows: DataFrame, **layout: Any) -> DataFrame:
@@ -122,50 +137,85 @@ class Store:
         """Write several :meth:`report` tables side by side."""
         return dict(zip(reports, run_together(self.spark, [partial(self.report, *each) for each in reports.items()])))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, n_buckets: int = 1) -> None:
         """Add rows, keeping all earlier ones."""
-        self._writer(table, rows).mode("append").save(self.path(table))
-
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Overwrite just the partitions that occur in ``rows``. Doing so twice changes nothing."""
-        self._writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path(table))
-
-    def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Overwrite the table with ``rows`` that are derived from it, without risking them.
-
-        The rows are written beside the table first and only then copied in. If a run stops while copying,
-        :meth:`finish_rewrite` completes the copy.
-        """
-        staged = self._staging(table)
-        self.write(staged, rows)
-        self.mark(staged, "STAGED")
-        self.finish_rewrite(table)
-
-    def finish_rewrite(self, table: Table) -> None:
-        """Copy in a rewrite that was staged but not published, if there is one."""
-        staged = self._staging(table)
-        if self.is_marked(staged, "STAGED") and not self.is_marked(staged, "PUBLISHED"):
-            self.write(table, self.read(staged))
-            self.mark(staged, "PUBLISHED")
-
-    @staticmethod
-    def _staging(table: Table) -> Table:
-        return replace(table, name=f"{table.name}_staged", order=(), partition_by=None)
-
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        rows, partition_columns = rows.select(columns_of(table)), [table.partition_by] if table.partition_by else []
+        self._writer(table, rows, n_buckets).save(self.path(table), mode="append")
+
+    def replace_partitions(self, table: Table, rows: DataFrame, n_buckets: int = 1) -> None:
+        """Overwrite just the partitions or buckets that occur in ``rows``. Doing so twice changes nothing."""
+        self._writer(table, rows, n_buckets).save(self.path(table), mode="overwrite", partitionOverwriteMode="dynamic")
+
+    def replace_buckets(self, table: Table, rows: DataFrame, buckets: Collection[int]) -> None:
+        """Make each of ``buckets`` hold its share of ``rows``, even if that is nothing, and touch no other file."""
+        if not buckets:
+            return
+        n_buckets = count_behind(min(buckets))
+        bucket = bucket_of(table.bucket_by, n_buckets)
+        rows = rows.where(bucket.isin(*buckets))
+        self.replace_partitions(table, rows, n_buckets)
+        for emptied in set(buckets).difference(number for (number,) in rows.select(bucket).distinct().collect()):
+            nothing = small_table(self.spark, [], table.schema)
+            nothing.write.save(f"{self.path(table)}/bucket={emptied}", table.format, mode="overwrite")
+
+    def add_record(self, table: Table, record: Mapping[str, Any]) -> None:
+        """Append one row to a JSON table, as a numbered file that appears whole or not at all. It takes no job."""
+        file_system, draft = self._locate(table, f"_{uuid.uuid4().hex}")
+        with closing(file_system.create(draft)) as file:
+            file.write(f"{json.dumps(record, default=str)}\n".encode())
+        if not file_system.rename(draft, self._locate(table, _record_file(self._n_records(table) + 1))[1]):
+            raise OSError(f"Could not add a record to {self.path(table)}. Is another job writing there?")
+
+    def last_record(self, table: Table) -> dict[str, Any] | None:
+        """The row that :meth:`add_record` added last, with dates as text; None if there is none."""
+        if not (number := self._n_records(table)):
+            return None
+        file_system, path = self._locate(table, _record_file(number))
+        with closing(file_system.open(path)) as file:
+            return json.loads(file.readAllBytes())
+
+    def _n_records(self, table: Table) -> int:
+        """Records are numbered without gaps, so a few probes find the last without listing them all."""
+        beyond = 1
+        while self._exists(table, _record_file(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._exists(table, _record_file(n)))
+
+    def _writer(self, table: Table, rows: DataFrame, n_buckets: int) -> DataFrameWriter:
+        rows, folder_columns = rows.select(columns_of(table)), [table.partition_by] if table.partition_by else []
+        if table.bucket_by:
+            rows = rows.withColumn("bucket", bucket_of(table.bucket_by, n_buckets))
+            folder_columns.append("bucket")
+        if folder_columns:
+            # Rebalancing gives a small folder one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", *folder_columns)
+        elif table.order:
+            rows = rows.repartition(table.order[0])
         if table.order:
-            rows = rows.repartition(table.order[0]).sortWithinPartitions(*partition_columns, *table.order)
-        elif table.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", table.partition_by)
-        writer = rows.write.format(table.format).options(**_FORMAT_OPTIONS.get(table.format, {}))
-        return writer.partitionBy(partition_columns)
+            rows = rows.sortWithinPartitions(*folder_columns, *table.order)
+        pages = {"parquet.page.row.count.limit": table.page_rows} if table.page_rows else {}
+        writer = rows.write.format(table.format).options(**_FORMAT_OPTIONS.get(table.format, {}), **pages)
+        return writer.partitionBy(folder_columns)
+
+    def _folder_values(self, table: Table, pattern: str) -> list[str]:
+        """What follows the last ``=`` in each matching path. All paths come from the JVM in one call."""
+        file_system, path = self._locate(table, pattern)
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+        listed = apache.commons.lang3.ArrayUtils.toString(paths)
+        return re.findall(rf"/{path.getName().removesuffix('*')}([^/,]+)(?:,|}}$)", listed)
 
     def _missing(self, table: Table) -> MissingTableError:
         remedy = f" Run {table.made_by} first." if table.made_by else ""
         return MissingTableError(f"The table '{table.name}' is missing at {self.path(table)}.{remedy}")
 
+    def _exists(self, table: Table, entry: str = "") -> bool:
+        file_system, path = self._locate(table, entry)
+        return file_system.exists(path)
+
     def _locate(self, table: Table, entry: str = "") -> tuple[Any, Any]:
         """The Hadoop file system and path of a table, or of an entry in its folder."""
         return locate(self.spark, f"{self.path(table)}/{entry}")
+
+
+def _record_file(number: int) -> str:
+    return f"record-{number:08d}.json"

@@ -10,8 +10,10 @@ from dawncast.market import BAR_COLUMNS, BAR_KEY, FEATURES, FLOW_FEATURES, LINK_
 class Table:
     """A named table, stored as ``<name>.<format>`` inside a folder.
 
-    ``order`` keeps the rows of its first column's values together and sorted in the files. ``made_by`` names
-    the job to run when the table is missing.
+    ``order`` sorts the rows in the files, and keeps those of its first column's values together unless the table has
+    folders. It has one folder per value of ``partition_by`` and, within that, per hash bucket of ``bucket_by``.
+    ``page_rows`` is the finest step in which a scan can skip rows. ``made_by`` names the job to run when the table is
+    missing.
     """
 
     name: str
@@ -19,6 +21,8 @@ class Table:
     format: str = "parquet"
     order: tuple[str, ...] = ()
     partition_by: str | None = None
+    bucket_by: str | None = None
+    page_rows: int | None = None
     made_by: str | None = None
 
 
@@ -26,7 +30,8 @@ class Table:
 class Ledger:
     """A table that is kept current by appending revisions; see :mod:`dawncast.sources.ledger`.
 
-    Of the rows with the same ``keys``, that with the highest ``version`` counts, or without one the last appended.
+    ``keys`` are the first columns: an id, and perhaps a date. Of the rows with the same keys, that with the highest
+    ``version`` counts, or without one the last appended.
     """
 
     name: str
@@ -38,8 +43,14 @@ class Ledger:
     @property
     def table(self) -> Table:
         """All revisions as they are stored."""
-        schema, order = f"{self.schema}, bucket int, revision bigint", ("bucket", *self.keys)
-        return Table(self.name, schema, order=order, partition_by="revision", made_by=self.made_by)
+        layout = {"order": self.keys[::-1], "partition_by": "revision", "bucket_by": self.keys[0], "page_rows": 512}
+        return Table(self.name, f"{self.schema}, added_in bigint, revision bigint", made_by=self.made_by, **layout)
+
+    @property
+    def records(self) -> Table:
+        """After each change, which revisions count."""
+        schema = "live array<struct<number bigint, first bigint, n_rows bigint>>, staged_buckets int"
+        return Table(f"{self.name}_revisions", schema, "json")
 
 
 def _numbers(columns: Iterable[str]) -> str:
@@ -102,6 +113,17 @@ BEST_PARAMETERS = Table(
 ARIMA_ORDERS = Table(
     "arima_orders", "series_id bigint, arima_order struct<p int, d int, q int>", made_by="select_arima_orders"
 )
+ARIMA_MODELS = Table(
+    "arima_models",
+    "series_id bigint, d int, intercept double, ar array<double>, ma array<double>",
+    made_by="validate_judge_panel",
+)
+VERSION_RECORDS = Table(
+    "version",
+    "version_no int, finished boolean, based_on int, label string, replaced array<string>, features array<string>",
+    "json",
+)
+VERSION_IN_USE = Table("version_in_use", "version_no int, n_versions int", "json", made_by="publish_models")
 SEQUENCE_MODELS = Table(
     "sequence_models",
     "model_id bigint, inputs array<struct<feature string, center double, spread double>>, "
@@ -133,8 +155,9 @@ EXCHANGE_FLOWS = Table(
     order=LINK_DAY,
     made_by="ingest_exchange_flows",
 )
-FEATURE_TABLE = Table("features", f"{_SERIES_DAY}, {_numbers(FEATURES)}", made_by="build_training_table")
-TARGET_TABLE = Table("targets", f"{_SERIES_DAY}, idx_open double, {_TARGETS}", made_by="build_training_table")
+_BY_SERIES = {"order": SERIES_DAY, "bucket_by": "series_id", "made_by": "build_training_table"}
+FEATURE_TABLE = Table("features", f"{_SERIES_DAY}, {_numbers(FEATURES)}", **_BY_SERIES)
+TARGET_TABLE = Table("targets", f"{_SERIES_DAY}, idx_open double, {_TARGETS}", **_BY_SERIES)
 FLOW_FEATURE_TABLE = Table(
     "flow_features", f"{_SERIES_DAY}, {_numbers(FEATURES + FLOW_FEATURES)}", made_by="build_flow_training_table"
 )
@@ -157,10 +180,27 @@ SCORED_MEMBER_ROWS = Table(
     "scored_member_rows",
     f"{_SERIES_DAY}, member_no int, {_SCORED}, high_error double, low_error double, correct boolean, confidence double",
 )
-SUPERSEDING_BARS = Table("superseding_bars", f"{_BAR}, action string")
-TRAINING_UPDATE = Table(
-    "training_update",
-    f"{_SERIES_DAY}, action string, changed_from date, {_numbers(FEATURES)}, idx_open double, {_TARGETS}",
+TRAINING_SNAPSHOT = Table("training_snapshot", f"{FEATURE_TABLE.schema}, idx_open double, {_TARGETS}")
+TRAINING_UPDATE = Table("training_update", f"{TRAINING_SNAPSHOT.schema}, action string, changed_from date")
+TRAINING_STATE = Table(
+    "training_state",
+    "as_of date, bar_revision bigint, setup_digest bigint, step string, build string, n_buckets int",
+    "json",
+)
+_VOTE = "consensus string, strength string"
+ROLLOUT_FORECASTS = Table(
+    "rollout_forecasts",
+    "step_no int, series_id bigint, version_no int, gru_model_id bigint, arima_order struct<p int, d int, q int>, "
+    "model_type string, reference_price double, predicted_high bigint, predicted_low bigint, model_prob double, "
+    "direction string, diffusion bigint, gru_prob double, gru_direction string, gru_available boolean, "
+    f"arima_prob double, arima_direction string, arima_available boolean, {_VOTE}",
+)
+PANEL_VOTES = Table(
+    "panel_votes",
+    f"{_SERIES_DAY}, actual_direction string, model_prob double, gru_prob double, arima_prob double, diffusion bigint, "
+    "tree_vote string, gru_vote string, arima_vote string, diffusion_vote string, up_votes int, down_votes int, "
+    f"{_VOTE}, correct boolean",
+    made_by="validate_judge_panel",
 )
 REFRESH_PROGRESS = Table("refresh_progress", "entry_no int, as_of date, n_finished int, ended string", "json")
 
@@ -198,7 +238,7 @@ _CALL = (
 )
 LATEST_CALLS = Ledger(
     "latest_calls",
-    f"{_CALL}, prediction_time timestamp_ntz",
+    f"{_CALL}, prediction_time timestamp_ntz, month_start date",
     ("series_id", "forecast_date"),
     ("prediction_time", "log_id"),
 )

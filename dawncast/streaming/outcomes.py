@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dawncast.functions.dates import month_start
 from dawncast.jobs.bar_store import stored_bars, upsert_bars
 from dawncast.operators.outcomes import grade_forecasts
 from dawncast.session import cached
@@ -27,10 +28,12 @@ def update_grades(store: Store, setup: DataFrame, batch: DataFrame) -> None:
     targets = setup.select("series_id", F.col("idx_id").alias("instrument_id"))
     bar_days = downloads.select("instrument_id", F.col("trade_date").alias("forecast_date")).distinct()
     with cached(latest_runs(good_entries(parse_log_lines(lines)), *_CALL_COLUMNS)) as arriving:
-        add_revision(store, LATEST_CALLS, arriving)
-        with_new_bars = targets.join(bar_days, "instrument_id", "left_semi").select("series_id")
+        month = month_start("forecast_date").alias("month_start")
+        add_revision(store, LATEST_CALLS, arriving.select("*", month))
+        bar_months = targets.join(bar_days.select("instrument_id", month).distinct(), "instrument_id")
+        months = bar_months.select("series_id", "month_start").union(arriving.select("series_id", month))
         touched = (
-            current_rows(store, LATEST_CALLS, with_new_bars.union(arriving.select("series_id")))
+            current_rows(store, LATEST_CALLS, months)
             .join(targets, "series_id", "left")
             .join(arriving.select(*FORECAST_DAY, F.lit(True).alias("new_call")), list(FORECAST_DAY), "left")
             .join(bar_days.withColumn("new_bar", F.lit(True)), bar_days.columns, "left")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from dawncast.market import FEATURES
+from dawncast.market import DEFAULT_AS_OF, FEATURES
 from dawncast.plans.sql import statement
 from dawncast.sources import tables
 from dawncast.sources.store import Store, small_table
@@ -89,9 +89,18 @@ def report(store: Store, name: str, *columns: str) -> list[tuple]:
     return sorted(map(tuple, store.spark.read.parquet(f"{store.folder}/{name}.parquet").select(*columns).collect()))
 
 
-def files_of(store: Store, ledger: tables.Ledger) -> set[tuple[Path, int]]:
-    """The data files of a merged table, each with the time of its last change."""
-    return {(path, path.stat().st_mtime_ns) for path in Path(store.path(ledger.table)).rglob("part-*")}
+def files_of(store: Store, table: tables.Table) -> set[tuple[Path, int]]:
+    """The data files of a table, each with the time of its last change."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(store.path(table)).rglob("part-*")}
+
+
+def rows_scanned(rows: DataFrame) -> tuple[int, int]:
+    """How many rows a result has, and how many its file scans produce for it, by Spark's own metrics."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        execution = rows.select("*")._jdf.queryExecution()
+        n_rows, leaves = execution.toRdd().count(), execution.executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return n_rows, sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
 def values(rows: DataFrame, *columns: str, order: str | list[str] = "trade_date") -> list:
@@ -113,12 +122,12 @@ def settings(spark, changes: dict[str, str]):
             spark.conf.set(key, value)
 
 
-def run_sql(data_dir: str, name: str) -> pa.Table:
+def run_sql(data_dir: str, name: str, as_of: date = DEFAULT_AS_OF) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{source}'")
-        return connection.sql(statement(name)).to_arrow_table()
+        return connection.sql(statement(name, as_of)).to_arrow_table()
 
 
 def _innermost(column: pa.Array) -> pa.Array:

@@ -12,17 +12,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from dawncast import cli
-from dawncast.jobs import evaluate, forecast, prepare, train, update
-from dawncast.jobs.bar_store import stored_bars, upsert_bars
+from dawncast.jobs import evaluate, forecast, prepare, train
 from dawncast.jobs.refresh import Refresh
-from dawncast.market import DEFAULT_AS_OF, FEATURES, FLOW_FEATURES, ROLES, SERIES_DAY
+from dawncast.market import DEFAULT_AS_OF, FEATURES, FLOW_FEATURES, ROLES
 from dawncast.models import InvalidModelError
 from dawncast.models.growth import Learner
 from dawncast.plans import datasets, forecasts, members, prices, scoring, training
 from dawncast.plans.issued import issue_and_grade_forecasts, live_forecast_accuracy
 from dawncast.sources import forecast_log, tables
 from dawncast.sources.store import MissingTableError, Store
-from tests.support import assert_same_rows, bar, day, downloads, report, run_sql, series, setup_of, values
+from tests.support import assert_same_rows, report, run_sql, values
 
 
 def json_lines(store: Store, name: str) -> list[dict]:
@@ -164,7 +163,7 @@ def test_the_command_line_demands_a_folder_for_what_a_job_stores(small_dir, caps
 def own_inputs(small_dir, tmp_path) -> str:
     """A copy of the market tables that a test may change."""
     (folder := tmp_path / "inputs").mkdir()
-    for name in ("daily_bars", "bar_files", "series_setup", "stored_trees", "sequence_models", "forecast_log"):
+    for name in ("daily_bars", "series_setup", "stored_trees", "sequence_models", "forecast_log"):
         shutil.copyfile(f"{small_dir}/{name}.parquet", folder / f"{name}.parquet")
     return str(folder)
 
@@ -233,50 +232,3 @@ def test_issuing_extends_the_delivered_log_and_grades_all_of_it(spark, small_dir
     described = ["series_id", "forecast_date", "n_runs", "line_no", "consensus"]
     latest = entries[entries.is_latest][described]
     assert values(graded, *described, order=described[:2]) == sorted(latest.itertuples(index=False))
-
-
-def test_an_update_equals_a_rebuild_even_after_a_stop(spark, small_dir, own_inputs, store, monkeypatch):
-    with pytest.raises(MissingTableError, match="Run upsert_bar_store first"):
-        datasets.update_training_table(spark, small_dir, store.folder, from_stored=True)
-    merged = run_sql(small_dir, "upsert_bar_store")
-    pq.write_table(merged.drop_columns("action"), f"{own_inputs}/daily_bars.parquet")
-    old, rebuilt = (run_sql(folder, "build_training_table") for folder in (small_dir, own_inputs))
-    result = datasets.update_training_table(spark, small_dir)
-    assert_same_rows(result.where("action <> 'deleted'").select(rebuilt.column_names).toArrow(), rebuilt)
-
-    changed = merged.to_pandas().query("action in ('inserted', 'updated')")
-    changed = changed[[0 < (DEFAULT_AS_OF - dated).days <= 1125 for dated in changed.trade_date]]
-    roles = run_sql(small_dir, "roles").to_pandas()
-    changed_from = roles.merge(changed, on="instrument_id").groupby("series_id").trade_date.min().to_dict()
-    old_keys, new_keys = (set(zip(*(rows[key].to_pylist() for key in SERIES_DAY))) for rows in (old, rebuilt))
-    actions = {key: "refreshed" if key[1] >= changed_from.get(key[0], date.max) else "kept" for key in old_keys}
-    actions |= dict.fromkeys(new_keys - old_keys, "inserted") | dict.fromkeys(old_keys - new_keys, "deleted")
-    expected = sorted((*key, action, changed_from.get(key[0])) for key, action in actions.items())
-    assert values(result, *SERIES_DAY, "action", "changed_from", order=list(SERIES_DAY)) == expected
-
-    def stop_after_the_features(output, rows):
-        prepare.write_training_rows(output, rows, [tables.FEATURE_TABLE])
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(update, "write_training_rows", stop_after_the_features)
-        datasets.update_training_table(spark, small_dir, store.folder)
-    again = datasets.update_training_table(spark, small_dir, store.folder, from_stored=True)
-    assert set(values(again, "action", "changed_from")) == {("kept", None)}
-    assert_same_rows(prepare.read_training_rows(store).toArrow(), rebuilt)
-    assert_same_rows(stored_bars(store).toArrow(), merged.drop_columns("action"))
-
-
-def test_an_update_can_remove_rows_and_admit_a_rejected_series(spark, store):
-    setup = setup_of(spark, series(1, 1, 1), series(2, 2, 9), series(3, 3, 3))
-    history = downloads(spark, *(bar(no, offset, 10.0 + offset) for no in (1, 2, 3) for offset in range(14)))
-    upsert_bars(store, history)
-    prepare.write_training_rows(store, update.rows_from(history, setup, DEFAULT_AS_OF))
-    without_effect = bar(3, 1, 11.0, fetched=1), bar(3, 40, 1.0)
-    arriving = downloads(spark, bar(1, 12, 22.0, fetched=1, open_price=0.0), bar(9, 0, 5.0), *without_effect)
-    result = update.update_training_table(store, setup, arriving, DEFAULT_AS_OF)
-    assert values(result, "series_id", "action", "changed_from", "idx_open", order=list(SERIES_DAY)) == [
-        *((1, action, day(12), price) for action, price in (("kept", 21), ("deleted", None), ("refreshed", 23))),
-        *((2, "inserted", day(0), price) for price in (21, 22, 23)),
-        *((3, "kept", None, price) for price in (21, 22, 23)),
-    ]

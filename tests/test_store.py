@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from dawncast import session
 from dawncast.jobs.bar_store import merge_file_bars, stored_bars, upsert_bars
 from dawncast.plans import streams
-from dawncast.sources.ledger import compact
+from dawncast.sources import forecast_log, ledger
+from dawncast.sources.ledger import Snapshot, compact
 from dawncast.sources.store import MissingTableError, Store
-from dawncast.sources.tables import BAR_STORE, DAILY_BARS
-from tests.support import bar, day, downloads, files_of, frame, values
+from dawncast.sources.tables import BAR_STORE, CURRENT_INDICATORS, DAILY_BARS, FORECAST_LOG, Table
+from tests.support import FETCHED, bar, day, downloads, files_of, frame, values
 
 
 def test_a_failed_write_leaves_a_missing_table_rather_than_an_empty_one(spark, store):
@@ -48,9 +49,9 @@ def test_only_a_strictly_later_bar_replaces_a_stored_one(spark, store):
 
 def test_a_late_bar_is_stored_alone_and_touches_no_stored_file(spark, store):
     upsert_bars(store, downloads(spark, *(bar(no, offset, 10.0) for no in range(20) for offset in range(60))))
-    before = files_of(store, BAR_STORE)
+    before = files_of(store, BAR_STORE.table)
     upsert_bars(store, downloads(spark, bar(2, 3, 5.0, fetched=1)))
-    assert before < files_of(store, BAR_STORE) and store.read(BAR_STORE.table).count() == 20 * 60 + 1
+    assert before < files_of(store, BAR_STORE.table) and store.read(BAR_STORE.table).count() == 20 * 60 + 1
     wanted = frame(spark, "instrument_id bigint, trade_date date", (2, day(3)), (2, day(4)), (99, day(3)))
     assert values(stored_bars(store, wanted), "close_price") == [5, 10]
 
@@ -66,7 +67,7 @@ def test_compacting_keeps_just_the_current_bars(spark, store):
         upsert_bars(store, downloads(spark, bar(1, 0, 10.0 + fetched, fetched), bar(2, fetched, 20.0, fetched)))
     before = values(stored_bars(store), "instrument_id", "close_price", order=["instrument_id", "trade_date"])
     sizes = streams.compact_merged_tables(spark, store.folder, store.folder)
-    assert list(map(tuple, sizes.collect())) == [("bar_store", 3, 6, 4)] and store.partitions(BAR_STORE.table) == ["0"]
+    assert list(map(tuple, sizes.collect())) == [("bar_store", 3, 6, 4)] and store.partitions(BAR_STORE.table) == ["3"]
     upsert_bars(store, downloads(spark, bar(1, 0, 99.0, fetched=2)))
     assert values(stored_bars(store), "instrument_id", "close_price", order=["instrument_id", "trade_date"]) == before
 
@@ -75,10 +76,10 @@ def test_a_stop_in_the_middle_of_publishing_loses_no_bar(spark, store, monkeypat
     upsert_bars(store, downloads(spark, bar(1, 0, 10.0), bar(2, 1, 20.0)))
     write = Store.write
 
-    def stop_halfway(self, table, rows):
+    def stop_halfway(self, table, rows, n_buckets):
         if table != BAR_STORE.table:
-            return write(self, table, rows)
-        write(self, table, rows.where("instrument_id = 2"))
+            return write(self, table, rows, n_buckets)
+        write(self, table, rows.where("instrument_id = 2"), n_buckets)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -89,6 +90,82 @@ def test_a_stop_in_the_middle_of_publishing_loses_no_bar(spark, store, monkeypat
     assert values(stored_bars(store), "close_price") == [10, 20, 30]
 
 
+def test_a_revision_counts_only_once_it_is_recorded(spark, store, monkeypatch):
+    upsert_bars(store, downloads(spark, bar(1, 0, 10.0)))
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "add_record", lambda *_: None)
+        upsert_bars(store, downloads(spark, bar(2, 1, 20.0)))
+    upsert_bars(store, downloads(spark))
+    upsert_bars(store, downloads(spark, bar(3, 2, 30.0)))
+    assert values(stored_bars(store), "close_price") == [10, 30]
+
+
+def test_small_revisions_are_folded_while_readers_go_on(spark, store, monkeypatch):
+    def add(*rows: tuple) -> None:
+        ledger.add_revision(store, CURRENT_INDICATORS, frame(spark, CURRENT_INDICATORS.schema, *rows))
+
+    monkeypatch.setattr(ledger, "MAX_LIVE", 3)
+    add(*((no, 0) for no in range(20)))
+    add((1, 1))
+    early, files = Snapshot(store, CURRENT_INDICATORS), files_of(store, CURRENT_INDICATORS.table)
+    for n_closes in range(2, 7):
+        add((n_closes % 2, n_closes))
+    late = Snapshot(store, CURRENT_INDICATORS)
+    assert late.live[0] == early.live[0] and len(late.live) <= 3 and late.revision == 7
+    assert files < files_of(store, CURRENT_INDICATORS.table)
+    for snapshot, expected in ((early, [0, 1]), (late, [6, 5])):
+        assert values(snapshot.rows(), "n_closes", order="instrument_id") == expected + [0] * 18
+
+
+def test_changes_since_a_revision_outlast_a_compaction(spark, store):
+    upsert_bars(store, downloads(spark, bar(1, 0, 10.0), bar(1, 1, 11.0)))
+    upsert_bars(store, downloads(spark, bar(1, 1, 12.0, fetched=1), bar(1, 2, 13.0)))
+    for before in ([11], []):
+        snapshot = Snapshot(store, BAR_STORE)
+        assert [values(rows, "close_price") for rows in snapshot.changes_since(1)] == [before, [12, 13]]
+        assert snapshot.revision == 2 and snapshot.changes_since(2)[1].isEmpty()
+        compact(store, BAR_STORE)
+
+
+def test_days_from_many_scattered_months_are_all_found(spark, store):
+    bars = downloads(spark, *(bar(1, offset**2, float(offset)) for offset in range(80)))
+    upsert_bars(store, bars)
+    wanted = bars.where("close_price % 2 = 0").select("instrument_id", "trade_date")
+    assert values(stored_bars(store, wanted), "close_price") == list(range(0, 80, 2))
+
+
+def test_records_are_a_json_table_whose_last_row_is_found_without_a_job(store):
+    table = Table("notes", "number int, noted date", "json")
+    assert store.last_record(table) is None
+    for number in range(10):
+        store.add_record(table, {"number": number, "noted": day(number)})
+        assert store.last_record(table) == {"number": number, "noted": str(day(number))}
+    assert values(store.read(table), "noted", order="number") == list(map(day, range(10)))
+
+
+def test_appending_to_the_log_neither_reads_it_nor_reuses_an_id(spark, store, monkeypatch):
+    def append(run_id: str, n_series: int) -> None:
+        fields = ", ".join(f"{name} {sql_type}" for name, sql_type in forecast_log.CURRENT_FIELDS.items())
+        schema = f"series_id bigint, forecast_date date, prediction_time timestamp_ntz, {fields}"
+        forecast_log.append_run(store, frame(spark, schema, *((no, day(0), FETCHED) for no in range(n_series))), run_id)
+
+    def stop(*_):
+        raise InterruptedError
+
+    forecast_log.start_log(store, frame(spark, FORECAST_LOG.schema, (70, 1, "{}")))
+    append("first", 2)
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "read", stop)
+        append("second", 2)
+        patch.setattr(Store, "append", stop)
+        with pytest.raises(InterruptedError):
+            append("third", 1)
+    append("second", 3)
+    append("third", 1)
+    ids, *lines = zip(*values(store.read(forecast_log.STORED_LOG), "log_id", "run_id", "series_id", order="log_id"))
+    assert lines == [(None, *["first"] * 2, *["second"] * 3, "third"), (1, 0, 1, 0, 1, 2, 0)] and len(set(ids)) == 7
+
+
 def test_checkpointed_state_outlives_its_cache_and_its_source(spark, store):
     source = store.report("source", spark.range(3))
     with session.RollingCheckpoint(spark) as checkpoint:
