@@ -11,6 +11,7 @@ from dawncast.jobs.prepare import read_training_rows
 from dawncast.market import FEATURES, SERIES_DAY
 from dawncast.models import autoregression, ensemble, per_series, sequence, validation
 from dawncast.models.boosting import TrainingSet, fit_set, fit_sets, target_specs
+from dawncast.models.estimators import load_member, save_member
 from dawncast.models.forest import HYBRID_MODEL, MODEL_NAMES, Forest, load_forests, load_production_models, tree_table
 from dawncast.models.growth import FittedModel, Learner
 from dawncast.models.sequence_training import SequenceSettings, fit_sequence_model
@@ -50,26 +51,32 @@ def tuned_learner(store: Store, default: Learner = Learner()) -> Learner:
 def production_models(store: Store) -> dict[str, Forest]:
     """The stored high, low and direction models.
 
-    The hybrid direction model is the one stored with them, or else the stored ensemble's third member, if any.
+    The hybrid direction model is the one stored with them, or else the stored ensemble's third, if that is trees.
     """
     forests = load_production_models(store.read(tables.STORED_TREES))
     if HYBRID_MODEL not in forests and store.has(tables.ENSEMBLE_TREES):
-        third = ensemble.member_name("direction", blending.MEMBERS[-1])
-        forests[HYBRID_MODEL] = load_forests(store.read(tables.ENSEMBLE_TREES), [third])[third]
+        third = load_forests(store.read(tables.ENSEMBLE_TREES), [], [ensemble.HYBRID_MEMBER])
+        forests |= {HYBRID_MODEL: forest for forest in third.values()}
     return forests
 
 
-def stored_ensembles(store: Store) -> tuple[dict[str, Forest], dict[str, Sequence[float]]]:
+def _stored_members(store: Store) -> ensemble.Members:
+    """The nine members. Those that the table of trees does not have were fitted by an estimator."""
+    forests = load_forests(store.read(tables.ENSEMBLE_TREES), [], ensemble.MEMBER_NAMES)
+    return {name: forests[name] if name in forests else load_member(store, name) for name in ensemble.MEMBER_NAMES}
+
+
+def stored_ensembles(store: Store) -> tuple[ensemble.Members, dict[str, Sequence[float]]]:
     """The nine stored members and each target's weights. A target that had no days to choose on gets the default."""
     default = [units / blending.WEIGHT_UNITS for units in blending.DEFAULT_WEIGHTS]
     chosen = {target: weights for target, *weights in store.read(tables.ENSEMBLE_WEIGHTS).collect()}
-    forests = load_forests(store.read(tables.ENSEMBLE_TREES), ensemble.MEMBER_NAMES)
-    return forests, dict.fromkeys(MODEL_NAMES, default) | chosen
+    return _stored_members(store), dict.fromkeys(MODEL_NAMES, default) | chosen
 
 
 def write_models(store: Store, table: Table, models: Mapping[str, FittedModel]) -> DataFrame:
     """Store tree models under their names."""
-    return store.write(table, tree_table(store.spark, {name: model.trees for name, model in models.items()}))
+    trees = {name: model.trees for name, model in models.items()}
+    return store.write(table, tree_table(store.spark, trees) if trees else small_table(store.spark, [], table.schema))
 
 
 def _write_importance(store: Store, models: Mapping[str, FittedModel]) -> None:
@@ -129,37 +136,56 @@ def train_walk_forward(store: Store, learner: Learner = Learner()) -> DataFrame:
 
 
 def _store_final_ensembles(
-    store: Store, rows: DataFrame, models: Mapping[str, FittedModel], validate_first: date
+    store: Store,
+    rows: DataFrame,
+    boosted: Mapping[str, FittedModel],
+    estimators: ensemble.Estimators | None,
+    validate_first: date,
 ) -> DataFrame:
-    forests = load_forests(write_models(store, tables.ENSEMBLE_TREES, models), ensemble.MEMBER_NAMES)
+    for name, model in ensemble.fit_estimators(rows, estimators, validate_first).items():
+        save_member(store, name, model)
+    write_models(store, tables.ENSEMBLE_TREES, boosted)
     held_back = rows.where(F.col("trade_date") >= validate_first)
-    members = store.report("ensemble_validation_rows", ensemble.member_predictions(held_back, forests))
+    members = store.report("ensemble_validation_rows", ensemble.member_predictions(held_back, _stored_members(store)))
     return ensemble.with_blend(members, store.write(tables.ENSEMBLE_WEIGHTS, blending.best_weights(members, keys=())))
 
 
-def fit_final_ensembles(store: Store, learner: Learner = Learner()) -> DataFrame:
+def _usable(estimators: ensemble.Estimators | None, rows: DataFrame, before: date) -> ensemble.Estimators | None:
+    """MLlib refuses to fit on no rows. All members are then boosted, and score 0."""
+    return estimators if estimators and not rows.where(F.col("trade_date") < before).isEmpty() else None
+
+
+def fit_final_ensembles(
+    store: Store, learner: Learner = Learner(), estimators: ensemble.Estimators | None = None
+) -> DataFrame:
     """Fit nine models on the first 80% of dates, choose weights on the rest, and store both.
 
+    ``estimators`` puts MLlib estimators in the place of some or all members, as in ``{("high", 2): GBTRegressor()}``.
     Returns what the reloaded members and their blend predict for those last dates.
     """
     with cached(read_training_rows(store)) as rows:
-        final = TrainingSet(ensemble.member_specs(learner), validation.pooled_holdout_start(rows))
-        return _store_final_ensembles(store, rows, fit_set(rows, final).models, final.before)
+        validate_first = validation.pooled_holdout_start(rows)
+        estimators = _usable(estimators, rows, validate_first)
+        boosted = fit_set(rows, TrainingSet(ensemble.member_specs(learner, estimators), validate_first))
+        return _store_final_ensembles(store, rows, boosted.models, estimators, validate_first)
 
 
-def train_ensemble_walk_forward(store: Store, learner: Learner = Learner()) -> DataFrame:
+def train_ensemble_walk_forward(
+    store: Store, learner: Learner = Learner(), estimators: ensemble.Estimators | None = None
+) -> DataFrame:
     """Validate members and blends month by month and store what :func:`fit_final_ensembles` would.
 
     Returns the scores per fold. Also writes the ``ensemble_summary``, the ``ensemble_lift`` over the first member
     and the ``ensemble_run`` record.
     """
-    specs = ensemble.member_specs(learner)
     with cached(read_training_rows(store)) as rows:
-        folds, final = validation.pooled_folds(rows), TrainingSet(specs, validation.pooled_holdout_start(rows))
+        folds, validate_first = validation.pooled_folds(rows), validation.pooled_holdout_start(rows)
+        estimators = _usable(estimators, rows, validate_first)
+        specs = ensemble.member_specs(learner, estimators)
         sets = {fold.fold: TrainingSet(specs, fold.validate_first) for fold in folds}
-        fitted = fit_sets(rows, sets | {_FINAL: final})
-        blends = store.report("ensemble_folds", ensemble.walk_forward_blends(rows, folds, fitted))
-        _store_final_ensembles(store, rows, fitted[_FINAL].models, final.before)
+        fitted = fit_sets(rows, sets | {_FINAL: TrainingSet(specs, validate_first)})
+        blends = store.report("ensemble_folds", ensemble.walk_forward_blends(rows, folds, fitted, estimators))
+        _store_final_ensembles(store, rows, fitted[_FINAL].models, estimators, validate_first)
     scores = ensemble.scores_by_member(blends)
     summary = summarize_periods(scores, ["target", "member"], ["score"], "n_folds").drop("metric")
     _write_run_record(

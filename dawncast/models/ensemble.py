@@ -1,69 +1,107 @@
-"""Three different tree learners per target, blended with weights chosen on days that none of them was fitted on."""
+"""Three different learners per target, blended with weights chosen on days that none of them was fitted on.
+
+By default all members are boosted trees, in three styles, which are fitted together in shared passes. Any member can
+be an MLlib estimator instead; see :mod:`dawncast.models.estimators`.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from datetime import date
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dawncast.functions.numeric import sigmoid, total
 from dawncast.functions.rows import stacked
 from dawncast.market import SERIES_DAY, TARGET_COLUMNS
 from dawncast.models.boosting import FittedSet, target_specs
+from dawncast.models.estimators import fit_member, with_member
 from dawncast.models.forest import MODEL_NAMES, Forest, model_scores
 from dawncast.models.growth import Learner, ModelSpec
 from dawncast.models.validation import scored_periods
 from dawncast.operators.blending import MEMBERS, WEIGHT_COLUMNS, held_out_blends
 from dawncast.operators.scoring import PREDICTIONS
-from dawncast.operators.splits import TEST, VALIDATE, Period
+from dawncast.operators.splits import TEST, VALIDATE, Period, in_periods
+from dawncast.session import run_together
 from dawncast.sources.store import small_table
 
+# The estimators that take the place of boosted trees, by target and member number.
+Estimators = Mapping[tuple[str, int], Estimator]
+# Fitted members by name.
+Members = Mapping[str, Forest | PipelineModel]
+
 MEMBER_STYLES = dict(zip(MEMBERS, ("depthwise", "subspace", "symmetric")))
 
 
 def member_name(target: str, member: int) -> str:
     """The name under which a target's member is stored."""
+    if target not in MODEL_NAMES or member not in MEMBERS:
+        raise ValueError(f"A member is one of {list(MODEL_NAMES)} and one of {MEMBERS}, not {target, member}.")
     return f"{MODEL_NAMES[target]}_member_{member}"
 
 
-MEMBER_NAMES = tuple(member_name(target, member) for member in MEMBERS for target in TARGET_COLUMNS)
+MEMBER_TARGETS = {member_name(target, member): target for member in MEMBERS for target in TARGET_COLUMNS}
+MEMBER_NAMES = tuple(MEMBER_TARGETS)
+
+# The member that also serves alone, as the hybrid direction model.
+HYBRID_MEMBER = member_name("direction", MEMBERS[-1])
 
 
-def member_specs(learner: Learner = Learner()) -> list[ModelSpec]:
-    """The nine models: ``learner`` in each member's style, for each target."""
+def member_specs(learner: Learner = Learner(), estimators: Estimators | None = None) -> list[ModelSpec]:
+    """The members that ``estimators`` leave to boosting: ``learner`` in each member's style, for each target."""
+    taken = {member_name(*place) for place in estimators or ()}
     specs = (spec for style in MEMBER_STYLES.values() for spec in target_specs(replace(learner, style=style)))
-    return [replace(spec, name=name) for spec, name in zip(specs, MEMBER_NAMES)]
+    return [replace(spec, name=name) for spec, name in zip(specs, MEMBER_NAMES) if name not in taken]
 
 
-def _prediction(target: str, member: int) -> Column:
-    score = F.col("scores")[member_name(target, member)]
-    return sigmoid(score) if target == "direction" else score
+def fit_estimators(rows: DataFrame, estimators: Estimators | None, before: date) -> dict[str, PipelineModel]:
+    """Fit all ``estimators`` side by side on the rows dated before a day, and on nothing else."""
+    fitting, places = rows.where(F.col("trade_date") < before), list(estimators or ())
+    fits = [partial(fit_member, fitting, target, estimators[target, member]) for target, member in places]
+    return {member_name(*place): model for place, model in zip(places, run_together(rows.sparkSession, fits))}
 
 
-def with_blended_predictions(
-    rows: DataFrame, forests: Mapping[str, Forest], weights: Mapping[str, Sequence[float]]
-) -> DataFrame:
+def _from_scores(scored: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn the raw ``scores`` of tree members into one column of predictions each."""
+    scores = F.col("scores")
+    columns = {name: sigmoid(scores[name]) if MEMBER_TARGETS[name] == "direction" else scores[name] for name in names}
+    return scored.withColumns(columns).drop("scores")
+
+
+def _with_members(rows: DataFrame, members: Members) -> DataFrame:
+    """Add each member's prediction under its name."""
+    forests = {name: model for name, model in members.items() if isinstance(model, Forest)}
+    if forests:
+        rows = _from_scores(rows.withColumn("scores", model_scores(forests)), list(forests))
+    for name, model in members.items():
+        rows = rows if name in forests else with_member(rows, name, MEMBER_TARGETS[name], model)
+    return rows
+
+
+def with_blended_predictions(rows: DataFrame, members: Members, weights: Mapping[str, Sequence[float]]) -> DataFrame:
     """Add the three predictions, each blended from its target's members with that target's ``weights``."""
     blends = {
-        prediction: total(weight * _prediction(target, member) for member, weight in zip(MEMBERS, weights[target]))
+        prediction: total(weight * F.col(member_name(target, no)) for no, weight in zip(MEMBERS, weights[target]))
         for prediction, target in zip(PREDICTIONS, TARGET_COLUMNS)
     }
-    return rows.withColumn("scores", model_scores(forests)).withColumns(blends).drop("scores")
+    return _with_members(rows, members).withColumns(blends).drop(*MEMBER_NAMES)
 
 
-def _member_rows(scored: DataFrame, *keep: str) -> DataFrame:
-    """Three member rows per training row that has the nine raw ``scores``."""
+def _member_rows(predicted: DataFrame, *keep: str) -> DataFrame:
+    """Three member rows per training row that has the nine members' predictions."""
     cases = {}
     for target, label in TARGET_COLUMNS.items():
         cases[target] = {"actual": F.col(label).cast("double")}
         for member in MEMBERS:
-            cases[target][f"pred_{member}"] = _prediction(target, member)
-    return scored.select(*keep, stacked("target", cases))
+            cases[target][f"pred_{member}"] = member_name(target, member)
+    return predicted.select(*keep, stacked("target", cases))
 
 
-def member_predictions(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
+def member_predictions(rows: DataFrame, members: Members) -> DataFrame:
     """Per training row and target, the ``actual`` value and each member's prediction."""
-    return _member_rows(rows.withColumn("scores", model_scores(forests)), *SERIES_DAY)
+    return _member_rows(_with_members(rows, members), *SERIES_DAY)
 
 
 def with_blend(member_rows: DataFrame, weights: DataFrame) -> DataFrame:
@@ -73,12 +111,32 @@ def with_blend(member_rows: DataFrame, weights: DataFrame) -> DataFrame:
     return weighted.select(*member_rows.columns, *WEIGHT_COLUMNS, blend.alias("blend"))
 
 
-def walk_forward_blends(rows: DataFrame, folds: Sequence[Row], fitted: Mapping[int, FittedSet]) -> DataFrame:
-    """Per fold and target: row counts, the weights chosen on its validation days, and all scores on its test days."""
+def walk_forward_blends(
+    rows: DataFrame, folds: Sequence[Row], fitted: Mapping[int, FittedSet], estimators: Estimators | None = None
+) -> DataFrame:
+    """Per fold and target: row counts, the weights chosen on its validation days, and all scores on its test days.
+
+    ``fitted`` has each fold's boosted members. The ``estimators`` are fitted here, once per fold.
+    """
     forests = {fold.fold: fitted[fold.fold].forests() for fold in folds}
-    periods = [Period(fold.fold, VALIDATE, fold.validate_first, fold.train_end) for fold in folds]
-    periods += [Period(fold.fold, TEST, fold.train_end, fold.test_end) for fold in folds]
-    member_rows = _member_rows(scored_periods(rows, periods, forests, MEMBER_NAMES), "fold", "split")
+
+    def periods(fold: Row) -> list[Period]:
+        return [
+            Period(fold.fold, VALIDATE, fold.validate_first, fold.train_end),
+            Period(fold.fold, TEST, fold.train_end, fold.test_end),
+        ]
+
+    def predicted_alone(fold: Row) -> DataFrame:
+        members = forests[fold.fold] | fit_estimators(rows, estimators, fold.validate_first)
+        own = rows.where(F.col("trade_date").between(fold.validate_first, fold.test_end))
+        return _with_members(in_periods(own, periods(fold)), members)
+
+    if estimators and folds:
+        predicted = reduce(DataFrame.unionByName, map(predicted_alone, folds))
+    else:
+        all_periods = [period for fold in folds for period in periods(fold)]
+        predicted = _from_scores(scored_periods(rows, all_periods, forests, MEMBER_NAMES), MEMBER_NAMES)
+    member_rows = _member_rows(predicted, "fold", "split")
     n_fit = [{"fold": fold, "n_fit": fitted[fold].n_rows} for fold in forests]
     sizes = small_table(rows.sparkSession, n_fit, "fold int, n_fit bigint")
     return held_out_blends(member_rows, ["fold"]).join(sizes, "fold")
