@@ -9,13 +9,31 @@ from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from dawncast.plans import datasets, flows, forecasts, issued, members, prices, scoring, signals, streams, training
+from dawncast.plans import (
+    datasets,
+    flows,
+    forecasts,
+    issued,
+    members,
+    prices,
+    releases,
+    scoring,
+    signals,
+    streams,
+    training,
+)
 from dawncast.session import build_session
 
+_FOLDERS = {
+    "data_dir": "the folder that holds the raw tables",
+    "model_dir": "the folder that holds the versions of the models",
+    "source_dir": "the folder with the models to publish",
+}
+
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of :mod:`dawncast.plans` by name."""
-    modules = (prices, flows, datasets, signals, training, scoring, members, forecasts, issued, streams)
+    modules = (prices, flows, datasets, signals, training, scoring, members, forecasts, issued, streams, releases)
     return {
         name: function
         for module in modules
@@ -27,7 +45,9 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     flag, read = "--" + parameter.name.replace("_", "-"), kind.fromisoformat if kind in (date, time) else kind
-    if parameter.name == "output_dir":
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, help=_FOLDERS[parameter.name])
+    elif parameter.name == "output_dir":
         # A scheduled job that wrote to a scratch folder could never resume, and nobody would find its log.
         command.add_argument(flag, required=True, help="the folder for the tables that this job stores")
     else:
@@ -43,9 +63,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for name, function in entry_points().items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         command.set_defaults(function=function)
-        command.add_argument("data_dir", help="the folder that holds the raw tables")
         command.add_argument("--result", help="a new folder to write the result to as Parquet, instead of showing it")
-        for parameter in list(inspect.signature(function).parameters.values())[2:]:
+        for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_option(command, parameter)
 
     options = vars(parser.parse_args(arguments))

@@ -3,9 +3,9 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dawncast.jobs.prepare import read_training_rows, write_training_rows
+from dawncast.jobs.versions import models_in_use, with_orders_of
 from dawncast.market import DEFAULT_AS_OF
 from dawncast.operators import alignment, features, flows
 from dawncast.operators.bars import current_bars, training_history
@@ -57,14 +57,12 @@ class Market(Store):
         return output
 
     def models(self, model_dir: str | None) -> Store:
-        """The folder with the models to use: ``model_dir``, or else this one."""
-        return Store(self.spark, model_dir or self.folder)
+        """The folder with the models to use: ``model_dir`` or its version in use, or else this one."""
+        return models_in_use(Store(self.spark, model_dir or self.folder))
 
     def setup_with_orders(self, model_dir: str | None) -> DataFrame:
-        """The series, with the ARIMA orders chosen in ``model_dir`` in place of their own where it has any."""
-        chosen = self.models(model_dir).read_or_empty(tables.ARIMA_ORDERS, warn=False).toDF("series_id", "chosen")
-        preferred = F.coalesce("chosen", "arima_order")
-        return self.setup().join(chosen, "series_id", "left").withColumn("arima_order", preferred).drop("chosen")
+        """The series, with the ARIMA orders of the :meth:`models` to use."""
+        return with_orders_of(self.setup(), self.models(model_dir))
 
     def scored_members(self) -> DataFrame:
         """The outside members' predictions beside what the market did."""

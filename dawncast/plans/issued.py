@@ -4,7 +4,7 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dawncast.jobs import forecast, grade, ingest, train
+from dawncast.jobs import forecast, grade, ingest
 from dawncast.market import DEFAULT_AS_OF
 from dawncast.operators import voting
 from dawncast.plans.inputs import Market
@@ -68,17 +68,8 @@ def issue_and_grade_forecasts(
     market, store, run_id = Market(spark, data_dir, as_of), Store(spark, output_dir), forecast.new_run_id(as_of)
     with cached(market.bars()) as bars:
         if issue:
-            models = market.models(model_dir)
+            inputs = market.models(model_dir), bars, market.setup(), market.feature_rows(feature_dir)
             start_log(store, market.read_or_empty(tables.FORECAST_LOG))
-            forecast.daily_forecast(
-                bars,
-                market.setup(),
-                store,
-                as_of,
-                train.production_models(models),
-                market.feature_rows(feature_dir),
-                forecast.optional_sequence_model(models),
-                run_id=run_id,
-                run_time=datetime.combine(as_of, run_time),
-            )
+            clock = datetime.combine(as_of, run_time)
+            forecast.forecast_with_models(*inputs, store, as_of, run_id=run_id, run_time=clock)
         return grade.grade_log(store, bars, market.setup(), run_id)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dawncast.jobs.bar_store import stored_bars, upsert_bars
 from dawncast.jobs.train import production_models
+from dawncast.jobs.versions import models_in_use
 from dawncast.plans import prices
 from dawncast.sources import ledger, tables
 from dawncast.sources.store import BATCH_BYTES, Store, small_table
@@ -54,7 +55,7 @@ def stream_daily_forecast(
 ) -> DataFrame:
     """Log a fresh forecast for the next session whenever new or late bars touch a series."""
     inputs, store = Store(spark, data_dir), Store(spark, output_dir)
-    forests = production_models(Store(spark, model_dir or data_dir))
+    forests = production_models(models_in_use(Store(spark, model_dir or data_dir)))
     forecast = partial(bars.update_forecasts, store, inputs.read(tables.SERIES_SETUP), forests)
     run_stream(inputs.stream(tables.DAILY_BARS, batch_bytes), forecast, store, "forecasts", every)
     return bars.standing_forecasts(store)
