@@ -7,9 +7,11 @@ Vocabulary files are looked up in ``tokenizer_dir``, by default the environment
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dawncast.llm import bpe, exact_dedup, packing, pivot_index, simhash, token_files, toxicity
+from dawncast.llm import bpe, exact_dedup, packing, pivot_index, ranked_search, simhash, token_files, toxicity
 from dawncast.llm.cross_entropy import cross_entropy_difference
+from dawncast.llm.filter_audit import audit_filters, text_measures
 from dawncast.llm.repeated_passages import remove_repeated_passages
+from dawncast.llm.token_counts import count_tokens
 from dawncast.llm.tokenizing import vocabulary_path
 from dawncast.session import new_scratch_folder
 
@@ -21,6 +23,8 @@ MAX_BIT_DISTANCE = 3
 PASSAGE_WORDS = 50
 TOXIC_FROM = 0.7
 MIN_COSINE = 0.98
+N_MATCHES = 20
+TOKEN_LIMIT = 512
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -120,7 +124,32 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
-# Two of the results stated a second time, by the obvious method in DuckDB SQL. Tests compare them with the queries.
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 20 documents that match it best, among which any leak of it is to be sought."""
+    index = ranked_search.build_index(read_table(spark, data_dir, "documents"))
+    return ranked_search.search(index, read_table(spark, data_dir, "benchmark"), N_MATCHES)
+
+
+def token_lengths(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's length in bytes and tokens, and whether it is too long for a model that reads 512 tokens."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), vocabulary_path(TOKENIZER_FILE, tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per language, what dropping short, repetitive, shouting, sign-laden and copied texts does in each order."""
+    measures = text_measures("text")
+    filters = {
+        "A": measures["n_words"] < 200,
+        "B": 100 * measures["n_distinct_words"] < 50 * measures["n_words"],
+        "C": 100 * measures["n_capitals"] > 3 * F.length("text").cast("long"),
+        "D": F.col("text").rlike(r"[#$%&*|]"),
+    }
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    return audit_filters(spark, f"{data_dir}/documents.parquet", filters, "E", labels, state_dir)
+
+
+# Some of the results stated a second time, by the obvious method in DuckDB SQL. Tests compare them with the queries.
 
 EXACT_COPIES_SQL = """
 WITH digested AS (
@@ -157,3 +186,74 @@ SELECT split.doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_r
 FROM split LEFT JOIN covered USING (row_no)
 GROUP BY row_no, split.doc_id
 """
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH split AS (
+    SELECT * EXCLUDE (text), unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (
+        SELECT true AS is_document, row_number() OVER () AS row_no, doc_id AS id, text FROM documents
+        UNION ALL SELECT false, row_number() OVER (), item_id, text FROM benchmark
+    )
+), counted AS MATERIALIZED (
+    SELECT *, count(*) AS tf FROM split GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT row_no) AS n_documents, sum(tf)::BIGINT AS n_terms FROM counted WHERE is_document
+), postings AS (
+    SELECT row_no, id, term, tf,
+        floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight,
+        75 + 25 * sum(tf) OVER (PARTITION BY row_no) * n_documents // n_terms AS relative_length
+    FROM counted, corpus
+    WHERE is_document
+), scored AS (
+    SELECT item.row_no AS item_no, item.id AS item_id, p.id AS doc_id,
+        sum(item.tf * weight * (1000000000 * p.tf // (1000 * p.tf + 12 * relative_length)))::BIGINT AS score
+    FROM counted item JOIN postings p USING (term)
+    WHERE NOT is_document
+    GROUP BY item.row_no, item.id, p.row_no, p.id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_no ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 20
+"""
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part,
+        if(len(words) < 200, 'A', '') || if(100 * len(list_distinct(words)) < 50 * len(words), 'B', '')
+            || if(100 * length(regexp_replace(body, '[^A-Z]+', '', 'g')) > 3 * length(body), 'C', '')
+            || if(regexp_matches(body, '[#$%&*|]'), 'D', '')
+            || if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '') AS failed,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM split
+), alike AS (
+    SELECT *, count(*) AS n FROM judged GROUP BY ALL
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS l
+), steps AS (
+    SELECT a.l || b.l || c.l || d.l || e.l AS filter_order, unnest([1, 2, 3, 4, 5]) AS step
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE list_unique([a.l, b.l, c.l, d.l, e.l]) = 5
+), applied AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+        translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM alike, steps
+), counted AS (
+    SELECT part, filter_order, step,
+        sum(if(NOT fails AND NOT gone, n, 0))::BIGINT AS kept, sum(if(fails AND NOT gone, n, 0))::BIGINT AS removed,
+        sum(if(fails AND gone, n, 0))::BIGINT AS redundant,
+        sum(if(failed = filter_order[step], n, 0))::BIGINT AS unique_fails,
+        sum(if(fails AND NOT gone AND good, n, 0))::BIGINT AS good_lost,
+        sum(if(fails AND NOT gone AND toxic, n, 0))::BIGINT AS toxic_lost
+    FROM applied
+    GROUP BY ALL
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM counted
+"""

@@ -69,6 +69,12 @@ def split_at_space(texts: pa.Array) -> Words:
     return _runs(content, text_offsets, ~is_space(content))
 
 
+def split_at_ascii_signs(texts: pa.Array) -> Words:
+    """The longest runs of ASCII letters, digits and any characters beyond ASCII, with only A-Z lower-cased."""
+    content, text_offsets = unpack(pc.ascii_lower(texts))
+    return _runs(content, text_offsets, is_letter_or_digit(content) | (content >= 0x80))
+
+
 def split_at_punctuation(texts: pa.Array, also_letters: bytes = b"", keep_signs: bool = False) -> Words:
     """Lower-cased runs of letters and digits in any script. Punctuation separates words, but for ``also_letters``.
 

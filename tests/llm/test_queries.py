@@ -57,12 +57,18 @@ def assert_packed(pieces: pd.DataFrame, texts: dict[int, str]) -> None:
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.exact_copies, queries.EXACT_COPIES_SQL), (queries.passage_removal, queries.PASSAGE_REMOVAL_SQL)],
-    ids=["exact_copies", "passage_removal"],
+    [
+        (queries.exact_copies, queries.EXACT_COPIES_SQL),
+        (queries.passage_removal, queries.PASSAGE_REMOVAL_SQL),
+        (queries.benchmark_matches, queries.BENCHMARK_MATCHES_SQL),
+        (queries.filter_interactions, queries.FILTER_INTERACTIONS_SQL),
+    ],
+    ids=["exact_copies", "passage_removal", "benchmark_matches", "filter_interactions"],
 )
 def test_result_equals_its_statement(spark, medium_dir, query, sql):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{medium_dir}/documents.parquet'")
+        for name in ("documents", "benchmark", "labels"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{medium_dir}/{name}.parquet'")
         assert_same_rows(query(spark, medium_dir).toArrow(), connection.sql(sql).to_arrow_table())
 
 
@@ -81,6 +87,11 @@ def test_token_shards_hold_the_librarys_ids(spark, medium_dir, texts):
     assert bag(queries.token_shards(spark, medium_dir), "*") == Counter(expected)
 
 
+def test_token_lengths_are_the_librarys(spark, medium_dir, texts):
+    lengths = [(doc_id, len(text.encode()), len(library_ids(text))) for doc_id, text in texts.items()]
+    assert bag(queries.token_lengths(spark, medium_dir), "*") == Counter((*row, row[2] > 512) for row in lengths)
+
+
 def test_the_round_trip_equals_merging(spark, medium_dir, texts):
     ids = map(merge_encoder(bpe.read_ranks(vocabulary_path(queries.RANKS_FILE))), texts.values())
     expected = [(n, len(own), sha256(" ".join(map(str, own))), sha256(texts[n])) for n, own in zip(texts, ids)]
