@@ -7,7 +7,6 @@ is sure to end, each distinct chunk is encoded once, and a worker remembers the
 import codecs
 import json
 import os
-from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from pathlib import Path
@@ -15,12 +14,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from dawncast.llm.batches import Memo, pack, to_numpy, unpack
+from dawncast.llm.batches import expand_ranges, pack, scramble, to_numpy, unpack
 from dawncast.llm.words import is_letter_or_digit, is_space
 
-_LONGEST_REMEMBERED = 48
+_REMEMBERED_BYTES = 64 << 20
+_SLOT_BITS = 22
+_PLACE_WEIGHTS = scramble(np.arange(1, 65, dtype=np.uint64)).astype(np.uint32)
 
 # How byte-level models spell bytes: a visible Latin-1 character as itself, and the others in turn from U+0100 on.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -46,6 +48,11 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def token_bytes(token: str) -> bytes:
+    """The bytes that a byte-level token stands for. Any other token stands for its own text."""
+    return bytes(map(_BYTE_ALPHABET.index, token)) if set(token) <= set(_BYTE_ALPHABET) else token.encode()
+
+
 def safe_cuts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Byte positions at which the standard split pattern ends a match, whatever stands further left or right.
 
@@ -73,21 +80,36 @@ class ChunkEncoder:
     def __init__(self, encode_chunks: Callable[[Sequence[bytes]], Iterable[Sequence[int]]], cut: bool = True):
         self._encode_chunks = encode_chunks
         self._cut = cut
-        self._remembered = Memo(self._packed_ids)
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> TokenIds:
         content, text_offsets = unpack(texts)
         cuts = safe_cuts(content, text_offsets) if self._cut else np.unique(text_offsets)
         chunks = pack(content, cuts).dictionary_encode()
-        distinct = to_numpy(chunks.dictionary)
-        short = np.diff(unpack(chunks.dictionary)[1]) <= _LONGEST_REMEMBERED
-        packed = self._remembered(distinct[short].tolist()) + self._packed_ids(distinct[~short].tolist())
-        place = np.where(short, np.cumsum(short), short.sum() + np.cumsum(~short)) - 1
-        ids, offsets = unpack(pa.array(packed, pa.binary()).take(place).take(chunks.indices), "<u4")
+        ids, offsets = unpack(self._packed_ids(chunks.dictionary).take(chunks.indices), "<u4")
         return TokenIds(ids, offsets[np.searchsorted(cuts, text_offsets)])
 
-    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in self._encode_chunks(chunks)]
+    def _forget(self) -> None:
+        """A slot names the row of the latest chunk with that hash. The first row is empty, as no chunk is."""
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._chunks = self._ids = pa.array([b""])
+
+    def _packed_ids(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of distinct chunks. Only those that are not remembered take a Python step."""
+        if self._chunks.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        content, offsets = unpack(chunks)
+        places = expand_ranges(np.zeros(len(chunks), np.int64), np.diff(offsets)) & (len(_PLACE_WEIGHTS) - 1)
+        hashes = np.add.reduceat(content * _PLACE_WEIGHTS.take(places), offsets[:-1], dtype=np.uint32)
+        slots = hashes >> (32 - _SLOT_BITS)
+        rows = self._slots.take(slots)
+        missed = np.flatnonzero(to_numpy(pc.not_equal(self._chunks.take(rows), chunks)))
+        rows[missed] = self._slots[slots[missed]] = len(self._chunks) + np.arange(len(missed))
+        new = chunks.take(missed)
+        encoded = pa.array(list(self._encode_chunks(to_numpy(new).tolist())), pa.list_(pa.uint32()))
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._ids = pa.concat_arrays([self._ids, pack(to_numpy(encoded.values), to_numpy(encoded.offsets))])
+        return self._ids.take(rows)
 
 
 def library_encoder(definition: str) -> ChunkEncoder:
