@@ -1,27 +1,26 @@
 """Scoring documents by how much better a target language model predicts them than a background one.
 
 The method is that of Moore and Lewis (2010). Both models are n-gram models of one order, with one vocabulary and one
-smoothing, so their losses are comparable. Their counts are exact and never leave the cluster: n-grams are hashed into
-buckets, whose number grows with the models. A block of documents asks each bucket once for the counts of its distinct
-n-grams, so the commonest n-gram costs a block no more than the rarest. The vocabulary grows with the target, and is
-kept and asked in the same way.
+smoothing, so their losses are comparable. Their counts are exact and never leave the cluster; see
+:mod:`dawncast.llm.counting`. The vocabulary grows with the target, and is kept and asked in buckets as well.
 """
 
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, groupby, pairwise, repeat
-from operator import itemgetter
+from itertools import count, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dawncast.llm.batches import as_lists, in_slices, owners_of, run_offsets, scramble, to_numpy
+from dawncast.llm.batches import as_lists, in_slices, offsets_of, owners_of, run_offsets, scramble, to_numpy
+from dawncast.llm.counting import KEY_BITS, MESSAGES, Buckets
 from dawncast.llm.frames import texts_of
+from dawncast.llm.squeezing import from_varints, squeeze, squeeze_words, to_varints, unsqueeze, unsqueeze_words
 from dawncast.llm.words import split_at_punctuation
 from dawncast.session import materialize
 
@@ -118,7 +117,7 @@ def _spelled_blocks(rows: DataFrame) -> DataFrame:
             edges = np.column_stack([words.offsets[:-1], words.offsets[1:]]).ravel()
             tokens = np.insert(numbers + _FIRST_WORD, edges, np.tile([_START, _END], len(batch)))
             lists = {name: as_lists(batch[name], np.array([0, len(batch)])) for name in ("doc_id", "in_target")}
-            yield pa.record_batch(lists | {"tokens": [_squeeze(tokens)], "words": [_squeeze_words(to_numpy(distinct))]})
+            yield pa.record_batch(lists | {"tokens": [squeeze(tokens)], "words": [squeeze_words(distinct)]})
 
     blocks = rows.mapInArrow(encode, f"{_BLOCKS}, words binary")
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
@@ -129,13 +128,13 @@ def _shared_vocabulary(spelled: DataFrame, min_count: int) -> Vocabulary:
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches, "tokens"):
-            tokens, words = _unsqueeze(block["tokens"]), _unsqueeze_words(block["words"])
+            tokens, words = unsqueeze(block["tokens"]), unsqueeze_words(block["words"])
             in_target = np.array(block["in_target"])[np.cumsum(tokens == _START) - 1]
             counts = np.bincount(tokens[in_target], minlength=_FIRST_WORD + len(words))[_FIRST_WORD:]
-            yield pa.record_batch({"word": pa.array(words, pa.binary()), "n": counts}).filter(counts > 0)
+            yield pa.record_batch({"word": words, "n": counts}).filter(counts > 0)
 
     def list_words(bucket: pa.Table) -> pa.Table:
-        words = _squeeze_words(to_numpy(bucket.sort_by([("n", "descending"), ("word", "ascending")])["word"]))
+        words = squeeze_words(bucket.sort_by([("n", "descending"), ("word", "ascending")])["word"].combine_chunks())
         return pa.table({"bucket": bucket["bucket"][:1], "size": [len(bucket)], "words": [words]})
 
     counts = spelled.mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -152,50 +151,48 @@ def _token_blocks(spelled: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The same blocks with the vocabulary's ids in place of their own word numbers."""
     n_buckets = vocabulary.n_buckets
 
+    def by_bucket(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        buckets = np.fromiter(map(zlib.crc32, to_numpy(words)), np.int64, len(words)) % n_buckets
+        order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+        return order, buckets[order]
+
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches, "words"):
-            words = np.array(_unsqueeze_words(block["words"]), object)
-            asked = [
-                {"bucket": bucket, "places": _squeeze(np.diff(at, prepend=0)), "words": _squeeze_words(words[at])}
-                for bucket, at in _by_bucket(np.fromiter(map(zlib.crc32, words), np.uint64, len(words)), n_buckets)
-            ]
-            if asked:
-                yield pa.RecordBatch.from_pylist([{"block": block["block"]} | question for question in asked])
+            order, buckets = by_bucket(words := unsqueeze_words(block["words"]))
+            offsets = run_offsets(buckets)
+            asked = pc.binary_join(as_lists(words.take(order), offsets), b" ")
+            sender = np.full(len(asked), block["block"])
+            yield pa.record_batch({"block": sender, "bucket": buckets[offsets[:-1]], "words": asked})
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, rows in groupby(_rows(batches, "words"), itemgetter("bucket")):
-            known = {}
-            for row in rows:
-                words = _unsqueeze_words(row["words"])
-                if row["block"] is None:
-                    known = dict(zip(words, count(_FIRST_WORD + bucket, n_buckets)))
-                    continue
-                ids = np.fromiter(map(known.get, words, repeat(_UNKNOWN)), np.int64, len(words))
-                yield pa.record_batch({"block": [row["block"]], "places": [row["places"]], "ids": [_squeeze(ids)]})
+        known = {}
+        for batch in in_slices(batches, "words"):
+            for start, end in pairwise(run_offsets(to_numpy(batch["bucket"])).tolist()):
+                if not batch["block"][start].is_valid:
+                    [own], start = batch[start : start + 1].to_pylist(), start + 1
+                    ids = count(_FIRST_WORD + own["bucket"], n_buckets)
+                    known = dict(zip(to_numpy(unsqueeze_words(own["words"])), ids))
+                asked = pc.split_pattern(batch["words"][start:end], b" ")
+                ids = np.fromiter(map(known.get, to_numpy(asked.flatten()), repeat(_UNKNOWN)), np.int64)
+                found = to_varints(ids, offsets_of(to_numpy(asked.value_lengths())))
+                yield batch[start:end].drop_columns("words").append_column("ids", found)
 
     def renumber(block: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens = _unsqueeze(block["tokens"][0].as_py())
-        ids = np.arange(tokens.max() + 1)
-        for row in answers.to_pylist():
-            ids[_FIRST_WORD + np.cumsum(_unsqueeze(row["places"]))] = _unsqueeze(row["ids"])
-        return block.drop_columns("tokens").append_column("tokens", pa.array([_squeeze(ids[tokens])]))
+        order, _ = by_bucket(unsqueeze_words(block["words"][0].as_py()))
+        ids = np.arange(_FIRST_WORD + len(order))
+        ids[_FIRST_WORD + order] = from_varints(answers.sort_by("bucket")["ids"].combine_chunks())[0]
+        tokens = squeeze(ids[unsqueeze(block["tokens"][0].as_py())])
+        return block.drop_columns(["tokens", "words"]).append_column("tokens", pa.array([tokens]))
 
-    questions = spelled.select("block", "words").mapInArrow(ask, "block long, bucket long, places binary, words binary")
+    questions = spelled.select("block", "words").mapInArrow(ask, "block long, bucket long, words binary")
     # A bucket's own words have no block, so they arrive before the questions to them.
     meeting = questions.unionByName(vocabulary.words, allowMissingColumns=True)
     meeting = meeting.repartition("bucket").sortWithinPartitions("bucket", "block")
-    answers = meeting.mapInArrow(answer, "block long, places binary, ids binary")
-    paired = spelled.drop("words").groupBy("block").cogroup(answers.groupBy("block"))
+    answers = meeting.mapInArrow(answer, "block long, bucket long, ids binary")
+    paired = spelled.groupBy("block").cogroup(answers.groupBy("block"))
     return materialize(paired.applyInArrow(renumber, f"{_BLOCKS}, block long"))
 
 
-def _by_bucket(hashes: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    buckets = hashes % np.uint64(n_buckets)
-    positions = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    for start, end in pairwise(run_offsets(buckets[positions])):
-        yield int(buckets[positions[start]]), positions[start:end]
-
-
 @dataclass(frozen=True)
 class _Layout:
     """How n-grams are named and where they are kept."""
@@ -203,118 +200,74 @@ class _Layout:
     n_words: int
     n_ids: int
     order: int
-    n_buckets: int
+    buckets: Buckets
+
+    @classmethod
+    def of(cls, vocabulary: Vocabulary, order: int, n_buckets: int) -> "_Layout":
+        return cls(len(vocabulary), vocabulary.n_ids, order, Buckets(n_buckets, n_counters=2))
 
     def keys(self, tokens: np.ndarray) -> np.ndarray:
         """Row ``n`` names the ``n`` tokens that end at each position; row 0 is the empty context of the next one.
 
-        A name is the ids side by side, or a 63-bit hash of them where they do not fit, so no order limits the words.
+        A name is the ids side by side, or a 62-bit hash of them where they do not fit, so no order limits the words.
         """
         id_bits = self.n_ids.bit_length()
         keys = np.empty((self.order + 1, len(tokens)), np.int64)
         keys[0], keys[1] = (tokens == _END) << id_bits, tokens
         for n in range(2, self.order + 1):
             contexts = np.where(tokens == _START, keys[n - 1], np.roll(keys[n - 1], 1))
-            if n * id_bits <= 63:
+            if n * id_bits <= KEY_BITS:
                 keys[n] = contexts << id_bits | tokens
             else:
-                keys[n] = scramble(scramble(contexts.view(np.uint64)) + tokens.view(np.uint64)) >> 1
+                keys[n] = scramble(scramble(contexts.view(np.uint64)) + tokens.view(np.uint64)) >> (64 - KEY_BITS)
         return keys
 
-    def by_bucket(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each bucket, in order, with the positions of its ``keys``, in order."""
-        return _by_bucket(scramble(keys.view(np.uint64)), self.n_buckets)
-
 
 def _count_ngrams(blocks: DataFrame, vocabulary: Vocabulary, order: int) -> NgramModels:
     if order < 1:
         raise ValueError("order must be positive.")
     n_ids = vocabulary.n_ids
-    # Every block has a message for every bucket, so there are no more buckets than memory and the cores call for.
     # Compressed tokens take about a byte for each new n-gram, however repetitive the corpus is.
     n_ngrams = min(order * (blocks.agg(F.sum(F.length("tokens"))).first()[0] or 0), n_ids**order)
-    n_cores = blocks.sparkSession.sparkContext.defaultParallelism
-    layout = _Layout(len(vocabulary), n_ids, order, max(_MIN_BUCKETS, n_cores, n_ngrams // _NGRAMS_PER_BUCKET))
-    schema = "bucket long, keys binary, target binary, background binary"
-    per_block = blocks.mapInArrow(partial(_count_blocks, layout=layout), schema)
-    counts = per_block.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_add_up_buckets, schema)
-    return NgramModels(vocabulary, order, layout.n_buckets, materialize(counts))
+    n_buckets = max(_MIN_BUCKETS, blocks.sparkSession.sparkContext.defaultParallelism, n_ngrams // _NGRAMS_PER_BUCKET)
+    layout = _Layout.of(vocabulary, order, n_buckets)
+    per_block = blocks.mapInArrow(partial(_count_blocks, layout=layout), MESSAGES)
+    return NgramModels(vocabulary, order, n_buckets, materialize(layout.buckets.totals(per_block)))
 
 
 def _count_blocks(batches: Iterable[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
     for block in _rows(batches, "tokens"):
-        tokens = _unsqueeze(block["tokens"])
+        tokens = unsqueeze(block["tokens"])
         all_keys = layout.keys(tokens)
         in_target = np.array(block["in_target"])[np.cumsum(tokens == _START) - 1]
         keys, background = np.unique(all_keys, return_counts=True)
         target_keys, target_counts = np.unique(all_keys[:, in_target], return_counts=True)
         target = np.zeros_like(background)
         target[np.searchsorted(keys, target_keys)] = target_counts
-        rows = [_count_row(bucket, keys[at], target[at], background[at]) for bucket, at in layout.by_bucket(keys)]
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def _add_up_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def added(parts: Sequence[np.ndarray]) -> np.ndarray:
-        table = np.hstack(parts)
-        table = table.take(np.argsort(table[0], kind="stable"), axis=1)
-        starts = run_offsets(table[0])[:-1]
-        return np.vstack([table[0, starts], np.add.reduceat(table[1:], starts, axis=1)])
-
-    for bucket, rows in groupby(_rows(batches, "keys"), itemgetter("bucket")):
-        parts, n_waiting = [], 0
-        for row in rows:
-            parts.append(_count_table(row))
-            n_waiting += parts[-1].shape[1]
-            if n_waiting > _NGRAMS_PER_BUCKET // 2:
-                parts, n_waiting = [added(parts)], 0
-        yield pa.RecordBatch.from_pylist([_count_row(bucket, *added(parts))])
+        yield layout.buckets.messages(block["block"], keys, np.column_stack([target, background]))
 
 
 def _score_blocks(blocks: DataFrame, models: NgramModels, smoothing: float, counted: bool) -> DataFrame:
     if smoothing <= 0:
         raise ValueError("smoothing must be positive.")
-    layout = _Layout(len(models.vocabulary), models.vocabulary.n_ids, models.order, models.n_buckets)
+    layout = _Layout.of(models.vocabulary, models.order, models.n_buckets)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches, "tokens"):
-            keys, _ = np.unique(layout.keys(_unsqueeze(block["tokens"])), return_counts=True)
-            asked = [(bucket, _squeeze(np.diff(keys[at], prepend=0))) for bucket, at in layout.by_bucket(keys)]
-            yield pa.RecordBatch.from_pylist([{"bucket": b, "block": block["block"], "keys": k} for b, k in asked])
+            keys, _ = np.unique(layout.keys(unsqueeze(block["tokens"])), return_counts=True)
+            yield layout.buckets.messages(block["block"], keys)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _losses(*block.to_pylist(), answers, layout, smoothing, counted)
 
-    questions = blocks.select("block", "tokens").mapInArrow(ask, "bucket long, block long, keys binary")
-    # A bucket's counts have no block, so they arrive before the questions to them.
-    meeting = questions.unionByName(models.counts, allowMissingColumns=True)
-    meeting = meeting.repartition("bucket").sortWithinPartitions("bucket", "block")
-    answers = meeting.mapInArrow(_answer, "bucket long, block long, target binary, background binary")
+    answers = layout.buckets.answers(blocks.select("block", "tokens").mapInArrow(ask, MESSAGES), models.counts)
     schema = "doc_id long, n_tokens long, target_loss double, background_loss double"
     losses = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    beyond_all = np.array([[np.iinfo(np.int64).max], [0], [0]])
-    known, known_bucket = beyond_all, None
-    for batch in in_slices(batches, "keys"):
-        answers = []
-        for row in batch.to_pylist():
-            if row["block"] is None:
-                known, known_bucket = np.hstack([_count_table(row), beyond_all]), row["bucket"]
-                continue
-            table = known if row["bucket"] == known_bucket else beyond_all
-            keys = np.cumsum(_unsqueeze(row["keys"]))
-            found = table.take(np.searchsorted(table[0], keys), axis=1)
-            target, background = map(_squeeze, found[1:] * (found[0] == keys))
-            answers.append({"bucket": row["bucket"], "block": row["block"], "target": target, "background": background})
-        if answers:
-            yield pa.RecordBatch.from_pylist(answers)
-
-
 def _losses(block: dict, answers: pa.Table, layout: _Layout, smoothing: float, counted: bool) -> pa.Table:
-    tokens = _unsqueeze(block["tokens"])
+    tokens = unsqueeze(block["tokens"])
     documents = np.cumsum(tokens == _START) - 1
     all_keys = layout.keys(tokens)
     order = _stable_order(all_keys.ravel())
@@ -323,15 +276,13 @@ def _losses(block: dict, answers: pa.Table, layout: _Layout, smoothing: float, c
     numbers, own_counts = np.empty_like(all_keys), np.empty_like(all_keys)
     numbers.ravel()[order] = owners_of(key_runs)
     own_counts.ravel()[order] = np.repeat(np.diff(own_runs), np.diff(own_runs))
-    asked = np.concatenate([positions for _, positions in layout.by_bucket(sorted_keys[key_runs[:-1]])])
+    in_target, in_background = layout.buckets.received(sorted_keys[key_runs[:-1]], answers).T
 
     predicted = np.flatnonzero(tokens != _START)
     n_tokens = np.bincount(documents[predicted])
     result = {"doc_id": pa.array(block["doc_id"], pa.int64()), "n_tokens": n_tokens}
-    answers, sizes = answers.sort_by("bucket"), {}
-    for model, has_counted in (("target", np.array(block["in_target"])[documents]), ("background", counted)):
-        totals = np.empty(len(asked), np.int64)
-        totals[asked] = np.concatenate([_unsqueeze(answer) for answer in answers[model].to_pylist()])
+    sizes, is_target = {}, np.array(block["in_target"])[documents]
+    for model, totals, has_counted in (("target", in_target, is_target), ("background", in_background, counted)):
         # The empty context has the lowest key, and every token follows it.
         sizes[model] = max(totals[0], 1)
         weight = smoothing * sizes[model] / sizes["target"]
@@ -353,37 +304,3 @@ def _stable_order(keys: np.ndarray) -> np.ndarray:
 
 def _rows(batches: Iterable[pa.RecordBatch], bulky: str) -> Iterator[dict]:
     return (row for batch in in_slices(batches, bulky) for row in batch.to_pylist())
-
-
-def _count_row(bucket: int, keys: np.ndarray, target: np.ndarray, background: np.ndarray) -> dict:
-    columns = {"keys": np.diff(keys, prepend=0), "target": target, "background": background}
-    return {"bucket": bucket} | {name: _squeeze(values) for name, values in columns.items()}
-
-
-def _count_table(row: dict) -> np.ndarray:
-    return np.array([np.cumsum(_unsqueeze(row["keys"])), _unsqueeze(row["target"]), _unsqueeze(row["background"])])
-
-
-def _squeeze(values: np.ndarray) -> bytes:
-    """Non-negative integers as the byte planes that they need, compressed."""
-    n_planes = max(-(-int(values.max()).bit_length() // 8), 1)
-    planes = values.astype("<i8", order="C").view(np.uint8).reshape(-1, 8)[:, :n_planes].T
-    return bytes([n_planes]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
-
-
-def _unsqueeze(squeezed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(squeezed[1:]), np.uint8).reshape(squeezed[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    for number, plane in enumerate(planes):
-        values[:, number] = plane
-    return values.view("<i8").ravel()
-
-
-def _squeeze_words(words: np.ndarray) -> bytes:
-    """Words, none of which is empty or holds a space, compressed."""
-    return zstandard.compress(b" ".join(words.tolist()), 1)
-
-
-def _unsqueeze_words(squeezed: bytes) -> list[bytes]:
-    joined = zstandard.decompress(squeezed)
-    return joined.split(b" ") if joined else []

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from dawncast.llm.batches import as_lists
+from dawncast.llm.batches import as_lists, offsets_of, pack, unpack
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -24,6 +24,52 @@ def unsqueeze(squeezed: bytes) -> np.ndarray:
     return values.view("<i8").ravel()
 
 
+def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Runs of non-negative integers as one row each, seven bits to a byte. The eighth marks a further byte."""
+    sizes, further = np.ones(len(values), np.uint8), []
+    longer = np.flatnonzero(values > 127)
+    rests = values.take(longer) >> 7
+    while len(longer):
+        further.append((longer, rests.astype(np.uint8) | 128))
+        sizes[longer] = 1 + len(further)
+        going_on = np.flatnonzero(rests > 127)
+        longer, rests = longer.take(going_on), rests.take(going_on) >> 7
+    starts = offsets_of(sizes)
+    content = np.empty(starts[-1], np.uint8)
+    content[starts[:-1]] = values.astype(np.uint8) & 127
+    for place, (longer, digits) in enumerate(further, start=1):
+        content[place:][starts.take(longer)] = digits
+    return pack(content, starts.take(offsets))
+
+
+def from_varints(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that were given to :func:`to_varints`."""
+    content, byte_offsets = unpack(rows)
+    starts, padded = np.flatnonzero(content < 128), np.append(content, np.uint8(0))
+    values, place = content.take(starts).astype(np.int64), 1
+    longer = np.flatnonzero(padded[1:].take(starts) > 127)
+    while len(longer):
+        firsts = starts.take(longer)
+        values[longer] |= (padded[place:].take(firsts) & 127).astype(np.int64) << 7 * place
+        place += 1
+        longer = longer[padded[place:].take(firsts) > 127]
+    return values, starts.searchsorted(byte_offsets)
+
+
+def to_gaps(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Like :func:`to_varints`, for ascending runs, of which only the steps are kept."""
+    gaps, firsts = np.diff(values, prepend=0), offsets[offsets < len(values)]
+    gaps[firsts] = values[firsts]
+    return to_varints(gaps, offsets)
+
+
+def from_gaps(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that were given to :func:`to_gaps`."""
+    gaps, offsets = from_varints(rows)
+    totals = offsets_of(gaps)
+    return totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets)), offsets
+
+
 def squeeze_words(words: pa.BinaryArray) -> bytes:
     """Words, none of which is empty or holds a space, compressed."""
     return zstandard.compress(pc.binary_join(as_lists(words, np.array([0, len(words)])), b" ")[0].as_py(), 1)
