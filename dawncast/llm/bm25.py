@@ -1,126 +1,146 @@
 """BM25 retrieval within one shard of tokenised documents, weighted by statistics of the whole corpus."""
 
-import zlib
-from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from dawncast.llm.batches import expand_ranges, offsets_of, run_offsets
-from dawncast.llm.tokenizing import TokenIds
-
-TERM_BITS = 20
-DOC_BITS = 32 - TERM_BITS
-MAX_SHARD_DOCS = 1 << DOC_BITS
+from dawncast.llm.batches import expand_ranges, offsets_of, owners_of, run_offsets
+from dawncast.llm.counting import KEY_BITS
+from dawncast.llm.tokenizing import TokenIds, token_bytes
 
 # The customary BM25 constants: how fast repeats of a term saturate, and how much length counts against a document.
 _K1 = 1.2
 _B = 0.75
 
 # From this share of a shard's documents, adding a term's whole row of weights is faster than following its postings.
-_DENSE_SHARE = 1 / 24
+_DENSE_SHARE = 1 / 20
+# Up to this many documents, one matrix product adds up those rows for all seeds at once, in at most 64 MB.
+_MAX_PRESUMMED = 4096
+
+# The working arrays for this many tokens fit a processor's cache.
+_TOKENS_AT_ONCE = 1 << 15
+
+_BASE, _MODULUS = 0x9E3779B97F4A7C15, 1 << 64
+# The keys under which documents and words are counted beside the terms.
+_TOTAL_KEYS = (0, 1)
 
 
-class Terms(NamedTuple):
-    """A 32-bit hash for each word of several documents, and each document's offset among them."""
+class Postings(NamedTuple):
+    """The distinct ``terms`` of some documents, ascending, each with the documents that hold it and how often."""
 
-    hashes: np.ndarray
-    offsets: np.ndarray
+    terms: np.ndarray
+    list_sizes: np.ndarray
+    documents: np.ndarray
+    frequencies: np.ndarray
+    lengths: np.ndarray
 
-    def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Term number, document and frequency of each distinct pair, ordered by term.
+    @classmethod
+    def of(cls, words: np.ndarray, offsets: np.ndarray) -> "Postings":
+        """From the term of each word, and each document's offset among them."""
+        order, words = _in_order(words)
+        documents = owners_of(offsets).astype(np.min_scalar_type(len(offsets))).take(order)
+        runs = run_offsets(words, documents)
+        terms = words.take(runs[:-1])
+        lists = run_offsets(terms)
+        return cls(terms.take(lists[:-1]), np.diff(lists), documents.take(runs[:-1]), np.diff(runs), np.diff(offsets))
+
+    def statistics(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and counts that add up over all shards: of documents, of words, and of each term's documents."""
+        return np.append(_TOTAL_KEYS, self.terms), np.append([len(self.lengths), self.lengths.sum()], self.list_sizes)
 
-        A term's number is the top of its hash, which leaves room for ``MAX_SHARD_DOCS`` documents in one sort key.
-        """
-        documents = np.repeat(np.arange(len(self.offsets) - 1, dtype=np.uint32), np.diff(self.offsets))
-        keys = np.sort(self.hashes & ~np.uint32(MAX_SHARD_DOCS - 1) | documents)
-        runs = run_offsets(keys)
-        keys = keys[runs[:-1]]
-        return keys >> DOC_BITS, (keys & (MAX_SHARD_DOCS - 1)).astype(np.uint16), np.diff(runs)
 
-    def minhashes(self) -> np.ndarray:
-        """Two minimum hashes of each document as one sort key. The more words two share, the likelier it is equal.
+def _in_order(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of ``terms``, and the terms in that order.
 
-        Long documents have small minima, so each is mixed again lest they all sort into the first partition.
-        """
-        keys, mix = np.zeros(len(self.offsets) - 1, np.int64), np.uint32(0x9E3779B1)
-        worded = np.flatnonzero(np.diff(self.offsets))
-        for permuted in (self.hashes, self.hashes * mix):
-            keys[worded] = keys[worded] << 32 | np.minimum.reduceat(permuted, self.offsets[worded]) * mix
-        return keys
+    Sorting values is much faster than sorting positions, so each term lends its low bits to its position.
+    """
+    low_bits = (1 << len(terms).bit_length()) - 1
+    order = np.sort(terms & ~low_bits | np.arange(len(terms))) & low_bits
+    ordered = terms.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order.take(np.argsort(ordered, kind="stable"))
+        ordered = terms.take(order)
+    return order, ordered
 
 
 class TermReader:
     """Finds the words in token ids, so that texts need not travel beside them.
 
-    A word is a run of tokens with letters or digits, of which only the first may begin with anything else.
+    A word is a run of tokens with letters or digits, of which only the first may begin with anything else. Its term is
+    a 62-bit polynomial hash of its lower-cased spelling, and so does not depend on how it was split into tokens. Only
+    a letter that is itself split between tokens keeps its case.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        spellings = tokenizer.decode_batch([[token] for token in range(max(tokenizer.get_vocab().values()) + 1)])
-        self._codes = np.array([self._code(spelling) for spelling in spellings], np.uint32)
-
-    @property
-    def n_ids(self) -> int:
-        """One more than the largest id."""
-        return len(self._codes)
-
-    @staticmethod
-    def _code(spelling: str) -> int:
-        """A hash of the token, whose bit 1 says that it is part of a word and bit 0 that it can continue one."""
-        # A token that holds part of a character decodes to the replacement character.
-        letters = [character.isalnum() or character == "\ufffd" for character in spelling]
-        if not any(letters):
-            return 0
-        return zlib.crc32(spelling.strip().lower().encode()) & ~3 | 2 | letters[0]
-
-    def __call__(self, tokens: TokenIds) -> Terms:
-        codes = self._codes.take(tokens.ids)
-        flags = codes.astype(np.uint8)
-        in_word = (flags & 2).astype(bool)
-        continues = np.zeros(len(codes) + 1, bool)
-        continues[1:-1] = in_word[:-1] & (flags[1:] & 1).view(bool)
-        continues[tokens.offsets] = False
+        self.n_ids = max(tokenizer.get_vocab().values()) + 1
+        spellings, continues = [], []
+        for token, text in enumerate(tokenizer.decode_batch([[token] for token in range(self.n_ids)])):
+            # A token that holds part of a character decodes to the replacement character.
+            letters = [character.isalnum() or character == "\ufffd" for character in text]
+            is_split = "\ufffd" in text
+            spelling = token_bytes(tokenizer.id_to_token(token)).lower() if is_split else text.lower().encode()
+            spellings.append(spelling.strip() if any(letters) else b"")
+            continues.append(any(letters[:1]))
+        lengths = np.array(list(map(len, spellings)))
+        powers, inverses = (
+            np.array([pow(_BASE, sign * n, _MODULUS) for n in range(lengths.max() + 1)], np.uint64) for sign in (1, -1)
+        )
+        weighted = np.frombuffer(b"".join(spellings), np.uint8) * powers[expand_ranges(np.ones_like(lengths), lengths)]
+        self._hashes = np.diff(np.append(np.uint64(0), weighted.cumsum())[offsets_of(lengths)])
+        self._powers, self._inverses = powers[lengths], inverses[lengths]
+        self._in_word, self._continues = lengths > 0, np.array(continues)
+
+    def __call__(self, tokens: TokenIds) -> Postings:
+        bounds = pairwise(run_offsets(tokens.offsets[:-1] // _TOKENS_AT_ONCE).tolist())
+        parts = (self._terms(tokens.ids, tokens.offsets[first : last + 1]) for first, last in bounds)
+        terms, lengths = map(np.concatenate, zip(*parts))
+        return Postings.of(terms, offsets_of(lengths))
+
+    def _terms(self, all_ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The term of each word of some consecutive documents, and how many words each of those has."""
+        ids, offsets = all_ids[offsets[0] : offsets[-1]].astype(np.intp), offsets - offsets[0]
+        in_word, continues = self._in_word.take(ids), np.zeros(len(ids) + 1, bool)
+        continues[1:-1] = in_word[:-1] & self._continues.take(ids[1:])
+        continues[offsets] = False
         starts = np.flatnonzero(in_word & ~continues[:-1])
-        totals = np.zeros(len(codes) + 1, np.uint32)
-        np.cumsum(codes, out=totals[1:])
-        sums = np.diff(totals.take(starts), append=totals[-1:])
-        return Terms((sums ^ (sums >> 15)) * np.uint32(0x85EBCA6B), np.searchsorted(starts, tokens.offsets))
 
+        def running_product(factors: np.ndarray) -> np.ndarray:
+            products = np.ones(len(ids) + 1, np.uint64)
+            factors.take(ids, out=products[1:], mode="wrap")
+            return products.cumprod(out=products)
 
-@dataclass(frozen=True)
-class CorpusStatistics:
-    """The inverse document frequency of each of the ``2 ** TERM_BITS`` term numbers, and the mean length in words."""
-
-    idf: np.ndarray
-    mean_length: float
-    n_documents: int
-
-    @classmethod
-    def from_counts(cls, frequencies: np.ndarray, n_documents: int, n_words: int) -> "CorpusStatistics":
-        """From the number of documents that hold each term."""
-        idf = np.log1p((n_documents - frequencies + 0.5) / (frequencies + 0.5))
-        return cls(idf.astype(np.float32), max(n_words, 1) / max(n_documents, 1), n_documents)
+        # All tokens are hashed as one long text, and each word's share is then shifted back to the start.
+        shifted = running_product(self._powers)[:-1]
+        shifted *= self._hashes.take(ids)
+        totals = shifted.cumsum(out=shifted).take(np.append(starts, len(ids))[1:] - 1)
+        hashes = np.diff(totals, prepend=np.uint64(0)) * running_product(self._inverses).take(starts)
+        terms = np.maximum((hashes >> (64 - KEY_BITS)).view(np.int64), len(_TOTAL_KEYS))
+        return terms, np.diff(starts.searchsorted(offsets))
 
 
 class ShardIndex:
-    """An inverted index over at most ``MAX_SHARD_DOCS`` documents, each of which can also serve as a query."""
+    """An inverted index over one shard's documents, each of which can also serve as a query.
+
+    ``totals`` are the corpus-wide counts for the keys of :meth:`Postings.statistics`.
+    """
 
-    def __init__(self, terms: Terms, corpus: CorpusStatistics):
-        numbers, documents, frequencies = terms.postings()
-        self.n_documents = len(terms.offsets) - 1
+    def __init__(self, postings: Postings, totals: np.ndarray):
+        self.n_documents = len(postings.lengths)
+        (n_in_corpus, n_words), holders = np.split(totals, [len(_TOTAL_KEYS)])
         # A term of a single document leads to no other.
-        list_sizes = np.diff(run_offsets(numbers))
-        shared = np.flatnonzero(np.repeat(list_sizes > 1, list_sizes))
-        self._documents, frequencies = documents.take(shared), frequencies.take(shared).astype(np.float32)
-        self._list_sizes = list_sizes[list_sizes > 1]
+        is_shared = postings.list_sizes > 1
+        shared = np.flatnonzero(np.repeat(is_shared, postings.list_sizes))
+        self._documents, self._list_sizes = postings.documents.take(shared), postings.list_sizes[is_shared]
         self._list_starts = offsets_of(self._list_sizes)[:-1]
         self._list_of = np.repeat(np.arange(len(self._list_sizes), dtype=np.int32), self._list_sizes)
 
-        damping = (_K1 * (1 - _B + _B * np.diff(terms.offsets) / corpus.mean_length)).astype(np.float32)
+        idf = np.log1p((n_in_corpus - holders[is_shared] + 0.5) / (holders[is_shared] + 0.5)).astype(np.float32)
+        damping = (_K1 * (1 - _B + _B * postings.lengths * n_in_corpus / max(n_words, 1))).astype(np.float32)
+        frequencies = postings.frequencies.take(shared).astype(np.float32)
         saturated = frequencies * (_K1 + 1) / (frequencies + damping.take(self._documents))
-        self._weights = corpus.idf.take(numbers.take(shared)) * saturated
+        self._weights = np.repeat(idf, self._list_sizes) * saturated
         self._by_document = np.argsort(self._documents, kind="stable")
         self._document_offsets = offsets_of(np.bincount(self._documents, minlength=self.n_documents))
 
@@ -130,6 +150,7 @@ class ShardIndex:
         dense = np.repeat(is_dense, self._list_sizes)
         row_starts = np.repeat(np.arange(len(self._rows)) * self.n_documents, self._list_sizes[is_dense])
         self._rows.ravel()[row_starts + self._documents[dense]] = self._weights[dense]
+        self._row_sums = np.sign(self._rows).T @ self._rows if self.n_documents <= _MAX_PRESUMMED else None
 
     def scores(self, seed: int, query_terms: int | None = None) -> np.ndarray:
         """Every document's BM25 score for all of the seed's terms, or just for its ``query_terms`` weightiest."""
@@ -141,4 +162,6 @@ class ShardIndex:
         lists = lists[rows < 0]
         postings = expand_ranges(self._list_starts.take(lists), self._list_sizes.take(lists))
         of_rare = np.bincount(self._documents.take(postings), self._weights.take(postings), self.n_documents)
+        if self._row_sums is not None and query_terms is None:
+            return of_rare + self._row_sums[seed]
         return of_rare + self._rows.take(rows[rows >= 0], axis=0).sum(axis=0)

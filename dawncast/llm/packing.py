@@ -1,31 +1,36 @@
 """Packing documents into fixed-length training sequences so that each sequence holds related texts.
 
-Documents are tokenised once and sorted by their minimum word hashes, which brings those with common words into the
-same shard. Each shard gets a BM25 index. The document that opens a window is its seed: the index ranks the unused
-documents for it, and the best ones fill the window. The one that overflows is cut, and seeds the window that its
-tail opens. No window has a gap, except the last one of each partition.
+Documents are tokenised once and dealt into shards: by their group, such as a language, and within that by their minimum
+hashes, which brings texts with much in common together. Each shard gets a BM25 index, weighted by exact counts over the
+whole corpus. The document that opens a window is its seed: the index ranks the shard's unused documents for it, and
+the best ones fill the window. The one that overflows is cut, and seeds the window that its tail opens. No window has a
+gap, except the last one of each shard.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dawncast.llm.batches import expand_ranges, in_slices, offsets_of, pack, unpack
-from dawncast.llm.bm25 import MAX_SHARD_DOCS, TERM_BITS, CorpusStatistics, ShardIndex, TermReader
+from dawncast.llm.bm25 import ShardIndex, TermReader
+from dawncast.llm.counting import MESSAGES, Buckets
 from dawncast.llm.frames import texts_of
 from dawncast.llm.tokenizing import ChunkEncoder, TokenIds, library_encoder
 from dawncast.session import materialize, per_worker
+from dawncast.sources.store import small_table
 
-_SHARD_BYTES = 6 << 20
-_MIN_WINDOWS_PER_RANGE = 200
-_COUNTERS_PER_ROW = 1 << 12
+# However short a document is, ranking it costs about as much as handling this many tokens.
+_LEAST_LOAD = 512
+_HEAVIEST = 50_000
+_TOKENS_PER_BUCKET = 20_000_000
+_TOKENIZED = "doc_id long, group long, minhashes long, load long, ids binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -35,48 +40,68 @@ def pack_by_retrieval(
     window: int,
     end_id: int,
     query_terms: int | None = None,
+    shard_tokens: int | None = 3_000_000,
+    group_col: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Cut all documents, each followed by ``end_id``, into pieces that fill sequences of ``window`` ids.
 
     A piece has ``doc_id``, ``start`` (its document's ids before it), ``length``, ``doc_tokens``, ``sequence_id``,
-    ``offset`` in that sequence and ``ids`` as little-endian uint32. Each id lies in exactly one piece. Sequence ids
-    are unique but not consecutive. A seed's query is all its terms, unless ``query_terms`` asks for only so many of
-    the weightiest. It ranks the seed's own shard, which holds at most 4,096 documents and about 6 MB of ids.
+    ``offset`` in that sequence and ``ids`` as little-endian uint32. Each id lies in exactly one piece. A sequence id
+    has the shard's number above its low 32 bits. The pieces do not depend on how the rows are partitioned.
 
-    Every row is packed, also if it is repeated or its id is null. A null or empty text is just ``end_id``, and a long
-    one spans consecutive sequences. Equal scores, as for a seed without neighbours, go to the first document in
-    shard order. Other columns are ignored, and an empty table gives no pieces.
+    A seed's query is all its terms, unless ``query_terms`` asks for only so many of the weightiest. It ranks the seed's
+    own shard of about ``shard_tokens``, so a better neighbour in another shard is missed. The work per document grows
+    with that size; ``None`` makes the corpus one shard, which is exact but must fit one task. Each value of
+    ``group_col`` that can fill a fifth of a shard has shards of its own.
+
+    Every row is packed, also if it is repeated or its id or group is null. A null or empty text is just ``end_id``, and
+    a long one spans consecutive sequences. Equal scores, as for a seed without neighbours, go to the smallest id, a
+    null one last. Other columns are ignored, and an empty table gives no pieces.
     """
-    if window < 1 or (query_terms is not None and query_terms < 1):
-        raise ValueError("window and query_terms must be positive.")
+    if any(size is not None and size < 1 for size in (window, query_terms, shard_tokens)):
+        raise ValueError("window, query_terms and shard_tokens must be positive.")
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
-    read_terms = TermReader(Tokenizer.from_str(definition))
-    stored = {"read_terms": read_terms, "id_type": "<u2" if read_terms.n_ids <= 1 << 16 else "<u4"}
-    tokenize = partial(_tokenize, encoder=per_worker(spark, partial(library_encoder, definition)), **stored)
-    tokenized = texts_of(docs, id_col, text_col).mapInArrow(tokenize, "doc_id long, minhashes long, ids binary")
-    tokenized = materialize(tokenized.withColumn("row", F.monotonically_increasing_id()))
-
-    statistics = _corpus_statistics(tokenized, **stored)
-    corpus = per_worker(spark, lambda: statistics)
-    # The row number makes the order total, so that any number of copies is spread evenly.
-    order = ("minhashes", "doc_id", "row")
-    # Every partition ends in a part-filled window, so none should be short.
-    n_ranges = 1 + int(statistics.n_documents * (1 + statistics.mean_length)) // (_MIN_WINDOWS_PER_RANGE * window)
-    n_ranges = min(n_ranges, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    shards = tokenized.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order).select("doc_id", "ids")
-    fill = partial(_fill_windows, corpus=corpus, window=window, end_id=end_id, query_terms=query_terms, **stored)
-    return shards.mapInArrow(fill, _PIECES)
+    reader = TermReader(Tokenizer.from_str(definition))
+    read_terms, id_type = per_worker(spark, lambda: reader), "<u2" if reader.n_ids <= 1 << 16 else "<u4"
+    tokenize = partial(_tokenize, encoder=per_worker(spark, partial(library_encoder, definition)), id_type=id_type)
+    texts = texts_of(docs, id_col, text_col, F.xxhash64(F.col(group_col) if group_col else F.lit(0)).alias("group"))
+    tokenized = materialize(texts.mapInArrow(tokenize, _TOKENIZED))
+
+    loads = materialize(tokenized.groupBy("group", "minhashes").agg(F.sum("load").alias("load")))
+    total = loads.agg(F.sum("load")).first()[0] or 1
+    shards = _with_shards(tokenized, loads, total, shard_tokens).select("shard", "doc_id", "ids").groupBy("shard")
+    buckets = Buckets(max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), total // _TOKENS_PER_BUCKET))
+
+    def count_terms(shard: tuple, own: pa.Table) -> pa.Table:
+        postings = read_terms()(TokenIds(*unpack(own["ids"].combine_chunks(), id_type)))
+        return pa.table(buckets.messages(shard[0].as_py(), *postings.statistics()))
+
+    def fill_windows(shard: tuple, own: pa.Table, totals: pa.Table) -> pa.Table:
+        own = own.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+        tokens = TokenIds(*unpack(own["ids"].combine_chunks(), id_type))
+        postings = read_terms()(tokens)
+        index = ShardIndex(postings, buckets.received(postings.statistics()[0], totals).ravel())
+        own = own.take(retrieval_order(index, (np.diff(tokens.offsets) + 1).tolist(), window, query_terms))
+        ids, offsets = unpack(own["ids"].combine_chunks(), id_type)
+        stream = TokenIds(ids.astype("<u4"), offsets).ended_by(end_id)
+        return _cut_into_pieces(own["doc_id"], stream, window, first_sequence=shard[0].as_py() << 32)
+
+    counted = materialize(shards.applyInArrow(count_terms, MESSAGES))
+    totals = materialize(buckets.answers(counted, buckets.totals(counted)))
+    return shards.cogroup(totals.groupBy("block")).applyInArrow(fill_windows, _PIECES)
 
 
 def padded_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
     """Join pieces into one row per ``sequence_id``: ``n_tokens``, the pieces' ``doc_ids`` and ``lengths``, ``ids``.
 
-    ``ids`` is filled up to ``window`` with ``pad_id``, unless ``n_tokens`` is a power of two.
+    ``ids`` is filled up to ``window`` with ``pad_id``, unless ``n_tokens`` is a power of two. A repeated piece counts
+    once, other columns are ignored, and no pieces give no sequences.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    joined = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
+    joined = pieces.groupBy("sequence_id").agg(F.array_distinct(parts).alias("parts"))
+    joined = joined.withColumn("n_tokens", F.aggregate("parts.length", F.lit(0).cast("long"), lambda n, more: n + more))
     content = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     n_pads = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(window - F.col("n_tokens")).cast("int")
     padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), n_pads))
@@ -89,17 +114,16 @@ def padded_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
     )
 
 
-def retrieval_order(
-    index: ShardIndex, lengths: list[int], filled: int, window: int, query_terms: int | None = None
-) -> list[int]:
-    """The order in which a shard's documents fill windows, the first of which already holds ``filled`` ids."""
+def retrieval_order(index: ShardIndex, lengths: list[int], window: int, query_terms: int | None = None) -> list[int]:
+    """The order in which a shard's documents fill windows."""
     penalties = np.zeros(index.n_documents)
-    scores = penalties.copy()
-    order: list[int] = []
+    order, filled = [], 0
     for _ in lengths:
+        if not filled:
+            scores = penalties.copy()
         best = int(scores.argmax())
         scores[best] = penalties[best] = -np.inf
-        opens_window = not order or filled == 0 or filled + lengths[best] > window
+        opens_window = not filled or filled + lengths[best] > window
         filled = (filled + lengths[best]) % window
         if opens_window and filled:
             scores = index.scores(best, query_terms) + penalties
@@ -108,83 +132,63 @@ def retrieval_order(
 
 
 def _tokenize(
-    batches: Iterable[pa.RecordBatch], encoder: Callable[[], ChunkEncoder], read_terms: TermReader, id_type: str
+    batches: Iterable[pa.RecordBatch], encoder: Callable[[], ChunkEncoder], id_type: str
 ) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text"):
         tokens = encoder()(batch["text"])
+        described = {"minhashes": _minhashes(tokens), "load": np.maximum(np.diff(tokens.offsets), _LEAST_LOAD)}
         ids = pack(tokens.ids.astype(id_type), tokens.offsets)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "minhashes": read_terms(tokens).minhashes(), "ids": ids})
-
-
-def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, "ids", _SHARD_BYTES):
-        yield from (batch.slice(start, MAX_SHARD_DOCS) for start in range(0, len(batch), MAX_SHARD_DOCS))
-
-
-def _corpus_statistics(tokenized: DataFrame, read_terms: TermReader, id_type: str) -> CorpusStatistics:
-    """Count over all documents. The counters have a fixed size, so their sums can be collected and broadcast."""
-    n_terms = 1 << TERM_BITS
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(n_terms + _COUNTERS_PER_ROW, np.int64)
-        for shard in _shards(batches):
-            terms = read_terms(TokenIds(*unpack(shard["ids"], id_type)))
-            counters[:n_terms] += np.bincount(terms.postings()[0], minlength=n_terms)
-            counters[n_terms : n_terms + 2] += len(shard), len(terms.hashes)
-        edges = np.arange(0, len(counters) + 1, _COUNTERS_PER_ROW)
-        rows = pa.record_batch({"first": edges[:-1], "counters": pack(counters, edges)})
-        yield rows.filter(counters.reshape(-1, _COUNTERS_PER_ROW).any(axis=1))
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            counters = unpack(batch["counters"], "<i8")[0].reshape(-1, _COUNTERS_PER_ROW)
-            for first, some in zip(batch["first"].to_pylist(), counters):
-                sums[first] = sums.get(first, 0) + some
-        yield from (pa.record_batch({"first": [first], "counters": [some.tobytes()]}) for first, some in sums.items())
-
-    schema = "first long, counters binary"
-    totals = np.zeros(n_terms + _COUNTERS_PER_ROW, np.int64)
-    # Every task sends all counters, so there are only a few tasks per core.
-    n_tasks = 2 * tokenized.sparkSession.sparkContext.defaultParallelism
-    partial_counts = tokenized.select("ids").coalesce(n_tasks).mapInArrow(count, schema)
-    for first, counters in partial_counts.repartition("first").mapInArrow(add_up, schema).collect():
-        totals[first : first + _COUNTERS_PER_ROW] = np.frombuffer(counters, "<i8")
-    return CorpusStatistics.from_counts(totals[:n_terms], *totals[n_terms : n_terms + 2].tolist())
-
-
-def _fill_windows(
-    batches: Iterable[pa.RecordBatch],
-    corpus: Callable[[], CorpusStatistics],
-    window: int,
-    end_id: int,
-    query_terms: int | None,
-    read_terms: TermReader,
-    id_type: str,
-) -> Iterator[pa.RecordBatch]:
-    first_sequence, placed = TaskContext.get().partitionId() << 32, 0
-    for shard in _shards(batches):
-        tokens = TokenIds(*unpack(shard["ids"], id_type))
-        index = ShardIndex(read_terms(tokens), corpus())
-        lengths = np.diff(tokens.offsets) + 1
-        shard = shard.take(retrieval_order(index, lengths.tolist(), placed % window, window, query_terms))
-        ids, offsets = unpack(shard["ids"], id_type)
-        stream = TokenIds(ids.astype("<u4"), offsets).ended_by(end_id)
-        yield _cut_into_pieces(shard["doc_id"], stream, placed, window, first_sequence)
-        placed += len(stream.ids)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "group": batch["group"], **described, "ids": ids})
+
+
+def _minhashes(tokens: TokenIds) -> np.ndarray:
+    """Two minimum hashes of each text's pairs of tokens, as one key. The more two share, the likelier it is equal."""
+    keys, worded = np.zeros(len(tokens.offsets) - 1, np.int64), np.flatnonzero(np.diff(tokens.offsets))
+    before = np.roll(tokens.ids, 1)
+    before[tokens.offsets[worded]] = 0
+    hashes = before << 16 ^ tokens.ids
+    for mix in (0x9E3779B1, 0x85EBCA6B):
+        hashes = (hashes ^ (hashes >> 15)) * np.uint32(mix)
+        keys[worded] = keys[worded] << 32 | np.minimum.reduceat(hashes, tokens.offsets[worded])
+    return keys
 
 
-def _cut_into_pieces(
-    doc_ids: pa.Array, stream: TokenIds, placed: int, window: int, first_sequence: int
-) -> pa.RecordBatch:
-    """Cut documents that follow ``placed`` earlier ids wherever a window ends."""
-    begins, ends = placed + stream.offsets[:-1], placed + stream.offsets[1:]
+def _with_shards(tokenized: DataFrame, loads: DataFrame, total: int, shard_tokens: int | None) -> DataFrame:
+    """Add each document's ``shard``, which depends on the rows alone. ``loads`` sums them by group and minimum hashes.
+
+    Only a fixed number of the heaviest groups and keys are broadcast, which leaves no other over a 50,000th of all.
+    """
+    if shard_tokens is None:
+        return tokenized.withColumn("shard", F.col("group") * 0)
+
+    def heaviest(rows: DataFrame, share_of_shard: float) -> DataFrame:
+        heavy = rows.where(F.col("load") > share_of_shard * shard_tokens)
+        return heavy.orderBy(F.desc("load"), *rows.columns).limit(_HEAVIEST)
+
+    large_groups = sorted(heaviest(loads.groupBy("group").agg(F.sum("load").alias("load")), 1 / 5).collect())
+    n_common = max(math.ceil((total - sum(load for _, load in large_groups)) / shard_tokens), 1)
+    ranges, first = [], n_common
+    for group, load in large_groups:
+        ranges.append({"group": group, "first": first, "n_shards": math.ceil(load / shard_tokens)})
+        first += ranges[-1]["n_shards"]
+    ranges = small_table(tokenized.sparkSession, ranges, "group long, first long, n_shards long")
+    # A crowd of copies is dealt out by its ids, so that it cannot swell one shard.
+    crowds = heaviest(loads, 1 / 32).select("group", "minhashes", F.lit(True).alias("is_crowd"))
+    lot = F.xxhash64("minhashes", F.when(F.col("is_crowd"), F.col("doc_id")))
+    shard = F.coalesce("first", F.lit(0)) + F.pmod(lot, F.coalesce("n_shards", F.lit(n_common)))
+    placed = tokenized.join(F.broadcast(ranges), "group", "left").join(F.broadcast(crowds), crowds.columns[:2], "left")
+    return placed.withColumn("shard", shard)
+
+
+def _cut_into_pieces(doc_ids: pa.ChunkedArray, stream: TokenIds, window: int, first_sequence: int) -> pa.Table:
+    """Cut consecutive documents wherever a window ends."""
+    begins, ends = stream.offsets[:-1], stream.offsets[1:]
     n_pieces = (ends - 1) // window - begins // window + 1
     documents = np.repeat(np.arange(len(n_pieces)), n_pieces)
     sequences = expand_ranges(begins // window, n_pieces)
     starts = np.maximum(begins[documents], sequences * window)
     lengths = np.diff(starts, append=ends[-1])
-    return pa.record_batch(
+    return pa.table(
         {
             "doc_id": doc_ids.take(documents),
             "start": starts - begins[documents],

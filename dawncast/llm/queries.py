@@ -45,7 +45,8 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of all training sequences, with their ``ids`` and a checksum of those."""
-    pieces = packing.pack_by_retrieval(docs, vocabulary_path(TOKENIZER_FILE, tokenizer_dir), SEQUENCE_TOKENS, end_id=0)
+    tokenizer, language = vocabulary_path(TOKENIZER_FILE, tokenizer_dir), "lang" if "lang" in docs.columns else None
+    pieces = packing.pack_by_retrieval(docs, tokenizer, SEQUENCE_TOKENS, end_id=0, group_col=language)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 

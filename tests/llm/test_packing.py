@@ -1,20 +1,28 @@
 import math
 import random
+import re
 from collections import Counter, defaultdict
+from operator import attrgetter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from dawncast.llm.bm25 import DOC_BITS, TERM_BITS, CorpusStatistics, ShardIndex, Terms
+from dawncast.llm import bm25
+from dawncast.llm.bm25 import Postings, ShardIndex
 from dawncast.llm.packing import pack_by_retrieval, padded_sequences, retrieval_order
 from dawncast.llm.queries import TOKENIZER_FILE
 from dawncast.llm.tokenizing import vocabulary_path
 from tests.llm.brute_force import library_ids
-from tests.llm.corpora import documents, odd_rows, prose, words
+from tests.llm.corpora import bag, documents, odd_rows, prose, words
+from tests.support import settings
 
+PLACE = attrgetter("sequence_id", "offset")
 
-def packed(spark, rows, window):
-    return pack_by_retrieval(documents(spark, rows), vocabulary_path(TOKENIZER_FILE), window, end_id=0)
+
+def packed(spark, rows, window, n_partitions=3, **options):
+    docs = documents(spark, rows, n_partitions).withColumn("lang", F.col("doc_id") % 2)
+    return pack_by_retrieval(docs, vocabulary_path(TOKENIZER_FILE), window, end_id=0, **options)
 
 
 def ids_of(row) -> list[int]:
@@ -22,14 +30,13 @@ def ids_of(row) -> list[int]:
 
 
 def index_of(texts: list[list[int]]) -> ShardIndex:
-    terms = Terms(np.array(sum(texts, []), np.uint32) << DOC_BITS, np.cumsum([0, *map(len, texts)]))
-    frequencies = np.bincount(terms.postings()[0], minlength=1 << TERM_BITS)
-    return ShardIndex(terms, CorpusStatistics.from_counts(frequencies, len(texts), len(terms.hashes)))
+    postings = Postings.of(np.array(sum(texts, [])), np.cumsum([0, *map(len, texts)]))
+    return ShardIndex(postings, postings.statistics()[1])
 
 
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark):
     rows = odd_rows() + [(n, prose(n, 3 * n)) for n in range(60)]
-    pieces = sorted(packed(spark, rows, 64).collect(), key=lambda piece: (piece.sequence_id, piece.offset))
+    pieces = sorted(packed(spark, rows, 64, shard_tokens=40_000).collect(), key=PLACE)
     filled, rebuilt = Counter(), []
     for piece in pieces:
         if piece.start == 0:
@@ -53,7 +60,46 @@ def test_sequences_hold_documents_of_one_topic(spark):
     assert np.mean([len(found) == 1 for found in topics_in.values()]) > 0.75
 
 
-def test_scores_equal_the_bm25_formula():
+def test_in_every_shard_each_seed_takes_the_best_unused_document_by_corpus_wide_weights(spark):
+    rng, vocabulary = random.Random(1), words(0, 500)
+    vocabulary += [word.title() for word in vocabulary if word[0].isascii()]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randrange(60))) for _ in range(240)]
+    pieces = packed(spark, list(enumerate(texts)), 128, shard_tokens=21_000, group_col="lang").collect()
+    counts = [Counter(re.findall(r"\w+", text.lower())) for text in texts]
+    holders, mean_length = Counter(term for own in counts for term in own), np.mean([own.total() for own in counts])
+
+    def score(seed: int, other: int) -> float:
+        own, damping = counts[other], 1.2 * (0.25 + 0.75 * counts[other].total() / mean_length)
+        idf = {term: math.log(1 + (240 - holders[term] + 0.5) / (holders[term] + 0.5)) for term in counts[seed]}
+        return sum(weight * own[term] * 2.2 / (own[term] + damping) for term, weight in idf.items())
+
+    unused = defaultdict(set)
+    for piece in pieces:
+        unused[piece.sequence_id >> 32].add(piece.doc_id)
+    assert len(unused) == 6 and all(len({doc_id % 2 for doc_id in shard}) == 1 for shard in unused.values())
+    for piece in sorted(pieces, key=PLACE):
+        left = unused[piece.sequence_id >> 32]
+        if piece.offset == 0:
+            seed = piece.doc_id
+        else:
+            assert score(seed, piece.doc_id) == pytest.approx(max(score(seed, other) for other in left), rel=1e-5)
+        left.discard(piece.doc_id)
+
+
+def test_the_pieces_depend_on_the_rows_alone_and_copies_are_spread(spark):
+    rows = [(n, prose(max(n, 100), 40)) for n in range(300)]
+    first = bag(packed(spark, rows, 128, shard_tokens=20_000), "doc_id", "start", "sequence_id", "offset")
+    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        again = packed(spark, rows[::-1], 128, n_partitions=5, shard_tokens=20_000)
+        assert bag(again, "doc_id", "start", "sequence_id", "offset") == first
+    assert max(Counter(sequence >> 32 for _, start, sequence, _ in first if start == 0).values()) < 60
+    whole = packed(spark, rows, 128, shard_tokens=None, group_col="lang").collect()
+    assert {piece.sequence_id >> 32 for piece in whole} == {0}
+
+
+@pytest.mark.parametrize("presummed", [0, 25])
+def test_scores_equal_the_bm25_formula(monkeypatch, presummed):
+    monkeypatch.setattr(bm25, "_MAX_PRESUMMED", presummed)
     rng = random.Random(2)
     texts = [rng.choices(range(1, 30), k=rng.randrange(20)) for _ in range(25)]
     mean_length, index = np.mean(list(map(len, texts))), index_of(texts)
@@ -73,18 +119,19 @@ def test_every_term_of_a_long_seed_counts():
     texts = [rare + common, rare + list(range(400, 568)), *[common] * 9, *([n] * 200 for n in range(1000, 1100))]
     index = index_of(texts)
     assert index.scores(0) == pytest.approx(index.scores(0, len(texts[0])))
-    assert retrieval_order(index, [4] * len(texts), filled=0, window=8)[:2] == [0, 2]
-    assert retrieval_order(index, [4] * len(texts), filled=0, window=8, query_terms=32)[:2] == [0, 1]
+    assert retrieval_order(index, [4] * len(texts), window=8)[:2] == [0, 2]
+    assert retrieval_order(index, [4] * len(texts), window=8, query_terms=32)[:2] == [0, 1]
 
 
 def test_the_cut_document_seeds_the_next_window():
     index = index_of([[1, 2], [9, 8], [5, 6], [2, 5], [1, 2], []])
-    assert retrieval_order(index, [4] * 6, filled=0, window=10, query_terms=8) == [0, 4, 3, 2, 1, 5]
+    assert retrieval_order(index, [4] * 6, window=10, query_terms=8) == [0, 4, 3, 2, 1, 5]
 
 
 @pytest.mark.parametrize(("n_rows", "sizes"), [(19, [16, 16]), (20, [16, 4])])
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, n_rows, sizes):
-    sequences = padded_sequences(packed(spark, [(n, None) for n in range(n_rows)], 16), 16, pad_id=7)
+    pieces = packed(spark, [(n, None) for n in range(n_rows)], 16).selectExpr("*", "1 AS parts", "1 AS n_tokens")
+    sequences = padded_sequences(pieces.union(pieces.where("doc_id < 3")), 16, pad_id=7)
     found = sequences.orderBy("sequence_id").collect()
     assert [len(ids_of(row)) for row in found] == sizes
     assert sum(map(ids_of, found), []) == [0] * n_rows + [7] * (sum(sizes) - n_rows)
@@ -92,4 +139,5 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, n_row
 
 
 def test_an_empty_table_gives_no_pieces(spark):
-    assert packed(spark, [], 64).collect() == []
+    pieces = packed(spark, [], 64)
+    assert pieces.collect() == padded_sequences(pieces, 64, pad_id=7).collect() == []
