@@ -83,7 +83,7 @@ def drop_exact_duplicates(
     docs: DataFrame, history: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The whole rows of ``docs`` that :func:`exact_duplicates` keeps."""
-    return one_row_each(docs, exact_duplicates(docs, history, id_col, text_col).where("kept"), id_col, text_col)
+    return one_row_each(docs, exact_duplicates(docs, history, id_col, text_col), id_col, text_col)
 
 
 def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -11,6 +11,7 @@ from dawncast.session import materialize
 _ROWS_PER_SALT = 256
 _SALTED_KEYS = 50_000
 _BROADCAST_KEYS = 200_000
+_FEW_PARTS = 8
 
 TILE = ("low_part", "high_part")
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -62,7 +63,12 @@ def skewed_join(
 
 
 def in_tiles(
-    rows: DataFrame, keys: Sequence[str], member: str, part_size: int, clique: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    part_size: int,
+    clique: Column | None = None,
+    largest_part: Column | None = None,
 ) -> DataFrame:
     """Arrange groups for comparing their members with one another, so that no task needs a whole large group.
 
@@ -70,6 +76,9 @@ def in_tiles(
     named by ``low_part`` and ``high_part``. Any two members meet in exactly one tile. A smaller group is a single
     tile. Each tile lies in one partition, in one run of rows that is ordered by ``part`` and ``member``.
 
+    A member is copied once per part. Given ``largest_part``, a group that would have more than eight parts gets larger
+    ones instead, up to that size, and until then its rows grow only in proportion to it.
+
     Members with the same ``clique``, if not null, need not meet. The largest clique of a large group gets parts of
     its own, which are paired only with the others, so its cost is linear in its size.
     """
@@ -83,8 +92,14 @@ def in_tiles(
     else:
         sized = skewed_join(rows, large, keys, sizes=large)
 
+    def n_parts(n_members: Column) -> Column:
+        small = F.ceil(n_members / part_size)
+        if largest_part is None:
+            return small
+        return F.least(small, F.greatest(F.ceil(n_members / largest_part), F.lit(_FEW_PARTS)))
+
     n_inside, is_inside = F.coalesce("largest.count", F.lit(0)), clique == F.col("largest.name")
-    n_inner, n_outer = (F.ceil(n / part_size) for n in (n_inside, F.coalesce("count", F.lit(1)) - n_inside))
+    n_inner, n_outer = n_parts(n_inside), n_parts(F.coalesce("count", F.lit(1)) - n_inside)
     part = F.when(is_inside, n_outer + F.pmod(F.xxhash64(member), n_inner))
     n_partners = F.when(is_inside, n_outer).otherwise(n_outer + n_inner)
     tiled = (
@@ -102,8 +117,24 @@ def document_key(doc_id: Column, text: Column) -> Column:
     return F.struct(doc_id.cast("long").alias("doc_id"), digest.alias("digest"))
 
 
-def one_row_each(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One whole row of ``docs`` for each :func:`document_key` in the column ``document`` of ``chosen``."""
+def one_row_each(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One whole row of ``docs`` for each :func:`document_key` of which any row is ``kept``.
+
+    ``verdicts`` has the ``document`` key of every row. If the keys that are dropped or repeated are few enough to
+    broadcast, all other rows stay where they are. Beyond that, the rows are shuffled once.
+    """
     keyed = docs.select(document_key(F.col(id_col), F.col(text_col)).alias("document"), F.struct("*").alias("row"))
-    single = keyed.groupBy("document").agg(F.any_value("row").alias("row"))
-    return single.join(chosen.select("document"), "document", "left_semi").select("row.*")
+    tallies = verdicts.groupBy("document").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("count"))
+    unusual = materialize(tallies.where(~F.col("kept") | (F.col("count") > 1)))
+    dropped, repeated = (unusual.where(F.col("kept") == kept).select("document") for kept in (False, True))
+
+    def folded(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("document").agg(F.any_value("row").alias("row"))
+
+    n_unusual, n_repeated = unusual.agg(F.count("*"), F.count_if("kept")).first()
+    if n_unusual > _BROADCAST_KEYS:
+        return folded(keyed).join(dropped, "document", "left_anti").select("row.*")
+    rows = keyed.join(F.broadcast(unusual), "document", "left_anti")
+    if n_repeated:
+        rows = rows.union(folded(keyed.join(F.broadcast(repeated), "document", "left_semi")))
+    return rows.select("row.*")

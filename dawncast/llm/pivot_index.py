@@ -7,15 +7,16 @@ list that holds both, so tasks can pass on link counts and spanning forests inst
 
 Vectors within half the linking angle of their nearest pivot form a *clique*: by the triangle inequality they all link
 with each other, so they are counted rather than compared. A large group of near copies is all but sure to supply a
-pivot, which keeps its cost linear as long as it is that tight.
+pivot at its centre, which keeps its cost linear as long as it is that tight. The members of a looser group must be
+compared, but its tiles grow with it, so that each vector is shuffled only a few times.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import combinations, pairwise
+from functools import cache, partial
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from dawncast.llm.frames import TILE, in_tiles, skewed_join
 from dawncast.session import materialize
 
 _VECTORS_AT_ONCE = 1024
+_COMPONENTS_PER_PART = 1 << 21
 _CONTENT = ("hash_a", "hash_b")
 _CLIQUE = ("label", "clique")
 _LIST = ("label", "n_components", "first_pivot", "last_pivot")
@@ -127,19 +129,24 @@ def unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 
 def choose_pivots(sample: pa.ListArray, threshold: float) -> np.ndarray:
-    """Unit vectors from a sample, leaving out each within twice the linking angle of one chosen before.
+    """Unit vectors from a sample. Those within twice the linking angle of an earlier one are averaged with it.
 
     A large group of near copies would otherwise supply many pivots, whose order tells nothing but noise.
     """
     if not len(sample):
         return np.ones((1, 1))
     [(width, _)] = Counter(sample.value_lengths().to_pylist()).most_common(1)
-    pivots, n_chosen = unit_rows(sample, width), 0
-    for candidate in pivots:
-        if (pivots[:n_chosen] @ candidate < 2 * threshold**2 - 1).all():
-            pivots[n_chosen] = candidate
+    firsts, n_chosen = unit_rows(sample, width), 0
+    sums = firsts.copy()
+    for candidate in firsts:
+        near = np.flatnonzero(firsts[:n_chosen] @ candidate >= 2 * threshold**2 - 1)
+        if len(near):
+            sums[near[0]] += candidate
+        else:
+            firsts[n_chosen] = sums[n_chosen] = candidate
             n_chosen += 1
-    return pivots[:n_chosen].copy()
+    # A vector of another length may have lost all its weight by being cut.
+    return sums[:n_chosen] / np.maximum(np.linalg.norm(sums[:n_chosen], axis=1, keepdims=True), 1e-100)
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, n_nearest: int) -> np.ndarray:
@@ -175,7 +182,8 @@ def _verified_links(distinct: DataFrame, threshold: float, settings: IndexSettin
 
     rule = _CandidateRule(n_listed, min(settings.min_shared, n_nearest), pivots_per_list)
     node_type = distinct.schema["node"].dataType.simpleString()
-    compared = in_tiles(postings, _LIST, "node", settings.part_size, F.col("clique")).mapInArrow(
+    largest_part = _COMPONENTS_PER_PART / F.greatest("n_components", F.lit(32))
+    compared = in_tiles(postings, _LIST, "node", settings.part_size, F.col("clique"), largest_part).mapInArrow(
         partial(_link_tiles, rule=rule, threshold=threshold), f"node {node_type}, other {node_type}, n_links long"
     )
     return compared.union(_clique_links(described))
@@ -211,15 +219,16 @@ class _CandidateRule:
     min_shared: int
     pivots_per_list: int
 
-    def candidates(self, pivots: np.ndarray, left: slice, right: slice, last_pivot: int) -> np.ndarray:
-        """Which ``left`` and ``right`` rows of one list share enough pivots, and have met in no earlier list."""
+    def candidates(self, left: np.ndarray, right: np.ndarray, last_pivot: int) -> np.ndarray:
+        """Which ``left`` and ``right`` rows of pivots in one list share enough, and have met in no earlier list."""
+        pivots = np.vstack([left, right])
         present, columns = np.unique(pivots, return_inverse=True)
         ranks = np.full((len(pivots), len(present)), pivots.shape[1], np.int16)
         np.put_along_axis(ranks, columns, np.arange(pivots.shape[1]), axis=1)
 
         def shared(holds: np.ndarray) -> np.ndarray:
             holds = holds[:, holds.sum(axis=0) > 1].astype(np.float32)
-            return holds[left] @ holds[right].T
+            return holds[: len(left)] @ holds[len(left) :].T
 
         listed = ranks < self.n_listed
         return (
@@ -241,18 +250,32 @@ def _link_tiles(batches: Iterable[pa.RecordBatch], rule: _CandidateRule, thresho
         for start, end in pairwise(tile_offsets.tolist()):
             if end - start < 2:
                 continue
-            one_part, n_low = low[start] == high[start], np.count_nonzero(parts[start:end] == low[start])
-            left, right = slice(0, n_low), slice(0 if one_part else n_low, end - start)
-            candidates = rule.candidates(pivots[start:end], left, right, last_pivot[start])
-            candidates &= cliques[start:end][left, None] != cliques[start:end][right]
-            candidates = np.triu(candidates, 1) if one_part else candidates
-            if not candidates.any():
-                continue
-            units = unit_rows(batch["vector"][start:end], widths[start])
-            ones, others = np.nonzero(candidates & (units[left] @ units[right].T >= threshold))
-            others += right.start
-            np.add.at(n_links, start + ones, copies[start + others])
-            np.add.at(n_links, start + others, copies[start + ones])
-            roots[start:end] = start + merge_sets(np.arange(end - start), ones, others)
+            one_part, middle = low[start] == high[start], start + np.count_nonzero(parts[start:end] == low[start])
+            units = cache(partial(unit_rows, batch["vector"][start:end], widths[start]))
+            sets = np.arange(end - start)
+            for left, right in product(_steps(start, middle), _steps(start if one_part else middle, end)):
+                if right[0] < left[0]:
+                    continue
+                links = rule.candidates(pivots[left], pivots[right], last_pivot[start])
+                links &= (cliques[left, None] != cliques[right]) & (left[:, None] < right)
+                if links.any():
+                    links &= units()[left - start] @ units()[right - start].T >= threshold
+                    weights = links.astype(np.float64)
+                    n_links[left] += (weights @ copies[right]).astype(np.int64)
+                    n_links[right] += (copies[left] @ weights).astype(np.int64)
+                    sets = _merge_linked(sets, left - start, right - start, links)
+            roots[start:end] = start + sets
         nodes, linked = batch["node"], np.flatnonzero(n_links)
         yield pa.record_batch({"node": nodes, "other": nodes.take(roots), "n_links": n_links}).take(linked)
+
+
+def _steps(start: int, end: int) -> list[np.ndarray]:
+    return [np.arange(first, min(first + _VECTORS_AT_ONCE, end)) for first in range(start, end, _VECTORS_AT_ONCE)]
+
+
+def _merge_linked(roots: np.ndarray, left: np.ndarray, right: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """Unite the sets that ``links`` joins. One link per row does nearly all of that in a crowd, so those go first."""
+    linked = np.flatnonzero(links.any(axis=1))
+    roots = merge_sets(roots, left[linked], right[links.argmax(axis=1)[linked]])
+    ones, others = np.nonzero(links & (roots[left, None] != roots[right]))
+    return merge_sets(roots, left[ones], right[others])

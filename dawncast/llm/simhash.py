@@ -98,7 +98,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
     """One whole row of ``docs`` for each component of :func:`near_duplicate_groups`, which takes the ``options``."""
     groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col, **options)
-    return one_row_each(docs, groups.where("kept"), id_col, text_col)
+    return one_row_each(docs, groups, id_col, text_col)
 
 
 def band_masks(radius: int, key_bands: int) -> list[int]:

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dawncast.llm import pivot_index
 from dawncast.llm.pivot_index import IndexSettings, near_duplicate_vectors
 from tests.llm.brute_force import components
 from tests.llm.corpora import bag
@@ -65,6 +66,23 @@ def test_a_tight_crowd_is_counted_exactly_and_still_meets_its_surroundings(spark
     assert bag(found, "vec_id", "n_links") == Counter(enumerate((vectors @ vectors.T >= 0.98).sum(axis=1) - 1))
 
 
+def test_a_loose_crowd_is_shuffled_in_proportion_to_its_size_and_loses_no_link(spark, monkeypatch):
+    rng, in_tiles, n_shuffled = np.random.default_rng(2), pivot_index.in_tiles, []
+
+    def count_rows(*arguments):
+        n_shuffled.append((tiles := in_tiles(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(pivot_index, "in_tiles", count_rows)
+    for size in (2500, 10_000):
+        crowd = at_cosine(np.repeat(units(np.ones((1, 64))), size, axis=0), 0.991, rng)
+        rows = frame(spark, SCHEMA, *((n, vector, 1) for n, vector in enumerate(crowd.tolist())))
+        found = near_duplicate_vectors(rows, settings=IndexSettings(part_size=256))
+        n_links = np.concatenate([(part @ crowd.T >= 0.98).sum(axis=1) - 1 for part in np.split(crowd, 10)])
+        assert bag(found, "vec_id", "n_links", "component_id") == Counter((*own, 0) for own in enumerate(n_links))
+    assert n_shuffled[1] <= 4.1 * n_shuffled[0]
+
+
 def test_odd_vectors_labels_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2, 100)]

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dawncast.llm import frames
-from dawncast.llm.batches import Memo, in_slices, whole_groups
+from dawncast.llm import frames, tokenizing
+from dawncast.llm.batches import in_slices, whole_groups
 from dawncast.llm.components import connected_components
 from dawncast.llm.queries import TOKENIZER_FILE
 from dawncast.llm.tokenizing import library_encoder, vocabulary_path
@@ -66,13 +66,15 @@ def test_batches_are_cut_by_size_and_between_groups():
     assert [piece["key"].to_pylist() for piece, _ in whole_groups(pieces, ["key"])] == [[1, 1], [2, 2, 2], [3]]
 
 
-def test_a_memo_keeps_what_is_in_use_and_forgets_the_rest():
-    computed = []
-    memo = Memo(lambda keys: computed.extend(keys) or [-key for key in keys], capacity=2)
-    for key in range(1, 9):
-        assert memo([100, key]) == [-100, -key]
-    memo([1])
-    assert (computed.count(100), computed.count(1)) == (1, 2)
+@pytest.mark.parametrize(("n_bytes", "slot_bits", "n_encoded"), [(1000, 22, 3), (10, 22, 6), (1000, 0, 5)])
+def test_chunks_are_encoded_again_only_if_forgotten_or_displaced(monkeypatch, n_bytes, slot_bits, n_encoded):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", n_bytes)
+    monkeypatch.setattr(tokenizing, "_SLOT_BITS", slot_bits)
+    encoded = []
+    encoder = tokenizing.ChunkEncoder(lambda chunks: encoded.extend(chunks) or map(list, chunks))
+    for _ in range(2):
+        assert encoder(pa.array(["ab cd dc cd", "ab"])).ids.tolist() == list(b"ab cd dc cdab")
+    assert len(encoded) == n_encoded
 
 
 def test_a_hot_key_is_joined_in_many_partitions(spark):
@@ -102,6 +104,21 @@ def test_a_clique_meets_only_the_others_and_is_not_multiplied(spark):
     assert all(set(range(5)) <= {row.id for row in tile} for _, tile in groupby(tiled, lambda row: row.high_part))
 
 
+@pytest.mark.parametrize("n_broadcast", [1, 100])
+def test_kept_rows_come_out_once_and_are_shuffled_only_if_many_go(spark, monkeypatch, capsys, n_broadcast):
+    def kept(*rows: tuple):
+        docs = frame(spark, "doc_id long, text string, kept boolean", *rows)
+        verdicts = docs.select(frames.document_key(docs.doc_id, docs.text).alias("document"), "kept")
+        return frames.one_row_each(docs.drop("kept"), verdicts, "doc_id", "text")
+
+    monkeypatch.setattr(frames, "_BROADCAST_KEYS", n_broadcast)
+    rows = [(1, "a", True), (2, "a", False), (None, "b", True), (None, "c", False)]
+    found = kept(*rows, (3, None, True), (3, None, False), (2, "a", False))
+    assert bag(found, "*") == Counter([(1, "a"), (None, "b"), (3, None)])
+    kept(*rows).explain()
+    assert ("hashpartitioning" in capsys.readouterr().out) == (n_broadcast == 1)
+
+
 def test_components_of_long_paths_a_star_and_random_links(spark):
     rng = random.Random(1)
     shuffled = rng.sample(range(500, 1000), 500)
