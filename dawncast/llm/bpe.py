@@ -189,6 +189,9 @@ def apply_edits(edits: DataFrame, ranks_path: str | Path, pattern: str = STANDAR
     ``edits`` has ``doc_id``, ``last_tokens`` from an earlier call, and the text ``replacement`` for the bytes from
     ``start`` up to ``end``. A null table or replacement is empty, a null ``start`` appends, a null ``end`` inserts,
     and positions outside the text count as its nearer end. So a text is first stored by appending it to null.
+
+    Each row is edited alone and gives one result, also if it is repeated or its id is null or tied. A long text is
+    kept whole, other columns are ignored, and an empty table gives an empty result.
     """
     coder = _shared_coder(edits.sparkSession, ranks_path, pattern)
 

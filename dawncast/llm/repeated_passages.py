@@ -72,7 +72,7 @@ def remove_repeated_passages(
     if window < 1 or part_size < 2:
         raise ValueError("window must be positive, and part_size at least 2.")
     limit_batches(docs.sparkSession)
-    others = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != text_col))
+    others = F.struct(*(docs[f"`{name.replace('`', '``')}`"] for name in docs.columns if name != text_col))
     rows = docs.select(
         F.xxhash64(id_col, text_col).alias("route"),
         F.col(id_col).cast("long").alias("doc_id"),

@@ -96,3 +96,11 @@ def test_stored_tables_take_appends_and_edits(spark):
         edit = {"start": F.lit(start).cast("int"), "end": F.lit(end).cast("int")}
         stored = bpe.apply_edits(stored.withColumns(edit | {"replacement": F.lit(replacement).cast("string")}), path)
     assert stored.first().ids == merge_encoder(bpe.read_ranks(path))("A tokenizer")
+
+
+def test_repeated_edits_null_ids_and_other_columns(spark):
+    schema = "doc_id long, last_tokens array<int>, start int, end int, replacement string, ids string"
+    edits = frame(spark, schema, *[(1, None, None, None, "a", "own")] * 2, (None, None, None, None, None, "own"))
+    edited = bpe.apply_edits(edits, path := vocabulary_path(RANKS_FILE)).collect()
+    assert Counter((row.doc_id, *row.ids) for row in edited) == {(1, 64): 2, (None,): 1}
+    assert bpe.apply_edits(edits.limit(0), path).collect() == []

@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dawncast.llm import bpe, queries
@@ -120,12 +121,21 @@ def test_held_out_labels_never_affect_a_score(spark, medium_dir, labels, tmp_pat
     assert_same_rows(*(queries.toxicity_scores(spark, folder).toArrow() for folder in (str(tmp_path), medium_dir)))
 
 
-def test_embedding_groups_equal_those_of_all_pairs(spark, medium_dir):
-    table = pd.read_parquet(f"{medium_dir}/embeddings.parquet")
+def test_embedding_groups_equal_those_of_all_pairs(spark, medium_dir, tmp_path):
+    table, rng = pd.read_parquet(f"{medium_dir}/embeddings.parquet"), np.random.default_rng(0)
+    # The table has no near copies, so some are made up: each of 60 vectors gets up to four, one step after another.
+    copies = [table[:60]]
+    for size in (60, 45, 30, 15):
+        moved = [own * (1 + 0.13 * rng.choice(np.float32([-1, 1]), len(own))) for own in copies[-1].embedding[:size]]
+        copies.append(copies[-1][:size].assign(embedding=moved))
+    table = pd.concat([table, *copies[1:]], ignore_index=True).assign(vec_id=lambda rows: rows.index)
+    table.to_parquet(tmp_path / "embeddings.parquet")
     vectors, classes = np.stack(table.embedding).astype(float), table.label.to_numpy()
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    n_links = ((vectors @ vectors.T >= 0.98) & (classes[:, None] == classes)).sum(axis=1) - 1
-    assert bag(queries.embedding_groups(spark, medium_dir), "vec_id", "n_links") == Counter(zip(table.vec_id, n_links))
+    linked = (vectors @ vectors.T >= 0.98) & (classes[:, None] == classes)
+    expected = zip(table.vec_id, linked.sum(axis=1) - 1, components(len(table), np.argwhere(linked).tolist()))
+    assert linked.sum() >= len(table) + 2 * 150
+    assert bag(queries.embedding_groups(spark, str(tmp_path)), "vec_id", "n_links", "component_id") == Counter(expected)
 
 
 def test_each_stage_of_the_pipeline_does_its_work_on_what_the_last_one_kept(spark, medium_dir, labels, tmp_path):
@@ -152,6 +162,7 @@ def test_each_stage_of_the_pipeline_does_its_work_on_what_the_last_one_kept(spar
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
     docs = documents(spark, odd_rows() + [(950, f"{prose(905, 70)} and {prose(950, 200)}")])
+    docs = docs.select("*", F.lit("many").alias("n_chars"), F.lit(1).alias("odd`name.x"))
     labels = frame(spark, "doc_id long, toxic int", (None, 1), (905, None), (906, 0), (906, 0), (901, 1))
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     *filtered, pieces = (stage(spark, docs, str(tmp_path)).toArrow() for _, stage in corpus_pipeline.STAGES)

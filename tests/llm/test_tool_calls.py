@@ -1,5 +1,6 @@
 """All chat turns, tools and results here are made up for the tests."""
 
+import hashlib
 import json
 import random
 from collections import Counter
@@ -153,3 +154,71 @@ def test_an_identifier_that_most_rows_share_is_answered_once(spark):
 
 def test_an_empty_table_has_no_transcripts(spark):
     assert transcripts(linked(spark)).collect() == []
+
+
+def plain_linker(messages: list[dict]) -> list[tuple[dict, set[str]]]:
+    """One conversation's written messages with their problems, by searching the whole log for everything."""
+
+    def place(message: dict) -> tuple:
+        # Messages that tie in turn go by the digest of their JSON without nulls.
+        calls = [{k: v for k, v in own.items() if v is not None} for own in message.get("tool_calls", ())]
+        fields = {k: calls if k == "tool_calls" else v for k, v in message.items() if v is not None}
+        digest = hashlib.sha256(json.dumps(fields, separators=(",", ":")).encode()).digest()
+        return message["turn"] is not None, message["turn"] or 0, digest
+
+    def in_order(calls: list[dict]) -> list[tuple[dict, bool]]:
+        ids, done, waiting = [own["id"] for own in calls], [], list(range(len(calls)))
+        needs = [{ids.index(needed) for needed in own["depends_on"] or () if needed in ids} for own in calls]
+        while ready := [at for at in waiting if needs[at] <= set(done)]:
+            done.append(waiting.pop(waiting.index(ready[0])))
+        return [(calls[at], at in waiting) for at in done + waiting]
+
+    log, written, seen = [message for _, message in sorted({place(m): m for m in messages}.items())], [], set()
+    called = {own["id"] for message in log for own in message.get("tool_calls", ())} - {None}
+    answers = {m["tool_call_id"]: m for m in reversed(log) if m["role"] == "tool" and m["tool_call_id"] in called}
+    for message in log:
+        entry, earlier = {"content": message.get("text"), "role": message["role"]}, set(seen)
+        if message["role"] == "tool":
+            if answers.get(call_id := message["tool_call_id"]) is not message:
+                problem = "duplicate_result" if call_id in called else "orphan_result"
+                written.append((entry | {"name": None, "tool_call_id": call_id}, {problem}))
+            continue
+        written.append((entry, set()))
+        for own, is_cyclic in in_order(calls := message.get("tool_calls", [])):
+            arguments = own["arguments"] if own["arguments"] == "{" else json.loads(own["arguments"] or "{}")
+            entry.setdefault("tool_calls", []).append({"arguments": arguments, "id": own["id"], "name": own["name"]})
+            answer = None if own["id"] in seen else answers.get(own["id"])
+            faults = {
+                "unknown_tool": own["name"] not in TOOLS,
+                "malformed_arguments": arguments == "{",
+                "invalid_arguments:$.a:required": own["name"] == "add" and arguments == {},
+                "cyclic_dependency": is_cyclic,
+                "unknown_dependency": set(own["depends_on"] or ()) - earlier - {other["id"] for other in calls},
+                "duplicate_call_id": own["id"] in seen,
+                "missing_result": own["id"] not in seen and answer is None,
+            }
+            reply = {"content": answer and answer["text"], "name": own["name"], "tool_call_id": own["id"]}
+            written.append((reply | {"role": "tool"}, {name for name, holds in faults.items() if holds}))
+            seen |= {own["id"]} - {None}
+    return written
+
+
+def test_random_conversations_with_faults_and_null_and_tied_turns_equal_a_plain_linker(spark):
+    rng, ids = random.Random(5), [*"abcdefg", None]
+
+    def random_call() -> dict:
+        choices = {"name": rng.choice(["add", "ping", "pong"]), "arguments": rng.choice([None, "{", '{"a": 1}'])}
+        return call(rng.choice(ids), *rng.sample(ids[:-1], rng.randrange(3)), **choices)
+
+    def random_message(conv_id: int | None) -> dict:
+        turn, text = rng.choice([None, *range(7)]), rng.choice([None, "yes", "no"])
+        spoken = {"conv_id": conv_id, "turn": turn, "role": rng.choice(["user", None]), "text": text}
+        asking = asks(turn, *(random_call() for _ in range(rng.randint(1, 4))), conv_id=conv_id)
+        return rng.choice([spoken, asking, *[result(turn, rng.choice(ids), text, conv_id)] * 2])
+
+    logs = {conv_id: [random_message(conv_id) for _ in range(rng.randint(1, 14))] for conv_id in [None, *range(80)]}
+    rows = linked(spark, *sum(logs.values(), logs[0])).orderBy("position").collect()
+    for conv_id, messages in logs.items():
+        found = [(json.loads(row.json), set(row.problems)) for row in rows if row.conv_id == conv_id]
+        assert found == plain_linker(messages)
+    assert len({problem for row in rows for problem in row.problems}) == 9
