@@ -8,6 +8,7 @@ empty. Each operator's own docstring says how it ranks null and tied ids.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from dawncast.llm import exact_dedup, queries, simhash, toxicity
 from dawncast.llm.repeated_passages import remove_repeated_passages
@@ -30,11 +31,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document has, correct ``n_chars``, and drop documents that lose every word."""
+    """Cut passages that an earlier document has, correct a numeric ``n_chars``, and drop texts that lose every word."""
     cleaned = remove_repeated_passages(docs, queries.PASSAGE_WORDS)
     changed = F.col("n_removed") > 0
     columns = {name: F.col("text") if name == "text" else F.col("source_row")[name] for name in docs.columns}
-    if "n_chars" in columns:
+    if "n_chars" in columns and isinstance(docs.schema["n_chars"].dataType, NumericType):
         columns["n_chars"] = F.when(changed, F.length("text")).otherwise(columns["n_chars"])
     remaining = cleaned.where(~changed | (F.col("n_removed") < F.col("n_words")))
     return remaining.select(*(column.alias(name) for name, column in columns.items()))
