@@ -182,6 +182,10 @@ SCORED_MEMBER_ROWS = Table(
 )
 TRAINING_SNAPSHOT = Table("training_snapshot", f"{FEATURE_TABLE.schema}, idx_open double, {_TARGETS}")
 TRAINING_UPDATE = Table("training_update", f"{TRAINING_SNAPSHOT.schema}, action string, changed_from date")
+TRAINING_SERIES = Table(
+    "training_series",
+    "series_id bigint, idx_id bigint, spx_id bigint, ndx_id bigint, usdcnh_id bigint, vix_id bigint, fxi_id bigint",
+)
 TRAINING_STATE = Table(
     "training_state",
     "as_of date, bar_revision bigint, setup_digest bigint, step string, build string, n_buckets int",
@@ -265,10 +269,11 @@ REJECTED_PAYLOADS = Table(
     "link_id bigint, request_date date, fetched_at timestamp_ntz, status string, batch_id bigint",
     partition_by="batch_id",
 )
+STREAMED_VERSIONS = Table("streamed_versions", "version_no int, first_batch bigint", "json")
 STREAMED_FORECASTS = Table(
     "streamed_forecasts",
     "series_id bigint, as_of date, reference_price double, predicted_high_pct double, predicted_low_pct double, "
     "predicted_high bigint, predicted_low bigint, model_prob double, direction string, confidence double, "
-    "diffusion bigint, volatility_regime string, batch_id bigint",
+    "diffusion bigint, volatility_regime string, version_no int, batch_id bigint",
     partition_by="batch_id",
 )
