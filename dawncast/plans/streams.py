@@ -10,8 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dawncast.jobs.bar_store import stored_bars, upsert_bars
-from dawncast.jobs.train import production_models
-from dawncast.jobs.versions import models_in_use
 from dawncast.plans import prices
 from dawncast.sources import ledger, tables
 from dawncast.sources.store import BATCH_BYTES, Store, small_table
@@ -53,10 +51,17 @@ def stream_daily_forecast(
     batch_bytes: int = BATCH_BYTES,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Log a fresh forecast for the next session whenever new or late bars touch a series."""
+    """Log a fresh forecast for the next session whenever new or late bars touch a series.
+
+    Every batch takes the series and the model version as they are then, so neither needs a restart.
+    """
     inputs, store = Store(spark, data_dir), Store(spark, output_dir)
-    forests = production_models(models_in_use(Store(spark, model_dir or data_dir)))
-    forecast = partial(bars.update_forecasts, store, inputs.read(tables.SERIES_SETUP), forests)
+    served = bars.following(Store(spark, model_dir or data_dir))
+    inputs.require(tables.SERIES_SETUP)
+
+    def forecast(downloads: DataFrame, batch_id: int) -> None:
+        bars.update_forecasts(store, inputs.read(tables.SERIES_SETUP), served(), downloads, batch_id)
+
     run_stream(inputs.stream(tables.DAILY_BARS, batch_bytes), forecast, store, "forecasts", every)
     return bars.standing_forecasts(store)
 

@@ -1,12 +1,16 @@
 """What to do with a micro-batch of bar downloads: refresh indicators, or forecast again."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dawncast.functions.dates import month_start
 from dawncast.jobs.bar_store import stored_bars, upsert_bars
+from dawncast.jobs.train import production_models
+from dawncast.jobs.versions import models_in_use
 from dawncast.market import SERVING_DAYS
 from dawncast.models.forecaster import forecast_frames
 from dawncast.models.forest import Forest
@@ -17,7 +21,34 @@ from dawncast.operators.relational import last_per_key
 from dawncast.operators.serving import frames_for_next_session
 from dawncast.sources.ledger import add_revision, current_rows
 from dawncast.sources.store import Store, columns_of
-from dawncast.sources.tables import CLOSE_DIGESTS, CURRENT_INDICATORS, DAILY_BARS, RECENT_BARS, STREAMED_FORECASTS
+from dawncast.sources.tables import (
+    CLOSE_DIGESTS,
+    CURRENT_INDICATORS,
+    DAILY_BARS,
+    RECENT_BARS,
+    STREAMED_FORECASTS,
+    STREAMED_VERSIONS,
+    VERSION_RECORDS,
+)
+
+
+class ServedModels(NamedTuple):
+    """Loaded tree models and their version, which is None for a folder without versions."""
+
+    forests: Mapping[str, Forest]
+    version_no: int | None
+
+
+def following(models: Store) -> Callable[[], ServedModels]:
+    """A function that gives the models in use at the time. They are loaded now, and again only after a change."""
+
+    @lru_cache(maxsize=1)
+    def load(folder: str) -> ServedModels:
+        version = Store(models.spark, folder)
+        return ServedModels(production_models(version), (version.last_record(VERSION_RECORDS) or {}).get("version_no"))
+
+    load(models_in_use(models).folder)
+    return lambda: load(models_in_use(models).folder)
 
 
 def update_indicators(store: Store, downloads: DataFrame) -> None:
@@ -48,13 +79,21 @@ def _still_recent(bars: DataFrame) -> DataFrame:
     return bars.withColumn("age", age).where(F.col("age") < SERVING_DAYS).drop("age")
 
 
-def update_forecasts(
-    store: Store, setup: DataFrame, forests: Mapping[str, Forest], downloads: DataFrame, batch_id: int
-) -> None:
-    """Store the bars and log a forecast for every series that they touch.
+def _switches_version(store: Store, version_no: int | None, batch_id: int) -> bool:
+    """Whether this batch is the first since other models came into use. A replay of it gets the same answer."""
+    served = store.last_record(STREAMED_VERSIONS)
+    if served is None or served["version_no"] != version_no:
+        served = {"version_no": version_no, "first_batch": batch_id}
+        store.add_record(STREAMED_VERSIONS, served)
+    return served["first_batch"] == batch_id > 0
+
+
+def update_forecasts(store: Store, setup: DataFrame, models: ServedModels, downloads: DataFrame, batch_id: int) -> None:
+    """Store the bars and log a forecast, with its models' version, for every series that they touch.
 
     Forecasts read ``recent_bars``, each instrument's last 30 days, and never the full history. A touched series
-    that cannot be forecast gets an empty entry, which voids its earlier ones.
+    that cannot be forecast gets an empty entry, which voids its earlier ones. The first batch after a publication or a
+    rollback forecasts all series, so that none is left standing on models that are out of use.
     """
     upsert_bars(store, downloads)
     instruments = downloads.select("instrument_id").distinct()
@@ -62,14 +101,17 @@ def update_forecasts(
     packed = recent.groupBy("instrument_id").agg(F.collect_list(F.struct(*columns_of(DAILY_BARS))).alias("bars"))
     add_revision(store, RECENT_BARS, packed)
 
-    touched = setup.join(series_roles(setup).join(instruments, "instrument_id", "left_semi"), "series_id", "left_semi")
+    fed = series_roles(setup).join(instruments, "instrument_id", "left_semi")
+    is_switch = _switches_version(store, models.version_no, batch_id)
+    touched = setup if is_switch else setup.join(fed, "series_id", "left_semi")
     bars = _recent_bars(store, series_roles(touched).select("instrument_id").dropna())
-    forecasts = forecast_frames(frames_for_next_session(bars, touched), setup, forests)
+    forecasts = forecast_frames(frames_for_next_session(bars, touched), setup, models.forests)
     entries = touched.select("series_id").join(forecasts, "series_id", "left")
-    store.replace_partitions(STREAMED_FORECASTS, entries.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    origin = {"version_no": F.lit(models.version_no).cast("int"), "batch_id": F.lit(batch_id).cast("bigint")}
+    store.replace_partitions(STREAMED_FORECASTS, entries.withColumns(origin))
 
 
 def standing_forecasts(store: Store) -> DataFrame:
     """Each series' newest entry in the stream's log, unless that voids its forecast."""
     newest = last_per_key(store.read_or_empty(STREAMED_FORECASTS, warn=False), ["series_id"], ["batch_id"])
-    return newest.where(F.isnotnull("as_of")).drop("batch_id")
+    return newest.where(F.isnotnull("as_of")).drop("version_no", "batch_id")

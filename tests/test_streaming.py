@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dawncast.jobs.versions import Judges, ModelFolder
 from dawncast.plans import streams
 from dawncast.sources import tables
 from dawncast.sources.store import Store
@@ -99,6 +100,34 @@ def test_new_bars_void_a_forecast_and_leave_other_series_alone(spark, landing, s
     assert log == [(1, day(1)), (2, day(7)), (1, None)]
 
 
+def test_a_running_stream_follows_publications_and_rollbacks(spark, landing, store, monkeypatch):
+    models = ModelFolder(spark, store.inner("models").folder)
+    models.publish(Judges.found_in(landing))
+    landing.write(tables.SERIES_SETUP, setup_of(spark, series(1, 1, 1), series(2, 2, 2)))
+    for arriving in ([bar(1, 0, 10.0), bar(2, 0, 20.0)], [bar(1, 1, 11.0)], [bar(1, 2, 12.0)]):
+        landing.append(tables.DAILY_BARS, downloads(spark, *arriving).coalesce(1))
+    far_too_high = frame(spark, tables.STORED_TREES.schema, (0, "range_high", [{"leaf": 50.0}]))
+
+    def stop() -> None:
+        raise InterruptedError
+
+    def act_between_batches(rows, handle, *arguments):
+        acts = [lambda: models.publish(Judges(far_too_high)), models.roll_back, stop]
+        run_stream(rows, lambda batch, batch_id: (handle(batch, batch_id), acts[batch_id]()), *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(streams, "run_stream", act_between_batches)
+        streams.stream_daily_forecast(spark, landing.folder, store.folder, batch_bytes=1, model_dir=models.folder)
+    landing.append(tables.DAILY_BARS, downloads(spark, bar(1, 3, 13.0)).coalesce(1))
+    streams.stream_daily_forecast(spark, landing.folder, store.folder, model_dir=models.folder)
+
+    log = store.read(tables.STREAMED_FORECASTS)
+    assert values(log.where("series_id = 1"), "version_no", order="batch_id") == [1, 2, 1, 1]
+    untouched = values(log.where("series_id = 2"), "version_no", "predicted_high_pct", order="batch_id")
+    assert [version_no for version_no, _ in untouched] == [1, 2, 1]
+    assert untouched[0] == untouched[2] and untouched[0][1] < 10 < untouched[1][1]
+
+
 @pytest.mark.parametrize(
     ("stream", "derived"),
     [
