@@ -65,7 +65,8 @@ def pack_by_retrieval(
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     reader = TermReader(Tokenizer.from_str(definition))
     read_terms, id_type = per_worker(spark, lambda: reader), "<u2" if reader.n_ids <= 1 << 16 else "<u4"
-    tokenize = partial(_tokenize, encoder=per_worker(spark, partial(library_encoder, definition)), id_type=id_type)
+    encoder = per_worker(spark, partial(library_encoder, definition, in_bulk=True))
+    tokenize = partial(_tokenize, encoder=encoder, id_type=id_type)
     texts = texts_of(docs, id_col, text_col, F.xxhash64(F.col(group_col) if group_col else F.lit(0)).alias("group"))
     tokenized = materialize(texts.mapInArrow(tokenize, _TOKENIZED))
 

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from dawncast.llm.batches import expand_ranges, pack, scramble, to_numpy, unpack
+from dawncast.llm.word_merges import WordMerges
 from dawncast.llm.words import is_letter_or_digit, is_space
 
 _REMEMBERED_BYTES = 64 << 20
@@ -74,12 +75,19 @@ def safe_cuts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 class ChunkEncoder:
     """Encodes columns of texts with ``encode_chunks``, which gives the ids of each of a list of chunks.
 
-    With ``cut=False``, for tokenizers that split by another rule, each text is one chunk.
+    With ``cut=False``, for tokenizers that split by another rule, each text is one chunk. Given the tokenizer's
+    ``merges``, chunks that are plain words are encoded by those instead, many at once.
     """
 
-    def __init__(self, encode_chunks: Callable[[Sequence[bytes]], Iterable[Sequence[int]]], cut: bool = True):
+    def __init__(
+        self,
+        encode_chunks: Callable[[Sequence[bytes]], Iterable[Sequence[int]]],
+        cut: bool = True,
+        merges: WordMerges | None = None,
+    ):
         self._encode_chunks = encode_chunks
         self._cut = cut
+        self._merges = merges
         self._forget()
 
     def __call__(self, texts: pa.Array) -> TokenIds:
@@ -95,7 +103,7 @@ class ChunkEncoder:
         self._chunks = self._ids = pa.array([b""])
 
     def _packed_ids(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
-        """The ids of distinct chunks. Only those that are not remembered take a Python step."""
+        """The ids of distinct chunks. Only those that are not remembered are encoded."""
         if self._chunks.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         content, offsets = unpack(chunks)
@@ -106,16 +114,20 @@ class ChunkEncoder:
         missed = np.flatnonzero(to_numpy(pc.not_equal(self._chunks.take(rows), chunks)))
         rows[missed] = self._slots[slots[missed]] = len(self._chunks) + np.arange(len(missed))
         new = chunks.take(missed)
-        encoded = pa.array(list(self._encode_chunks(to_numpy(new).tolist())), pa.list_(pa.uint32()))
-        self._chunks = pa.concat_arrays([self._chunks, new])
-        self._ids = pa.concat_arrays([self._ids, pack(to_numpy(encoded.values), to_numpy(encoded.offsets))])
+        encoded = self._merges.encode(new, self._one_by_one) if self._merges else self._one_by_one(new)
+        self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), pa.concat_arrays([self._ids, encoded])
         return self._ids.take(rows)
 
+    def _one_by_one(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
+        encoded = pa.array(list(self._encode_chunks(to_numpy(chunks).tolist())), pa.list_(pa.uint32()))
+        return pack(to_numpy(encoded.values), to_numpy(encoded.offsets))
 
-def library_encoder(definition: str) -> ChunkEncoder:
+
+def library_encoder(definition: str, in_bulk: bool = False) -> ChunkEncoder:
     """The encoder for the content of a ``tokenizers`` JSON file.
 
     No special tokens are added, their strings in a text are ordinary text, and nothing is truncated or padded.
+    ``in_bulk`` gives the same ids, but applies the file's merges to plain words without calling the library for each.
     """
     # Spark already runs one task per core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -132,7 +144,8 @@ def library_encoder(definition: str) -> ChunkEncoder:
             return [token.id for token in merge(codecs.charmap_decode(chunk, "strict", _BYTE_ALPHABET)[0])]
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    return ChunkEncoder(partial(map, ids_of), cut=standard)
+    merges = WordMerges.of(definition, _BYTE_ALPHABET) if standard and in_bulk else None
+    return ChunkEncoder(partial(map, ids_of), cut=standard, merges=merges)
 
 
 def _splits_by_standard_pattern(tokenizer: Tokenizer) -> bool:
