@@ -50,6 +50,15 @@ class Postings(NamedTuple):
         """Keys and counts that add up over all shards: of documents, of words, and of each term's documents."""
         return np.append(_TOTAL_KEYS, self.terms), np.append([len(self.lengths), self.lengths.sum()], self.list_sizes)
 
+    def weights(self, totals: np.ndarray) -> np.ndarray:
+        """Each posting's BM25 weight, given the corpus-wide ``totals`` for the keys of :meth:`statistics`."""
+        (n_in_corpus, n_words), holders = np.split(totals, [len(_TOTAL_KEYS)])
+        idf = np.log1p((n_in_corpus - holders + 0.5) / (holders + 0.5)).astype(np.float32)
+        damping = (_K1 * (1 - _B + _B * self.lengths * n_in_corpus / max(n_words, 1))).astype(np.float32)
+        frequencies = self.frequencies.astype(np.float32)
+        saturated = frequencies * (_K1 + 1) / (frequencies + damping.take(self.documents))
+        return np.repeat(idf, self.list_sizes) * saturated
+
 
 def _in_order(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stable order of ``terms``, and the terms in that order.
@@ -128,7 +137,6 @@ class ShardIndex:
 
     def __init__(self, postings: Postings, totals: np.ndarray):
         self.n_documents = len(postings.lengths)
-        (n_in_corpus, n_words), holders = np.split(totals, [len(_TOTAL_KEYS)])
         # A term of a single document leads to no other.
         is_shared = postings.list_sizes > 1
         shared = np.flatnonzero(np.repeat(is_shared, postings.list_sizes))
@@ -136,11 +144,7 @@ class ShardIndex:
         self._list_starts = offsets_of(self._list_sizes)[:-1]
         self._list_of = np.repeat(np.arange(len(self._list_sizes), dtype=np.int32), self._list_sizes)
 
-        idf = np.log1p((n_in_corpus - holders[is_shared] + 0.5) / (holders[is_shared] + 0.5)).astype(np.float32)
-        damping = (_K1 * (1 - _B + _B * postings.lengths * n_in_corpus / max(n_words, 1))).astype(np.float32)
-        frequencies = postings.frequencies.take(shared).astype(np.float32)
-        saturated = frequencies * (_K1 + 1) / (frequencies + damping.take(self._documents))
-        self._weights = np.repeat(idf, self._list_sizes) * saturated
+        self._weights = postings.weights(totals).take(shared)
         self._by_document = np.argsort(self._documents, kind="stable")
         self._document_offsets = offsets_of(np.bincount(self._documents, minlength=self.n_documents))
 
@@ -155,13 +159,14 @@ class ShardIndex:
     def scores(self, seed: int, query_terms: int | None = None) -> np.ndarray:
         """Every document's BM25 score for all of the seed's terms, or just for its ``query_terms`` weightiest."""
         own = self._by_document[self._document_offsets[seed] : self._document_offsets[seed + 1]]
-        if query_terms is not None and len(own) > query_terms:
+        is_cut = query_terms is not None and len(own) > query_terms
+        if is_cut:
             own = own[self._weights[own].argpartition(-query_terms)[-query_terms:]]
         lists = self._list_of.take(own)
         rows = self._row_of.take(lists)
         lists = lists[rows < 0]
         postings = expand_ranges(self._list_starts.take(lists), self._list_sizes.take(lists))
         of_rare = np.bincount(self._documents.take(postings), self._weights.take(postings), self.n_documents)
-        if self._row_sums is not None and query_terms is None:
+        if self._row_sums is not None and not is_cut:
             return of_rare + self._row_sums[seed]
         return of_rare + self._rows.take(rows[rows >= 0], axis=0).sum(axis=0)

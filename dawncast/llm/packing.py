@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dawncast.llm.batches import expand_ranges, in_slices, offsets_of, pack, unpack
-from dawncast.llm.bm25 import ShardIndex, TermReader
+from dawncast.llm.bm25 import Postings, ShardIndex, TermReader
 from dawncast.llm.counting import MESSAGES, Buckets
 from dawncast.llm.frames import texts_of
 from dawncast.llm.tokenizing import ChunkEncoder, TokenIds, library_encoder
@@ -34,6 +35,16 @@ _TOKENIZED = "doc_id long, group long, minhashes long, load long, ids binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+class Shard(NamedTuple):
+    """A shard's documents in the order of their ids, with the corpus-wide ``totals`` for its postings' statistics."""
+
+    number: int
+    doc_ids: pa.ChunkedArray
+    tokens: TokenIds
+    postings: Postings
+    totals: np.ndarray
+
+
 def pack_by_retrieval(
     docs: DataFrame,
     tokenizer_path: str | Path,
@@ -54,7 +65,8 @@ def pack_by_retrieval(
     A seed's query is all its terms, unless ``query_terms`` asks for only so many of the weightiest. It ranks the seed's
     own shard of about ``shard_tokens``, so a better neighbour in another shard is missed. The work per document grows
     with that size; ``None`` makes the corpus one shard, which is exact but must fit one task. Each value of
-    ``group_col`` that can fill a fifth of a shard has shards of its own.
+    ``group_col`` that can fill a fifth of a shard has shards of its own. For an exact search that is spread over the
+    cluster, see :func:`dawncast.llm.corpus_wide_packing.pack_across_shards`.
 
     Every row is packed, also if it is repeated or its id or group is null. A null or empty text is just ``end_id``, and
     a long one spans consecutive sequences. Equal scores, as for a seed without neighbours, go to the smallest id, a
@@ -62,6 +74,28 @@ def pack_by_retrieval(
     """
     if any(size is not None and size < 1 for size in (window, query_terms, shard_tokens)):
         raise ValueError("window, query_terms and shard_tokens must be positive.")
+
+    def fill_windows(shard: Shard) -> pa.Table:
+        lengths = (np.diff(shard.tokens.offsets) + 1).tolist()
+        order = retrieval_order(ShardIndex(shard.postings, shard.totals), lengths, window, query_terms)
+        ids, offsets = unpack(pack(*shard.tokens).take(order), shard.tokens.ids.dtype)
+        stream = TokenIds(ids.astype("<u4"), offsets).ended_by(end_id)
+        return _cut_into_pieces(shard.doc_ids.take(order), stream, window, first_sequence=shard.number << 32)
+
+    return map_shards(docs, fill_windows, _PIECES, tokenizer_path, shard_tokens, group_col, id_col, text_col)
+
+
+def map_shards(
+    docs: DataFrame,
+    work: Callable[[Shard], pa.Table],
+    schema: str,
+    tokenizer_path: str | Path,
+    shard_tokens: int | None,
+    group_col: str | None,
+    id_col: str,
+    text_col: str,
+) -> DataFrame:
+    """Tokenise ``docs``, deal them into shards, count their terms over all shards, and apply ``work`` to each."""
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     reader = TermReader(Tokenizer.from_str(definition))
     read_terms, id_type = per_worker(spark, lambda: reader), "<u2" if reader.n_ids <= 1 << 16 else "<u4"
@@ -79,19 +113,16 @@ def pack_by_retrieval(
         postings = read_terms()(TokenIds(*unpack(own["ids"].combine_chunks(), id_type)))
         return pa.table(buckets.messages(shard[0].as_py(), *postings.statistics()))
 
-    def fill_windows(shard: tuple, own: pa.Table, totals: pa.Table) -> pa.Table:
+    def work_on(shard: tuple, own: pa.Table, totals: pa.Table) -> pa.Table:
         own = own.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         tokens = TokenIds(*unpack(own["ids"].combine_chunks(), id_type))
         postings = read_terms()(tokens)
-        index = ShardIndex(postings, buckets.received(postings.statistics()[0], totals).ravel())
-        own = own.take(retrieval_order(index, (np.diff(tokens.offsets) + 1).tolist(), window, query_terms))
-        ids, offsets = unpack(own["ids"].combine_chunks(), id_type)
-        stream = TokenIds(ids.astype("<u4"), offsets).ended_by(end_id)
-        return _cut_into_pieces(own["doc_id"], stream, window, first_sequence=shard[0].as_py() << 32)
+        counts = buckets.received(postings.statistics()[0], totals).ravel()
+        return work(Shard(shard[0].as_py(), own["doc_id"], tokens, postings, counts))
 
     counted = materialize(shards.applyInArrow(count_terms, MESSAGES))
     totals = materialize(buckets.answers(counted, buckets.totals(counted)))
-    return shards.cogroup(totals.groupBy("block")).applyInArrow(fill_windows, _PIECES)
+    return shards.cogroup(totals.groupBy("block")).applyInArrow(work_on, schema)
 
 
 def padded_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
