@@ -25,6 +25,22 @@ def upsert_bar_store(spark: SparkSession, data_dir: str, output_dir: str | None
     return bar_store.merge_file_bars(store, ingest.ingest_bar_files(inputs.read(tables.BAR_FILES), store))
 
 
+def bar_change_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: int = 1,
+    until: int | None = None,
+    from_stored: bool = False,
+) -> DataFrame:
+    """List the bars that merges have added or restated since a revision, by default the first load, old and new."""
+    inputs, store = Store(spark, data_dir), Store(spark, output_dir)
+    if not from_stored:
+        bar_store.seed_bar_store(store, inputs.read(tables.DAILY_BARS))
+        bar_store.upsert_bars(store, ingest.ingest_bar_files(inputs.read(tables.BAR_FILES), store))
+    return bar_store.bar_changes(store, since, until)
+
+
 def bar_coverage(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Show how much history every role of every series has, before training on it."""
     market = Market(spark, data_dir, as_of)

@@ -5,7 +5,7 @@ import logging
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import closing
 from functools import partial
 from typing import Any
@@ -83,14 +83,14 @@ class Store:
         if not self.has(table):
             raise self._missing(table)
 
-    def read(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
+    def read(self, table: Table, folders: Sequence[str] | None = None, **options: Any) -> DataFrame:
         """The stored table under its declared schema. Given some of its ``folders``, no others are even listed."""
         self.require(table)
         if folders is not None and not folders:
             return small_table(self.spark, [], table.schema)
         root, reader = self.path(table), self.spark.read.schema(table.schema)
         paths = root if folders is None else [f"{root}/{folder}" for folder in folders]
-        options = _FORMAT_OPTIONS.get(table.format, {}) | ({"basePath": root} if folders else {})
+        options |= _FORMAT_OPTIONS.get(table.format, {}) | ({"basePath": root} if folders else {})
         rows = reader.load(paths, table.format, **options)
         return rows.select(columns_of(table)) if table.partition_by or table.bucket_by else rows
 
@@ -165,10 +165,17 @@ class Store:
         if not file_system.rename(draft, self._locate(table, _record_file(self._n_records(table) + 1))[1]):
             raise OSError(f"Could not add a record to {self.path(table)}. Is another job writing there?")
 
-    def last_record(self, table: Table) -> dict[str, Any] | None:
-        """The row that :meth:`add_record` added last, with dates as text; None if there is none."""
-        if not (number := self._n_records(table)):
-            return None
+    def last_record(self, table: Table, holds: Callable[[dict], bool] | None = None) -> dict[str, Any] | None:
+        """The row that :meth:`add_record` added last, with dates as text; None if there is none.
+
+        Given a condition that ``holds`` up to some row and for no later one, it is that row.
+        """
+        number = self._n_records(table)
+        if holds:
+            number = bisect_left(range(1, number + 1), True, key=lambda n: not holds(self._record(table, n)))
+        return self._record(table, number) if number else None
+
+    def _record(self, table: Table, number: int) -> dict[str, Any]:
         file_system, path = self._locate(table, _record_file(number))
         with closing(file_system.open(path)) as file:
             return json.loads(file.readAllBytes())
