@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dawncast.market import FEATURES
@@ -152,10 +152,11 @@ def _write_judges(draft: Store, old: Judges, new: Judges) -> None:
     sequence_model = (new if is_replaced else old).sequence_models.orderBy(F.desc("model_id")).limit(1)
 
     def write_trees() -> None:
-        # Loading checks the models and their size, so one task can number the trees anew.
+        # Loading checks the models and their size, so they can be collected and numbered anew.
         load_production_models(trees)
-        tree_id = F.row_number().over(Window.orderBy("model_name", "tree_id")).cast("bigint")
-        draft.write(tables.STORED_TREES, trees.withColumn("tree_id", tree_id))
+        ordered = trees.toArrow().sort_by([("model_name", "ascending"), ("tree_id", "ascending")])
+        numbered = ordered.drop_columns("tree_id").append_column("tree_id", [range(1, len(ordered) + 1)])
+        draft.write(tables.STORED_TREES, draft.spark.createDataFrame(numbered).coalesce(1))
 
     writes = [
         write_trees,

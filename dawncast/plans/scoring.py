@@ -4,12 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dawncast.jobs import evaluate
+from dawncast.jobs import comparison, evaluate
 from dawncast.jobs.train import production_models
+from dawncast.jobs.versions import ModelFolder
 from dawncast.market import DEFAULT_AS_OF
 from dawncast.models import autoregression, sequence
 from dawncast.plans.inputs import Market
 from dawncast.sources import tables
+from dawncast.sources.store import Store
 
 
 def score_stored_models(
@@ -38,6 +40,27 @@ def run_backtest(
     return evaluate.run_backtest(market.training_store(output_dir, from_stored), forests)
 
 
+def compare_model_versions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    model_dir: str | None = None,
+    feature_dir: str | None = None,
+    version_no: int | None = None,
+    base_no: int | None = None,
+    first_day: date | None = None,
+    roll_back: bool = False,
+) -> DataFrame:
+    """Show what a version gains on an earlier one, per series; without ``model_dir``, what the hybrid model gains."""
+    market, output = Market(spark, data_dir, as_of), Store(spark, output_dir)
+    models = ModelFolder(spark, model_dir or output.inner("compared_models").folder)
+    if not model_dir:
+        comparison.publish_hybrid_last(market, models)
+    rows = market.training_rows(feature_dir)
+    return comparison.compare_versions(models, rows, market.setup(), output, version_no, base_no, first_day, roll_back)
+
+
 def sequence_windows(
     spark: SparkSession,
     data_dir: str,
