@@ -177,25 +177,53 @@ def rank_shard(sums: np.ndarray, cursors: Sequence[Cursor], tie_keys: Sequence[f
             threshold = best[0][0] if len(best) == k else threshold
 
 
+class ShardContent(NamedTuple):
+    """A shard's documents and terms, and its postings in the order of their ``lists`` and ``documents``."""
+
+    doc_ids: pa.Array
+    lengths: np.ndarray
+    terms: pa.Array
+    lists: np.ndarray
+    documents: np.ndarray
+    frequencies: np.ndarray
+
+    @classmethod
+    def decoded(cls, shard: dict) -> "ShardContent":
+        """What a row of the index holds."""
+        doc_ids, sizes = pa.array(shard["doc_ids"], pa.int64()), unsqueeze(shard["list_sizes"])
+        lists, documents = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(unsqueeze(shard["gaps"])) % len(doc_ids)
+        terms, frequencies = unsqueeze_words(shard["terms"]), unsqueeze(shard["frequencies"])
+        return cls(doc_ids, unsqueeze(shard["lengths"]), terms, lists, documents, frequencies)
+
+    def encoded(self) -> pa.RecordBatch:
+        """This as a row of the index."""
+        return pa.record_batch(
+            {
+                "n_documents": [np.count_nonzero(self.lengths)],
+                "n_terms": [int(self.lengths.sum())],
+                "doc_ids": as_lists(self.doc_ids, np.array([0, len(self.doc_ids)])),
+                "lengths": [squeeze(self.lengths)],
+                "terms": [squeeze_words(self.terms)],
+                "list_sizes": [squeeze(np.bincount(self.lists))],
+                # Gaps wrap around from one list to the next, so that a single running sum restores them all.
+                "gaps": [squeeze(np.diff(self.documents, prepend=0) % len(self.doc_ids))],
+                "frequencies": [squeeze(self.frequencies)],
+            }
+        )
+
+
+def shard_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of an index, one at a time."""
+    return (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
+
+
 def _index_shard(docs: pa.RecordBatch) -> pa.RecordBatch:
     words = split_at_ascii_signs(docs["text"])
     numbers, terms = words.numbered()
     occurrences = np.sort(numbers.astype(np.int64) * len(docs) + words.texts())
     runs = run_offsets(occurrences)
     lists, documents = np.divmod(occurrences[runs[:-1]], len(docs))
-    return pa.record_batch(
-        {
-            "n_documents": [np.count_nonzero(words.counts())],
-            "n_terms": [len(words)],
-            "doc_ids": as_lists(docs["doc_id"], np.array([0, len(docs)])),
-            "lengths": [squeeze(words.counts())],
-            "terms": [squeeze_words(terms)],
-            "list_sizes": [squeeze(np.bincount(lists))],
-            # Gaps wrap around from one list to the next, so that a single running sum restores them all.
-            "gaps": [squeeze(np.diff(documents, prepend=0) % len(docs))],
-            "frequencies": [squeeze(np.diff(runs))],
-        }
-    )
+    return ShardContent(docs["doc_id"], words.counts(), terms, lists, documents, np.diff(runs)).encoded()
 
 
 class _Query(NamedTuple):
@@ -242,10 +270,6 @@ def _parse_queries(texts: pa.Array) -> tuple[pa.Array, list[tuple[np.ndarray, np
     return terms, [np.unique(numbers[start:end], return_counts=True) for start, end in pairwise(words.offsets)]
 
 
-def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
-
-
 def _find_lists(shard: dict, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Where each term's list begins among the shard's postings, and its size. An absent term's list is empty."""
     sizes = np.append(unsqueeze(shard["list_sizes"]), 0)
@@ -258,7 +282,7 @@ def _document_frequencies(index: DataFrame, terms: pa.Array) -> np.ndarray:
     shared = index.sparkSession.sparkContext.broadcast(terms)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = sum((_find_lists(shard, shared.value)[1] for shard in _shards(batches)), np.zeros(1, np.int64))
+        counts = sum((_find_lists(shard, shared.value)[1] for shard in shard_rows(batches)), np.zeros(1, np.int64))
         yield pa.record_batch({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     totals = index.select("terms", "list_sizes").mapInArrow(count, "term long, n long").groupBy("term").sum("n")
@@ -300,7 +324,7 @@ def _search_shards(batches: Iterable[pa.RecordBatch], block: Broadcast, k: int)
     """Each query's ranking of all shards of one task."""
     queries = block.value.queries
     heaps = [[] for _ in queries]
-    for shard in _shards(batches):
+    for shard in shard_rows(batches):
         lists = _ShardLists(shard, block.value)
         long_list = cache(lists.long_list)
         for query, best in zip(queries, heaps):
