@@ -23,6 +23,7 @@ from dawncast.llm.batches import expand_ranges, in_slices, offsets_of, pack, unp
 from dawncast.llm.bm25 import Postings, ShardIndex, TermReader
 from dawncast.llm.counting import MESSAGES, Buckets
 from dawncast.llm.frames import texts_of
+from dawncast.llm.memory import releasing_memory
 from dawncast.llm.tokenizing import ChunkEncoder, TokenIds, library_encoder
 from dawncast.session import materialize, per_worker
 from dawncast.sources.store import small_table
@@ -114,11 +115,12 @@ def map_shards(
         return pa.table(buckets.messages(shard[0].as_py(), *postings.statistics()))
 
     def work_on(shard: tuple, own: pa.Table, totals: pa.Table) -> pa.Table:
-        own = own.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        tokens = TokenIds(*unpack(own["ids"].combine_chunks(), id_type))
-        postings = read_terms()(tokens)
-        counts = buckets.received(postings.statistics()[0], totals).ravel()
-        return work(Shard(shard[0].as_py(), own["doc_id"], tokens, postings, counts))
+        with releasing_memory():
+            own = own.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+            tokens = TokenIds(*unpack(own["ids"].combine_chunks(), id_type))
+            postings = read_terms()(tokens)
+            counts = buckets.received(postings.statistics()[0], totals).ravel()
+            return work(Shard(shard[0].as_py(), own["doc_id"], tokens, postings, counts))
 
     counted = materialize(shards.applyInArrow(count_terms, MESSAGES))
     totals = materialize(buckets.answers(counted, buckets.totals(counted)))
@@ -166,11 +168,12 @@ def retrieval_order(index: ShardIndex, lengths: list[int], window: int, query_te
 def _tokenize(
     batches: Iterable[pa.RecordBatch], encoder: Callable[[], ChunkEncoder], id_type: str
 ) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, "text"):
-        tokens = encoder()(batch["text"])
-        described = {"minhashes": _minhashes(tokens), "load": np.maximum(np.diff(tokens.offsets), _LEAST_LOAD)}
-        ids = pack(tokens.ids.astype(id_type), tokens.offsets)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "group": batch["group"], **described, "ids": ids})
+    with releasing_memory():
+        for batch in in_slices(batches, "text"):
+            tokens = encoder()(batch["text"])
+            described = {"minhashes": _minhashes(tokens), "load": np.maximum(np.diff(tokens.offsets), _LEAST_LOAD)}
+            ids = pack(tokens.ids.astype(id_type), tokens.offsets)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "group": batch["group"], **described, "ids": ids})
 
 
 def _minhashes(tokens: TokenIds) -> np.ndarray:
