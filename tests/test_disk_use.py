@@ -52,3 +52,9 @@ def test_training_tables_get_one_compressed_file_per_bucket(spark, store):
     parts = [path for path, _ in files_of(store, tables.FEATURE_TABLE)]
     assert len(parts) == len(store.buckets(tables.FEATURE_TABLE))
     assert {pq.read_metadata(part).row_group(0).column(0).compression for part in parts} == {"ZSTD"}
+
+
+def test_the_csv_copies_are_gzipped_and_read_back_unchanged(spark, store):
+    prepare.write_training_rows(store, rows := quiet_rows(spark), prepare.TRAINING_CSV)
+    assert {path.suffix for table in prepare.TRAINING_CSV for path, _ in files_of(store, table)} == {".gz"}
+    assert sorted(prepare.read_training_rows(store, prepare.TRAINING_CSV).collect()) == sorted(rows.collect())
