@@ -1,5 +1,6 @@
 """What keeps the disk space of a job and the memory of its tasks in bounds."""
 
+import time
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -58,3 +59,17 @@ def test_the_csv_copies_are_gzipped_and_read_back_unchanged(spark, store):
     prepare.write_training_rows(store, rows := quiet_rows(spark), prepare.TRAINING_CSV)
     assert {path.suffix for table in prepare.TRAINING_CSV for path, _ in files_of(store, table)} == {".gz"}
     assert sorted(prepare.read_training_rows(store, prepare.TRAINING_CSV).collect()) == sorted(rows.collect())
+
+
+def test_reports_leave_no_shuffle_files_behind(spark, store):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder.toString()).rglob("shuffle_*.data")}
+
+    before, rows = shuffle_files(), spark.range(1000)
+    written = store.report_all({"spread": rows.repartition(3), "counted": rows.groupBy("id").count()})
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before and [len(each.collect()) for each in written.values()] == [1000, 1000]
