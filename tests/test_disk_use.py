@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from dawncast import session
-from dawncast.jobs import prepare
+from dawncast.jobs import prepare, window_replay
 from dawncast.operators import alignment, relational
 from dawncast.sources import tables
 from tests.support import QUIET_DAY, TRAINING_SCHEMA, bar, day, downloads, files_of, frame, series, setup_of
@@ -73,3 +73,16 @@ def test_reports_leave_no_shuffle_files_behind(spark, store):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - before and [len(each.collect()) for each in written.values()] == [1000, 1000]
+
+
+def test_the_rows_held_leave_only_the_last_table_to_be_shuffled(spark, store):
+    schema = "series_id bigint, trade_date date, value double"
+    early = store.report("early", frame(spark, schema, (1, day(0), 1.0), (1, day(1), 2.0)))
+    late = store.report("late", frame(spark, schema, (1, day(1), None), (1, day(2), 4.0), (1, day(2), 4.0)))
+    held = window_replay.rows_held({day(7): early, day(14): late})
+    assert sorted(map(tuple, held.collect())) == [
+        (1, day(0), 1, day(7), day(7), 1.0),
+        (1, day(1), 2, day(7), day(14), None),
+        (1, day(2), 2, day(14), day(14), 4.0),
+    ]
+    assert set(held.inputFiles()) == set(late.inputFiles())
