@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from dawncast import session
-from dawncast.jobs import prepare, window_replay
+from dawncast.jobs import audit, bar_store, prepare, window_replay
 from dawncast.operators import alignment, relational
 from dawncast.sources import tables
 from tests.support import QUIET_DAY, TRAINING_SCHEMA, bar, day, downloads, files_of, frame, series, setup_of
@@ -86,3 +86,17 @@ def test_the_rows_held_leave_only_the_last_table_to_be_shuffled(spark, store):
         (1, day(2), 2, day(14), day(14), 4.0),
     ]
     assert set(held.inputFiles()) == set(late.inputFiles())
+
+
+def test_an_audit_does_not_hold_on_to_the_shuffles_of_its_rebuild(spark, store, monkeypatch):
+    sources, series_faults = [], audit.series_faults
+
+    def note_sources(stored, expected):
+        sources.append((expected.is_cached, [name for name in expected.inputFiles() if "bar_store" in name]))
+        return series_faults(stored, expected)
+
+    monkeypatch.setattr(audit, "series_faults", note_sources)
+    bar_store.upsert_bars(store, downloads(spark, bar(1, 0, 10.0), bar(2, 0, 5.0)))
+    prepare.write_training_rows(store, quiet_rows(spark, 1, 4))
+    faults = audit.audit_training_table(store, setup_of(spark, series()), day(5))
+    assert [row.n_surplus for row in faults.collect()] == [4, 4] and sources == [(False, [])] * 2
