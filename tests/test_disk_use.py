@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dawncast import session
 from dawncast.jobs import audit, bar_store, prepare, window_replay
+from dawncast.models import boosting, growth
 from dawncast.operators import alignment, relational
 from dawncast.sources import tables
 from tests.support import QUIET_DAY, TRAINING_SCHEMA, bar, day, downloads, files_of, frame, series, setup_of
@@ -100,3 +101,19 @@ def test_an_audit_does_not_hold_on_to_the_shuffles_of_its_rebuild(spark, store,
     prepare.write_training_rows(store, quiet_rows(spark, 1, 4))
     faults = audit.audit_training_table(store, setup_of(spark, series()), day(5))
     assert [row.n_surplus for row in faults.collect()] == [4, 4] and sources == [(False, [])] * 2
+
+
+def test_a_fit_stores_only_coded_rows_in_even_blocks(spark, monkeypatch):
+    saved, save = [], session.RollingCheckpoint.save
+
+    def note_records(checkpoint, state):
+        kept = save(checkpoint, state)
+        saved.extend(kept.collect())
+        return kept
+
+    monkeypatch.setattr(session.RollingCheckpoint, "save", note_records)
+    sets = {0: boosting.TrainingSet(boosting.target_specs(growth.Learner(1, 1)))}
+    boosting.fit_sets(quiet_rows(spark, 10, 40).coalesce(1), sets, layout=boosting.Layout(block_rows=50))
+    assert all("features" not in block for block in saved)
+    sizes = [block["codes"].shape[1] for block in saved]
+    assert sum(sizes) == 400 and max(sizes) <= 50
