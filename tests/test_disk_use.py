@@ -5,10 +5,11 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from dawncast import session
-from dawncast.jobs import audit, bar_store, prepare, window_replay
+from dawncast.jobs import audit, bar_store, prepare, train, window_replay
 from dawncast.models import boosting, growth
 from dawncast.operators import alignment, relational
 from dawncast.sources import tables
@@ -117,3 +118,21 @@ def test_a_fit_stores_only_coded_rows_in_even_blocks(spark, monkeypatch):
     assert all("features" not in block for block in saved)
     sizes = [block["codes"].shape[1] for block in saved]
     assert sum(sizes) == 400 and max(sizes) <= 50
+
+
+def assert_fits_on_spooled_rows(store, monkeypatch, module, fit: str, job) -> None:
+    """Run ``job`` up to its call of ``fit``, whose rows must be neither cached nor a join of the stored tables."""
+
+    def inspect(*arguments):
+        rows = next(argument for argument in arguments if hasattr(argument, "inputFiles"))
+        assert not rows.is_cached and rows.inputFiles() and not any(store.folder in name for name in rows.inputFiles())
+        raise InterruptedError
+
+    prepare.write_training_rows(store, quiet_rows(store.spark))
+    monkeypatch.setattr(module, fit, inspect)
+    with pytest.raises(InterruptedError):
+        job(store)
+
+
+def test_the_final_models_are_fitted_after_the_join_is_released(store, monkeypatch):
+    assert_fits_on_spooled_rows(store, monkeypatch, train, "fit_set", train.fit_final_models)
