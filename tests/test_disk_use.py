@@ -136,3 +136,7 @@ def assert_fits_on_spooled_rows(store, monkeypatch, module, fit: str, job) -> No
 
 def test_the_final_models_are_fitted_after_the_join_is_released(store, monkeypatch):
     assert_fits_on_spooled_rows(store, monkeypatch, train, "fit_set", train.fit_final_models)
+
+
+def test_the_final_ensembles_are_fitted_after_the_join_is_released(store, monkeypatch):
+    assert_fits_on_spooled_rows(store, monkeypatch, train, "fit_set", train.fit_final_ensembles)
