@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dawncast import session
-from dawncast.jobs import audit, bar_store, prepare, train, window_replay
+from dawncast.jobs import audit, bar_store, prepare, promote, train, window_replay
 from dawncast.models import boosting, growth
 from dawncast.operators import alignment, relational
 from dawncast.sources import tables
@@ -140,3 +140,10 @@ def test_the_final_models_are_fitted_after_the_join_is_released(store, monkeypat
 
 def test_the_final_ensembles_are_fitted_after_the_join_is_released(store, monkeypatch):
     assert_fits_on_spooled_rows(store, monkeypatch, train, "fit_set", train.fit_final_ensembles)
+
+
+def test_candidates_for_promotion_are_fitted_after_the_join_is_released(store, monkeypatch):
+    def job(features):
+        promote.promote_retrained_models(features, features, None, growth.Learner())
+
+    assert_fits_on_spooled_rows(store, monkeypatch, promote, "fit_set", job)
