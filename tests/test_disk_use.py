@@ -12,6 +12,7 @@ from dawncast import session
 from dawncast.jobs import audit, bar_store, prepare, promote, train, window_replay
 from dawncast.models import boosting, growth
 from dawncast.operators import alignment, relational
+from dawncast.plans import forecasts
 from dawncast.sources import tables
 from tests.support import QUIET_DAY, TRAINING_SCHEMA, bar, day, downloads, files_of, frame, series, setup_of
 
@@ -147,3 +148,13 @@ def test_candidates_for_promotion_are_fitted_after_the_join_is_released(store, m
         promote.promote_retrained_models(features, features, None, growth.Learner())
 
     assert_fits_on_spooled_rows(store, monkeypatch, promote, "fit_set", job)
+
+
+def test_a_rollout_does_not_hold_on_to_the_shuffles_behind_its_history(spark, store, monkeypatch):
+    def sources_of_history(inputs, models, bars, history, as_of):
+        return history.is_cached, [name for name in history.inputFiles() if store.folder in name], history.count()
+
+    monkeypatch.setattr(forecasts, "rehearse_rollout", sources_of_history)
+    store.write(tables.DAILY_BARS, downloads(spark, *(bar(no, at, 10.0 + at) for no in (1, 2) for at in range(15))))
+    store.write(tables.SERIES_SETUP, setup_of(spark, series()))
+    assert forecasts.publish_model_versions(spark, store.folder) == (False, [], 4)
