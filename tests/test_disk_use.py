@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dawncast import session
 from dawncast.jobs import audit, bar_store, prepare, promote, train, window_replay
-from dawncast.models import boosting, growth
+from dawncast.models import boosting, growth, sequence_training
 from dawncast.operators import alignment, relational
 from dawncast.plans import forecasts
 from dawncast.sources import tables
@@ -158,3 +158,10 @@ def test_a_rollout_does_not_hold_on_to_the_shuffles_behind_its_history(spark, st
     store.write(tables.DAILY_BARS, downloads(spark, *(bar(no, at, 10.0 + at) for no in (1, 2) for at in range(15))))
     store.write(tables.SERIES_SETUP, setup_of(spark, series()))
     assert forecasts.publish_model_versions(spark, store.folder) == (False, [], 4)
+
+
+def test_shards_taken_in_waves_learn_the_same_weights(spark, monkeypatch):
+    rows, settings = quiet_rows(spark), sequence_training.SequenceSettings(n_epochs=1, batch_rows=8)
+    at_once = sequence_training.fit_sequence_model(rows, settings).weights()
+    monkeypatch.setattr(sequence_training, "SHARDS_PER_WAVE", 2)
+    assert sequence_training.fit_sequence_model(rows, settings).weights() == pytest.approx(at_once, abs=1e-12)
