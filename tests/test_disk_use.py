@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dawncast import session
-from dawncast.jobs import audit, bar_store, prepare, promote, train, window_replay
+from dawncast.jobs import audit, bar_store, prepare, promote, train, update, window_replay
 from dawncast.models import boosting, growth, sequence_training
 from dawncast.operators import alignment, relational
 from dawncast.plans import forecasts
@@ -165,3 +165,18 @@ def test_shards_taken_in_waves_learn_the_same_weights(spark, monkeypatch):
     at_once = sequence_training.fit_sequence_model(rows, settings).weights()
     monkeypatch.setattr(sequence_training, "SHARDS_PER_WAVE", 2)
     assert sequence_training.fit_sequence_model(rows, settings).weights() == pytest.approx(at_once, abs=1e-12)
+
+
+def test_an_update_has_compared_its_rows_before_it_stages_their_values(spark, capsys):
+    schema = "series_id bigint, trade_date date, value double"
+    old = frame(spark, schema, (1, day(0), 1.0), (1, day(1), 2.0), (1, day(2), 3.0))
+    new = frame(spark, schema, (1, day(0), 1.0), (1, day(1), 5.0), (1, day(3), 4.0))
+    with update._reconciled(old, new, frame(spark, "series_id bigint, changed_from date", (1, day(3)))) as rows:
+        rows.explain()
+        assert "Window" not in capsys.readouterr().out
+        assert [row[2:] for row in sorted(rows.collect())] == [
+            ("kept", day(1), 1.0),
+            ("refreshed", day(1), 5.0),
+            ("deleted", day(1), None),
+            ("inserted", day(1), 4.0),
+        ]
