@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dawncast import session
-from dawncast.jobs import audit, bar_store, prepare, promote, train, update, window_replay
+from dawncast.jobs import audit, bar_store, panel, prepare, promote, train, update, window_replay
 from dawncast.models import boosting, growth, sequence_training
 from dawncast.operators import alignment, relational
 from dawncast.plans import forecasts
@@ -180,3 +180,10 @@ def test_an_update_has_compared_its_rows_before_it_stages_their_values(spark, ca
             ("deleted", day(1), None),
             ("inserted", day(1), 4.0),
         ]
+
+
+def test_the_judges_are_fitted_after_the_join_is_released(store, monkeypatch):
+    def job(features):
+        panel.validate_judge_panel(features, setup_of(store.spark, series()))
+
+    assert_fits_on_spooled_rows(store, monkeypatch, panel, "fit_judges", job)
