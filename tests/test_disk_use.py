@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dawncast import session
 from dawncast.jobs import audit, bar_store, panel, prepare, promote, train, update, window_replay
-from dawncast.models import boosting, growth, sequence_training
+from dawncast.models import boosting, ensemble, growth, sequence_training
 from dawncast.operators import alignment, relational
 from dawncast.plans import forecasts
 from dawncast.sources import tables
@@ -187,3 +187,17 @@ def test_the_judges_are_fitted_after_the_join_is_released(store, monkeypatch):
         panel.validate_judge_panel(features, setup_of(store.spark, series()))
 
     assert_fits_on_spooled_rows(store, monkeypatch, panel, "fit_judges", job)
+
+
+def test_only_one_estimator_holds_a_copy_of_the_rows_at_a_time(spark, monkeypatch):
+    events = []
+
+    def fit(rows, target, estimator):
+        events.append("start")
+        time.sleep(0.2)
+        events.append("end")
+        return estimator
+
+    monkeypatch.setattr(ensemble, "fit_member", fit)
+    fitted = ensemble.fit_estimators(quiet_rows(spark), {("high", 2): "forest", ("low", 3): "line"}, day(9))
+    assert fitted == {"range_high_member_2": "forest", "range_low_member_3": "line"} and events == ["start", "end"] * 2
