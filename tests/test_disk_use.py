@@ -201,3 +201,7 @@ def test_only_one_estimator_holds_a_copy_of_the_rows_at_a_time(spark, monkeypatc
     monkeypatch.setattr(ensemble, "fit_member", fit)
     fitted = ensemble.fit_estimators(quiet_rows(spark), {("high", 2): "forest", ("low", 3): "line"}, day(9))
     assert fitted == {"range_high_member_2": "forest", "range_low_member_3": "line"} and events == ["start", "end"] * 2
+
+
+def test_the_ensembles_of_all_folds_are_fitted_after_the_join_is_released(store, monkeypatch):
+    assert_fits_on_spooled_rows(store, monkeypatch, train, "fit_sets", train.train_ensemble_walk_forward)
