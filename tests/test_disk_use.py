@@ -205,3 +205,7 @@ def test_only_one_estimator_holds_a_copy_of_the_rows_at_a_time(spark, monkeypatc
 
 def test_the_ensembles_of_all_folds_are_fitted_after_the_join_is_released(store, monkeypatch):
     assert_fits_on_spooled_rows(store, monkeypatch, train, "fit_sets", train.train_ensemble_walk_forward)
+
+
+def test_the_models_of_all_folds_are_fitted_after_the_join_is_released(store, monkeypatch):
+    assert_fits_on_spooled_rows(store, monkeypatch, train, "fit_sets", train.train_walk_forward)
