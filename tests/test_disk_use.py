@@ -209,3 +209,8 @@ def test_the_ensembles_of_all_folds_are_fitted_after_the_join_is_released(store,
 
 def test_the_models_of_all_folds_are_fitted_after_the_join_is_released(store, monkeypatch):
     assert_fits_on_spooled_rows(store, monkeypatch, train, "fit_sets", train.train_walk_forward)
+
+
+def test_rows_that_are_joined_already_are_not_read_again(spark, store):
+    train.fit_final_models(store, growth.Learner(1, 1), joined=quiet_rows(spark))
+    assert not store.has(tables.FEATURE_TABLE) and len(train.production_models(store)) == 3
