@@ -214,3 +214,10 @@ def test_the_models_of_all_folds_are_fitted_after_the_join_is_released(store, mo
 def test_rows_that_are_joined_already_are_not_read_again(spark, store):
     train.fit_final_models(store, growth.Learner(1, 1), joined=quiet_rows(spark))
     assert not store.has(tables.FEATURE_TABLE) and len(train.production_models(store)) == 3
+
+
+def test_only_a_widely_shared_instrument_is_copied_on_its_way_to_the_series(spark):
+    setup = setup_of(spark, *(series(no, idx_id=10 + no % 20) for no in range(1000)))
+    requests = alignment.series_roles(setup).where("role IN ('idx', 'spx')")
+    n_copies = alignment._with_copy_no(requests).groupBy("instrument_id").agg(F.count_distinct("copy_no"))
+    assert dict(n_copies.collect()) == {2: 4} | dict.fromkeys(range(10, 30), 1)
