@@ -221,3 +221,9 @@ def test_only_a_widely_shared_instrument_is_copied_on_its_way_to_the_series(spar
     requests = alignment.series_roles(setup).where("role IN ('idx', 'spx')")
     n_copies = alignment._with_copy_no(requests).groupBy("instrument_id").agg(F.count_distinct("copy_no"))
     assert dict(n_copies.collect()) == {2: 4} | dict.fromkeys(range(10, 30), 1)
+
+
+def test_the_staleness_of_many_series_is_counted_in_tasks_of_bounded_size(spark):
+    bars, setup = downloads(spark, bar(1, 0, 10.0), bar(2, 0, 5.0)), setup_of(spark, *map(series, range(5000)))
+    tasks = alignment.staleness(bars, setup).select(F.spark_partition_id().alias("task")).toPandas().task
+    assert len(tasks) == 6 * 5000 and tasks.value_counts().max() < 6 * 1.3 * relational.SERIES_PER_TASK
