@@ -54,6 +54,13 @@ def test_the_weight_search_reads_its_inputs_once(spark, small_dir, capsys):
     assert plan_of(members.walk_forward_blend_lift(spark, small_dir), capsys).count("member_scores.parquet") == 1
 
 
+def test_revisions_are_not_sorted_before_their_shuffle(spark, store, capsys):
+    for fetched in range(2):
+        upsert_bars(store, downloads(spark, bar(1, 0, 10.0 + fetched, fetched)))
+    assert "Sort" not in plan_of(stored_bars(store), capsys).rsplit("Exchange", 1)[1]
+    assert [row.close_price for row in stored_bars(store).collect()] == [11]
+
+
 def test_a_batch_scans_only_the_buckets_and_months_that_it_touches(spark, store):
     n_keys, n_days = 10_000, 200
     day_number = F.explode(F.sequence(F.lit(0), F.lit(n_days - 1))).alias("offset")
