@@ -50,6 +50,11 @@ def test_features_that_a_result_does_not_need_are_not_computed(spark, small_dir,
     assert "POWER" not in plan and "avg(" not in plan
 
 
+def test_replayed_frames_are_not_collected_anew_on_every_row(spark, small_dir, capsys):
+    windows = re.findall(r"Window \[.*", plan_of(forecasts.forecast_replay(spark, small_dir), capsys))
+    assert windows and not any("collect_list" in line for line in windows)
+
+
 def test_the_weight_search_reads_its_inputs_once(spark, small_dir, capsys):
     assert plan_of(members.walk_forward_blend_lift(spark, small_dir), capsys).count("member_scores.parquet") == 1
 
