@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dawncast.functions.rows import named
-from dawncast.jobs.prepare import read_training_rows
+from dawncast.jobs.prepare import grouped_training_rows, read_training_rows
 from dawncast.market import RANGE_TARGETS, SERIES_DAY
 from dawncast.models.forest import MODEL_NAMES, Forest, with_predictions
 from dawncast.operators import diagnostics, metrics, statistics
 from dawncast.operators.scoring import SERIES_MEMBER, scored_training_rows
+from dawncast.session import joining_in_place
 from dawncast.sources import tables
 from dawncast.sources.store import Store, columns_of
 
@@ -57,14 +58,14 @@ def compare_samples(store: Store, forests: Mapping[str, Forest]) -> DataFrame:
 
 def diagnostics_report(store: Store) -> DataFrame:
     """Overwrite the eight chart tables and return the size of each as read back."""
-    scored, rows = store.read(tables.SCORED_MEMBER_ROWS), read_training_rows(store)
+    scored, rows = store.read(tables.SCORED_MEMBER_ROWS), grouped_training_rows(store)
     reports = {
         "recent_fit": diagnostics.recent_fit(scored, SERIES_MEMBER),
         "direction_metrics": metrics.direction_metrics(scored, SERIES_MEMBER),
         "probability_histogram": diagnostics.probability_histogram(scored, ["member_no"]),
         "accuracy_by_confidence_bin": metrics.accuracy_by_confidence_bin(scored, SERIES_MEMBER),
         "cumulative_accuracy": metrics.cumulative_accuracy(scored, SERIES_MEMBER),
-        "feature_correlation": statistics.feature_correlations(store.read(tables.FEATURE_TABLE)),
+        "feature_correlation": statistics.feature_correlations(store.read_grouped(tables.FEATURE_TABLE)),
         "target_correlation": statistics.target_correlations(rows),
         "residual_histogram": diagnostics.residual_histogram(scored, ["member_no"]),
     }
@@ -73,4 +74,6 @@ def diagnostics_report(store: Store) -> DataFrame:
         n_series = F.count_distinct("series_id") if "series_id" in written.columns else F.lit(None).cast("bigint")
         return written.agg(F.lit(name).alias("report_table"), F.count("*").alias("n_rows"), n_series.alias("n_series"))
 
-    return reduce(DataFrame.union, (size(name, written) for name, written in store.report_all(reports).items()))
+    with joining_in_place(store.spark):
+        stored = store.report_all(reports)
+    return reduce(DataFrame.union, (size(name, written) for name, written in stored.items()))
