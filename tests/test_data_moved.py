@@ -1,9 +1,12 @@
 """How often a job shuffles its rows, and how much it keeps on disk."""
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
 from dawncast.jobs import evaluate, prepare
+from dawncast.models import boosting
+from dawncast.session import RollingCheckpoint
 from dawncast.sources import tables
 from dawncast.sources.buckets import bucket_of
 from dawncast.sources.store import Store
@@ -60,3 +63,27 @@ def test_a_series_is_read_in_one_task_however_its_files_were_written(spark, stor
     assert counts() == [(no, 3) for no in range(8)] and "Exchange" not in plan_of(store.read_grouped(table))
     rows.withColumn("bucket", bucket_of("series_id", 4)).write.parquet(store.path(table), "append", "bucket")
     assert counts() == [(no, 6) for no in range(8)]
+
+
+@pytest.mark.parametrize(("depth", "n_bytes"), [(1, 1), (4, 1), (5, 2), (8, 4)])
+def test_a_stored_state_keeps_all_nodes_of_a_row_in_one_integer(depth, n_bytes):
+    nodes = np.array([np.random.default_rng(level).integers(2**level, size=999) for level in range(depth)], np.uint8)
+    stored = boosting._packed({"nodes": [nodes]})
+    assert stored["nodes"][0][1].nbytes == 999 * n_bytes
+    np.testing.assert_array_equal(boosting._unpacked(stored)["nodes"][0], nodes, strict=True)
+
+
+def test_executors_hold_no_copy_while_two_checkpoints_exist(spark, monkeypatch):
+    context, copies, discard = spark.sparkContext, [], RollingCheckpoint._discard
+    n_computed = context.accumulator(0)
+
+    def note_copies(checkpoint):
+        copies.append([state.getStorageLevel().useDisk for state in (first, second)])
+        discard(checkpoint)
+
+    with RollingCheckpoint(spark) as checkpoint:
+        first = checkpoint.save(context.range(4, numSlices=2).map(abs))
+        second = first.map(lambda value: n_computed.add(1) or value + 1)
+        monkeypatch.setattr(RollingCheckpoint, "_discard", note_copies)
+        assert checkpoint.save(second).collect() == [1, 2, 3, 4]
+    assert copies == [[False, False], [False, True]] and n_computed.value == 4
