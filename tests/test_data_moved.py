@@ -87,3 +87,10 @@ def test_executors_hold_no_copy_while_two_checkpoints_exist(spark, monkeypatch):
         monkeypatch.setattr(RollingCheckpoint, "_discard", note_copies)
         assert checkpoint.save(second).collect() == [1, 2, 3, 4]
     assert copies == [[False, False], [False, True]] and n_computed.value == 4
+
+
+def test_features_are_scaled_where_they_lie(spark, store, written):
+    prepare.write_training_rows(store, quiet_rows(spark))
+    scaled = prepare.scale_features(store)
+    assert "Exchange" not in written["feature_scalers"] and plan_of(scaled).count("Exchange") == 1
+    assert scaled.count() == 90
