@@ -41,7 +41,10 @@ def run_backtest(store: Store, forests: Mapping[str, Forest], sample: str = UNKN
     Writes ``scored_rows``, ``backtest_results``, the same as JSON by model in ``backtest_metrics``, and
     ``backtest_confidence``. ``sample`` labels how the models relate to the rows.
     """
-    scored = store.write(tables.SCORED_ROWS, score_rows(read_training_rows(store), forests))
+    rows = score_rows(grouped_training_rows(store), forests)
+    with joining_in_place(store.spark):
+        store.write(tables.SCORED_ROWS, rows, store.bucket_count(tables.FEATURE_TABLE), grouped=True)
+    scored = store.read_grouped(tables.SCORED_ROWS)
     overall, confident = metrics.backtest_metrics(scored), metrics.accuracy_by_threshold(scored, ["series_id"])
     results = store.report_all({"backtest_results": overall, "backtest_confidence": confident})["backtest_results"]
     store.report("backtest_metrics", _grouped_by_model(results, sample), format="json")

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from dawncast.jobs import evaluate, prepare
-from dawncast.models import boosting
+from dawncast.models import boosting, growth
+from dawncast.models.forest import MODEL_NAMES, Forest
 from dawncast.session import RollingCheckpoint
 from dawncast.sources import tables
 from dawncast.sources.buckets import bucket_of
@@ -94,3 +95,10 @@ def test_features_are_scaled_where_they_lie(spark, store, written):
     scaled = prepare.scale_features(store)
     assert "Exchange" not in written["feature_scalers"] and plan_of(scaled).count("Exchange") == 1
     assert scaled.count() == 90
+
+
+def test_a_backtest_shuffles_neither_features_nor_scores(spark, store, written):
+    prepare.write_training_rows(store, quiet_rows(spark))
+    forests = dict.fromkeys(MODEL_NAMES.values(), Forest.from_trees(growth.constant_model(1.0, 16).trees))
+    assert [row.n_rows for row in evaluate.run_backtest(store, forests).collect()] == [30] * 3
+    assert not any("Exchange" in written[name] for name in ("scored_rows", "backtest_results", "backtest_confidence"))
