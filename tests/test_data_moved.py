@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from dawncast.jobs import evaluate, prepare
 from dawncast.models import boosting, growth
 from dawncast.models.forest import MODEL_NAMES, Forest
+from dawncast.operators import alignment
+from dawncast.operators.bars import MANY_REPEATS, current_bars, thinned_downloads
+from dawncast.plans import prices
 from dawncast.session import RollingCheckpoint
 from dawncast.sources import tables
 from dawncast.sources.buckets import bucket_of
 from dawncast.sources.store import Store
-from tests.support import frame, settings
+from tests.support import bar, downloads, frame, series, settings, setup_of
 from tests.test_disk_use import quiet_rows
 
 
@@ -102,3 +105,44 @@ def test_a_backtest_shuffles_neither_features_nor_scores(spark, store, written):
     forests = dict.fromkeys(MODEL_NAMES.values(), Forest.from_trees(growth.constant_model(1.0, 16).trees))
     assert [row.n_rows for row in evaluate.run_backtest(store, forests).collect()] == [30] * 3
     assert not any("Exchange" in written[name] for name in ("scored_rows", "backtest_results", "backtest_confidence"))
+
+
+def shuffles_of_bars(rows: DataFrame) -> list[list[str]]:
+    """For each scan of the downloads, the shuffles that its rows pass through, earliest first."""
+
+    def below(node) -> list[list[str]]:
+        children = node.children()
+        if children.isEmpty():
+            return [[]] if "fetched_at" in node.output().toString() else []
+        own = [node.shuffleOrigin().toString()] if node.nodeName() == "Exchange" else []
+        return [way + own for at in range(children.size()) for way in below(children.apply(at))]
+
+    return below(rows.select("*")._jdf.queryExecution().executedPlan().executedPlan())
+
+
+# Both shuffles get their number of tasks from the number of series.
+TWO_SIZED_SHUFFLES = ["REPARTITION_BY_NUM"] * 2
+
+
+def test_bars_are_folded_and_packed_in_tasks_of_bounded_size(spark, medium_dir):
+    stale = prices.fill_staleness(spark, medium_dir)
+    assert shuffles_of_bars(stale) == [TWO_SIZED_SHUFFLES]
+    assert "partial_max_by" not in plan_of(stale).rsplit("REPARTITION_BY_NUM", 1)[1]
+
+
+def test_routed_bars_align_like_plain_ones(spark):
+    target = bar(1, 0, 10.0), bar(1, 0, 10.0), bar(1, 1, 11.0), bar(1, 1, None, fetched=1)
+    bars = downloads(spark, *target, bar(2, 0, 5.0), bar(2, 2, 6.0), bar(2, 2, 7.0, fetched=1), bar(3, 1, 1.0))
+    odd = series(600, idx_id=3, vix_id=None), series(601, fxi_id=99)
+    setup = setup_of(spark, *map(series, range(600)), *odd)
+    routed, plain = (
+        sorted(alignment.align_series(own, setup, alignment.CLOSE_FIELDS).collect())
+        for own in (alignment.routed_bars(bars, setup), current_bars(bars))
+    )
+    assert routed == plain and len(routed) == 600 * 3 + 2
+
+
+def test_an_instrument_that_is_fetched_over_and_over_is_folded_ahead(spark):
+    few = downloads(spark, bar(1, 0, 1.0), bar(1, 0, 2.0, fetched=1), bar(2, 0, None, fetched=1), bar(None, 0, 3.0))
+    repeats = spark.range(2 * MANY_REPEATS).crossJoin(downloads(spark, bar(2, 0, 5.0))).drop("id")
+    assert sorted(map(str, thinned_downloads(few.union(repeats)).collect())) == sorted(map(str, few.collect()))
