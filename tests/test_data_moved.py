@@ -9,7 +9,7 @@ from dawncast.models import boosting, growth
 from dawncast.models.forest import MODEL_NAMES, Forest
 from dawncast.operators import alignment
 from dawncast.operators.bars import MANY_REPEATS, current_bars, thinned_downloads
-from dawncast.plans import prices
+from dawncast.plans import prices, training
 from dawncast.session import RollingCheckpoint
 from dawncast.sources import tables
 from dawncast.sources.buckets import bucket_of
@@ -146,3 +146,13 @@ def test_an_instrument_that_is_fetched_over_and_over_is_folded_ahead(spark):
     few = downloads(spark, bar(1, 0, 1.0), bar(1, 0, 2.0, fetched=1), bar(2, 0, None, fetched=1), bar(None, 0, 3.0))
     repeats = spark.range(2 * MANY_REPEATS).crossJoin(downloads(spark, bar(2, 0, 5.0))).drop("id")
     assert sorted(map(str, thinned_downloads(few.union(repeats)).collect())) == sorted(map(str, few.collect()))
+
+
+def test_flows_come_to_the_price_rows(spark, medium_dir, monkeypatch):
+    def inspect(store, name, rows):
+        assert shuffles_of_bars(rows)[0] == TWO_SIZED_SHUFFLES
+        raise InterruptedError
+
+    monkeypatch.setattr(Store, "report", inspect)
+    with pytest.raises(InterruptedError):
+        training.flow_feature_lift(spark, medium_dir)
