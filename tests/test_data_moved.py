@@ -9,7 +9,7 @@ from dawncast.models import boosting, growth
 from dawncast.models.forest import MODEL_NAMES, Forest
 from dawncast.operators import alignment
 from dawncast.operators.bars import MANY_REPEATS, current_bars, thinned_downloads
-from dawncast.plans import prices, training
+from dawncast.plans import forecasts, prices, training
 from dawncast.session import RollingCheckpoint
 from dawncast.sources import tables
 from dawncast.sources.buckets import bucket_of
@@ -156,3 +156,8 @@ def test_flows_come_to_the_price_rows(spark, medium_dir, monkeypatch):
     monkeypatch.setattr(Store, "report", inspect)
     with pytest.raises(InterruptedError):
         training.flow_feature_lift(spark, medium_dir)
+
+
+def test_served_and_trained_averages_are_paired_where_they_lie(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(forecasts, "materialize", shuffles_of_bars)
+    assert forecasts.training_serving_skew(spark, medium_dir) == [TWO_SIZED_SHUFFLES] * 2
