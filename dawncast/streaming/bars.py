@@ -105,7 +105,7 @@ def update_forecasts(store: Store, setup: DataFrame, models: ServedModels, downl
     is_switch = _switches_version(store, models.version_no, batch_id)
     touched = setup if is_switch else setup.join(fed, "series_id", "left_semi")
     bars = _recent_bars(store, series_roles(touched).select("instrument_id").dropna())
-    forecasts = forecast_frames(frames_for_next_session(bars, touched), setup, models.forests)
+    forecasts = forecast_frames(frames_for_next_session(bars, touched), models.forests)
     entries = touched.select("series_id").join(forecasts, "series_id", "left")
     origin = {"version_no": F.lit(models.version_no).cast("int"), "batch_id": F.lit(batch_id).cast("bigint")}
     store.replace_partitions(STREAMED_FORECASTS, entries.withColumns(origin))

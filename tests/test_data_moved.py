@@ -3,7 +3,10 @@
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dawncast.functions import arrays
+from dawncast.functions.trails import trail_statistics
 from dawncast.jobs import evaluate, prepare
 from dawncast.models import boosting, growth
 from dawncast.models.forest import MODEL_NAMES, Forest
@@ -158,6 +161,27 @@ def test_flows_come_to_the_price_rows(spark, medium_dir, monkeypatch):
         training.flow_feature_lift(spark, medium_dir)
 
 
-def test_served_and_trained_averages_are_paired_where_they_lie(spark, medium_dir, monkeypatch):
+def test_served_averages_come_to_the_trained_ones(spark, medium_dir, monkeypatch):
     monkeypatch.setattr(forecasts, "materialize", shuffles_of_bars)
-    assert forecasts.training_serving_skew(spark, medium_dir) == [TWO_SIZED_SHUFFLES] * 2
+    trained, served = forecasts.training_serving_skew(spark, medium_dir)
+    assert trained == TWO_SIZED_SHUFFLES and served == [*TWO_SIZED_SHUFFLES, "ENSURE_REQUIREMENTS"]
+
+
+def test_frames_are_not_folded_element_by_element(spark, medium_dir):
+    plan = plan_of(forecasts.regime_backtest(spark, medium_dir))
+    assert "lambdafunction" not in plan and plan.count("statistics_of_trails(") == 1
+
+
+def test_the_statistics_of_a_trail_equal_the_folds_over_its_closes(spark):
+    random = np.random.default_rng(0)
+    trails = [random.random(30) * (random.random(30) >= zeros) for zeros in (0, 0.2, 1)] + [np.full(30, 0.1)]
+    cases = (([None] * start + list(own[start:]), list(range(30)), start) for own in trails for start in range(30))
+    rows = frame(spark, "closes array<double>, days array<int>, start int", *cases)
+    closes = F.array_compact("closes")
+    returns = arrays.successive_returns(closes)
+    mean = F.when(F.size(closes) >= 5, arrays.array_mean(arrays.last_elements(closes, 5)))
+    folds = [F.size(closes), arrays.array_ema(closes, 20), mean]
+    for own in map(F.array_compact, (arrays.last_elements(returns, 10), returns)):
+        folds += [F.size(own), arrays.array_deviation(own)]
+    pairs = rows.select(trail_statistics("closes", "days", "start"), F.struct(*folds)).collect()
+    assert [tuple(batched) for batched, _ in pairs] == [tuple(folded) for _, folded in pairs]
