@@ -185,3 +185,7 @@ def test_the_statistics_of_a_trail_equal_the_folds_over_its_closes(spark):
         folds += [F.size(own), arrays.array_deviation(own)]
     pairs = rows.select(trail_statistics("closes", "days", "start"), F.struct(*folds)).collect()
     assert [tuple(batched) for batched, _ in pairs] == [tuple(folded) for _, folded in pairs]
+
+
+def test_a_replay_shuffles_the_bars_only_twice(spark, medium_dir):
+    assert shuffles_of_bars(forecasts.forecast_replay(spark, medium_dir)) == [TWO_SIZED_SHUFFLES]
