@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from dawncast.functions import arrays
 from dawncast.functions.trails import trail_statistics
-from dawncast.jobs import evaluate, prepare
+from dawncast.jobs import bar_store, evaluate, prepare
 from dawncast.models import boosting, growth
 from dawncast.models.forest import MODEL_NAMES, Forest
 from dawncast.operators import alignment
 from dawncast.operators.bars import MANY_REPEATS, current_bars, thinned_downloads
 from dawncast.plans import forecasts, prices, training
 from dawncast.session import RollingCheckpoint
-from dawncast.sources import tables
+from dawncast.sources import ledger, tables
 from dawncast.sources.buckets import bucket_of
 from dawncast.sources.store import Store
 from tests.support import bar, downloads, frame, series, settings, setup_of
@@ -189,3 +189,12 @@ def test_the_statistics_of_a_trail_equal_the_folds_over_its_closes(spark):
 
 def test_a_replay_shuffles_the_bars_only_twice(spark, medium_dir):
     assert shuffles_of_bars(forecasts.forecast_replay(spark, medium_dir)) == [TWO_SIZED_SHUFFLES]
+
+
+def test_a_large_load_is_shuffled_once_and_folded_in_tasks_of_bounded_size(spark, store, written, monkeypatch):
+    monkeypatch.setattr(ledger, "ROWS_PER_TASK", 4)
+    for fetched in range(2):
+        bar_store.upsert_bars(store, downloads(spark, *(bar(no, 0, 1.0 + fetched, fetched) for no in range(32))))
+    assert "REBALANCE" not in written["bar_store"] and "ENSURE_REQUIREMENTS" not in written["bar_store"]
+    bars = bar_store.stored_bars(store)
+    assert bars.rdd.getNumPartitions() == 16 and [row.close_price for row in bars.collect()] == [2] * 32
