@@ -12,7 +12,7 @@ from dawncast.models import boosting, growth
 from dawncast.models.forest import MODEL_NAMES, Forest
 from dawncast.operators import alignment
 from dawncast.operators.bars import MANY_REPEATS, current_bars, thinned_downloads
-from dawncast.plans import forecasts, prices, training
+from dawncast.plans import forecasts, prices, signals, training
 from dawncast.session import RollingCheckpoint
 from dawncast.sources import ledger, tables
 from dawncast.sources.buckets import bucket_of
@@ -198,3 +198,7 @@ def test_a_large_load_is_shuffled_once_and_folded_in_tasks_of_bounded_size(spark
     assert "REBALANCE" not in written["bar_store"] and "ENSURE_REQUIREMENTS" not in written["bar_store"]
     bars = bar_store.stored_bars(store)
     assert bars.rdd.getNumPartitions() == 16 and [row.close_price for row in bars.collect()] == [2] * 32
+
+
+def test_factors_shuffle_the_bars_only_twice(spark, medium_dir):
+    assert shuffles_of_bars(signals.signal_factors(spark, medium_dir)) == [TWO_SIZED_SHUFFLES]
