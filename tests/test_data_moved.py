@@ -12,7 +12,7 @@ from dawncast.models import boosting, growth
 from dawncast.models.forest import MODEL_NAMES, Forest
 from dawncast.operators import alignment
 from dawncast.operators.bars import MANY_REPEATS, current_bars, thinned_downloads
-from dawncast.plans import forecasts, prices, signals, training
+from dawncast.plans import forecasts, prices, scoring, signals, training
 from dawncast.session import RollingCheckpoint
 from dawncast.sources import ledger, tables
 from dawncast.sources.buckets import bucket_of
@@ -202,3 +202,7 @@ def test_a_large_load_is_shuffled_once_and_folded_in_tasks_of_bounded_size(spark
 
 def test_factors_shuffle_the_bars_only_twice(spark, medium_dir):
     assert shuffles_of_bars(signals.signal_factors(spark, medium_dir)) == [TWO_SIZED_SHUFFLES]
+
+
+def test_scoring_shuffles_the_bars_only_twice(spark, medium_dir):
+    assert shuffles_of_bars(scoring.score_stored_models(spark, medium_dir)) == [TWO_SIZED_SHUFFLES]
