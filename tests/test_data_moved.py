@@ -206,3 +206,7 @@ def test_factors_shuffle_the_bars_only_twice(spark, medium_dir):
 
 def test_scoring_shuffles_the_bars_only_twice(spark, medium_dir):
     assert shuffles_of_bars(scoring.score_stored_models(spark, medium_dir)) == [TWO_SIZED_SHUFFLES]
+
+
+def test_sequences_shuffle_the_bars_only_twice(spark, medium_dir):
+    assert shuffles_of_bars(scoring.sequence_windows(spark, medium_dir)) == [TWO_SIZED_SHUFFLES]
