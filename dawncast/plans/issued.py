@@ -8,7 +8,6 @@ from dawncast.jobs import forecast, grade, ingest
 from dawncast.market import DEFAULT_AS_OF
 from dawncast.operators import voting
 from dawncast.plans.inputs import Market
-from dawncast.session import cached
 from dawncast.sources import tables
 from dawncast.sources.forecast_log import FORECAST_DAY, start_log
 from dawncast.sources.store import Store
@@ -66,10 +65,9 @@ def issue_and_grade_forecasts(
 ) -> DataFrame:
     """Append the day's forecasts to the log in ``output_dir`` and grade all of it; without ``issue``, only grade."""
     market, store, run_id = Market(spark, data_dir, as_of), Store(spark, output_dir), forecast.new_run_id(as_of)
-    with cached(market.bars()) as bars:
-        if issue:
-            inputs = market.models(model_dir), bars, market.setup(), market.feature_rows(feature_dir)
-            start_log(store, market.read_or_empty(tables.FORECAST_LOG))
-            clock = datetime.combine(as_of, run_time)
-            forecast.forecast_with_models(*inputs, store, as_of, run_id=run_id, run_time=clock)
-        return grade.grade_log(store, bars, market.setup(), run_id)
+    if issue:
+        inputs = market.models(model_dir), market.bars(), market.setup(), market.feature_rows(feature_dir)
+        start_log(store, market.read_or_empty(tables.FORECAST_LOG))
+        clock = datetime.combine(as_of, run_time)
+        forecast.forecast_with_models(*inputs, store, as_of, run_id=run_id, run_time=clock)
+    return grade.grade_log(store, market.bars_by_instrument(), market.setup(), run_id)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dawncast.functions import arrays
 from dawncast.functions.trails import trail_statistics
-from dawncast.jobs import bar_store, evaluate, prepare
+from dawncast.jobs import bar_store, evaluate, grade, prepare
 from dawncast.models import boosting, growth
 from dawncast.models.forest import MODEL_NAMES, Forest
 from dawncast.operators import alignment
@@ -16,8 +16,9 @@ from dawncast.plans import forecasts, prices, scoring, signals, training
 from dawncast.session import RollingCheckpoint
 from dawncast.sources import ledger, tables
 from dawncast.sources.buckets import bucket_of
+from dawncast.sources.forecast_log import start_log
 from dawncast.sources.store import Store
-from tests.support import bar, downloads, frame, series, settings, setup_of
+from tests.support import bar, day, downloads, frame, log_line, series, settings, setup_of
 from tests.test_disk_use import quiet_rows
 
 
@@ -210,3 +211,15 @@ def test_scoring_shuffles_the_bars_only_twice(spark, medium_dir):
 
 def test_sequences_shuffle_the_bars_only_twice(spark, medium_dir):
     assert shuffles_of_bars(scoring.sequence_windows(spark, medium_dir)) == [TWO_SIZED_SHUFFLES]
+
+
+def test_only_the_bars_of_forecast_days_go_into_the_reports(spark, store, monkeypatch):
+    def inspect(entries, bars, setup):
+        assert [(row.instrument_id, row.trade_date) for row in bars.collect()] == [(1, day(0))]
+        raise InterruptedError
+
+    monkeypatch.setattr(grade, "accuracy_by_month", inspect)
+    start_log(store, frame(spark, tables.FORECAST_LOG.schema, (1, 1, log_line(direction="UP"))))
+    bars = downloads(spark, *(bar(no, offset, 10.0) for no in (1, 2) for offset in range(3)))
+    with pytest.raises(InterruptedError):
+        grade.grade_log(store, bars, setup_of(spark, series()))
