@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dawncast.functions.compact import compact_days, compact_doubles, expand_days, expand_doubles
 from dawncast.market import PRICE_COLUMNS, ROLES
-from dawncast.plans import signals
+from dawncast.plans import scoring, signals
 from dawncast.sources import tables
 from dawncast.sources.store import Store
 from tests.support import bar, downloads, frame, series, settings, setup_of
@@ -68,3 +68,7 @@ def bytes_to_series(rows: DataFrame) -> float:
 
 def test_factors_get_little_more_than_the_prices(spark, unshared_dir):
     assert bytes_to_series(signals.signal_factors(spark, unshared_dir)) < BYTES_PER_DAY
+
+
+def test_scoring_gets_little_more_than_the_prices(spark, unshared_dir, small_dir):
+    assert bytes_to_series(scoring.score_stored_models(spark, unshared_dir, model_dir=small_dir)) < BYTES_PER_DAY
