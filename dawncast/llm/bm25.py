@@ -16,8 +16,9 @@ _B = 0.75
 
 # From this share of a shard's documents, adding a term's whole row of weights is faster than following its postings.
 _DENSE_SHARE = 1 / 20
-# Up to this many documents, one matrix product adds up those rows for all seeds at once, in at most 64 MB.
+# Up to this many documents, matrix products add up those rows for all seeds ahead, in at most 64 MB.
 _MAX_PRESUMMED = 4096
+_SEEDS_PER_PRODUCT = 512
 
 # The working arrays for this many tokens fit a processor's cache.
 _TOKENS_AT_ONCE = 1 << 15
@@ -154,7 +155,15 @@ class ShardIndex:
         dense = np.repeat(is_dense, self._list_sizes)
         row_starts = np.repeat(np.arange(len(self._rows)) * self.n_documents, self._list_sizes[is_dense])
         self._rows.ravel()[row_starts + self._documents[dense]] = self._weights[dense]
-        self._row_sums = np.sign(self._rows).T @ self._rows if self.n_documents <= _MAX_PRESUMMED else None
+        self._row_sums = self._summed_rows() if self.n_documents <= _MAX_PRESUMMED else None
+
+    def _summed_rows(self) -> np.ndarray:
+        """Each seed's rows added up in double precision, so that the processor's order of adding breaks no ties."""
+        rows, sums = self._rows.astype(float), np.empty((self.n_documents, self.n_documents), np.float32)
+        for start in range(0, self.n_documents, _SEEDS_PER_PRODUCT):
+            seeds = slice(start, start + _SEEDS_PER_PRODUCT)
+            sums[seeds] = np.sign(rows[:, seeds]).T @ rows
+        return sums
 
     def scores(self, seed: int, query_terms: int | None = None) -> np.ndarray:
         """Every document's BM25 score for all of the seed's terms, or just for its ``query_terms`` weightiest."""
