@@ -68,7 +68,7 @@ def align_market_history(
 def fill_staleness(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Show how much of the aligned history is carried forward, and how old those closes get."""
     market = Market(spark, data_dir, as_of)
-    return alignment.staleness(market.routed_history(), market.setup())
+    return alignment.staleness(market.routed_history(["close"]), market.setup())
 
 
 def align_traded_days(spark: SparkSession, data_dir: str) -> DataFrame:
