@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from dawncast.market import PRICE_COLUMNS, ROLES
+from dawncast.market import FEATURES, PRICE_COLUMNS, ROLES, SERIES_DAY
 from dawncast.operators.bars import value_columns
 from dawncast.operators.bundles import bundled, unbundled
 from dawncast.plans import scoring
+from dawncast.plans.inputs import Market
 from dawncast.sources import tables
 from dawncast.sources.store import Store
 from tests.support import bar, downloads, series, settings, setup_of
@@ -74,3 +75,24 @@ def bytes_per_bar(rows: DataFrame) -> list[float]:
 def test_scoring_shuffles_little_more_than_the_prices_of_the_downloads(spark, unordered_dir, small_dir):
     to_instruments, _ = bytes_per_bar(scoring.score_stored_models(spark, unordered_dir, model_dir=small_dir))
     assert to_instruments < BYTES_PER_BAR
+
+
+def test_sequences_shuffle_little_more_than_the_closes(spark, unordered_dir, small_dir):
+    to_instruments, to_series = bytes_per_bar(scoring.sequence_windows(spark, unordered_dir, model_dir=small_dir))
+    assert to_instruments < 6 and to_series < 5
+
+
+def test_features_alone_come_on_the_same_days_as_with_targets(spark, store):
+    prices = [None, math.nan, math.inf, 0.0, -0.0, -1.7e308, 1.7e308, 5e-324, 3.0]
+    cases = list(product(("open_price", "high_price", "low_price"), prices))
+    bars = (
+        bar(no, offset, 10.0 + offset % 4, **({} if offset in (13, 15) else {column: price}))
+        for no, (column, price) in enumerate(cases)
+        for offset in range(17)
+    )
+    withdrawn = bar(0, 13, 11.0, fetched=1, open_price=None)
+    store.write(tables.DAILY_BARS, downloads(spark, *bars, withdrawn))
+    store.write(tables.SERIES_SETUP, setup_of(spark, *(series(no, no, no) for no in range(len(cases)))))
+    market = Market(spark, store.folder)
+    expected = sorted(market.training_rows().select(*SERIES_DAY, *FEATURES).collect())
+    assert sorted(market.feature_rows().collect()) == expected and 0 < len(expected) < 6 * len(cases)
